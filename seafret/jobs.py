@@ -64,7 +64,7 @@ def sql_statements() -> dict[str, str]:
     """For each job with an exactly stated result, a DuckDB query over the input tables.
 
     The statements are written for clarity, not speed, and the tests hold the jobs to them. A line
-    ``-- Uses: a, b`` makes the statements ``a.sql`` and ``b.sql`` available as tables.
+    ``-- Uses: a AS b, c`` makes ``a.sql`` available as the table ``b``, and then ``c.sql`` as ``c``.
     """
     texts = {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
@@ -73,10 +73,10 @@ def sql_statements() -> dict[str, str]:
     }
 
     def complete(name: str) -> str:
-        used = [part for line in _USES.findall(texts[name]) for part in line.split(", ")]
+        used = [p.split(" AS ") for line in _USES.findall(texts[name]) for p in line.split(", ")]
         if not used:
             return texts[name]
-        tables = ", ".join(f"{part} AS MATERIALIZED (\n{complete(part)})" for part in used)
+        tables = ", ".join(f"{part[-1]} AS MATERIALIZED (\n{complete(part[0])})" for part in used)
         return f"WITH {tables}\nSELECT * FROM (\n{texts[name]})\n"
 
     return {name: complete(name) for name in all_jobs() if name in texts}

@@ -1,6 +1,6 @@
 """A station's readings as a timeline: hourly series, silences, fog episodes and the present."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seafret.functions.clock import HOUR, MINUTE, elapsed, period_start
@@ -14,6 +14,8 @@ from seafret.schemas import READING_ORDER
 MAX_BRIDGED_HOURS = 3
 MAX_SILENCE_HOURS = 2
 
+_CARD = ("reading_id", "timestamp", *CORE_MEASURES, "is_foggy")
+
 
 def resample_hourly(readings: DataFrame, max_bridged: int = MAX_BRIDGED_HOURS) -> DataFrame:
     """Hourly means of the core measures; up to ``max_bridged`` empty hours are interpolated.
@@ -77,8 +79,7 @@ def episodes(readings: DataFrame, max_silence_hours: int = MAX_SILENCE_HOURS) ->
     known = timed(readings).withColumns(metric_units() | {"is_foggy": is_foggy()})
     known = known.where(F.isnotnull("is_foggy"))
     slices = Slices.plan(known, ["station_id"], READING_ORDER)
-    foggy_at = F.when(F.col("is_foggy"), F.col("timestamp"))
-    rows = slices.look_back(known, lambda series: {"fog_before": F.lag(foggy_at).over(series)})
+    rows = slices.look_back(known, lambda series: {"fog_before": F.lag(_foggy_at()).over(series)})
     continues = elapsed("fog_before", "timestamp", HOUR) <= max_silence_hours
     onset = F.when(continues, None).otherwise(F.struct(*READING_ORDER))
     return (
@@ -94,15 +95,24 @@ def episodes(readings: DataFrame, max_silence_hours: int = MAX_SILENCE_HOURS) ->
     )
 
 
-def latest_conditions(readings: DataFrame) -> DataFrame:
-    """Each station's newest reading and when it last saw fog. Also works on a stream."""
-    newest = F.max(F.struct(*READING_ORDER, *CORE_MEASURES, "is_foggy"))
-    last_fog = F.max(F.when(F.col("is_foggy"), F.col("timestamp")))
+def as_station_cards(readings: DataFrame) -> DataFrame:
+    """Each timed reading as the card that its station would have if it were the only one."""
     return (
         timed(readings)
         .withColumns(metric_units() | {"is_foggy": is_foggy()})
-        .groupBy("station_id")
-        .agg(newest.alias("newest"), last_fog.alias("last_foggy_at"))
-        .select("*", "newest.*")
-        .select("station_id", "reading_id", "timestamp", *CORE_MEASURES, "is_foggy", "last_foggy_at")
+        .select("station_id", *_CARD, _foggy_at().alias("last_foggy_at"))
     )
+
+
+def newest_cards(cards: DataFrame) -> DataFrame:
+    """One card per station: the newest conditions, and the latest fog that any card knows of."""
+    newest = F.max_by(F.struct(*_CARD), F.struct(*READING_ORDER))
+    return (
+        cards.groupBy("station_id")
+        .agg(newest.alias("newest"), F.max("last_foggy_at").alias("last_foggy_at"))
+        .select("station_id", "newest.*", "last_foggy_at")
+    )
+
+
+def _foggy_at() -> Column:
+    return F.when(F.col("is_foggy"), F.col("timestamp"))

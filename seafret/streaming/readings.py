@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seafret.operators import evenings, timelines
+from seafret.session import cached
 from seafret.sources.incremental import IncrementalTable, station_day_table
 from seafret.sources.inputs import stream_table
 from seafret.sources.tables import Workspace
@@ -36,17 +37,12 @@ def stream_evening_labels(
 def stream_station_nowcast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each station's newest conditions and its last fog in ``current_conditions``.
-
-    One row per station is all the state there is, so Spark's own streaming aggregation holds it
-    and only the stations that changed reach the table.
-    """
+    """Keep each station's newest conditions and its last fog in ``current_conditions``."""
     cards = IncrementalTable(Workspace(spark, out_dir), "current_conditions", None, "station_id")
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        # A stateful batch commits its state only when it is computed, also when it is a replay.
-        cards.upsert(changed, ["station_id"])
+    def update(readings: DataFrame, batch_id: int) -> None:
+        with cached(timelines.newest_cards(timelines.as_station_cards(readings))) as news:
+            cards.merge(news, timelines.newest_cards, batch_id)
 
-    latest = timelines.latest_conditions(stream_table(spark, data_dir, "readings"))
-    run_stream(latest, cards, store, every, output_mode="update")
+    run_stream(stream_table(spark, data_dir, "readings"), cards, update, every)
     return cards.read()

@@ -11,13 +11,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 _BEFORE_FIRST_BATCH = -1
 
 
-def run_stream(
-    stream: DataFrame,
-    target: Table,
-    handle: BatchHandler,
-    every: str | None = None,
-    output_mode: str = "append",
-) -> None:
+def run_stream(stream: DataFrame, target: Table, handle: BatchHandler, every: str | None) -> None:
     """Pass each micro-batch and its id to ``handle``, which keeps ``target`` up to date.
 
     The stream's checkpoint lies in the target's own folder, so the two stay together. Without
@@ -26,8 +20,7 @@ def run_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{target.root}/checkpoint")
+        stream.writeStream.option("checkpointLocation", f"{target.root}/checkpoint")
         .trigger(**trigger)
         .foreachBatch(handle)
         .start()
