@@ -3,6 +3,7 @@
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib import resources
 from types import ModuleType
 
@@ -61,22 +62,28 @@ def all_jobs() -> dict[str, Job]:
 
 
 def sql_statements() -> dict[str, str]:
-    """For each job with an exactly stated result, a DuckDB query over the input tables.
+    """The ``statement`` of each job whose result SQL can state exactly."""
+    return {name: statement(name) for name in all_jobs() if name in _sql_files()}
+
+
+def statement(name: str) -> str:
+    """The file ``name.sql`` as a complete DuckDB query over the input tables.
 
     The statements are written for clarity, not speed, and the tests hold the jobs to them. A line
-    ``-- Uses: a AS b, c`` makes ``a.sql`` available as the table ``b``, and then ``c.sql`` as ``c``.
+    ``-- Uses: a AS b, c`` makes ``a.sql`` available as the table ``b``, then ``c.sql`` as ``c``.
     """
-    texts = {
+    text = _sql_files()[name]
+    used = [part.split(" AS ") for line in _USES.findall(text) for part in line.split(", ")]
+    if not used:
+        return text
+    tables = ", ".join(f"{part[-1]} AS MATERIALIZED (\n{statement(part[0])})" for part in used)
+    return f"WITH {tables}\nSELECT * FROM (\n{text})\n"
+
+
+@cache
+def _sql_files() -> dict[str, str]:
+    return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for package in _SQL_PACKAGES
         for file in resources.files(package).joinpath("sql").iterdir()
     }
-
-    def complete(name: str) -> str:
-        used = [p.split(" AS ") for line in _USES.findall(texts[name]) for p in line.split(", ")]
-        if not used:
-            return texts[name]
-        tables = ", ".join(f"{part[-1]} AS MATERIALIZED (\n{complete(part[0])})" for part in used)
-        return f"WITH {tables}\nSELECT * FROM (\n{texts[name]})\n"
-
-    return {name: complete(name) for name in all_jobs() if name in texts}

@@ -1,6 +1,5 @@
 """Comparing results, whatever their row order, with each other and with plain SQL."""
 
-from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -8,11 +7,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from seafret.jobs import sql_statements
+from seafret.jobs import statement
 from seafret.schemas import TABLE_SCHEMAS
 
-statements = cache(sql_statements)
-
 
 def run_sql(data_dir, sql: str) -> pa.Table:
     """Run ``sql`` in DuckDB over the tables that ``data_dir`` holds."""
@@ -26,9 +23,9 @@ def run_sql(data_dir, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, data_dir, job_name: str) -> None:
-    """``result`` holds exactly the rows that the job's SQL statement gives."""
-    assert_same_rows(result, run_sql(data_dir, statements()[job_name]))
+def assert_matches_sql(result: DataFrame, data_dir, name: str) -> None:
+    """``result`` holds exactly the rows that the SQL statement ``name`` gives."""
+    assert_same_rows(result, run_sql(data_dir, statement(name)))
 
 
 def assert_same_rows(actual, expected) -> None:

@@ -6,6 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from seafret import settings
+from tests.odd_tables import odd_tables
+from tests.rows import deliver
+
+pytest.register_assert_rewrite("tests.comparison")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -28,27 +34,45 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample data sets."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir():
+    """The sample data set of some thirty thousand readings."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture
-def configure(spark):
-    """Sets session options for one test."""
-    before = {}
-
-    def set_option(key, value):
-        key = getattr(key, "key", key)
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, str(value))
-
-    yield set_option
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+@pytest.fixture(scope="session")
+def cramped_spark(spark):
+    """A session whose limits are so low that a few rows take the paths meant for huge tables."""
+    session = spark.newSession()
+    limits = {
+        settings.MIN_SLICE_ROWS.key: 10,
+        settings.PARTITION_ROWS.key: 150,
+        settings.BROADCAST_BYTES.key: 1,
+        settings.LARGE_FILE_BYTES.key: 1000,
+        settings.BATCH_BYTES.key: 1,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    for key, value in limits.items():
+        session.conf.set(key, value)
+    return session
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """The odd tables, each dealt out to two files so that a stream can take them in two batches."""
+    folder = str(tmp_path_factory.mktemp("odd"))
+    for name, rows in odd_tables().items():
+        deliver(folder, name, rows[0::2])
+        deliver(folder, name, rows[1::2])
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """Saved models, and no rows in any other table."""
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name, rows in odd_tables().items():
+        deliver(folder, name, rows if name.startswith("saved_") else [])
+    return folder
 
 
 @pytest.fixture

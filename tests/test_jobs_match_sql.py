@@ -1,12 +1,36 @@
 """Every job with an exactly stated result gives what its plain SQL statement gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from seafret.jobs import all_jobs
-from tests.comparison import assert_matches_sql, statements
+from seafret.jobs import all_jobs, sql_statements
+from tests.comparison import assert_matches_sql
+
+
+@pytest.fixture(scope="module", params=sql_statements())
+def comparisons(request, spark, cramped_spark, sample_dir, odd_dir, empty_dir):
+    """One job's comparisons on three data sets, started together as they mostly wait on Spark."""
+
+    def compare(session, data_dir):
+        result = all_jobs()[request.param](session, data_dir)
+        assert_matches_sql(result, data_dir, request.param)
+
+    with ThreadPoolExecutor() as pool:
+        yield {
+            "sample": pool.submit(compare, spark, sample_dir),
+            "odd": pool.submit(compare, cramped_spark, odd_dir),
+            "empty": pool.submit(compare, spark.newSession(), empty_dir),
+        }
+
+
+def test_on_sample_data(comparisons):
+    comparisons["sample"].result()
+
+
+def test_on_odd_rows_divided_as_a_huge_table_would_be(comparisons):
+    comparisons["odd"].result()
 
 
-@pytest.mark.parametrize("name", statements())
-def test_on_sample_data(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(all_jobs()[name](spark, data_dir), data_dir, name)
+def test_on_empty_tables(comparisons):
+    comparisons["empty"].result()
