@@ -1,5 +1,7 @@
 """Reading numbers, times and text out of the cells of a report line."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ LEFT_EMPTY = "nan"
 # first. Possessive quantifiers keep the check linear on cells of any length.
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _MINUTE_OR_SECOND = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(?::[0-9]{2})?\z"
+_EVERYDAY_CELL = rf"(?:{MISSING}|-?[0-9]{{1,20}}+(?:\.[0-9]++)?+)?+"
 
 
 def is_blank(cell: Column) -> Column:
@@ -32,14 +35,46 @@ def to_number(cell: Column) -> Column:
     return F.when(cell.rlike(_DECIMAL), finite(cell.try_cast("double")))
 
 
+def is_bad_number(cell: Column) -> Column:
+    """True for a cell that is neither absent nor a number; never null."""
+    return ~is_absent(cell) & to_number(cell).isNull()
+
+
+def any_bad_number(names: Sequence[str]) -> Column:
+    """True if one of the named cells ``is_bad_number``."""
+    return ~_all_everyday(names) & F.exists(F.array(*names), is_bad_number)
+
+
+def to_numbers(names: Sequence[str]) -> Column:
+    """An array with ``to_number`` of each named cell."""
+    quickly = F.when(_all_everyday(names), F.array(*map(to_checked_number, names)))
+    return quickly.otherwise(F.transform(F.array(*names), to_number))
+
+
+def to_checked_number(name: str) -> Column:
+    """``to_number`` for a cell that is known to be absent or a number."""
+    return F.expr(f"if({name} IN ('', '{MISSING}'), NULL, try_cast({name} AS double))")
+
+
 def to_instant(cell: Column) -> Column:
     """The UTC time ``yyyy-MM-dd HH:mm[:ss]`` in ``cell``, or null if it is no such real time."""
     in_utc = F.concat(F.rpad(cell, len("yyyy-MM-dd HH:mm:ss"), ":00"), F.lit("Z"))
     return F.when(cell.rlike(_MINUTE_OR_SECOND), in_utc.try_cast("timestamp_ltz"))
 
 
+def is_bad_time(cell: Column) -> Column:
+    """True for a cell that is neither blank nor a real time, even if it is marked missing."""
+    return ~is_blank(cell) & to_instant(cell).isNull()
+
+
 def to_text(cell: Column) -> Column:
     """``cell`` unchanged, except that missing and blank cells get their clean spellings."""
     return (
         F.when(cell == MISSING, REPORTED_MISSING).when(is_blank(cell), LEFT_EMPTY).otherwise(cell)
     )
+
+
+def _all_everyday(names: Sequence[str]) -> Column:
+    """One match over the joined cells, which clears most rows without parsing any number."""
+    line = rf"\A{_EVERYDAY_CELL}(?:,{_EVERYDAY_CELL}){{{len(names) - 1}}}\z"
+    return F.array_join(F.array(*names), ",", "").rlike(line)

@@ -1,6 +1,7 @@
 """Small helpers for building expressions."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def evaluated_once(value: Column) -> Column:
     """``value``, computed once per row whatever later steps do with it.
 

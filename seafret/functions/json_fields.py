@@ -1,4 +1,4 @@
-"""Strict reading of JSON objects, without leaving the JVM."""
+"""Strict reading of numbers from JSON objects, without leaving the JVM."""
 
 from collections.abc import Sequence
 
@@ -6,40 +6,79 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from seafret.functions.cells import to_number
+from seafret.functions.expressions import let
 from seafret.functions.numbers import finite
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# What a field can turn out to be, a letter each.
+MISSING, NUMBER, COERCED, UNUSABLE = "mncx"
 
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "mismatch",
+}
 
-def is_json_object(text: Column) -> Column:
-    """True if ``text`` is exactly one valid JSON object; never null.
 
-    Spark stops parsing after the first value and overlooks what trails it. So the text is parsed
-    as the head of an array, and counts only if the parser goes on to a marker placed behind it.
+def read_numbers(text: Column, names: Sequence[str], tag: str) -> Column:
+    """The named fields of the JSON object in ``text``; null unless it is exactly one valid object.
+
+    Gives a struct of ``numbers``, their ``states`` as a letter per name, and the field ``tag`` as
+    text. Booleans and decimals in strings are coerced, and of repeated names the last wins.
+    Most objects hold plain numbers and take one typed parse; only the rest are looked at closely.
     """
-    marker = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit("["), text, F.lit(',{"marker":"'), marker, F.lit('"}]'))
-    items = F.from_json(framed, "array<struct<marker: string>>", _STANDARD_JSON)
-    roles = F.transform(items, lambda item: F.when(item.isNotNull(), item["marker"].eqNullSafe(marker)))
-    return roles.eqNullSafe(F.lit([False, True]))
+    return F.coalesce(_if_all_numbers(text, names, tag), _field_by_field(text, names, tag))
+
+
+def _if_all_numbers(text: Column, names: Sequence[str], tag: str) -> Column:
+    def unpack(fields: Column) -> Column:
+        numbers = F.array(*map(fields.getField, names))
+        complete = F.forall(numbers, lambda number: finite(number).isNotNull())
+        return F.when(complete, _result(numbers, F.lit(NUMBER * len(names)), fields[tag]))
+
+    return let(_sole_object(text, dict.fromkeys(names, "double") | {tag: "string"}), unpack)
+
 
+def _field_by_field(text: Column, names: Sequence[str], tag: str) -> Column:
+    def number(value: Column) -> Column:
+        in_text = F.when(F.schema_of_variant(value) == "STRING", to_number(value.cast("string")))
+        return in_text.otherwise(finite(value.try_cast("double")))
 
-def object_fields(text: Column, names: Sequence[str]) -> Column:
-    """A struct with a variant per name, or null unless ``text`` is one JSON object.
+    def state(value: Column) -> Column:
+        # An absent field is SQL null, unlike a JSON null.
+        return (
+            F.when(value.isNull(), MISSING)
+            .when(number(value).isNull(), UNUSABLE)
+            .when(F.schema_of_variant(value).isin("STRING", "BOOLEAN"), COERCED)
+            .otherwise(NUMBER)
+        )
 
-    An absent field is SQL null, unlike a JSON null. Of repeated names the last wins.
+    def unpack(fields: Column) -> Column:
+        values = F.array(*map(fields.getField, names))
+        states = F.array_join(F.transform(values, state), "")
+        return _result(F.transform(values, number), states, fields[tag].try_cast("string"))
+
+    fields = F.from_json(text, ", ".join(f"{n} variant" for n in (*names, tag)), _STANDARD_JSON)
+    return F.when(_sole_object(text, {}).isNotNull(), let(fields, unpack))
+
+
+def _sole_object(text: Column, types: dict[str, str]) -> Column:
+    """``text`` as a struct, or null unless it is one JSON object whose fields fit ``types``.
+
+    Spark stops parsing after the first value and overlooks what trails it. So the text is parsed
+    as the head of an array, and counts only if the parser goes on to a marker placed behind it.
     """
-    schema = ", ".join(f"{name} variant" for name in names)
-    return F.when(is_json_object(text), F.from_json(text, schema, _STANDARD_JSON))
+    marker = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"marker":"'), marker, F.lit('"}]}'))
+    fields = ", ".join(f"{name}: {kind}" for name, kind in (types | {"marker": "string"}).items())
 
+    def head(parsed: Column) -> Column:
+        items = parsed["items"]
+        is_whole = parsed["mismatch"].isNull() & (F.get(items, 1)["marker"] == marker)
+        return F.when(is_whole, items[0])
 
-def is_text_or_boolean(value: Column) -> Column:
-    """True for a variant that holds a JSON string or boolean."""
-    return F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    schema = f"items array<struct<{fields}>>, mismatch string"
+    return let(F.from_json(framed, schema, _STANDARD_JSON), head)
 
 
-def as_number(value: Column) -> Column:
-    """A variant as a finite double: a number, a boolean or a decimal in a string. Else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", to_number(value.cast("string"))).otherwise(
-        finite(value.try_cast("double"))
-    )
+def _result(numbers: Column, states: Column, tag: Column) -> Column:
+    return F.struct(numbers.alias("numbers"), states.alias("states"), tag.alias("tag"))

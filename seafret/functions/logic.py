@@ -20,4 +20,4 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def all_present(names: Iterable[str]) -> Column:
     """True where none of the named columns is null."""
-    return all_of(F.isnotnull(name) for name in names)
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))

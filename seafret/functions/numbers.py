@@ -19,8 +19,10 @@ def finite(value: Column) -> Column:
 
 def nearest_integer(value: Column) -> Column:
     """``value`` rounded half away from zero, or null if no bigint holds it."""
+    # As exact as ``round``, which takes a detour through decimal text for every value.
+    whole = value.cast("bigint")
     fits = (value >= -_BIGINT_LIMIT) & (value < _BIGINT_LIMIT)
-    return F.when(fits, F.round(value).cast("bigint"))
+    return F.when(fits, whole + ((value - whole) * 2).cast("bigint"))
 
 
 def floor_div(value: Column, divisor: int) -> Column:

@@ -27,7 +27,8 @@ DEFAULT_DEPTH = 8
 MIN_LEAF_ROWS = 10
 
 # Each partition keeps statistics for every open node, so slim partitions cost more than they give.
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 10_000, 500_000
+# Their size grows with the square root of the table's, between these limits.
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 500, 500_000
 _NODE_BYTES = 28
 _TREES_PER_READ = 4
 
@@ -39,27 +40,27 @@ class ForestModel:
     scaler: Scaler
     trees: DataFrame
 
-    def probability(self, values: Column | None = None) -> Column:
-        """The probability of fog for an array of raw ``values``, by default the feature columns.
+    def probability(self, array: str | None = None, depth: int | None = None) -> Column:
+        """The probability of fog from the feature columns, or from the column ``array``.
 
-        A null array gives null and costs nothing.
+        A null array gives null and costs nothing. With ``depth`` the trees are cut off at that
+        level, which is the forest that growing only so deep would give.
         """
-        return self._walk(feature_array(self.scaler.features) if values is None else values)
-
-    @cached_property
-    def _walk(self) -> Callable[[Column], Column]:
-        read_trees = _reader_for_tasks(self.trees.select(*kernels.TREE_COLUMNS))
-        means, scales = self.scaler.as_arrays()
+        read_trees, (means, scales) = self._read_trees, self.scaler.as_arrays()
 
         @F.arrow_udf("double")
         def forest_probability(values: pa.Array) -> pa.Array:
             absent = values.is_null().to_numpy(zero_copy_only=False)
             z = (kernels.as_matrix(values, len(means)) - means) / scales
             probability = np.zeros(len(values))
-            probability[~absent] = kernels.mean_leaf_share(z, read_trees())
+            probability[~absent] = kernels.mean_leaf_share(z, read_trees(), depth)
             return pa.array(probability, mask=absent)
 
-        return forest_probability
+        return forest_probability(array or feature_array(self.scaler.features))
+
+    @cached_property
+    def _read_trees(self) -> Callable[[], Iterable[pa.RecordBatch]]:
+        return _reader_for_tasks(self.trees)
 
 
 @dataclass(frozen=True)
@@ -86,10 +87,11 @@ class GrownForest:
         self.model.write().save(folder)
         node = F.col("nodeData")
         clear, foggy = node["impurityStats"][0], node["impurityStats"][1]
+        threshold = F.get(node["split"]["leftCategoriesOrThreshold"], 0)
         fields = F.struct(
             node["id"],
             node["split"]["featureIndex"].alias("split_feature"),
-            F.coalesce(F.get(node["split"]["leftCategoriesOrThreshold"], 0), F.lit(0.0)).alias("threshold"),
+            F.coalesce(threshold, F.lit(0.0)).alias("threshold"),
             node["leftChild"].alias("left_child"),
             node["rightChild"].alias("right_child"),
             F.coalesce(F.try_divide(foggy, clear + foggy), F.lit(0.5)).alias("fog_share"),
@@ -109,15 +111,14 @@ def grow_forest(
     """A forest of 100 trees on ``rows``, or None if they lack a class.
 
     Trees are indifferent to scale, so a ``scaler`` is needed only to save one beside the forest.
-    Rows are placed and ordered by their key, so the bootstrap does not follow the file layout.
+    Rows are placed and ordered by their key, so neither file layout nor cluster size changes it.
     """
     sizes = class_sizes(rows)
     if min(sizes) == 0:
         return None
     scaler = scaler or Scaler.from_statistics((), FEATURES)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     n_rows = sum(sizes)
-    partitions = max(min(cores, n_rows / _MIN_PARTITION_ROWS), n_rows / _MAX_PARTITION_ROWS)
+    partitions = max(math.sqrt(n_rows / _MIN_PARTITION_ROWS), n_rows / _MAX_PARTITION_ROWS)
     examples = (
         rows.repartition(math.ceil(partitions), *EVENING_KEY)
         .sortWithinPartitions(*EVENING_KEY)
@@ -132,6 +133,7 @@ def grow_forest(
         maxDepth=depth,
         minInstancesPerNode=MIN_LEAF_ROWS,
         featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
         seed=SEED,
     )
     with cached(examples):
@@ -145,7 +147,7 @@ def _reader_for_tasks(trees: DataFrame) -> Callable[[], Iterable[pa.RecordBatch]
     if not n_nodes:
         raise ValueError("the forest has no trees")
     if n_nodes * _NODE_BYTES <= settings.BROADCAST_BYTES.of(spark):
-        shared = spark.sparkContext.broadcast(trees.toArrow())
+        shared = spark.sparkContext.broadcast(trees.toArrow().sort_by("tree_id"))
         return lambda: shared.value.to_batches()
     folder = scratch_folder(spark)
     trees.write.option("maxRecordsPerFile", _TREES_PER_READ).parquet(folder)

@@ -79,22 +79,35 @@ def solve_logistic(z: np.ndarray, labels: np.ndarray, strength: float = 1.0) ->
     return search.point
 
 
-def mean_leaf_share(z: np.ndarray, trees: Iterable[pa.RecordBatch]) -> np.ndarray:
-    """Walk all rows down each tree together and average the fog shares of the leaves reached."""
-    values = np.ascontiguousarray(z).ravel()
+def mean_leaf_share(
+    z: np.ndarray, trees: Iterable[pa.RecordBatch], depth: int | None = None
+) -> np.ndarray:
+    """The mean fog share of the leaves that the rows reach, or of their nodes at ``depth``."""
+    z = np.ascontiguousarray(z)
     total, n_trees = np.zeros(len(z)), 0
     for batch in trees:
         for tree in zip(*(batch[name] for name in TREE_COLUMNS)):
             feature, threshold, left, right, share = (nodes.values.to_numpy() for nodes in tree)
-            children = np.column_stack([left, right]).ravel().astype(np.intp)
-            rows, node = np.arange(len(z)), np.zeros(len(z), dtype=np.intp)
-            while len(rows):
-                split = feature[node]
-                at_leaf = split < 0
-                if at_leaf.any():
-                    total[rows[at_leaf]] += share[node[at_leaf]]
-                    rows, node, split = rows[~at_leaf], node[~at_leaf], split[~at_leaf]
-                goes_right = values[rows * z.shape[1] + split] > threshold[node]
-                node = children[2 * node + goes_right]
+            total += share[_descend(z, feature, threshold, np.column_stack([left, right]), depth)]
             n_trees += 1
     return total / n_trees
+
+
+def _descend(
+    z: np.ndarray,
+    feature: np.ndarray,
+    threshold: np.ndarray,
+    children: np.ndarray,
+    depth: int | None,
+) -> np.ndarray:
+    """Walk all rows down one tree together, a level at a time. A leaf leads to itself."""
+    is_inner = feature >= 0
+    following = np.where(is_inner[:, None], children, np.arange(len(feature))[:, None]).ravel()
+    column = np.where(is_inner, feature, 0).astype(np.intp)
+    row_starts, node = np.arange(len(z)) * z.shape[1], np.zeros(len(z), dtype=np.intp)
+    for _ in range(len(feature) if depth is None else depth):
+        if not is_inner.take(node).any():
+            break
+        goes_right = z.take(row_starts + column.take(node)) > threshold.take(node)
+        node = following.take(2 * node + goes_right)
+    return node

@@ -8,7 +8,7 @@ method is done in a handful of passes, and all folds or quarters of an experimen
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +35,14 @@ class LogisticModel:
     coefficients: tuple[float, ...]
     intercept: float
 
-    def probability(self, values: Column | None = None) -> Column:
-        """The probability of fog for an array of raw ``values``, by default the feature columns."""
-        scaler = self.scaler
-        values = feature_array(scaler.features) if values is None else values
-        terms = enumerate(zip(self.coefficients, scaler.means, scaler.scales, strict=True))
-        margin = sum(weight * ((values[i] - mean) / scale) for i, (weight, mean, scale) in terms)
-        return _sigmoid(self.intercept + margin)
+    def probability(self, array: str | None = None) -> Column:
+        """The probability of fog from the feature columns, or from the column ``array``."""
+        names, means, scales = astuple(self.scaler)
+        values = [f"{array}[{i}]" if array else f"double({name})" for i, name in enumerate(names)]
+        terms = zip(self.coefficients, values, means, scales, strict=True)
+        # As SQL text the sum reaches the JVM in one call, where column objects take thousands.
+        margin = " + ".join(f"{w}D * (({x} - {mean}D) / {scale}D)" for w, x, mean, scale in terms)
+        return _sigmoid(self.intercept + F.expr(margin))
 
 
 @dataclass(frozen=True)

@@ -61,9 +61,9 @@ def load_models(spark: SparkSession, location: str, version: int | None = None)
     return {name: store.load(name, version) for name in names}
 
 
-def probability_or_null(model: Model | None, values: Column | None = None) -> Column:
+def probability_or_null(model: Model | None, array: str | None = None) -> Column:
     """The model's probability of fog, or null where no model could be fitted."""
-    return F.lit(None).cast("double") if model is None else model.probability(values)
+    return F.lit(None).cast("double") if model is None else model.probability(array)
 
 
 def _write_folder(spark: SparkSession, folder: str, name: str, model: Model) -> None:

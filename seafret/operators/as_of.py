@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seafret.operators.slices import Slices
@@ -32,30 +32,30 @@ def _look_up(
     readings: DataFrame, time: Column, tie: Column, value: Column, shifts: Mapping[str, int]
 ) -> DataFrame:
     """Add ``value`` of the greatest (time, tie) whose time is at most the row's plus a shift."""
-    slices = Slices.plan(readings, [_SERIES], READING_ORDER)
+    slices = Slices.plan(readings, [_SERIES], READING_ORDER, span=max(map(abs, shifts.values())))
     rows = readings.withColumns({"_time": time, "_tie": tie})
     entry = F.struct("_time", "_tie", value.alias("value"))
-    if slices.marks:
-        short = _by_growing_frames(rows.where(~slices.in_cut_series), entry, shifts)
-        found = short.unionByName(_by_probes(rows.where(slices.in_cut_series), entry, shifts))
-    else:
-        found = _by_growing_frames(rows, entry, shifts)
-    return found.select(*readings.columns, *(F.col(name)["value"].alias(name) for name in shifts))
-
-
-def _by_growing_frames(rows: DataFrame, entry: Column, shifts: Mapping[str, int]) -> DataFrame:
-    """One shuffle and one sort. Frames that only grow cost the same at any reporting rate."""
-    series = Window.partitionBy(_SERIES).orderBy("_time")
-    return rows.withColumns(
-        {
-            name: F.max(entry).over(series.rangeBetween(Window.unboundedPreceding, shift))
+
+    def growing_frames(series: WindowSpec) -> dict[str, Column]:
+        # Unlike a sliding frame, one that only grows costs the same at any reporting rate.
+        by_time = series.orderBy("_time")
+        return {
+            name: F.max(entry).over(by_time.rangeBetween(Window.unboundedPreceding, shift))
             for name, shift in shifts.items()
         }
-    )
+
+    def values(found: DataFrame) -> DataFrame:
+        return found.select(*readings.columns, *(F.col(f"{n}.value").alias(n) for n in shifts))
+
+    if not slices.crowded_series:
+        return values(slices.look_back(rows, growing_frames))
+    usual = values(slices.look_back(rows.where(~slices.in_crowded_series), growing_frames))
+    crowded = values(_by_probes(rows.where(slices.in_crowded_series), entry, shifts))
+    return usual.unionByName(crowded)
 
 
 def _by_probes(rows: DataFrame, entry: Column, shifts: Mapping[str, int]) -> DataFrame:
-    """For series too long for one task, where the match may lie any number of slices away.
+    """For series so dense that the match may lie any number of slices away.
 
     Each row sends one probe per shift to the time it asks about. Sorted in among the rows, a
     probe picks up the latest entry before it and is then grouped back with its sender.

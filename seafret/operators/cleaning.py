@@ -1,24 +1,27 @@
-"""From the 32 text cells of a report to typed, renamed columns."""
+"""From the 32 text cells of a report to typed, renamed columns.
+
+The numeric cells are checked as one array. Written out cell by cell, the checks make Spark generate
+a method too long for the JVM to compile, which runs several times slower.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seafret.functions.cells import is_absent, is_blank, to_instant, to_number, to_text
-from seafret.functions.logic import any_of
+from seafret.functions import cells
+from seafret.functions.expressions import evaluated_once
 from seafret.functions.numbers import nearest_integer
-from seafret.schemas import ALTITUDES, KEPT_CELLS, RAW_CELLS
+from seafret.schemas import ALTITUDES, KEPT_CELLS, RAW_CELLS, STAGED_COLUMNS
 from seafret.sources.inputs import require_columns
 
-_PARSERS = {"string": to_text, "timestamp": to_instant, "double": to_number}
-_CHECKED_CELLS = {cell: kind for cell, (_, kind) in KEPT_CELLS.items() if kind != "string"}
-_REASONS = {"timestamp": "bad_time", "double": "bad_number"}
+_TIME_CELL = "valid"
+_NUMERIC_CELLS = tuple(cell for cell, (_, kind) in KEPT_CELLS.items() if kind == "double")
 
 
 def is_rejected() -> Column:
     """True for a report with a time or number that fails the strict casts; never null."""
-    return any_of(_fails(cell) for cell in _CHECKED_CELLS)
+    return cells.is_bad_time(F.col(_TIME_CELL)) | cells.any_bad_number(_NUMERIC_CELLS)
 
 
 def clean(reports: DataFrame, carry: Sequence[str] = ("report_id",)) -> DataFrame:
@@ -35,27 +38,19 @@ def rejected(reports: DataFrame) -> DataFrame:
 
 def unmergeable(reports: DataFrame) -> DataFrame:
     """The reports that cannot be filed under a station and time, with a ``reason``."""
-    reason = F.when(is_rejected(), "rejected").when(is_blank(F.col("valid")), "untimed")
+    reason = F.when(is_rejected(), "rejected").when(cells.is_blank(F.col(_TIME_CELL)), "untimed")
     return reports.withColumn("reason", reason).where(F.isnotnull("reason"))
 
 
 def failing_cells(reports: DataFrame) -> DataFrame:
     """One row per report and cell that fails, with how often the report was delivered."""
-    cells = [
-        F.when(
-            _fails(cell),
-            F.struct(
-                F.lit(cell).alias("column_name"),
-                F.col(cell).alias("cell"),
-                F.lit(_REASONS[kind]).alias("reason"),
-            ),
-        )
-        for cell, kind in _CHECKED_CELLS.items()
-    ]
-    failures = reports.select("report_id", F.inline(F.array(*cells)), "station")
+    cell, is_time = F.col("cell"), F.col("column_name") == _TIME_CELL
+    reason = F.when(is_time, "bad_time").otherwise("bad_number").alias("reason")
     return (
-        failures.where(F.isnotnull("column_name"))
-        .groupBy(*failures.columns)
+        rejected(reports)
+        .unpivot(["report_id", "station"], [_TIME_CELL, *_NUMERIC_CELLS], "column_name", "cell")
+        .where(F.when(is_time, cells.is_bad_time(cell)).otherwise(cells.is_bad_number(cell)))
+        .groupBy("report_id", "column_name", "cell", reason, "station")
         .agg(F.count("*").alias("n_copies"))
     )
 
@@ -65,31 +60,26 @@ def cast_leniently(reports: DataFrame) -> DataFrame:
 
     ``n_failed`` counts the cells of a row that held something and still came out null.
     """
-    typed, lost = [], []
-    for cell, (name, kind) in KEPT_CELLS.items():
-        if name == "feels_like_f":
-            continue
-        typed.append(_PARSERS[kind](F.col(cell)).alias(name))
-        if cell in _CHECKED_CELLS:
-            lost.append((F.isnull(name) & ~is_absent(F.col(cell))).cast("int"))
+    names = {cell: name for cell, (name, _) in KEPT_CELLS.items() if name in STAGED_COLUMNS}
+    numeric = [cell for cell in names if cell in _NUMERIC_CELLS]
+
+    def typed(cell: str) -> Column:
+        if cell not in numeric:
+            return _cast_checked(cell, KEPT_CELLS[cell][1])
+        number = F.get("numbers", numeric.index(cell))
+        return nearest_integer(number) if names[cell] in ALTITUDES else number
+
+    checked = [_TIME_CELL, *numeric]
+    n_given = F.size(F.filter(F.array(*checked), lambda cell: ~cells.is_absent(cell)))
+    n_typed = F.expr(" + ".join(f"int({names[cell]} IS NOT NULL)" for cell in checked))
     return (
-        reports.select("report_id", *typed, *_CHECKED_CELLS)
-        .withColumns({name: nearest_integer(F.col(name)) for name in ALTITUDES})
-        .withColumn("n_failed", sum(lost))
-        .drop(*_CHECKED_CELLS)
+        reports.withColumn("numbers", evaluated_once(cells.to_numbers(numeric)))
+        .withColumns({name: typed(cell) for cell, name in names.items()})
+        .select("report_id", *names.values(), (n_given - n_typed).alias("n_failed"))
     )
 
 
-def _fails(name: str) -> Column:
-    cell, kind = F.col(name), _CHECKED_CELLS[name]
-    # A time may be blank, but the missing mark is only allowed for numbers.
-    excused = is_blank(cell) if kind == "timestamp" else is_absent(cell)
-    return ~excused & _PARSERS[kind](cell).isNull()
-
-
-def _cast_checked(name: str, kind: str) -> Column:
-    """Type a cell that is known to pass, without matching its form a second time."""
-    cell = F.col(name)
+def _cast_checked(cell: str, kind: str) -> Column:
     if kind == "double":
-        return F.when(~is_absent(cell), cell.try_cast("double"))
-    return _PARSERS[kind](cell)
+        return cells.to_checked_number(cell)
+    return cells.to_instant(F.col(cell)) if kind == "timestamp" else cells.to_text(F.col(cell))

@@ -15,8 +15,8 @@ from seafret.schemas import RAW_CELLS, READING_ORDER
 STUDY_START = dt.date(2023, 8, 1)
 STUDY_END = dt.date(2024, 9, 1)
 
-# Sketches of 2**16 hashes: exact up to that many values, a standard error of 0.4% beyond.
-_SKETCH_BITS = 16
+# Sketches of 2**14 hashes: exact up to that many values, a standard error of 0.8% beyond.
+_SKETCH_BITS = 14
 
 
 def tracked_reports(

@@ -13,8 +13,8 @@ from seafret.operators.slices import Slices
 from seafret.schemas import EVENING_KEY, LABEL, READING_ORDER
 
 POINT_COUNTS = ("total_valid_points", "foggy_points")
+CORE_SENSORS = {"temp": "temp_f", "humidity": "humidity_percent", "visibility": "visibility_miles"}
 
-_CORE_SENSORS = {"temp": "temp_f", "humidity": "humidity_percent", "visibility": "visibility_miles"}
 _SECOND = 1_000_000
 _BROADCAST_BYTES_PER_ROW = 64
 
@@ -73,7 +73,10 @@ def label_by_station_zone(readings: DataFrame, stations: DataFrame) -> DataFrame
 
     zoned = points.join(zones, "station_id", "left")
     zoned = zoned.withColumn("zone_used", F.coalesce(zone, F.lit(PACIFIC)))
-    evenings = evening_readings(zoned, WallClock("timestamp", F.col("zone_used")))
+    # A zone from a column is looked up for every row, a constant one only once.
+    pacific_time = F.when(zone.isNull(), F.from_utc_timestamp("timestamp", PACIFIC))
+    local_time = pacific_time.otherwise(F.from_utc_timestamp("timestamp", zone))
+    evenings = evening_readings(zoned, WallClock(local_time))
     return add_up_points(evenings, [*EVENING_KEY, "zone_used"]).drop("fog_fraction")
 
 
@@ -84,7 +87,7 @@ def rank_candidates(readings: DataFrame) -> DataFrame:
         *READING_ORDER,
         *EVENING_KEY,
         fog.hours_off_target(clock).alias("hour_diff"),
-        all_present(_CORE_SENSORS.values()).alias("is_candidate"),
+        all_present(CORE_SENSORS.values()).alias("is_candidate"),
     )
     slices = Slices.plan(rows, EVENING_KEY, ["hour_diff", *READING_ORDER])
     return slices.running_sums(rows, {"rank": F.col("is_candidate").cast("int")}).select(
@@ -98,12 +101,12 @@ def rank_candidates(readings: DataFrame) -> DataFrame:
 
 def without_candidates(readings: DataFrame) -> DataFrame:
     """The evenings in which every reading lacks a core sensor, with how often each was out."""
-    outages = [F.count_if(F.isnull(c)).alias(f"n_no_{name}") for name, c in _CORE_SENSORS.items()]
+    outages = [F.count_if(F.isnull(c)).alias(f"n_no_{name}") for name, c in CORE_SENSORS.items()]
     return (
         evening_readings(readings)
         .groupBy(*EVENING_KEY)
         .agg(
-            F.bool_or(all_present(_CORE_SENSORS.values())).alias("has_candidate"),
+            F.bool_or(all_present(CORE_SENSORS.values())).alias("has_candidate"),
             F.count("*").alias("total_points"),
             *outages,
         )

@@ -44,10 +44,10 @@ def add_row_windows(rows: DataFrame, order: Sequence[str] = READING_ORDER) -> Da
     return slices.finish(slices.look_back(rows, row_windows))
 
 
-def row_windows(series: WindowSpec) -> dict[str, Column]:
+def row_windows(series: WindowSpec, lag_steps: Sequence[int] = LAG_STEPS) -> dict[str, Column]:
     """The lag, delta and mean columns over one station's rows. Lags do not skip nulls."""
     lagged = [(measure, 1) for measure in LAG_STEMS]
-    lagged += [(measure, steps) for measure in CORE_MEASURES for steps in LAG_STEPS[1:]]
+    lagged += [(measure, steps) for measure in CORE_MEASURES for steps in lag_steps if steps > 1]
     columns = {
         f"{LAG_STEMS[measure]}_lag_{steps}hr": F.lag(measure, steps).over(series)
         for measure, steps in lagged

@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 from seafret.functions.clock import day_number, pacific_clock, within_days
 from seafret.functions.logic import any_of
 
-_STATION_DAY = ("station_id", "local_date")
+STATION_DAY = ("station_id", "local_date")
+
 _MAX_TIME_RANGES = 48
 
 
 def count_by_day(readings: DataFrame) -> DataFrame:
     """``n_readings`` per station and Pacific date."""
     days = readings.select("station_id", pacific_clock().date.alias("local_date"))
-    return days.groupBy(*_STATION_DAY).agg(F.count("*").alias("n_readings"))
+    return days.groupBy(*STATION_DAY).agg(F.count("*").alias("n_readings"))
 
 
 def add_up_counts(counts: DataFrame) -> DataFrame:
     """Combine several ``count_by_day`` rows of the same station-day."""
-    return counts.groupBy(*_STATION_DAY).agg(F.sum("n_readings").alias("n_readings"))
+    return counts.groupBy(*STATION_DAY).agg(F.sum("n_readings").alias("n_readings"))
 
 
 def days_around(counts: DataFrame, arrivals: DataFrame, reach: int) -> DataFrame:
@@ -33,12 +34,12 @@ def days_around(counts: DataFrame, arrivals: DataFrame, reach: int) -> DataFrame
 
     ``is_stale`` marks the days at or after an arrival. The others only supply earlier rows.
     """
-    touched = count_by_day(arrivals).select(*_STATION_DAY, F.lit(True).alias("touched"))
+    touched = count_by_day(arrivals).select(*STATION_DAY, F.lit(True).alias("touched"))
     days = (
         counts.join(touched.select("station_id").distinct(), "station_id", "left_semi")
         .unionByName(touched, allowMissingColumns=True)
         .repartition("station_id")
-        .groupBy(*_STATION_DAY)
+        .groupBy(*STATION_DAY)
         .agg(F.sum("n_readings").alias("n"), F.bool_or("touched").alias("touched"))
     )
     station = Window.partitionBy("station_id")
@@ -50,7 +51,7 @@ def days_around(counts: DataFrame, arrivals: DataFrame, reach: int) -> DataFrame
         days.withColumn("end", F.sum("n").over(forwards))
         .withColumns({"is_stale": (rows_since < reach).eqNullSafe(True), "until": rows_until})
         .where(F.col("is_stale") | (F.col("until") < reach))
-        .select(*_STATION_DAY, "is_stale")
+        .select(*STATION_DAY, "is_stale")
     )
 
 

@@ -7,9 +7,9 @@ narrow columns that a result needs, so no body is ever shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seafret.functions import json_fields
 from seafret.functions.clock import HOUR, WallClock, period_start
 from seafret.functions.expressions import constant, evaluated_once
-from seafret.functions.json_fields import as_number, is_text_or_boolean, object_fields
 from seafret.ml.scaler import Scaler
 from seafret.schemas import FEATURES
 from seafret.session import small_frame
@@ -20,7 +20,12 @@ LOGISTIC, FOREST = "logistic", "random_forest"
 ERROR_KINDS = BAD_BODY, MISSING_FIELD, BAD_VALUE = "bad_body", "missing_field", "bad_value"
 OUTLIER_Z = 3
 
-_FIELD_STATES = ("missing", "number", "coerced", "bad_value")
+_STATE_COUNTS = {
+    "n_missing": json_fields.MISSING,
+    "n_number": json_fields.NUMBER,
+    "n_coerced": json_fields.COERCED,
+    "n_bad_value": json_fields.UNUSABLE,
+}
 
 
 def validate(requests: DataFrame) -> DataFrame:
@@ -28,60 +33,53 @@ def validate(requests: DataFrame) -> DataFrame:
 
     The first unusable feature, in feature order, decides ``error_kind`` and ``failed_field``.
     """
-    position = F.col("failed_position")
-    failed_field = _feature_name(position)
-    kind = (
-        F.when(F.isnull("fields"), BAD_BODY)
-        .when(position < 0, None)
-        .when(F.get("fields", position).isNull(), MISSING_FIELD)
-        .otherwise(BAD_VALUE)
+    failed_field, kind = F.col("failed_field"), F.col("error_kind")
+    failure = (
+        F.when(F.isnull("states"), BAD_BODY)
+        .when(_state(_n_usable()) == json_fields.MISSING, MISSING_FIELD)
+        .when(failed_field.isNotNull(), BAD_VALUE)
     )
     message = (
         F.when(kind == BAD_BODY, "The body is not a JSON object")
         .when(kind == MISSING_FIELD, F.format_string("Missing field: '%s'", failed_field))
         .when(kind == BAD_VALUE, F.format_string("Not a finite number: '%s'", failed_field))
     )
-    return _parse(requests).select(
-        "request_id",
-        "received_at",
-        "model_name",
-        F.when(position < 0, F.col("numbers")).alias("features"),
-        kind.alias("error_kind"),
-        failed_field.alias("failed_field"),
-        message.alias("error"),
+    model_name = F.when(F.col("tag") == FOREST, FOREST).when(F.isnotnull("states"), LOGISTIC)
+    return (
+        _parse(requests)
+        .withColumn("failed_field", _feature_name(_n_usable()))
+        .withColumn("error_kind", failure)
+        .select(
+            "request_id",
+            "received_at",
+            model_name.alias("model_name"),
+            F.when(kind.isNull(), F.col("numbers")).alias("features"),
+            kind,
+            failed_field,
+            message.alias("error"),
+        )
     )
 
 
 def field_report(requests: DataFrame) -> DataFrame:
     """Per feature, how many JSON objects omit it, give a number, need coercion or are unusable."""
-    missing, number, coerced, bad_value = map(str, range(len(_FIELD_STATES)))
-    states = F.zip_with(
-        "fields",
-        "numbers",
-        lambda field, value: F.when(field.isNull(), missing)
-        .when(value.isNull(), bad_value)
-        .when(is_text_or_boolean(field), coerced)
-        .otherwise(number),
-    )
-    tallies = (
+    patterns = (
         _parse(requests)
-        .where(F.isnotnull("fields"))
-        .select("request_id", "failed_position", F.array_join(states, "").alias("states"))
-        .distinct()
-        .groupBy("failed_position", "states")
-        .agg(F.count("*").alias("n"))
-        .select(F.posexplode(F.split("states", "")).alias("index", "state"), "failed_position", "n")
+        .where(F.isnotnull("states"))
+        .groupBy("states")
+        .agg(F.count_distinct("request_id").alias("n"))
     )
-    # A zero tally per feature keeps all of them in the report when no body is usable.
-    nothing = [(index, missing, -1, 0) for index in range(len(FEATURES))]
-    zeros = small_frame(requests.sparkSession, nothing, tallies.schema.toDDL())
-    index, n = F.col("index"), F.col("n")
-    conditions = {name: F.col("state") == str(code) for code, name in enumerate(_FIELD_STATES)}
-    conditions["first_failure"] = F.col("failed_position") == index
+    # A pattern that no request has keeps all features in the report when no body is usable.
+    nothing = [(json_fields.NUMBER * len(FEATURES), 0)]
+    zeros = small_frame(requests.sparkSession, nothing, "states string, n bigint")
+    index = F.col("index")
+    counted = {name: _state(index) == state for name, state in _STATE_COUNTS.items()}
+    counted["n_first_failure"] = _n_usable() == index
     return (
-        tallies.unionByName(zeros)
+        patterns.unionByName(zeros)
+        .withColumn("index", F.explode(F.sequence(F.lit(0), F.lit(len(FEATURES) - 1))))
         .groupBy(_feature_name(index).alias("feature"), (index + 1).alias("position"))
-        .agg(*(F.sum(F.when(c, n).otherwise(0)).alias(f"n_{name}") for name, c in conditions.items()))
+        .agg(*(F.sum(F.col("n") * fits.cast("int")).alias(name) for name, fits in counted.items()))
     )
 
 
@@ -123,21 +121,19 @@ def _feature_name(index: Column) -> Column:
     return F.get(constant(FEATURES, "array<string>"), index)
 
 
-def _parse(requests: DataFrame) -> DataFrame:
-    """Add the features as raw ``fields`` and as ``numbers``, and the first bad one's position."""
-    payload = F.col("payload")
-    is_object = payload.isNotNull()
-    wants_forest = payload["model"].try_cast("string") == FOREST
-    fields = F.when(is_object, F.array(*(payload[name] for name in FEATURES)))
-    first_null = F.array_position(F.transform("numbers", lambda value: value.isNull()), True)
-    return (
-        requests.withColumn("payload", evaluated_once(object_fields(F.col("body"), [*FEATURES, "model"])))
-        .select(
-            "request_id",
-            "received_at",
-            F.when(wants_forest, FOREST).when(is_object, LOGISTIC).alias("model_name"),
-            fields.alias("fields"),
-        )
-        .withColumn("numbers", evaluated_once(F.transform("fields", as_number)))
-        .withColumn("failed_position", evaluated_once((first_null - 1).cast("int")))
+def _state(index: Column) -> Column:
+    return F.substr("states", index + 1, F.lit(1))
+
+
+def _n_usable() -> Column:
+    """How many features come before the first failing one."""
+    return F.length("states") - F.length(
+        F.ltrim("states", F.lit(json_fields.NUMBER + json_fields.COERCED))
     )
+
+
+def _parse(requests: DataFrame) -> DataFrame:
+    """Each request with the ``numbers`` and ``states`` of its features, and its model ``tag``."""
+    fields = json_fields.read_numbers(F.col("body"), FEATURES, tag="model")
+    parsed = requests.withColumn("fields", evaluated_once(fields))
+    return parsed.select("request_id", "received_at", "fields.*")

@@ -49,25 +49,25 @@ def answer_requests(
     absent = [name for name in (LOGISTIC, FOREST) if name not in models]
     if absent:
         raise ValueError(f"requests may ask for {' and '.join(absent)}, which is not saved")
-    # A model sees only the features of the requests that chose it.
-    probabilities = [
-        models[name].probability(F.when(F.col("model_name") == name, F.col("features")))
-        for name in (LOGISTIC, FOREST)
-    ]
-    answer = as_answer(F.coalesce(*probabilities))
-    return validated.select("request_id", *carry, "model_name", answer, *ERROR_COLUMNS)
+    chosen = F.col("model_name")
+    by_logistic = F.when(chosen == LOGISTIC, models[LOGISTIC].probability("features"))
+    answer = as_answer(by_logistic.otherwise(models[FOREST].probability("for_forest")))
+    # Python functions run for every row whatever condition surrounds them, hence the masking.
+    masked = validated.withColumn("for_forest", F.when(chosen == FOREST, F.col("features")))
+    return masked.select("request_id", *carry, chosen, answer, *ERROR_COLUMNS)
 
 
 def answer_forms(forms: DataFrame, model: Model) -> DataFrame:
-    """Each submitted form once, with its probability as a number and as text, or its first blank."""
-    probability = F.col("probability_of_fog")
+    """Each submitted form once: its probability as a number and as text, or its first blank."""
+    answer = as_answer(F.when(all_present(FORM_INPUTS), model.probability()))
     first_blank = F.coalesce(*(F.when(F.isnull(name), name) for name in FORM_INPUTS))
+    probability = F.col("probability_of_fog")
     text = F.when(probability.isNotNull(), F.format_string("%.2f%%", probability * 100))
     return (
-        _submitted(forms)
-        .select("form_id", as_answer(model.probability(form_features())), first_blank.alias("blank"))
+        complete_forms(_submitted(forms))
+        .select("form_id", answer, first_blank.alias("failed_field"))
         .distinct()
-        .select("form_id", probability, text.alias("percent_text"), F.col("blank").alias("failed_field"))
+        .select("form_id", probability, text.alias("percent_text"), "failed_field")
     )
 
 
@@ -85,7 +85,7 @@ def humidity_response(
     )
     n, probability = F.col("n"), F.col("probability")
     return (
-        _by_model(swept, models, form_features(), ["humidity_percent", "n"])
+        _by_model(complete_forms(swept), models, ["humidity_percent", "n"])
         .groupBy("model_name", "humidity_percent")
         .agg(
             F.sum(n).alias("n_forms"),
@@ -95,16 +95,15 @@ def humidity_response(
     )
 
 
-def form_features() -> Column:
-    """A form's eight inputs completed to the array of 24 features."""
-    sources = (_FORM_ASSUMPTIONS.get(name, name) for name in FEATURES)
-    return F.array(*(F.col(s) if isinstance(s, str) else F.lit(s) for s in sources))
+def complete_forms(forms: DataFrame) -> DataFrame:
+    """Add the 16 features that a form does not ask for."""
+    return forms.withColumns({name: F.expr(str(v)) for name, v in _FORM_ASSUMPTIONS.items()})
 
 
 def score_evenings(days: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Every evening with all 24 features under every model; the label may be unknown."""
     rows = days.where(all_present(FEATURES))
-    return _by_model(rows, models, None, [*EVENING_KEY, LABEL]).select(
+    return _by_model(rows, models, [*EVENING_KEY, LABEL]).select(
         *EVENING_KEY,
         "model_name",
         "probability",
@@ -149,12 +148,10 @@ def _submitted(forms: DataFrame) -> DataFrame:
     return forms.where(F.col("n_clicks") != 0)
 
 
-def _by_model(
-    rows: DataFrame, models: Mapping[str, Model], values: Column | None, carry: Sequence[str]
-) -> DataFrame:
+def _by_model(rows: DataFrame, models: Mapping[str, Model], carry: Sequence[str]) -> DataFrame:
     """One row of ``carry``, ``model_name`` and ``probability`` per row and model."""
     scores = [
-        F.struct(F.lit(name).alias("model_name"), model.probability(values).alias("probability"))
+        F.struct(F.lit(name).alias("model_name"), model.probability().alias("probability"))
         for name, model in models.items()
     ]
     return rows.select(*carry, F.array(*scores).alias("scores")).select(*carry, F.inline("scores"))

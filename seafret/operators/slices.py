@@ -38,7 +38,8 @@ class Slices:
     """Where the series of a table, one per value of ``keys``, are cut along ``order``.
 
     ``marks`` lists sort keys in ascending order, as JSON: the start of a borrowed stretch, its
-    cut, the next start, and so on. Results carry a helper column ``_slice`` so that further
+    cut, the next start, and so on. Series are named by a hash of their keys; a collision only
+    sends a short series the longer way. Results carry a helper column ``_slice`` so that further
     windows reuse the shuffle; ``finish`` drops it.
     """
 
@@ -46,15 +47,23 @@ class Slices:
     order: tuple[str, ...]
     marks: tuple[str, ...] = ()
     cut_series: frozenset[int] = frozenset()
+    crowded_series: frozenset[int] = frozenset()
 
     @classmethod
     def plan(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 1
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        reach: int = 1,
+        span: int = 0,
     ) -> "Slices":
         """Choose cuts for windows that look at most ``reach`` rows back.
 
-        ``order`` must tell the rows of a series apart. The plan also serves any frame that holds
-        these rows, so it can be made on a cheap source and applied after costly steps.
+        ``order`` must tell the rows of a series apart. If it starts with a timestamp that is never
+        null, windows may also look ``span`` microseconds back, except ``in_crowded_series``. The
+        plan serves any frame that holds these rows, so it can be made on a cheap source and applied
+        after costly steps.
         """
         spark = rows.sparkSession
         keys, order = tuple(keys), tuple(order)
@@ -69,31 +78,26 @@ class Slices:
             return cls(keys, order)
 
         step = min(slice_rows, max(_MIN_SAMPLES_PER_SLICE, reach * _SAMPLES_PER_REACH))
-        series = Window.partitionBy(*keys).orderBy(*order)
-        position = F.struct(*keys, *order)
-        cuts = (
-            rows.select(*keys, *order)
-            .sample(fraction=step / slice_rows, seed=0)
-            .select(
-                F.xxhash64(*keys).alias("series"),
-                F.lag(position, reach).over(series).alias("borrow_from"),
-                position.alias("cut"),
-                F.row_number().over(series).alias("number"),
-            )
-            .where(F.col("number") % step == 0)
-            .orderBy("cut")
-            .limit(MAX_SLICES)
-            .select("series", F.to_json("borrow_from", _EXACT_JSON), F.to_json("cut", _EXACT_JSON))
-            .collect()
+        sample = rows.select(*keys, *order).sample(fraction=step / slice_rows, seed=0)
+        cuts = _cuts(sample, keys, order, step, reach, span).collect()
+        return cls(
+            keys,
+            order,
+            marks=tuple(mark for cut in cuts for mark in (cut.start, cut.position)),
+            cut_series=frozenset(cut.series for cut in cuts),
+            crowded_series=frozenset(cut.series for cut in cuts if cut.is_crowded),
         )
-        marks = tuple(mark for _, *pair in cuts for mark in pair)
-        return cls(keys, order, marks, frozenset(cut.series for cut in cuts))
 
     @property
     def in_cut_series(self) -> Column:
         """True for the rows of the series that are long enough to be cut."""
         return F.xxhash64(*self.keys).isin(*self.cut_series)
 
+    @property
+    def in_crowded_series(self) -> Column:
+        """True for the rows of the series in which the planned span can pass over a whole slice."""
+        return F.xxhash64(*self.keys).isin(*self.crowded_series)
+
     def look_back(
         self, rows: DataFrame, columns: Callable[[WindowSpec], Mapping[str, Column]]
     ) -> DataFrame:
@@ -135,18 +139,21 @@ class Slices:
         return Window.partitionBy(*groups).orderBy(*self.order)
 
     def _with_marks_passed(self, rows: DataFrame) -> DataFrame:
-        """Count the marks at or before each row by binary search, one projection per step."""
+        """Count the marks at or before each row by binary search, one projection per step.
+
+        The rows of uncut series carry a null through the search, which skips its comparisons.
+        """
         position = F.struct(*self.keys, *self.order)
         mark_list = ArrayType(rows.select(position).schema[0].dataType)
         passed = F.col("_passed")
-        rows = rows.withColumn("_passed", F.lit(0))
+        rows = rows.withColumn("_passed", F.when(self.in_cut_series, 0))
         for level in reversed(range(len(self.marks).bit_length())):
             stride = 1 << level
             pivots = "[" + ",".join(self.marks[stride - 1 :: 2 * stride]) + "]"
             pivot = F.get(F.from_json(F.lit(pivots), mark_list, _EXACT_JSON), passed)
             beyond_pivot = F.when(pivot <= position, 1).otherwise(0)
             rows = rows.withColumn("_passed", passed * 2 + beyond_pivot)
-        return rows
+        return rows.fillna(0, ["_passed"])
 
     def _accumulate(
         self,
@@ -203,5 +210,27 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: s
     return slices.finish(slices.running_sums(rows, {name: F.lit(1)}))
 
 
+def _cuts(
+    sample: DataFrame, keys: Sequence[str], order: Sequence[str], step: int, reach: int, span: int
+) -> DataFrame:
+    """Every ``step``-th sampled row of a series, with the ``start`` of the stretch it borrows."""
+    series = Window.partitionBy(*keys).orderBy(*order)
+    position, number = F.struct(*keys, *order), F.row_number().over(series)
+    start, is_crowded = F.lag(position, reach).over(series), F.lit(False)
+    if span:
+        by_time = series.orderBy(F.unix_micros(order[0]))
+        out_of_sight = by_time.rangeBetween(Window.unboundedPreceding, -span - 1)
+        is_crowded = F.count("*").over(out_of_sight) <= number - step
+        start = F.least(start, F.when(~is_crowded, F.max(position).over(out_of_sight)))
+    return (
+        sample.select(F.xxhash64(*keys), start, position, is_crowded, number)
+        .toDF("series", "start", "position", "is_crowded", "number")
+        .where(F.col("number") % step == 0)
+        .orderBy("position")
+        .limit(MAX_SLICES)
+        .withColumns({mark: F.to_json(mark, _EXACT_JSON) for mark in ("start", "position")})
+    )
+
+
 def _add(within: Column, earlier: Column) -> Column:
     return F.coalesce(within + earlier, within, earlier)

@@ -1,11 +1,13 @@
 """The staging model: readings with calendar fields and metric units."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seafret.functions.clock import WallClock, pacific_clock
 from seafret.functions.numbers import celsius, kilometres, metres_per_second, nearest_integer
-from seafret.schemas import ALTITUDES, CLEAN_COLUMNS
+from seafret.schemas import ALTITUDES, STAGED_COLUMNS
 
 DESCRIPTION = "One typed row per reading, with UTC and Pacific calendar fields and metric units."
 
@@ -29,10 +31,10 @@ def metric_units() -> dict[str, Column]:
     }
 
 
-def stage(readings: DataFrame) -> DataFrame:
+def stage(readings: DataFrame, carry: Sequence[str] = ("reading_id",)) -> DataFrame:
     """One staged row per reading. Altitudes become whole feet; implausible values stay."""
     utc, local = WallClock("timestamp"), pacific_clock()
-    columns = {name: F.col(name) for name in CLEAN_COLUMNS if name != "feels_like_f"}
+    columns = {name: F.col(name) for name in STAGED_COLUMNS}
     columns |= {name: nearest_integer(F.col(name)) for name in ALTITUDES}
     columns |= {
         "timestamp_dt": utc.datetime,
@@ -45,7 +47,7 @@ def stage(readings: DataFrame) -> DataFrame:
         "local_day_of_week": F.dayofweek(local.date),
         **metric_units(),
     }
-    return readings.select("reading_id", *(_named(name, value) for name, value in columns.items()))
+    return readings.select(*carry, *(_named(name, value) for name, value in columns.items()))
 
 
 def _named(name: str, value: Column) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seafret import settings
+from seafret.functions.cells import is_blank
 from seafret.functions.expressions import evaluated_once
 from seafret.operators import cleaning
 from seafret.schemas import RAW_CELLS
@@ -71,47 +72,44 @@ def clean_rows(files: DataFrame) -> DataFrame:
 
 def problems(files: DataFrame) -> DataFrame:
     """Refused files and rejected lines, each with a ``reason``. A file has no ``line_number``."""
-    refused = files.select(F.lit("refused_file").alias("kind"), "file_name", _refusal())
-    rejection = F.when(~F.col("is_complete"), "field_count").when(cleaning.is_rejected(), "bad_cell")
-    rejected = _report_lines(files).select(
-        F.lit("rejected_line").alias("kind"),
-        "file_name",
-        rejection.alias("reason"),
-        "line_number",
-        "line",
+    kind = F.when(F.isnull("refusal"), "rejected_line").otherwise("refused_file")
+    reason = F.coalesce(
+        "refusal",
+        F.when(~F.col("is_complete"), "field_count").when(cleaning.is_rejected(), "bad_cell"),
     )
-    return rejected.unionByName(refused, allowMissingColumns=True).where(F.isnotnull("reason"))
-
-
-def _refusal() -> Column:
-    body = F.col("body")
     return (
-        F.when(body.isNull() | (body == ""), "empty")
-        .when(body.startswith(ERROR_PREFIX), "error_answer")
-        .when(~body.rlike(_STARTS_WITH_HEADER), "bad_header")
-        .alias("reason")
+        _report_lines(files)
+        .select(kind.alias("kind"), "file_name", reason.alias("reason"), "line_number", "line")
+        .where(F.isnotnull("reason"))
     )
 
 
 def _report_lines(files: DataFrame) -> DataFrame:
-    """The non-empty lines below the header of accepted files, split into the 32 declared cells."""
-    accepted = files.where(_refusal().isNull())
+    """``_lines`` split into the 32 declared cells, after spreading those of very large files."""
     is_large = F.col("n_bytes") > settings.LARGE_FILE_BYTES.of(files.sparkSession)
-    lines = _lines(accepted.where(~is_large)).unionByName(
-        _lines(accepted.where(is_large)).repartition("file_name", "line_number")
+    lines = _lines(files.where(~is_large)).unionByName(
+        _lines(files.where(is_large)).repartition("file_name", "line_number")
     )
-    split = lines.withColumn("cells", evaluated_once(F.split("line", ",")))
-    return split.select(
+    return lines.withColumn("cells", evaluated_once(F.split("line", ","))).selectExpr(
         *lines.columns,
-        (F.size("cells") == len(RAW_CELLS)).alias("is_complete"),
-        *(F.get("cells", position).alias(cell) for position, cell in enumerate(RAW_CELLS)),
+        f"size(cells) = {len(RAW_CELLS)} AS is_complete",
+        *(f"get(cells, {position}) AS {cell}" for position, cell in enumerate(RAW_CELLS)),
     )
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    unix_text = F.replace("body", F.lit("\r\n"), F.lit("\n"))
+    """The non-empty lines below each file's header, or a single row with the file's ``refusal``."""
+    body = F.col("body")
+    refusal = (
+        F.when(is_blank(body), "empty")
+        .when(body.startswith(ERROR_PREFIX), "error_answer")
+        .when(~body.rlike(_STARTS_WITH_HEADER), "bad_header")
+    )
+    lines = F.when(F.isnull("refusal"), F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n"))
+    is_report = (F.col("line_number") >= _FIRST_REPORT_LINE) & (F.col("line") != "")
     return (
-        files.select("file_name", F.posexplode(F.split(unix_text, "\n")).alias("index", "line"))
-        .select("file_name", (F.col("index") + 1).alias("line_number"), "line")
-        .where((F.col("line_number") >= _FIRST_REPORT_LINE) & (F.col("line") != ""))
+        files.withColumn("refusal", refusal)
+        .select("file_name", "refusal", F.posexplode_outer(lines).alias("line_number", "line"))
+        .withColumn("line_number", F.col("line_number") + 1)
+        .where(F.isnotnull("refusal") | is_report)
     )

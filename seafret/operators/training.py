@@ -1,6 +1,7 @@
 """The training model: one labelled row per station and evening."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from seafret.functions import fog
 from seafret.functions.clock import pacific_clock
 from seafret.functions.logic import all_present
 from seafret.operators import evenings, features
+from seafret.operators.slices import Slices
 from seafret.operators.staging import CORE_MEASURES, stage
 from seafret.schemas import (
     EVENING_CONDITIONS,
@@ -28,8 +30,17 @@ _YESTERDAY_SOURCES = ("temp_c", "dewpoint_c", "humidity_percent", "visibility_km
 
 
 def from_readings(readings: DataFrame) -> DataFrame:
-    """The training table straight from readings, without storing the models in between."""
-    return from_features(features.add_features(stage(readings)))
+    """The training table straight from readings, without storing the models in between.
+
+    Only the evening readings and the few before each evening are shuffled, a tenth to a fifth of
+    all.
+    """
+    in_evening = readings.where(fog.in_evening(pacific_clock()))
+    needed = in_evening.unionByName(_lead_in(readings), allowMissingColumns=True)
+    flagged = stage(needed).withColumn("is_foggy", fog.is_foggy())
+    slices = Slices.plan(in_evening, ["station_id"], READING_ORDER, REACH)
+    lagged = slices.look_back(flagged, partial(features.row_windows, lag_steps=[1]))
+    return from_features(features.add_calendar_context(lagged))
 
 
 def from_features(
@@ -43,10 +54,11 @@ def from_features(
     clock = pacific_clock()
     copied = F.struct(*EVENING_CONDITIONS, *extra)
     preference = F.when(all_present(CORE_MEASURES), F.struct(fog.hours_off_target(clock), *order))
+    points = evenings.count_points(F.col("is_foggy"))
     chosen = (
         feature_rows.where(fog.in_evening(clock))
         .groupBy(*EVENING_KEY)
-        .agg(F.min_by(copied, preference).alias("chosen"), *evenings.count_points(F.col("is_foggy")))
+        .agg(F.min_by(copied, preference).alias("chosen"), *points)
         .where(F.isnotnull("chosen"))
         .select("*", "chosen.*")
     )
@@ -67,3 +79,21 @@ def with_yesterday(days: DataFrame) -> DataFrame:
         .withColumns({name: F.when(usable, before[source]) for name, source in copies})
         .drop("_before")
     )
+
+
+def _lead_in(readings: DataFrame) -> DataFrame:
+    """The core sensors of the last ``REACH`` readings of each stretch between two evenings.
+
+    Whatever directly precedes an evening reading is one of these or an evening reading itself.
+    Spark applies the rank limit before the shuffle. Untimed readings form a stretch of their own.
+    """
+    clock = pacific_clock()
+    is_late = clock.minute_of_day > fog.EVENING_MINUTES[1]
+    latest_first = Window.partitionBy("station_id", "leads_to").orderBy(*map(F.desc, READING_ORDER))
+    return (
+        readings.where(~fog.in_evening(clock).eqNullSafe(True))
+        .withColumn("leads_to", F.date_add(clock.date, is_late.cast("int")))
+        .withColumn("rank", F.row_number().over(latest_first))
+        .where(F.col("rank") <= REACH)
+        .select("station_id", *READING_ORDER, *evenings.CORE_SENSORS.values())
+    )

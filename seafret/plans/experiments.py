@@ -183,17 +183,23 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _try_settings(train: DataFrame, validation: DataFrame) -> dict[str, dict[float, float]]:
-    """The Brier score of each model and setting; nothing if ``train`` lacks a class."""
-    logistic_models, *forests = concurrently(
-        train.sparkSession,
-        [partial(fit_logistic, train, [Fit(strength=strength) for strength in TRIED_STRENGTHS])]
-        + [partial(grow_forest, train, depth=depth) for depth in TRIED_DEPTHS],
+    """The Brier score of each model and setting; nothing if ``train`` lacks a class.
+
+    The logistic fits share their passes, and the deepest forest holds the shallower ones.
+    """
+    spark = train.sparkSession
+    logistic_models, grown = concurrently(
+        spark,
+        [
+            partial(fit_logistic, train, [Fit(strength=strength) for strength in TRIED_STRENGTHS]),
+            partial(grow_forest, train, depth=max(TRIED_DEPTHS)),
+        ],
     )
-    if not all(logistic_models):
+    if grown is None:
         return {}
-    for depth, forest in zip(TRIED_DEPTHS, forests):
-        validation = forest.score(validation, f"depth_{depth}")
+    forest = grown.as_table(spark)
     probabilities = [model.probability() for model in logistic_models]
-    probabilities += [F.col(f"depth_{depth}") for depth in TRIED_DEPTHS]
-    briers = iter(validation.agg(*(F.avg((p - F.col("label")) ** 2) for p in probabilities)).first())
+    probabilities += [forest.probability(depth=depth) for depth in TRIED_DEPTHS]
+    squared_errors = ((probability - F.col("label")) ** 2 for probability in probabilities)
+    briers = iter(validation.agg(*map(F.avg, squared_errors)).first())
     return {LOGISTIC: dict(zip(TRIED_STRENGTHS, briers)), FOREST: dict(zip(TRIED_DEPTHS, briers))}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seafret.operators import cleaning, corrections, coverage, station_files
 from seafret.operators.coverage import STUDY_END, STUDY_START
-from seafret.schemas import CLEAN_COLUMNS
+from seafret.schemas import CLEAN_COLUMNS, OBSERVATION_KEY
 from seafret.session import concurrently
 from seafret.sources.incremental import observation_table
 from seafret.sources.inputs import read_table
@@ -45,8 +45,14 @@ def ingest_station_files(
         station_files.attempt_of_file().alias("attempt_id"), *CLEAN_COLUMNS
     )
     problems = station_files.problems(files.unionByName(empty_files))
-    workspace.table("file_quarantine").replace(problems, folder_by=["kind"])
-    return workspace.table("clean_file_rows").replace(rows, "csv")
+    kept, _ = concurrently(
+        spark,
+        [
+            partial(workspace.table("clean_file_rows").replace, rows, "csv"),
+            partial(workspace.table("file_quarantine").replace, problems, folder_by=["kind"]),
+        ],
+    )
+    return kept
 
 
 def clean_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,11 +97,11 @@ def merge_reports_into_warehouse(
     if not target.exists():
         readings = read_table(spark, data_dir, "readings")
         seed = corrections.as_warehouse_rows(readings, "reading_id", corrections.KEPT)
-        target.merge(seed, corrections.prefer_reports)
+        target.merge(seed, OBSERVATION_KEY, corrections.prefer_reports)
     reports = read_table(spark, data_dir, "raw_reports")
     workspace.table("unmerged_reports").replace(cleaning.unmergeable(reports))
     news = corrections.as_warehouse_rows(cleaning.clean(reports), "report_id", corrections.INSERTED)
-    target.merge(news, corrections.prefer_reports)
+    target.merge(news, OBSERVATION_KEY, corrections.prefer_reports)
     return target.read()
 
 
@@ -116,9 +122,8 @@ def station_range_extract(
 
     Returns how many rows and times each station's export holds.
     """
-    reports = coverage.tracked_reports(
-        read_table(spark, data_dir, "raw_reports"), read_table(spark, data_dir, "stations"), start, end
-    )
+    raw, stations = (read_table(spark, data_dir, name) for name in ("raw_reports", "stations"))
+    reports = coverage.tracked_reports(raw, stations, start, end)
     # The folder column is a copy, because Spark leaves it out of the files. Rebalancing gives a
     # small station one file and spreads a large one over several tasks.
     export = reports.withColumn("station_id", F.col("station")).hint("rebalance", "station_id")

@@ -111,7 +111,7 @@ def readings_to_forecasts(
     answers = requests.validate(read_table(spark, data_dir, "score_requests")).select(
         "request_id",
         F.lit(n_rows).cast("bigint").alias("n_training_rows"),
-        scoring.as_answer(probability_or_null(model, F.col("features"))),
+        scoring.as_answer(probability_or_null(model, "features")),
         *scoring.ERROR_COLUMNS,
         F.when(F.isnull("error_kind"), "answered").otherwise("invalid").alias("outcome"),
     )

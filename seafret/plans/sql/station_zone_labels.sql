@@ -1,9 +1,14 @@
--- Evening labels by the listed zone of each station.
+-- Evening labels by the listed zone of each station. DuckDB also lists abbreviations such as PST;
+-- the three-letter names that are IANA zones are spelled out.
 -- Uses: flagged_readings
-WITH zoned AS (
+WITH iana_zones AS (
+    SELECT name
+    FROM pg_timezone_names()
+    WHERE length(name) <> 3 OR name IN ('CET', 'EET', 'EST', 'GMT', 'HST', 'MET', 'MST', 'PRC',
+                                        'ROK', 'UCT', 'UTC', 'WET')
+), zoned AS (
     SELECT station_id, is_foggy,
-           if(time_zone IN (SELECT name FROM pg_timezone_names()), time_zone,
-              'America/Los_Angeles') AS zone_used,
+           if(time_zone IN (FROM iana_zones), time_zone, 'America/Los_Angeles') AS zone_used,
            timestamp
     FROM flagged_readings
     LEFT JOIN stations USING (station_id)

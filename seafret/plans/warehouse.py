@@ -25,8 +25,8 @@ _FOG_FLAGS = {"staging": None, "features": "is_foggy", "training": LABEL}
 
 def staging_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace ``staging``: every reading with UTC and Pacific calendar fields and metric units."""
-    staged = staging.stage(read_table(spark, data_dir, "readings"))
-    return _store_staging(Workspace(spark, out_dir), staged, READING_ORDER)
+    readings = read_table(spark, data_dir, "readings")
+    return _store_staging(Workspace(spark, out_dir), readings, READING_ORDER)
 
 
 def features_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,12 +54,12 @@ def build_all_models(spark: SparkSession, data_dir: str, out_dir: str | None = N
     clean-up. Returns one summary row per table.
     """
     workspace = Workspace(spark, out_dir)
-    tables = _build(workspace, staging.stage(read_table(spark, data_dir, "readings")), READING_ORDER)
+    tables = _build(workspace, read_table(spark, data_dir, "readings"), READING_ORDER)
     results = workspace.table("test_results").replace(_test_staging(workspace, tables["staging"]))
     for result in results.collect():
         level = logging.INFO if result.passed else logging.WARNING
         log.log(level, "not_null %s: %d failing rows", result.column_name, result.failures)
-    summaries = (quality.table_summary(rows, name, _FOG_FLAGS[name]) for name, rows in tables.items())
+    summaries = (quality.table_summary(tables[n], n, flag) for n, flag in _FOG_FLAGS.items())
     return reduce(DataFrame.unionByName, summaries)
 
 
@@ -72,12 +72,13 @@ def build_from_raw_reports(
     """
     workspace = Workspace(spark, out_dir)
     source = ingest.clean_reports(spark, data_dir, workspace.root)
+    log.info("raw_reports: %d rows", read_table(spark, data_dir, "raw_reports").count())
+    log.info("rejected_reports: %d rows", workspace.table("rejected_reports").read().count())
     # Deliveries of one report share its id. Numbering them lets any amount of copies be divided
     # among tasks and makes the first of them the one that can stand for an evening.
-    staged = staging.stage(source.withColumnRenamed("report_id", "reading_id"))
-    staged = staged.withColumn("delivery", F.monotonically_increasing_id())
-    log.info("rejected_reports: %d rows", workspace.table("rejected_reports").read().count())
-    return _build(workspace, staged, (*READING_ORDER, "delivery"))["training"]
+    readings = source.withColumnRenamed("report_id", "reading_id")
+    readings = readings.withColumn("delivery", F.monotonically_increasing_id())
+    return _build(workspace, readings, (*READING_ORDER, "delivery"))["training"]
 
 
 def refresh_training_table(
@@ -114,18 +115,21 @@ def _loaded_before(micros: int) -> Column:
     return F.col("loaded_at") < F.timestamp_micros(F.lit(micros))
 
 
-def _build(workspace: Workspace, staged: DataFrame, order: Sequence[str]) -> dict[str, DataFrame]:
-    tables = {"staging": _store_staging(workspace, staged, order)}
+def _build(workspace: Workspace, readings: DataFrame, order: Sequence[str]) -> dict[str, DataFrame]:
+    tables = {"staging": _store_staging(workspace, readings, order)}
     tables["features"] = _store_features(workspace, tables["staging"], order)
-    tables["training"] = _store_training(workspace, training.from_features(tables["features"], order))
+    evenings = training.from_features(tables["features"], order)
+    tables["training"] = _store_training(workspace, evenings)
     for name, rows in tables.items():
         log.info("%s: %d rows", name, rows.count())
     return tables
 
 
-def _store_staging(workspace: Workspace, staged: DataFrame, order: Sequence[str]) -> DataFrame:
-    in_order = staged.orderBy("station_id", *order)
-    return workspace.table("staging").replace(in_order, description=staging.DESCRIPTION)
+def _store_staging(workspace: Workspace, readings: DataFrame, order: Sequence[str]) -> DataFrame:
+    # Sorting comes first so that the thirteen derived columns stay out of the shuffle.
+    ids = [name for name in order if name != "timestamp"]
+    staged = staging.stage(readings.orderBy("station_id", *order), carry=ids)
+    return workspace.table("staging").replace(staged, description=staging.DESCRIPTION)
 
 
 def _store_features(workspace: Workspace, staged: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -62,6 +62,7 @@ KEPT_CELLS = {
 }
 
 CLEAN_COLUMNS = tuple(name for name, _ in KEPT_CELLS.values())
+STAGED_COLUMNS = tuple(name for name in CLEAN_COLUMNS if name != "feels_like_f")
 NUMERIC_COLUMNS = tuple(name for name, kind in KEPT_CELLS.values() if kind == "double")
 SKY_LAYERS = tuple((f"sky_cover_{n}", f"sky_altitude_{n}_ft") for n in (1, 2, 3))
 ALTITUDES = tuple(altitude for _, altitude in SKY_LAYERS)

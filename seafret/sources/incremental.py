@@ -1,7 +1,7 @@
 """Stored tables that are updated a few partitions at a time."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ from seafret.functions.numbers import floor_div
 from seafret.session import cached
 from seafret.sources.tables import Table, Workspace
 
+Resolver = Callable[[DataFrame], DataFrame]
+
+# A partition that has been appended to this often is rewritten in one piece.
+MAX_APPENDS = 16
+
 _PARTITION = "part"
 # These keep the list of partitions to at most 64 entries per calendar day.
 _MAX_DAYS = 64
@@ -55,45 +60,56 @@ class IncrementalTable(Table):
         return self._load(record, [f"{_PARTITION}={number}" for (number,) in touched])
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One of ``rows`` for each key that is not stored yet; nulls in keys are equal."""
-        distinct = rows.dropDuplicates(list(keys))
+        """The distinct ``rows`` whose ``keys`` are not stored yet."""
         if not self.exists():
-            return distinct
-        same_key = all_of(F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")) for key in keys)
-        return distinct.alias("new").join(self.read_near(rows).alias("old"), same_key, "left_anti")
+            return rows.distinct()
+        return _matching(rows.distinct(), self.read_near(rows), keys, "left_anti")
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
-        """Add ``rows`` without rewriting anything."""
-        if not self.has_reached(progress):
-            with cached(rows):
-                self._publish(rows, self._layout(rows), progress, keep_stored=True)
+        """Add ``rows``. Nothing is rewritten except partitions that have become too scattered."""
+        if self.has_reached(progress):
+            return
+        stored = self._partitions()
+        scattered = {name for name, folders in stored.items() if len(folders) >= MAX_APPENDS}
+        if scattered:
+            rows = rows.unionByName(self._load(self._current(), scattered))
+        self._publish(rows, self._layout(rows), progress, added_to=stored.keys() - scattered)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], progress: int | None = None) -> None:
-        """Put ``rows`` in the place of the stored rows with the same non-null ``keys``."""
+        """Put ``rows`` in the place of the stored rows with the same ``keys``."""
         if self.has_reached(progress):
             return
         with cached(rows):
             updated = rows
             if self.exists():
-                others = self.read_near(rows).join(rows, list(keys), "left_anti")
-                updated = rows.unionByName(others)
+                updated = rows.unionByName(_matching(self.read_near(rows), rows, keys, "left_anti"))
             self._publish(updated, self._layout(rows), progress)
 
     def merge(
-        self,
-        rows: DataFrame,
-        resolve: Callable[[DataFrame], DataFrame],
-        progress: int | None = None,
+        self, rows: DataFrame, keys: Sequence[str], resolve: Resolver, progress: int | None = None
     ) -> None:
-        """Store what ``resolve`` makes of ``rows`` together with the stored rows near them."""
-        if not self.has_reached(progress):
-            together = rows.unionByName(self.read_near(rows)) if self.exists() else rows
-            self._publish(resolve(together), self._layout(rows), progress)
+        """Store what ``resolve`` makes of ``rows`` and the stored rows with the same ``keys``.
+
+        ``resolve`` reduces rows to one per key and must accept its own output. Stored rows that
+        are not contested bypass it.
+        """
+        if self.has_reached(progress):
+            return
+        if not self.exists():
+            self._publish(resolve(rows), self._layout(rows), progress)
+            return
+        with cached(resolve(rows)) as news:
+            near = self.read_near(news)
+            contested = news.unionByName(_matching(near, news, keys, "left_semi"))
+            merged = resolve(contested).unionByName(_matching(near, news, keys, "left_anti"))
+            self._publish(merged, self._layout(news), progress)
+
+    def _partitions(self) -> dict[str, list[str]]:
+        return (self._versions.record() or {}).get("partitions", {})
 
     def _layout(self, rows: DataFrame) -> dict[str, int]:
-        record = self._versions.record()
-        if record and record["partitions"]:
-            return record["layout"]
+        if self._partitions():
+            return self._current()["layout"]
         (busiest,) = rows.groupBy(self._day).count().agg(F.max("count")).first()
         days = settings.PARTITION_ROWS.of(self.spark) / (busiest or 1)
         return {
@@ -106,23 +122,23 @@ class IncrementalTable(Table):
         return floor_div(self._day, layout["days"]) * layout["buckets"] + bucket
 
     def _publish(
-        self, rows: DataFrame, layout: dict, progress: int | None, keep_stored: bool = False
+        self, rows: DataFrame, layout: dict, progress: int | None, added_to: Collection[str] = ()
     ) -> None:
+        """Replace the partitions that ``rows`` fall into, except those that they are added to."""
         # Rebalancing lets adaptive execution split a crowded partition over several tasks.
         placed = rows.withColumn(_PARTITION, self._partition(layout)).hint("rebalance", _PARTITION)
         folder = self._write(placed, "parquet", [_PARTITION])
-        record = self._versions.record() or {"partitions": {}, "progress": None}
-        partitions = record["partitions"]
+        partitions = self._partitions()
         for name in self._versions.subfolders(folder):
-            stored = partitions.get(name, []) if keep_stored else []
-            partitions[name] = [*stored, f"{folder}/{name}"]
+            kept = partitions[name] if name in added_to else []
+            partitions[name] = [*kept, f"{folder}/{name}"]
         self._versions.publish(
             {
                 "format": "parquet",
                 "schema": rows.schema.jsonValue(),
                 "layout": layout,
                 "partitions": partitions,
-                "progress": record["progress"] if progress is None else progress,
+                "progress": self.progress if progress is None else progress,
             }
         )
 
@@ -140,3 +156,9 @@ def station_day_table(workspace: Workspace, name: str) -> IncrementalTable:
 def request_table(workspace: Workspace, name: str) -> IncrementalTable:
     """A table partitioned by the UTC date of ``received_at``, which all deliveries share."""
     return IncrementalTable(workspace, name, WallClock("received_at").date, "request_id")
+
+
+def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null keys equal each other."""
+    same_key = all_of(F.expr(f"own.{key} <=> other.{key}") for key in keys)
+    return rows.alias("own").join(others.alias("other"), same_key, how)

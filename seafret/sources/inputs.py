@@ -3,9 +3,10 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from seafret import settings
-from seafret.schemas import TABLE_SCHEMAS
+from seafret.schemas import RAW_CELLS, TABLE_SCHEMAS
 
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
@@ -17,18 +18,27 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` in ``data_dir``. A column that the files lack is an error, not null."""
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    require_columns(spark.read.parquet(path), rows.columns, path)
-    return rows
+    """The table ``name`` in ``data_dir``."""
+    _check_feed(spark, data_dir, name)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` as a stream that picks up each of its files once."""
     # A file stream takes a folder or a pattern; the pattern also matches a single-file table.
-    return (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("maxBytesPerTrigger", settings.BATCH_BYTES.of(spark))
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark).schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that bounds its micro-batches and takes a new file however old its date is."""
+    return spark.readStream.options(
+        maxBytesPerTrigger=settings.BATCH_BYTES.of(spark), maxFileAge="36500d"
     )
+
+
+def _check_feed(spark: SparkSession, data_dir: str, name: str) -> None:
+    # The weather service decides the cells of the raw reports. One that it stops sending would
+    # read as null under the declared schema, and so pass for a cell that was left empty.
+    if name == "raw_reports":
+        path = f"{data_dir}/{name}.parquet"
+        require_columns(spark.read.parquet(path), RAW_CELLS, path)

@@ -9,7 +9,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seafret import settings
+from seafret.sources.inputs import file_stream
 from seafret.sources.versions import arrow_uri
 
 
@@ -47,11 +47,8 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_landed``, as a stream that picks up each file once, however old it is."""
-    reader = spark.readStream.options(
-        maxBytesPerTrigger=settings.BATCH_BYTES.of(spark), maxFileAge="36500d"
-    )
-    return _as_files(reader.text(folder, wholetext=True))
+    """Like ``read_landed``, as a stream that picks up each file once."""
+    return _as_files(file_stream(spark).text(folder, wholetext=True))
 
 
 def _as_files(texts: DataFrame) -> DataFrame:

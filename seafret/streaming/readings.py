@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seafret.operators import evenings, timelines
-from seafret.session import cached
+from seafret.schemas import EVENING_KEY
 from seafret.sources.incremental import IncrementalTable, station_day_table
 from seafret.sources.inputs import stream_table
 from seafret.sources.tables import Workspace
@@ -28,7 +28,7 @@ def stream_evening_labels(
 
     def count(readings: DataFrame, batch_id: int) -> None:
         counts = evenings.label_evenings(readings).drop("n_readings")
-        labels.merge(counts, evenings.add_up_points, batch_id)
+        labels.merge(counts, EVENING_KEY, evenings.add_up_points, batch_id)
 
     run_stream(stream_table(spark, data_dir, "readings"), labels, count, every)
     return labels.read()
@@ -41,8 +41,8 @@ def stream_station_nowcast(
     cards = IncrementalTable(Workspace(spark, out_dir), "current_conditions", None, "station_id")
 
     def update(readings: DataFrame, batch_id: int) -> None:
-        with cached(timelines.newest_cards(timelines.as_station_cards(readings))) as news:
-            cards.merge(news, timelines.newest_cards, batch_id)
+        news = timelines.newest_cards(timelines.as_station_cards(readings))
+        cards.merge(news, ["station_id"], timelines.newest_cards, batch_id)
 
     run_stream(stream_table(spark, data_dir, "readings"), cards, update, every)
     return cards.read()

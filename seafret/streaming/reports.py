@@ -1,9 +1,11 @@
 """Streams that take in station files and raw reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seafret.operators import cleaning, corrections, station_files
-from seafret.schemas import CLEAN_COLUMNS
+from seafret.schemas import CLEAN_COLUMNS, OBSERVATION_KEY
 from seafret.session import cached
 from seafret.sources.incremental import IncrementalTable, observation_table
 from seafret.sources.inputs import stream_table
@@ -55,8 +57,8 @@ def stream_warehouse_upsert(
 
     def upsert(reports: DataFrame, batch_id: int) -> None:
         quarantine.append(cleaning.unmergeable(reports), batch_id)
-        with cached(corrections.timed(cleaning.clean(reports))) as rows:
-            current.merge(rows, lambda both: corrections.newest_versions(both, "report_id"), batch_id)
+        newest = partial(corrections.newest_versions, id_column="report_id")
+        current.merge(cleaning.clean(reports), OBSERVATION_KEY, newest, batch_id)
 
     run_stream(stream_table(spark, data_dir, "raw_reports"), current, upsert, every)
     return current.read()

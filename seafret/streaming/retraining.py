@@ -62,7 +62,7 @@ class Retrainer:
             F.lit(serving and serving.version).cast("int").alias("model_version"),
             F.lit(serving and serving.auc).cast("double").alias("model_auc"),
             F.lit(serving and serving.trained_through).cast("date").alias("trained_through"),
-            scoring.as_answer(probability_or_null(model, F.col("features"))),
+            scoring.as_answer(probability_or_null(model, "features")),
             *scoring.ERROR_COLUMNS,
         )
 

@@ -47,7 +47,7 @@ def stream_request_monitor(
         outcomes = requests.validate(batch).select("request_id", "received_at", "model_name", "error_kind")
         with cached(outcomes), cached(counted.unseen(outcomes, ["request_id"])) as fresh:
             # The counts go first: a replay must still find the requests unseen if they were not.
-            hourly.merge(requests.hourly_traffic(fresh), add_up, batch_id)
+            hourly.merge(requests.hourly_traffic(fresh), ["hour_start"], add_up, batch_id)
             counted.append(fresh.select("request_id", "received_at"), batch_id)
 
     run_stream(stream_table(spark, data_dir, "score_requests"), hourly, count, every)

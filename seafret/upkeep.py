@@ -10,7 +10,7 @@ from seafret.operators import features, repair, training
 from seafret.operators.staging import stage
 from seafret.schemas import EVENING_KEY
 from seafret.session import checkpointed
-from seafret.sources.incremental import station_day_table
+from seafret.sources.incremental import IncrementalTable, station_day_table
 from seafret.sources.tables import Workspace
 
 
@@ -29,10 +29,10 @@ class FeatureUpkeep:
         """Store the new ``readings`` and correct the rows whose windows they fall into."""
         if self.table.has_reached(progress):
             return
-        self._counts.merge(repair.count_by_day(readings), repair.add_up_counts, progress)
+        _count(readings, self._counts, progress)
         arrivals = stage(readings).withColumn("is_foggy", is_foggy()).select(*self._INPUTS)
         if not self.table.exists():
-            self.table.merge(arrivals, features.add_row_windows, progress)
+            self.table.append(features.add_row_windows(arrivals), progress)
             return
         days = checkpointed(repair.days_around(self._counts.read(), readings, features.LONGEST_LAG))
         neighbours = repair.on_days(self.table.read_near(days).select(*self._INPUTS), days)
@@ -68,8 +68,7 @@ class TrainingUpkeep:
         def since(progress: int | None) -> DataFrame:
             return known if progress is None else known.where(~loaded_before(progress))
 
-        uncounted = repair.count_by_day(since(self._counts.progress))
-        self._counts.merge(uncounted, repair.add_up_counts, until)
+        _count(since(self._counts.progress), self._counts, until)
         if self.table.exists():
             changed = self._changed_rows(known, since(self.table.progress))
         else:
@@ -97,3 +96,8 @@ class TrainingUpkeep:
             .where(F.datediff("local_date", "fresh_date") <= 1)
             .drop("fresh_date")
         )
+
+
+def _count(readings: DataFrame, day_counts: IncrementalTable, progress: int) -> None:
+    counts = repair.count_by_day(readings)
+    day_counts.merge(counts, repair.STATION_DAY, repair.add_up_counts, progress)
