@@ -26,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="seafret", description="Run a fog analytics job on Spark.")
+    parser = argparse.ArgumentParser("seafret", description="Run a fog analytics job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)

@@ -42,11 +42,11 @@ def with_test_flag(rows: DataFrame, share: float = TEST_SHARE, seed: int = SEED)
     ranked = Slices.plan(drawn, ["label"], order).running_sums(
         drawn, so_far={"rank": F.lit(1)}, totals={"n": F.lit(1)}
     )
-    last_tickets = ranked.where(F.col("rank") == F.round(F.col("n") * share)).select("label", *order)
+    last_tickets = ranked.where(F.col("rank") == F.round(F.col("n") * share))
     is_test = any_of(
         (F.col("label") == last.label)
         & (F.struct(*order) <= F.struct(*(F.lit(last[name]).alias(name) for name in order)))
-        for last in last_tickets.collect()
+        for last in last_tickets.select("label", *order).collect()
     )
     return drawn.withColumn("is_test", is_test).drop("ticket")
 

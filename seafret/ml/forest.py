@@ -141,7 +141,7 @@ def grow_forest(
 
 
 def _reader_for_tasks(trees: DataFrame) -> Callable[[], Iterable[pa.RecordBatch]]:
-    """Broadcast a forest that is small enough; let tasks stream a larger one from shared storage."""
+    """Broadcast a forest that is small enough; tasks stream a larger one from shared storage."""
     spark = trees.sparkSession
     (n_nodes,) = trees.agg(F.sum(F.size("threshold"))).first()
     if not n_nodes:

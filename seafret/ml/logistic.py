@@ -65,8 +65,8 @@ def fit_logistic(
     if not fits:
         return []
     names = list(dict.fromkeys(name for fit in fits for name in fit.features))
-    member_of = F.array(*(F.lit(True) if f.where is None else f.where.eqNullSafe(True) for f in fits))
-    rows = rows.withColumn("_member_of", member_of)
+    member_of = (F.lit(True) if fit.where is None else fit.where.eqNullSafe(True) for fit in fits)
+    rows = rows.withColumn("_member_of", F.array(*member_of))
     scalers = {
         number: scaler or own for number, own in _scalers_of_fittable(rows, fits, names).items()
     }
@@ -145,8 +145,9 @@ def _scalers_of_fittable(
 ) -> dict[int, Scaler]:
     """The scalers of the fits whose rows have both classes, by their number."""
     members = rows.select("*", F.posexplode("_member_of").alias("_fit", "_is_member"))
+    per_fit = feature_statistics(members.where("_is_member"), [*names, "label"], ["_fit"])
     statistics = defaultdict(dict)
-    for row in feature_statistics(members.where("_is_member"), [*names, "label"], ["_fit"]).collect():
+    for row in per_fit.collect():
         statistics[row["_fit"]][row.feature] = row
     return {
         number: Scaler.from_statistics(found.values(), fits[number].features)
@@ -231,8 +232,8 @@ class _Passes:
 
         def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, values in per_partition(batches).items():
-                slots = np.arange(len(values))
-                yield pa.record_batch({"fit": np.full_like(slots, number), "slot": slots, "v": values})
+                fits, slots = np.full(len(values), number), np.arange(len(values))
+                yield pa.record_batch({"fit": fits, "slot": slots, "v": values})
 
         totals = (
             self._rows.mapInArrow(entries, "fit bigint, slot bigint, v double")

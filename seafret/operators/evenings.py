@@ -120,7 +120,8 @@ def relabel(readings: DataFrame, ceilings_ft: Sequence[int], percents: Sequence[
     counts = []
     for ceiling in {*ceilings_ft, fog.CEILING_FT}:
         foggy = fog.is_foggy(ceiling)
-        counts += [F.count_if(foggy).alias(f"foggy_{ceiling}"), F.count(foggy).alias(f"n_{ceiling}")]
+        counts.append(F.count_if(foggy).alias(f"foggy_{ceiling}"))
+        counts.append(F.count(foggy).alias(f"n_{ceiling}"))
 
     def label(ceiling: int, percent: int) -> Column:
         return fog.evening_label(F.col(f"foggy_{ceiling}"), F.col(f"n_{ceiling}"), percent)

@@ -25,7 +25,7 @@ def usable_scores(holdout_scores: DataFrame) -> DataFrame:
 
 
 def confusion(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The confusion matrix as ``tn``, ``fp``, ``fn`` and ``tp``, with ``n_rows`` and ``accuracy``."""
+    """``n_rows``, the confusion matrix as ``tn``, ``fp``, ``fn`` and ``tp``, and ``accuracy``."""
     foggy, predicted = F.col("label") == 1, predicts_fog(F.col("score"))
     return scores.groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
@@ -115,7 +115,7 @@ def roc_on_grid(sweep: DataFrame, keys: Sequence[str]) -> DataFrame:
     hundred segments per group drop out before the shuffle.
     """
     fp, negatives, n_negative = F.col("fp"), F.col("negatives"), F.col("n_negative")
-    first = F.when(fp == negatives, 0).otherwise(F.expr("100 * (fp - negatives) div n_negative") + 1)
+    first = F.expr("if(fp = negatives, 0, 100 * (fp - negatives) div n_negative + 1)")
     last = F.expr("100 * fp div n_negative")
 
     def point(percent: Column) -> Column:
@@ -133,7 +133,7 @@ def roc_on_grid(sweep: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def best_f1(sweep: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The threshold with the highest F1, the highest on a tie, beside the F1 of the usual cut-off."""
+    """The threshold with the highest F1, the highest on a tie, beside the usual cut-off's F1."""
     threshold = F.col("threshold")
     tried = sweep.where(F.col("n_positive") > 0).withColumn("fn", F.col("n_positive") - F.col("tp"))
     tried = tried.withColumn("f1", _class_measures(*map(F.col, ("tp", "fp", "fn")))["f1"])
@@ -163,7 +163,7 @@ def scorecard(sweep: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def compare_columns(rows: DataFrame, models: dict[str, str], keys: Sequence[str] = ()) -> DataFrame:
-    """A ``scorecard`` per ``keys`` and model, where ``models`` maps names to probability columns."""
+    """A ``scorecard`` per ``keys`` and model; ``models`` maps names to probability columns."""
     named = rows.select(*keys, "label", *(F.col(c).alias(name) for name, c in models.items()))
     scores = named.unpivot([*keys, "label"], list(models), "model_name", "score")
     groups = [*keys, "model_name"]
@@ -187,10 +187,13 @@ def quality_by_station(scores: DataFrame, runs: DataFrame) -> DataFrame:
     """A ``scorecard`` per run and station, with each run's stations ranked from the worst."""
     keys = ["run_id", "station_id"]
     cards = checkpointed(scorecard(threshold_sweep(scores, keys), keys))
-    worst_first = ["accuracy", "larger_first", "station_id"]
-    ranked = numbered(cards.withColumn("larger_first", -F.col("n_rows")), ["run_id"], worst_first, "rank")
+    sortable = cards.withColumn("larger_first", -F.col("n_rows"))
+    ranked = numbered(sortable, ["run_id"], ["accuracy", "larger_first", "station_id"], "rank")
     return ranked.join(runs, "run_id", "left").select(
-        *keys, "model_name", *cards.drop(*keys).columns, F.col("rank").cast("int").alias("worst_rank")
+        *keys,
+        "model_name",
+        *cards.drop(*keys).columns,
+        F.col("rank").cast("int").alias("worst_rank"),
     )
 
 

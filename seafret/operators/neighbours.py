@@ -26,7 +26,8 @@ def label_agreement(evenings: DataFrame, stations: DataFrame, max_km: float) ->
     is compared in place instead of one shuffled row per date.
     """
     placed = stations.where((F.abs("latitude") <= 90) & (F.abs("longitude") <= 180))
-    sites = placed.select("station_id", "latitude", "longitude").join(_masks(evenings), "station_id")
+    positions = placed.select("station_id", "latitude", "longitude")
+    sites = positions.join(_masks(evenings), "station_id")
 
     def count_days(select) -> Column:
         words = F.map_zip_with("a.masks", "b.masks", lambda _, a, b: F.bit_count(select(a, b)))
@@ -63,7 +64,8 @@ def close_pairs(sites: DataFrame, max_km: float, shard_size: int = STATIONS_PER_
     chord = 2 * math.sin(min(max_km / EARTH_RADIUS_KM, math.pi) / 2)
     side = 2 * chord + 1e-9
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
-    point = (F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude))
+    off_axis = F.cos(latitude)
+    point = (off_axis * F.cos(longitude), off_axis * F.sin(longitude), F.sin(latitude))
     gridded = sites.select(
         F.struct(*sites.columns).alias("site"),
         *((value / side).alias(axis) for axis, value in zip(_AXES, point)),

@@ -23,10 +23,11 @@ def head_and_tail(readings: DataFrame, head: int, tail: int) -> DataFrame:
     entry = F.struct(*order, F.struct("reading_id", *CLEAN_COLUMNS).alias("reading"))
 
     def section(name: str, rows: DataFrame) -> DataFrame:
+        position = (F.col("pos") + 1).alias("position")
         return (
             rows.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
             .select(F.posexplode("entries"))
-            .select(F.lit(name).alias("section"), (F.col("pos") + 1).alias("position"), "col.reading.*")
+            .select(F.lit(name).alias("section"), position, "col.reading.*")
         )
 
     first = readings.orderBy(*order).limit(head)

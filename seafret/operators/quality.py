@@ -90,7 +90,7 @@ def table_summary(rows: DataFrame, name: str, flag: str | None = None) -> DataFr
 def _physical_rules() -> dict[str, tuple[Column, Column]]:
     """Rule name to (condition under which it is broken, value to show)."""
     humidity, direction = F.col("humidity_percent"), F.col("wind_direction_deg")
-    visibility, dewpoint, gust = F.col("visibility_miles"), F.col("dewpoint_f"), F.col("wind_gust_kt")
+    visibility, dewpoint, gust = map(F.col, ("visibility_miles", "dewpoint_f", "wind_gust_kt"))
     return {
         "humidity_range": (~humidity.between(0, 100), humidity),
         "direction_range": (~direction.between(0, 360), direction),

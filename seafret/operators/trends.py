@@ -31,10 +31,10 @@ def pressure_changes(readings: DataFrame) -> DataFrame:
     """Per timed reading, the altimeter's change over one and three rows, its rate and its sign."""
     rows = timed(readings)
     longest = max(PRESSURE_STEPS)
+    since = F.lag("timestamp", longest)
     slices = Slices.plan(rows, ["station_id"], READING_ORDER, reach=longest)
     rows = slices.look_back(
-        rows,
-        lambda series: _pressure_deltas(series) | {"since": F.lag("timestamp", longest).over(series)},
+        rows, lambda series: _pressure_deltas(series) | {"since": since.over(series)}
     )
     change = F.col(f"pressure_delta_{longest}")
     tendency = F.when(change > 0, "rising").when(change < 0, "falling").when(change == 0, "steady")
@@ -117,12 +117,13 @@ def extended_training_rows(readings: DataFrame) -> DataFrame:
             "altimeter_inhg": F.when(has_time, F.col("altimeter_inhg")),
         }
     )
-    reach = max(features.LONGEST_LAG, *FOG_HISTORY_ROWS)
-    rows = Slices.plan(rows, ["station_id"], READING_ORDER, reach).look_back(
-        rows,
-        lambda series: features.row_windows(series) | _pressure_deltas(series) | _foggy_shares(series),
-    )
-    rows = features.add_calendar_context(rows)
+
+    def windows(series: WindowSpec) -> dict[str, Column]:
+        usual = features.row_windows(series, lag_steps=[1])
+        return usual | _pressure_deltas(series) | _foggy_shares(series)
+
+    slices = Slices.plan(readings, ["station_id"], READING_ORDER, reach=max(FOG_HISTORY_ROWS))
+    rows = features.add_calendar_context(slices.look_back(rows, windows))
     changes = changes_over_hours(readings).where(fog.in_evening(pacific_clock()))
     return (
         training.from_features(rows, extra=["reading_id", *_ROW_TRENDS])

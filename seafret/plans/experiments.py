@@ -82,10 +82,11 @@ def walk_forward_backtest(
 
     starts = constant([start.isoformat() for start in fitted], "array<date>")
     number = (F.array_position(starts, F.col("quarter_start")) - 1).cast("int")
+    training_sizes = constant([n_train[start] for start in fitted], "array<bigint>")
     predictions = rows.where(number >= 0).select(
         *EVENING_KEY,
         "quarter_start",
-        F.get(constant([n_train[start] for start in fitted], "array<bigint>"), number).alias("n_train"),
+        F.get(training_sizes, number).alias("n_train"),
         "label",
         probability_of_chosen(list(fitted.values()), number).alias("probability"),
     )
@@ -154,8 +155,10 @@ def next_evening_forecast(
     fog followed such a label in training. Both are scored in ``next_evening_report``.
     """
     by_date = Window.partitionBy("station_id").orderBy("local_date")
-    days = read_table(spark, data_dir, "evening_archive").withColumns(
-        {"target_date": F.lead("local_date").over(by_date), "next_label": F.lead(LABEL).over(by_date)}
+    days = read_table(spark, data_dir, "evening_archive").select(
+        "*",
+        F.lead("local_date").over(by_date).alias("target_date"),
+        F.lead(LABEL).over(by_date).alias("next_label"),
     )
     pairs = checkpointed(
         complete_rows(days)
@@ -163,7 +166,8 @@ def next_evening_forecast(
         .withColumn("label", F.col("next_label").cast("int"))
     )
     is_earlier = F.col("target_date") < test_from
-    (model,) = fit_logistic(pairs.where(is_earlier), [Fit(features=(*FEATURES, LABEL, "fog_fraction"))])
+    known_tonight = Fit(features=(*FEATURES, LABEL, "fog_fraction"))
+    (model,) = fit_logistic(pairs.where(is_earlier), [known_tonight])
     fog_after = dict(pairs.where(is_earlier).groupBy(LABEL).avg("label").collect())
     baseline = F.when(F.col(LABEL), fog_after.get(True)).otherwise(fog_after.get(False))
     forecasts = pairs.where(~is_earlier).select(

@@ -16,7 +16,9 @@ _FORM_MEASURES = (
 )
 
 
-def preview_readings(spark: SparkSession, data_dir: str, head: int = 100, tail: int = 5) -> DataFrame:
+def preview_readings(
+    spark: SparkSession, data_dir: str, head: int = 100, tail: int = 5
+) -> DataFrame:
     """Show the first and the last readings by station and time, to check an upload."""
     return profiling.head_and_tail(read_table(spark, data_dir, "readings"), head, tail)
 

@@ -73,7 +73,8 @@ def top_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by the size of their weights in a fit on all complete evenings."""
     rows = _archive(spark, data_dir)
     (model,) = fit_logistic(rows)
-    ranking = reports.rank_features(spark, model and model.coefficients, "coefficient", rows.count())
+    weights = model and model.coefficients
+    ranking = reports.rank_features(spark, weights, "coefficient", rows.count())
     intercept = F.lit(model and model.intercept).cast("double").alias("intercept")
     return ranking.select(*ranking.columns[:2], intercept, *ranking.columns[2:])
 
@@ -146,7 +147,8 @@ def _save_and_evaluate(
     workspace: Workspace, name: str, model: Model | None, rows: DataFrame, ranking: DataFrame
 ) -> DataFrame:
     model = _save_and_reload(workspace, name, model)
-    scored = rows.select(*EVENING_KEY, "label", "is_test", probability_or_null(model).alias("probability"))
+    probability = probability_or_null(model).alias("probability")
+    scored = rows.select(*EVENING_KEY, "label", "is_test", probability)
     predictions = workspace.table(f"{name}_predictions").replace(
         scored.withColumn("prediction", predicts_fog(F.col("probability")).cast("int"))
     )

@@ -44,8 +44,8 @@ class Retrainer:
 
     def add_readings(self, readings: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch and retrain if it brought enough new evenings."""
-        self.history.append(readings.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        self._training.apply_loads(self.history.read(), lambda n: F.col("batch_id") < n, batch_id + 1)
+        self.history.append(readings.withColumn("load", F.lit(batch_id).cast("bigint")), batch_id)
+        self._training.apply_loads(self.history.read(), lambda n: F.col("load") < n, batch_id + 1)
         rows = complete_rows(self._training.table.read())
         n_evenings, last_date = rows.agg(F.count("*"), F.max("local_date")).first()
         if n_evenings > self._evenings_at_last_fit() * (1 + self._min_growth):
@@ -67,7 +67,9 @@ class Retrainer:
         )
 
     def _evenings_at_last_fit(self) -> int:
-        return self.versions.read().agg(F.max("n_evenings")).first()[0] if self.versions.exists() else 0
+        if not self.versions.exists():
+            return 0
+        return self.versions.read().agg(F.max("n_evenings")).first()[0]
 
     def _serving(self) -> Row | None:
         return self.versions.read().where("is_serving").first() if self.versions.exists() else None
@@ -87,9 +89,10 @@ class Retrainer:
         if logistic is None:
             return
         challengers = {LOGISTIC: logistic, FOREST: forest.as_table(self._spark)}
-        serving = self._serving()
-        defending = {_INCUMBENT: self._store.load(serving.model_name, serving.version)} if serving else {}
-        aucs = _aucs(holdout, challengers | defending)
+        contestants = dict(challengers)
+        if serving := self._serving():
+            contestants[_INCUMBENT] = self._store.load(serving.model_name, serving.version)
+        aucs = _aucs(holdout, contestants)
         winner = max(aucs, key=aucs.get)
         log.info("retrained on %d evenings: AUC %s, serving %s", n_evenings, aucs, winner)
 

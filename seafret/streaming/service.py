@@ -1,6 +1,7 @@
 """Streams that stand in for the online scoring service and watch its traffic."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,9 @@ def stream_score_requests(
     """Append one answer or error per request to ``live_answers``, however often it is delivered."""
     models = load_models(spark, model_dir or data_dir)
     answers = request_table(Workspace(spark, out_dir), "live_answers")
-    answer = _answer_once(answers, lambda rows: scoring.answer_requests(rows, models, ["received_at"]))
-    run_stream(stream_table(spark, data_dir, "score_requests"), answers, answer, every)
+    answer = partial(scoring.answer_requests, models=models, carry=["received_at"])
+    incoming = stream_table(spark, data_dir, "score_requests")
+    run_stream(incoming, answers, _answer_once(answers, answer), every)
     return answers.read().drop("received_at")
 
 
@@ -36,7 +38,8 @@ def stream_request_monitor(
 ) -> DataFrame:
     """Keep ``hourly_traffic`` current: requests, failures by kind and calls of the forest."""
     workspace = Workspace(spark, out_dir)
-    hourly = IncrementalTable(workspace, "hourly_traffic", WallClock("hour_start").date, "hour_start")
+    date = WallClock("hour_start").date
+    hourly = IncrementalTable(workspace, "hourly_traffic", date, bucket_by="hour_start")
     counted = request_table(workspace, "counted_requests")
 
     def add_up(hours: DataFrame) -> DataFrame:
@@ -44,7 +47,7 @@ def stream_request_monitor(
         return hours.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in counts))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        outcomes = requests.validate(batch).select("request_id", "received_at", "model_name", "error_kind")
+        outcomes = requests.validate(batch).drop("features", "failed_field", "error")
         with cached(outcomes), cached(counted.unseen(outcomes, ["request_id"])) as fresh:
             # The counts go first: a replay must still find the requests unseen if they were not.
             hourly.merge(requests.hourly_traffic(fresh), ["hour_start"], add_up, batch_id)
