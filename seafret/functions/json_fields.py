@@ -39,26 +39,31 @@ def _if_all_numbers(text: Column, names: Sequence[str], tag: str) -> Column:
 
 
 def _field_by_field(text: Column, names: Sequence[str], tag: str) -> Column:
-    def number(value: Column) -> Column:
-        in_text = F.when(F.schema_of_variant(value) == "STRING", to_number(value.cast("string")))
-        return in_text.otherwise(finite(value.try_cast("double")))
-
-    def state(value: Column) -> Column:
-        # An absent field is SQL null, unlike a JSON null.
-        return (
-            F.when(value.isNull(), MISSING)
-            .when(number(value).isNull(), UNUSABLE)
-            .when(F.schema_of_variant(value).isin("STRING", "BOOLEAN"), COERCED)
+    """Read as strings, the fields give their values. Read as variants, they give their types."""
+
+    def fields_as(kind: str) -> Column:
+        parsed = F.from_json(text, ", ".join(f"{name} {kind}" for name in names), _STANDARD_JSON)
+        return let(parsed, lambda fields: F.array(*map(fields.getField, names)))
+
+    def examine(written: Column, typed: Column) -> Column:
+        kind = F.schema_of_variant(typed)
+        truth = F.when(kind == "BOOLEAN", written.try_cast("boolean").cast("double"))
+        number = F.coalesce(to_number(written), truth)
+        # An absent field is SQL null both ways, whereas a JSON null is a variant of its own.
+        state = (
+            F.when(written.isNull() & typed.isNull(), MISSING)
+            .when(number.isNull(), UNUSABLE)
+            .when(kind.isin("STRING", "BOOLEAN"), COERCED)
             .otherwise(NUMBER)
         )
+        return F.struct(number.alias("number"), state.alias("state"))
 
-    def unpack(fields: Column) -> Column:
-        values = F.array(*map(fields.getField, names))
-        states = F.array_join(F.transform(values, state), "")
-        return _result(F.transform(values, number), states, fields[tag].try_cast("string"))
+    def summarise(fields: Column) -> Column:
+        tag_text = F.from_json(text, f"{tag} string", _STANDARD_JSON)[tag]
+        return _result(fields["number"], F.array_join(fields["state"], ""), tag_text)
 
-    fields = F.from_json(text, ", ".join(f"{n} variant" for n in (*names, tag)), _STANDARD_JSON)
-    return F.when(_sole_object(text, {}).isNotNull(), let(fields, unpack))
+    examined = F.zip_with(fields_as("string"), fields_as("variant"), examine)
+    return F.when(_sole_object(text, {}).isNotNull(), let(examined, summarise))
 
 
 def _sole_object(text: Column, types: dict[str, str]) -> Column:

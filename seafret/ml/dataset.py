@@ -21,7 +21,7 @@ def complete_rows(days: DataFrame) -> DataFrame:
 
 def feature_array(features: Sequence[str] = FEATURES) -> Column:
     """The named columns as one array of doubles; booleans become 0 and 1."""
-    values = ", ".join(f"double({name})" for name in features)
+    values = ", ".join(f"double(`{name}`)" for name in features)
     return F.expr(f"array({values})")
 
 

@@ -38,7 +38,7 @@ class LogisticModel:
     def probability(self, array: str | None = None) -> Column:
         """The probability of fog from the feature columns, or from the column ``array``."""
         names, means, scales = astuple(self.scaler)
-        values = [f"{array}[{i}]" if array else f"double({name})" for i, name in enumerate(names)]
+        values = [f"{array}[{i}]" if array else f"double(`{name}`)" for i, name in enumerate(names)]
         terms = zip(self.coefficients, values, means, scales, strict=True)
         # As SQL text the sum reaches the JVM in one call, where column objects take thousands.
         margin = " + ".join(f"{w}D * (({x} - {mean}D) / {scale}D)" for w, x, mean, scale in terms)

@@ -1,6 +1,5 @@
 """Applying saved models to requests, what-if forms and archived evenings."""
 
-import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -85,7 +84,7 @@ def humidity_response(
     )
     n, probability = F.col("n"), F.col("probability")
     return (
-        _by_model(complete_forms(swept), models, ["humidity_percent", "n"])
+        by_model(complete_forms(swept), models, ["humidity_percent", "n"])
         .groupBy("model_name", "humidity_percent")
         .agg(
             F.sum(n).alias("n_forms"),
@@ -103,7 +102,7 @@ def complete_forms(forms: DataFrame) -> DataFrame:
 def score_evenings(days: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Every evening with all 24 features under every model; the label may be unknown."""
     rows = days.where(all_present(FEATURES))
-    return _by_model(rows, models, [*EVENING_KEY, LABEL]).select(
+    return by_model(rows, models, [*EVENING_KEY, LABEL]).select(
         *EVENING_KEY,
         "model_name",
         "probability",
@@ -112,46 +111,17 @@ def score_evenings(days: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     )
 
 
-def compare_models(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """For each pair of models on labelled ``rows``: who is right where, and how far they differ.
-
-    The models' probabilities stand side by side in a row, so one aggregation serves all pairs.
-    """
-    columns = {name: f"_probability_{number}" for number, name in enumerate(sorted(models))}
-    label = F.col("label")
-
-    def duel(a: str, b: str) -> Column:
-        p_a, p_b = F.col(columns[a]), F.col(columns[b])
-        a_right, b_right = (predicts_fog(p) == (label == 1) for p in (p_a, p_b))
-        return F.struct(
-            F.lit(a).alias("model_a"),
-            F.lit(b).alias("model_b"),
-            F.count("*").alias("n_rows"),
-            F.count_if(a_right & ~b_right).alias("only_a_right"),
-            F.count_if(b_right & ~a_right).alias("only_b_right"),
-            F.count_if(~a_right & ~b_right).alias("both_wrong"),
-            F.avg((p_a - label) ** 2).alias("brier_a"),
-            F.avg((p_b - label) ** 2).alias("brier_b"),
-            F.avg(F.abs(p_a - p_b)).alias("mean_abs_difference"),
-        )
+def by_model(rows: DataFrame, models: Mapping[str, Model], carry: Sequence[str]) -> DataFrame:
+    """One row of ``carry``, ``model_name`` and ``probability`` per row and model."""
+    scored = rows.select(*carry, all_probabilities(models).alias("scores"))
+    return scored.select(*carry, F.explode("scores").alias("model_name", "probability"))
 
-    duels = F.array(*itertools.starmap(duel, itertools.combinations(columns, 2)))
-    return (
-        rows.withColumns({column: models[name].probability() for name, column in columns.items()})
-        .agg(duels.alias("duels"))
-        .select(F.inline("duels"))
-        .where(F.col("n_rows") > 0)
-    )
+
+def all_probabilities(models: Mapping[str, Model], array: str | None = None) -> Column:
+    """A map from each model's name to its probability for the row."""
+    probabilities = F.array(*(model.probability(array) for model in models.values()))
+    return F.map_from_arrays(F.lit(list(models)), probabilities)
 
 
 def _submitted(forms: DataFrame) -> DataFrame:
     return forms.where(F.col("n_clicks") != 0)
-
-
-def _by_model(rows: DataFrame, models: Mapping[str, Model], carry: Sequence[str]) -> DataFrame:
-    """One row of ``carry``, ``model_name`` and ``probability`` per row and model."""
-    scores = [
-        F.struct(F.lit(name).alias("model_name"), model.probability().alias("probability"))
-        for name, model in models.items()
-    ]
-    return rows.select(*carry, F.array(*scores).alias("scores")).select(*carry, F.inline("scores"))

@@ -94,6 +94,37 @@ def lags_by_clock(readings: DataFrame, hours: Sequence[int] = features.LAG_STEPS
     )
 
 
+def lag_spans(readings: DataFrame) -> DataFrame:
+    """Per station and lag of K rows, the hours it spans and how often that rounds to K hours."""
+    rows = timed(readings).select(*_IDENTITY)
+
+    def spans(series: WindowSpec) -> dict[str, Column]:
+        return {
+            f"span_{steps}": elapsed(F.lag("timestamp", steps).over(series), "timestamp", HOUR)
+            for steps in features.LAG_STEPS
+        }
+
+    def summary(steps: int) -> Column:
+        hours = F.col(f"span_{steps}")
+        return F.struct(
+            F.lit(steps).alias("lag_rows"),
+            F.count(hours).alias("n_lags"),
+            F.min(hours).alias("min_hours"),
+            F.avg(hours).alias("mean_hours"),
+            F.max(hours).alias("max_hours"),
+            F.avg((F.abs(hours - steps) < 0.5).cast("double")).alias("true_to_name_share"),
+        )
+
+    return (
+        Slices.plan(rows, ["station_id"], READING_ORDER, reach=features.LONGEST_LAG)
+        .look_back(rows, spans)
+        .groupBy("station_id")
+        .agg(F.array(*map(summary, features.LAG_STEPS)).alias("summaries"))
+        .select("station_id", F.inline("summaries"))
+        .where(F.col("n_lags") > 0)
+    )
+
+
 def time_of_day(readings: DataFrame) -> DataFrame:
     """Each reading's Pacific time of day as a minute, a quarter of the day and an angle."""
     minute = F.col("minute_of_day")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seafret.ml.dataset import complete_rows
 from seafret.ml.store import load_models
-from seafret.operators import metrics, scoring
+from seafret.operators import metrics, model_checks, requests, training
 from seafret.sources.inputs import read_table
 from seafret.sources.tables import Workspace
 
@@ -71,7 +71,31 @@ def compare_saved_models(
 ) -> DataFrame:
     """Compare the saved models pair by pair on the complete archived evenings."""
     rows = complete_rows(read_table(spark, data_dir, "evening_archive"))
-    return scoring.compare_models(rows, load_models(spark, model_dir or data_dir))
+    return model_checks.compare_models(rows, load_models(spark, model_dir or data_dir))
+
+
+def saved_model_decay(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Score the saved models month by month on the readings' evenings, to see when to retrain."""
+    rows = complete_rows(training.from_readings(read_table(spark, data_dir, "readings")))
+    return model_checks.quality_by_month(rows, load_models(spark, model_dir or data_dir))
+
+
+def shadow_score_requests(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Count the answers to real requests that would flip if another saved model served them."""
+    validated = requests.validate(read_table(spark, data_dir, "score_requests"))
+    return model_checks.shadow_changes(validated, load_models(spark, model_dir or data_dir))
+
+
+def whatif_assumption_error(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Measure on archived evenings what the what-if form loses by assuming 16 of 24 features."""
+    rows = complete_rows(read_table(spark, data_dir, "evening_archive"))
+    return model_checks.form_assumption_cost(rows, load_models(spark, model_dir or data_dir))
 
 
 def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,11 @@ def clock_hour_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.lags_by_clock(read_table(spark, data_dir, "readings"))
 
 
+def row_lag_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per station how many hours the row-based lags of the features table really span."""
+    return trends.lag_spans(read_table(spark, data_dir, "readings"))
+
+
 def time_of_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each reading's Pacific time of day as a category and as a point on a circle."""
     return trends.time_of_day(read_table(spark, data_dir, "readings"))

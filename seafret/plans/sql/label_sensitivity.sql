@@ -7,7 +7,7 @@ WITH settings AS (
     SELECT *, unnest([500, 1000, 1500, 2000]) AS ceiling_ft FROM flagged_readings WHERE in_evening
 ), shares AS (
     SELECT pacific::DATE AS local_date, station_id, ceiling_ft,
-           avg(if(lowest_overcast < ceiling_ft + 0.5, 1, verdict_without_overcast::INTEGER)) AS share
+           avg(if(lowest_overcast < ceiling_ft + 0.5, 1, verdict_without_overcast::INT)) AS share
     FROM tried
     GROUP BY ALL
 )

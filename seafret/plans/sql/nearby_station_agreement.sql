@@ -9,7 +9,8 @@ WITH placed AS (
 )
 SELECT a.station_id AS station_a, b.station_id AS station_b,
        2 * 6371 * asin(least(1, sqrt(
-           sin((b.phi - a.phi) / 2) ** 2 + cos(a.phi) * cos(b.phi) * sin((b.theta - a.theta) / 2) ** 2
+           sin((b.phi - a.phi) / 2) ** 2
+           + cos(a.phi) * cos(b.phi) * sin((b.theta - a.theta) / 2) ** 2
        ))) AS distance_km,
        count(*) AS n_evenings, count(*) FILTER (a.foggy = b.foggy) AS n_agree,
        count(*) FILTER (a.foggy AND b.foggy) AS n_both_foggy

@@ -5,7 +5,8 @@ WITH wanted AS (
 ), converted AS (
     SELECT wanted.request_id, feature, position, kind,
            CASE WHEN kind = 'BOOLEAN' THEN (text = 'true')::DOUBLE
-                WHEN regexp_full_match(text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+                WHEN regexp_full_match(text,
+                                       ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
                  AND isfinite(try_cast(text AS DOUBLE)) THEN try_cast(text AS DOUBLE) END AS number
     FROM wanted
     JOIN feature_names USING (position)

@@ -100,7 +100,8 @@ def refresh_training_table(
         upkeep.apply_loads(readings, _loaded_before, until)
         first_labels.replace(upkeep.table.read().select(*EVENING_KEY, LABEL))
 
-    (last_load,) = readings.agg(F.unix_micros(F.max("loaded_at"))).first()
+    unapplied = readings.where(~_loaded_before(upkeep.table.progress))
+    (last_load,) = unapplied.agg(F.unix_micros(F.max("loaded_at"))).first()
     if last_load is not None:
         upkeep.apply_loads(readings, _loaded_before, last_load + 1)
 

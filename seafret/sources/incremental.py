@@ -27,9 +27,10 @@ _MAX_BUCKETS = 64
 class IncrementalTable(Table):
     """A table partitioned by ``date`` and by a hash of the column ``bucket_by``.
 
-    An update reads and rewrites only the partitions that its rows fall into, so rows that share a
-    key must agree in both. The first rows decide the layout: a thin feed gets many days per
-    partition, a dense one many partitions per day.
+    An update looks for its keys only in the partitions that its rows fall into, so rows that share
+    a key must agree in both. It rewrites the partitions in which it replaces a row and appends to
+    the others. The first rows decide the layout: a thin feed gets many days per partition, a dense
+    one many partitions per day.
 
     Updates may carry a rising ``progress`` number, such as a micro-batch id. It is published
     together with the rows, and an update whose number has been reached is skipped. That makes a
@@ -53,11 +54,7 @@ class IncrementalTable(Table):
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into."""
-        record = self._current()
-        if not record["partitions"]:
-            return self._load(record, ())
-        touched = rows.select(self._partition(record["layout"])).distinct().collect()
-        return self._load(record, [f"{_PARTITION}={number}" for (number,) in touched])
+        return self._load(self._current(), self._partitions_of(rows))
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The distinct ``rows`` whose ``keys`` are not stored yet."""
@@ -66,47 +63,52 @@ class IncrementalTable(Table):
         return _matching(rows.distinct(), self.read_near(rows), keys, "left_anti")
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
-        """Add ``rows``. Nothing is rewritten except partitions that have become too scattered."""
-        if self.has_reached(progress):
-            return
-        stored = self._partitions()
-        scattered = {name for name, folders in stored.items() if len(folders) >= MAX_APPENDS}
-        if scattered:
-            rows = rows.unionByName(self._load(self._current(), scattered))
-        self._publish(rows, self._layout(rows), progress, added_to=stored.keys() - scattered)
+        """Add ``rows``."""
+        if not self.has_reached(progress):
+            self._publish(rows, self._layout(rows), progress)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], progress: int | None = None) -> None:
         """Put ``rows`` in the place of the stored rows with the same ``keys``."""
-        if self.has_reached(progress):
-            return
-        with cached(rows):
-            updated = rows
-            if self.exists():
-                updated = rows.unionByName(_matching(self.read_near(rows), rows, keys, "left_anti"))
-            self._publish(updated, self._layout(rows), progress)
+        if not self.has_reached(progress):
+            self._replace_matches(rows, keys, lambda matches: rows, progress)
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], resolve: Resolver, progress: int | None = None
     ) -> None:
         """Store what ``resolve`` makes of ``rows`` and the stored rows with the same ``keys``.
 
-        ``resolve`` reduces rows to one per key and must accept its own output. Stored rows that
-        are not contested bypass it.
+        ``resolve`` reduces rows to one per key and must accept its own output.
         """
         if self.has_reached(progress):
             return
-        if not self.exists():
-            self._publish(resolve(rows), self._layout(rows), progress)
-            return
-        with cached(resolve(rows)) as news:
-            near = self.read_near(news)
-            contested = news.unionByName(_matching(near, news, keys, "left_semi"))
-            merged = resolve(contested).unionByName(_matching(near, news, keys, "left_anti"))
-            self._publish(merged, self._layout(news), progress)
+        news = resolve(rows)
+        if self.exists():
+            self._replace_matches(news, keys, lambda old: resolve(news.unionByName(old)), progress)
+        else:
+            self._publish(news, self._layout(rows), progress)
+
+    def _replace_matches(
+        self, news: DataFrame, keys: Sequence[str], replacement: Resolver, progress: int | None
+    ) -> None:
+        with cached(news):
+            if not self.exists():
+                self.append(news, progress)
+                return
+            matches = _matching(self.read_near(news), news, keys, "left_semi")
+            rewritten = self._partitions_of(matches)
+            others = _matching(self._load(self._current(), rewritten), news, keys, "left_anti")
+            updated = replacement(matches).unionByName(others)
+            self._publish(updated, self._layout(news), progress, rewritten)
 
     def _partitions(self) -> dict[str, list[str]]:
         return (self._versions.record() or {}).get("partitions", {})
 
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        if not self._partitions():
+            return set()
+        numbers = rows.select(self._partition(self._current()["layout"])).distinct()
+        return {f"{_PARTITION}={number}" for (number,) in numbers.collect()}
+
     def _layout(self, rows: DataFrame) -> dict[str, int]:
         if self._partitions():
             return self._current()["layout"]
@@ -122,16 +124,20 @@ class IncrementalTable(Table):
         return floor_div(self._day, layout["days"]) * layout["buckets"] + bucket
 
     def _publish(
-        self, rows: DataFrame, layout: dict, progress: int | None, added_to: Collection[str] = ()
+        self, rows: DataFrame, layout: dict, progress: int | None, rewritten: Collection[str] = ()
     ) -> None:
-        """Replace the partitions that ``rows`` fall into, except those that they are added to."""
+        """Add ``rows`` to the table, from which the ``rewritten`` partitions are dropped."""
+        stored = self._partitions()
+        partitions = {name: stored[name] for name in stored if name not in rewritten}
+        scattered = [name for name in partitions if len(stored[name]) >= MAX_APPENDS]
+        if scattered:
+            rows = rows.unionByName(self._load(self._current(), scattered))
+            partitions |= {name: [] for name in scattered}
         # Rebalancing lets adaptive execution split a crowded partition over several tasks.
         placed = rows.withColumn(_PARTITION, self._partition(layout)).hint("rebalance", _PARTITION)
         folder = self._write(placed, "parquet", [_PARTITION])
-        partitions = self._partitions()
         for name in self._versions.subfolders(folder):
-            kept = partitions[name] if name in added_to else []
-            partitions[name] = [*kept, f"{folder}/{name}"]
+            partitions.setdefault(name, []).append(f"{folder}/{name}")
         self._versions.publish(
             {
                 "format": "parquet",

@@ -46,10 +46,16 @@ class Table:
         return self._current().get("description")
 
     def folders(self) -> list[str]:
-        """The folders that hold the current rows. All others under ``data/`` are superseded."""
+        """The folders that hold the current rows."""
         record = self._current()
         return self._folders(record, record["partitions"])
 
+    def superseded_folders(self) -> list[str]:
+        """What earlier and stopped writes left, for a retention job to run between writes."""
+        in_use = {folder.removeprefix(f"{self.root}/").split("/")[1] for folder in self.folders()}
+        written = self._versions.subfolders("data")
+        return [f"{self.root}/data/{name}" for name in written if name not in in_use]
+
     def read(self) -> DataFrame:
         """The current rows. The frame keeps showing them after later writes."""
         record = self._current()

@@ -16,8 +16,8 @@ class Versions:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
-        self._jvm = spark._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._newest = 0
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def new_folder(self) -> str:
@@ -31,8 +31,12 @@ class Versions:
 
     def newest_number(self) -> int:
         """The number of the current version, 0 before the first."""
-        by_name = self._files.globStatus(self._path("versions/*.json"))
-        return int(by_name[-1].getPath().getName().removesuffix(".json")) if by_name else 0
+        # A long-running stream leaves many records, so they are listed only once.
+        if not self._newest and (by_name := self._files.globStatus(self._path("versions/*.json"))):
+            self._newest = int(by_name[-1].getPath().getName().removesuffix(".json"))
+        while self._files.exists(self._record_path(self._newest + 1)):
+            self._newest += 1
+        return self._newest
 
     def record(self, number: int | None = None) -> dict | None:
         """The record of version ``number``, or of the current one; None before the first."""

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seafret.functions.fog import is_foggy
 from seafret.operators import features, repair, training
+from seafret.operators.slices import Slices
 from seafret.operators.staging import stage
-from seafret.schemas import EVENING_KEY
+from seafret.schemas import EVENING_KEY, READING_ORDER
 from seafret.session import checkpointed
 from seafret.sources.incremental import IncrementalTable, station_day_table
 from seafret.sources.tables import Workspace
@@ -36,9 +37,10 @@ class FeatureUpkeep:
             return
         days = checkpointed(repair.days_around(self._counts.read(), readings, features.LONGEST_LAG))
         neighbours = repair.on_days(self.table.read_near(days).select(*self._INPUTS), days)
-        recomputed = features.add_row_windows(arrivals.unionByName(neighbours))
-        repaired = repair.on_days(recomputed, days.where("is_stale"))
-        self.table.upsert(repaired, ["reading_id"], progress)
+        together = arrivals.withColumn("is_new", F.lit(True)).unionByName(
+            neighbours, allowMissingColumns=True
+        )
+        self.table.upsert(_features_within_reach_of_news(together), ["reading_id"], progress)
 
     def read(self) -> DataFrame:
         """The current features."""
@@ -98,6 +100,16 @@ class TrainingUpkeep:
         )
 
 
+def _features_within_reach_of_news(rows: DataFrame) -> DataFrame:
+    def windows(series: WindowSpec) -> dict[str, Column]:
+        sees_news = F.max("is_new").over(series.rowsBetween(-features.LONGEST_LAG, 0))
+        return features.row_windows(series) | {"sees_news": sees_news}
+
+    slices = Slices.plan(rows, ["station_id"], READING_ORDER, features.LONGEST_LAG)
+    changed = slices.look_back(rows, windows).where("sees_news")
+    return slices.finish(changed).drop("is_new", "sees_news")
+
+
 def _count(readings: DataFrame, day_counts: IncrementalTable, progress: int) -> None:
     counts = repair.count_by_day(readings)
     day_counts.merge(counts, repair.STATION_DAY, repair.add_up_counts, progress)
