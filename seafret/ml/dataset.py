@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seafret.functions.logic import all_present, any_of
-from seafret.operators.slices import Slices, numbered
+from seafret.operators.slices import numbered
 from seafret.schemas import EVENING_KEY, FEATURES, LABEL
 from seafret.session import checkpointed
 
 SEED = 42
 TEST_SHARE = 0.2
 
+_TICKET_BIN_BITS = 14
+
 
 def complete_rows(days: DataFrame) -> DataFrame:
     """The training rows without any null, with their ``label`` as 0 or 1."""
@@ -34,19 +36,32 @@ def class_sizes(rows: DataFrame) -> tuple[int, int]:
 def with_test_flag(rows: DataFrame, share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``is_test`` for ``share`` of each label's rows, exact to the nearest row.
 
-    Each evening draws a ticket by hashing its key, so row order and file layout do not matter.
-    Only the keys are ranked, to find each label's last test ticket; the rows are not shuffled.
+    Each evening draws a ticket by hashing its key, so row order and file layout do not matter, and
+    the lowest tickets win. Hashes spread evenly, so a histogram finds the one narrow bin that holds
+    a label's last winner. Only that bin is ranked; the rows are never shuffled.
     """
-    order = ["ticket", *EVENING_KEY]
+    label, order = F.col("label"), ["ticket", *EVENING_KEY]
     drawn = rows.withColumn("ticket", _ticket(seed))
-    ranked = Slices.plan(drawn, ["label"], order).running_sums(
-        drawn, so_far={"rank": F.lit(1)}, totals={"n": F.lit(1)}
+    ticket_bin = F.shiftright("ticket", 64 - _TICKET_BIN_BITS)
+    of_label = Window.partitionBy(label)
+    in_earlier_bins = F.sum("count").over(of_label.orderBy("bin")) - F.col("count")
+    deciding_bins = (
+        drawn.groupBy(label, ticket_bin.alias("bin"))
+        .count()
+        .withColumn("place", F.round(F.sum("count").over(of_label) * share) - in_earlier_bins)
+        .where(F.col("place").between(1, F.col("count")))
+        .collect()
+    )
+    last_winners = (
+        drawn.where(any_of((label == b.label) & (ticket_bin == b.bin) for b in deciding_bins))
+        .select(label, *order, F.row_number().over(of_label.orderBy(*order)).alias("place"))
+        .where(any_of((label == b.label) & (F.col("place") == b.place) for b in deciding_bins))
+        .collect()
     )
-    last_tickets = ranked.where(F.col("rank") == F.round(F.col("n") * share))
     is_test = any_of(
-        (F.col("label") == last.label)
+        (label == last.label)
         & (F.struct(*order) <= F.struct(*(F.lit(last[name]).alias(name) for name in order)))
-        for last in last_tickets.select("label", *order).collect()
+        for last in last_winners
     )
     return drawn.withColumn("is_test", is_test).drop("ticket")
 

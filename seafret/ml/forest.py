@@ -27,8 +27,9 @@ DEFAULT_DEPTH = 8
 MIN_LEAF_ROWS = 10
 
 # Each partition keeps statistics for every open node, so slim partitions cost more than they give.
-# Their size grows with the square root of the table's, between these limits.
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 500, 500_000
+# A small table gets a few of them all the same.
+_PARTITION_ROWS = 100_000
+_SLIM_PARTITION_ROWS, _MAX_SLIM_PARTITIONS = 6_000, 8
 _NODE_BYTES = 28
 _TREES_PER_READ = 4
 
@@ -69,6 +70,7 @@ class GrownForest:
 
     scaler: Scaler
     model: RandomForestClassificationModel
+    n_rows: int
 
     @property
     def importances(self) -> list[float]:
@@ -118,9 +120,9 @@ def grow_forest(
         return None
     scaler = scaler or Scaler.from_statistics((), FEATURES)
     n_rows = sum(sizes)
-    partitions = max(math.sqrt(n_rows / _MIN_PARTITION_ROWS), n_rows / _MAX_PARTITION_ROWS)
+    if_small = min(n_rows / _SLIM_PARTITION_ROWS, _MAX_SLIM_PARTITIONS)
     examples = (
-        rows.repartition(math.ceil(partitions), *EVENING_KEY)
+        rows.repartition(math.ceil(max(n_rows / _PARTITION_ROWS, if_small)), *EVENING_KEY)
         .sortWithinPartitions(*EVENING_KEY)
         .select(array_to_vector(scaler.standardise()).alias("_vector"), "label")
     )
@@ -137,7 +139,7 @@ def grow_forest(
         seed=SEED,
     )
     with cached(examples):
-        return GrownForest(scaler, classifier.fit(examples))
+        return GrownForest(scaler, classifier.fit(examples), n_rows)
 
 
 def _reader_for_tasks(trees: DataFrame) -> Callable[[], Iterable[pa.RecordBatch]]:

@@ -7,12 +7,12 @@ method is done in a handful of passes, and all folds or quarters of an experimen
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from seafret.functions.expressions import constant
@@ -41,7 +41,7 @@ class LogisticModel:
         values = [f"{array}[{i}]" if array else f"double(`{name}`)" for i, name in enumerate(names)]
         terms = zip(self.coefficients, values, means, scales, strict=True)
         # As SQL text the sum reaches the JVM in one call, where column objects take thousands.
-        margin = " + ".join(f"{w}D * (({x} - {mean}D) / {scale}D)" for w, x, mean, scale in terms)
+        margin = " + ".join(f"{w / scale}D * ({x} - {mean}D)" for w, x, mean, scale in terms)
         return _sigmoid(self.intercept + F.expr(margin))
 
 
@@ -68,7 +68,8 @@ def fit_logistic(
     member_of = (F.lit(True) if fit.where is None else fit.where.eqNullSafe(True) for fit in fits)
     rows = rows.withColumn("_member_of", F.array(*member_of))
     scalers = {
-        number: scaler or own for number, own in _scalers_of_fittable(rows, fits, names).items()
+        number: scaler or Scaler.from_statistics(statistics, fits[number].features)
+        for number, statistics in _statistics_of_fittable(rows, [] if scaler else names).items()
     }
     points = _Passes(rows, fits, names, scalers).minimise() if scalers else {}
     return [
@@ -140,20 +141,14 @@ def _sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
-def _scalers_of_fittable(
-    rows: DataFrame, fits: Sequence[Fit], names: Sequence[str]
-) -> dict[int, Scaler]:
-    """The scalers of the fits whose rows have both classes, by their number."""
+def _statistics_of_fittable(rows: DataFrame, names: Sequence[str]) -> dict[int, Iterable[Row]]:
+    """The ``feature_statistics`` of the fits whose rows have both classes, by their number."""
     members = rows.select("*", F.posexplode("_member_of").alias("_fit", "_is_member"))
     per_fit = feature_statistics(members.where("_is_member"), [*names, "label"], ["_fit"])
     statistics = defaultdict(dict)
     for row in per_fit.collect():
         statistics[row["_fit"]][row.feature] = row
-    return {
-        number: Scaler.from_statistics(found.values(), fits[number].features)
-        for number, found in statistics.items()
-        if found["label"].std > 0
-    }
+    return {fit: found.values() for fit, found in statistics.items() if found["label"].std > 0}
 
 
 class _Passes:

@@ -40,15 +40,25 @@ def report(workspace: Workspace, name: str, rows: DataFrame) -> None:
 
 
 def report_test_quality(
-    workspace: Workspace, model_name: str, test_rows: DataFrame, ranking: DataFrame
+    workspace: Workspace, model_name: str, saved: dict, test_rows: DataFrame, ranking: DataFrame
 ) -> None:
-    """Report a model's confusion matrix, measures, per-class report, ROC curve and top features."""
+    """Report a model's confusion matrix, measures, per-class report, ROC curve and top features.
+
+    The measures keep a row for every version, with the training time that it was ``saved`` with.
+    """
     keys = ["model_name"]
     scores = test_rows.select(
         F.lit(model_name).alias("model_name"), "label", F.col("probability").alias("score")
     )
     sweep = metrics.threshold_sweep(scores, keys)
-    measures = metrics.precision_and_recall(scores, keys).join(metrics.roc_auc(sweep, keys), keys)
+    measures = (
+        metrics.precision_and_recall(scores, keys)
+        .join(metrics.roc_auc(sweep, keys), keys)
+        .withColumn("version", F.lit(saved["version"]))
+        .withColumn("trained_at", F.lit(saved["trained_at"]).cast("timestamp"))
+    )
+    if (earlier := workspace.table(f"{model_name}_metrics")).exists():
+        measures = measures.unionByName(earlier.read()).coalesce(1)
     tables = {
         "metrics": measures,
         "class_report": metrics.class_report(scores, keys),

@@ -1,6 +1,7 @@
-"""Looking up a series' own rows by elapsed time instead of by row count."""
+"""Looking up a station's own readings by elapsed time instead of by row count."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -11,73 +12,95 @@ from seafret.schemas import READING_ORDER
 _SERIES = "station_id"
 
 
-def last_at_or_before(readings: DataFrame, value: Column, ages: Mapping[str, int]) -> DataFrame:
-    """For each of ``ages``, in microseconds, add ``value`` of the last reading at least that old.
+@dataclass(frozen=True)
+class Lookup:
+    """Finds ``value`` of the greatest (time, tie) whose time is at most the row's plus a shift."""
 
-    Age counts from each row's own timestamp, which must not be null, within its station.
-    """
+    time: Column
+    tie: Column
+    value: Column
+    shifts: Mapping[str, int]
+
+    @property
+    def entry(self) -> Column:
+        """What a reading offers to the others; an untimed one offers nothing."""
+        ranked_value = F.struct(self.time, self.tie, self.value.alias("value"))
+        return F.when(self.time.isNotNull(), ranked_value)
+
+
+def last_at_or_before(value: Column, ages: Mapping[str, int]) -> Lookup:
+    """For each of ``ages``, in microseconds, ``value`` of the last reading at least that old."""
     shifts = {name: -age for name, age in ages.items()}
-    return _look_up(readings, F.unix_micros("timestamp"), F.col("reading_id"), value, shifts)
+    return Lookup(F.unix_micros("timestamp"), F.col("reading_id"), value, shifts)
 
 
-def first_at_or_after(readings: DataFrame, value: Column, ages: Mapping[str, int]) -> DataFrame:
-    """For each of ``ages``, in microseconds, add ``value`` of the first reading at most that old.
+def first_at_or_after(value: Column, ages: Mapping[str, int]) -> Lookup:
+    """For each of ``ages``, in microseconds, ``value`` of the first reading at most that old.
 
     This is ``last_at_or_before`` with time running backwards.
     """
-    return _look_up(readings, -F.unix_micros("timestamp"), F.bitwise_not("reading_id"), value, ages)
+    return Lookup(-F.unix_micros("timestamp"), F.bitwise_not("reading_id"), value, ages)
 
 
-def _look_up(
-    readings: DataFrame, time: Column, tie: Column, value: Column, shifts: Mapping[str, int]
+def look_up(
+    readings: DataFrame,
+    lookup: Lookup,
+    row_windows: Callable[[WindowSpec], Mapping[str, Column]] | None = None,
+    reach: int = 1,
 ) -> DataFrame:
-    """Add ``value`` of the greatest (time, tie) whose time is at most the row's plus a shift."""
-    slices = Slices.plan(readings, [_SERIES], READING_ORDER, span=max(map(abs, shifts.values())))
-    rows = readings.withColumns({"_time": time, "_tie": tie})
-    entry = F.struct("_time", "_tie", value.alias("value"))
+    """Add a column for each age of ``lookup``.
 
-    def growing_frames(series: WindowSpec) -> dict[str, Column]:
+    ``row_windows`` that look at most ``reach`` rows back can ride along in the same shuffle.
+    """
+    span = max(map(abs, lookup.shifts.values()))
+    slices = Slices.plan(readings, [_SERIES], READING_ORDER, reach, span)
+
+    def windows(series: WindowSpec) -> dict[str, Column]:
         # Unlike a sliding frame, one that only grows costs the same at any reporting rate.
-        by_time = series.orderBy("_time")
-        return {
-            name: F.max(entry).over(by_time.rangeBetween(Window.unboundedPreceding, shift))
-            for name, shift in shifts.items()
+        by_time, best = series.orderBy("_time"), F.max("_entry")
+        found = {
+            name: best.over(by_time.rangeBetween(Window.unboundedPreceding, shift))["value"]
+            for name, shift in lookup.shifts.items()
         }
+        return {**row_windows(series), **found} if row_windows else found
 
-    def values(found: DataFrame) -> DataFrame:
-        return found.select(*readings.columns, *(F.col(f"{n}.value").alias(n) for n in shifts))
-
+    # Named beforehand, the entry is shuffled once instead of once for every age.
+    helpers = {"_time": lookup.time, "_entry": lookup.entry}
+    usual = readings.where(~slices.in_crowded_series).withColumns(helpers)
+    usual = slices.finish(slices.look_back(usual, windows)).drop(*helpers)
     if not slices.crowded_series:
-        return values(slices.look_back(rows, growing_frames))
-    usual = values(slices.look_back(rows.where(~slices.in_crowded_series), growing_frames))
-    crowded = values(_by_probes(rows.where(slices.in_crowded_series), entry, shifts))
-    return usual.unionByName(crowded)
+        return usual
+    crowded = readings.where(slices.in_crowded_series)
+    if row_windows:
+        crowded = slices.finish(slices.look_back(crowded, row_windows))
+    return usual.unionByName(_by_probes(crowded, lookup))
 
 
-def _by_probes(rows: DataFrame, entry: Column, shifts: Mapping[str, int]) -> DataFrame:
+def _by_probes(rows: DataFrame, lookup: Lookup) -> DataFrame:
     """For series so dense that the match may lie any number of slices away.
 
     Each row sends one probe per shift to the time it asks about. Sorted in among the rows, a
     probe picks up the latest entry before it and is then grouped back with its sender.
     """
     is_row = F.col("_probe") == 0
-    times = F.array(*(F.col("_time") + shift for shift in (0, *shifts.values())))
+    times = F.array(*(lookup.time + shift for shift in (0, *lookup.shifts.values())))
     events = rows.select("*", F.posexplode(times).alias("_probe", "_at")).select(
         _SERIES,
         "_at",
         "_probe",
-        "_tie",
-        F.when(is_row, entry).alias("_entry"),
+        lookup.tie.alias("_tie"),
+        F.when(is_row, lookup.entry).alias("_entry"),
         F.when(is_row, F.struct(*rows.columns)).alias("_row"),
     )
     slices = Slices.plan(events, [_SERIES], ["_at", "_probe", "_tie"])
+    found = F.col("_found.value")
     answers = [
-        F.first(F.when(F.col("_probe") == probe, F.col("_found")), ignorenulls=True).alias(name)
-        for probe, name in enumerate(shifts, start=1)
+        F.first(F.when(F.col("_probe") == probe, found), ignorenulls=True).alias(name)
+        for probe, name in enumerate(lookup.shifts, start=1)
     ]
     return (
         slices.running_maxima(events, {"_found": F.col("_entry")})
         .groupBy("_tie", _SERIES)
         .agg(F.first("_row", ignorenulls=True).alias("_row"), *answers)
-        .select("_row.*", *shifts)
+        .select("_row.*", *lookup.shifts)
     )

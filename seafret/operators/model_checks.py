@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seafret.functions.expressions import evaluated_once
 from seafret.functions.fog import predicts_fog
 from seafret.ml.store import Model
 from seafret.operators import metrics, scoring
@@ -60,7 +61,7 @@ def shadow_changes(validated: DataFrame, models: Mapping[str, Model]) -> DataFra
         .select(
             "request_id",
             F.col("model_name").alias("served_model"),
-            scoring.all_probabilities(models, "features").alias("scores"),
+            evaluated_once(scoring.all_probabilities(models, "features")).alias("scores"),
         )
         .select("*", served, F.explode("scores").alias("shadow_model", "shadow"))
         .where(F.col("shadow_model") != F.col("served_model"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from seafret import settings
+from seafret.session import shuffle_partitions
 
 # Bounds the sample, the collected cuts and the broadcast summaries, whatever the table's size.
 MAX_SLICES = 32_768
@@ -60,18 +61,16 @@ class Slices:
     ) -> "Slices":
         """Choose cuts for windows that look at most ``reach`` rows back.
 
-        ``order`` must tell the rows of a series apart. If it starts with a timestamp that is never
-        null, windows may also look ``span`` microseconds back, except ``in_crowded_series``. The
-        plan serves any frame that holds these rows, so it can be made on a cheap source and applied
-        after costly steps.
+        ``order`` must tell the rows of a series apart. If it starts with a timestamp, windows may
+        also look ``span`` microseconds back, except ``in_crowded_series``. The plan serves any
+        frame that holds these rows, so it can be made on a cheap source and applied later.
         """
         spark = rows.sparkSession
         keys, order = tuple(keys), tuple(order)
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         n_rows = rows.count()
         slice_rows = max(
             settings.MIN_SLICE_ROWS.of(spark),
-            n_rows // min(partitions * _SLICES_PER_PARTITION, MAX_SLICES) + 1,
+            n_rows // min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, MAX_SLICES) + 1,
             reach + 1,
         )
         if n_rows <= slice_rows:
@@ -213,7 +212,10 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: s
 def _cuts(
     sample: DataFrame, keys: Sequence[str], order: Sequence[str], step: int, reach: int, span: int
 ) -> DataFrame:
-    """Every ``step``-th sampled row of a series, with the ``start`` of the stretch it borrows."""
+    """Every ``step``-th sampled row of a series, with the ``start`` of the stretch it borrows.
+
+    Any choice of cuts gives the same results, so neither the sample nor the limit costs a row.
+    """
     series = Window.partitionBy(*keys).orderBy(*order)
     position, number = F.struct(*keys, *order), F.row_number().over(series)
     start, is_crowded = F.lag(position, reach).over(series), F.lit(False)

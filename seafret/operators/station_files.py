@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from seafret import settings
 from seafret.functions.cells import is_blank
 from seafret.functions.expressions import evaluated_once
-from seafret.operators import cleaning
-from seafret.schemas import RAW_CELLS
+from seafret.operators import cleaning, corrections
+from seafret.schemas import CLEAN_COLUMNS, RAW_CELLS
 
 # How the weather service is polled and how its answers are laid out.
 MAX_ATTEMPTS = 6
@@ -66,8 +66,15 @@ def attempt_of_file() -> Column:
 
 
 def clean_rows(files: DataFrame) -> DataFrame:
-    """``file_name`` and the 21 clean columns of every good line of every accepted file."""
-    return cleaning.clean(_report_lines(files).where("is_complete"), carry=["file_name"])
+    """The file, number and 21 clean columns of every good line of every accepted file."""
+    return cleaning.clean(_report_lines(files).where("is_complete"), ["file_name", "line_number"])
+
+
+def as_readings(files: DataFrame) -> DataFrame:
+    """One reading per station and time: the last clean line, with files taken in order of name."""
+    lines = clean_rows(files).withColumn("place", F.struct("file_name", "line_number"))
+    newest = corrections.newest_versions(lines, "place")
+    return newest.select(F.xxhash64("place").alias("reading_id"), *CLEAN_COLUMNS)
 
 
 def problems(files: DataFrame) -> DataFrame:

@@ -95,21 +95,14 @@ def episodes(readings: DataFrame, max_silence_hours: int = MAX_SILENCE_HOURS) ->
     )
 
 
-def as_station_cards(readings: DataFrame) -> DataFrame:
-    """Each timed reading as the card that its station would have if it were the only one."""
+def newest_cards(readings: DataFrame) -> DataFrame:
+    """Per station, the conditions of its newest timed reading and the time of its last fog."""
+    newest = F.max_by(F.struct(*_CARD), F.struct(*READING_ORDER))
     return (
         timed(readings)
         .withColumns(metric_units() | {"is_foggy": is_foggy()})
-        .select("station_id", *_CARD, _foggy_at().alias("last_foggy_at"))
-    )
-
-
-def newest_cards(cards: DataFrame) -> DataFrame:
-    """One card per station: the newest conditions, and the latest fog that any card knows of."""
-    newest = F.max_by(F.struct(*_CARD), F.struct(*READING_ORDER))
-    return (
-        cards.groupBy("station_id")
-        .agg(newest.alias("newest"), F.max("last_foggy_at").alias("last_foggy_at"))
+        .groupBy("station_id")
+        .agg(newest.alias("newest"), F.max(_foggy_at()).alias("last_foggy_at"))
         .select("station_id", "newest.*", "last_foggy_at")
     )
 

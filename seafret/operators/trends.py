@@ -12,16 +12,19 @@ from seafret.operators import as_of, features, training
 from seafret.operators.corrections import timed
 from seafret.operators.slices import Slices
 from seafret.operators.staging import CORE_MEASURES, metric_units, stage
-from seafret.schemas import READING_ORDER, TRAINING_COLUMNS
+from seafret.schemas import READING_ORDER
 
 PRESSURE_STEPS = (1, 3)
 FOG_HISTORY_ROWS = (3, 24)
 DELTA_HOURS = (6, 12)
 DAY_BINS = ("night", "morning", "afternoon", "evening")
 
-_ROW_TRENDS = ("pressure_delta_3", "foggy_share_24")
-_HOUR_TRENDS = tuple(f"{s}_delta_{h}h" for h in DELTA_HOURS for s in CORE_MEASURES.values())
-TREND_FEATURES = (*_ROW_TRENDS, *_HOUR_TRENDS)
+# What the extended model gets on top of the usual features.
+TREND_FEATURES = (
+    "pressure_delta_3",
+    "foggy_share_24",
+    *(f"{short}_delta_{hours}h" for hours in DELTA_HOURS for short in CORE_MEASURES.values()),
+)
 
 _IDENTITY = ("reading_id", "station_id", "timestamp")
 _MINUTES_PER_DAY = 24 * 60
@@ -65,21 +68,14 @@ def recent_fog(readings: DataFrame) -> DataFrame:
 
 def changes_over_hours(readings: DataFrame, hours: Sequence[int] = DELTA_HOURS) -> DataFrame:
     """Per timed reading, the core measures' change since the oldest reading within ``hours``."""
-    ages = {f"base_{span}": span * HOUR for span in hours}
-    rows = as_of.first_at_or_after(_core_measures(readings), _timed_measures(), ages)
-    columns = []
-    for span, base in zip(hours, map(F.col, ages)):
-        for measure, short in CORE_MEASURES.items():
-            columns.append((F.col(measure) - base[measure]).alias(f"{short}_delta_{span}h"))
-        minutes = elapsed(base["timestamp"], "timestamp", MINUTE)
-        columns.append(minutes.alias(f"span_{span}h_minutes"))
-    return rows.select(*_IDENTITY, *columns)
+    rows = as_of.look_up(_core_measures(readings), _bases(hours))
+    return rows.select(*_IDENTITY, *_changes_since_bases(hours))
 
 
 def lags_by_clock(readings: DataFrame, hours: Sequence[int] = features.LAG_STEPS) -> DataFrame:
     """Per timed reading and K in ``hours``, the last measures that are K to K+1 hours old."""
     ages = {f"match_{lag}": lag * HOUR for lag in hours}
-    rows = as_of.last_at_or_before(_core_measures(readings), _timed_measures(), ages)
+    rows = as_of.look_up(_core_measures(readings), as_of.last_at_or_before(_timed_measures(), ages))
     recent = {
         lag: F.when(elapsed(match["timestamp"], "timestamp", HOUR) < lag + 1, match)
         for lag, match in zip(hours, map(F.col, ages))
@@ -153,14 +149,24 @@ def extended_training_rows(readings: DataFrame) -> DataFrame:
         usual = features.row_windows(series, lag_steps=[1])
         return usual | _pressure_deltas(series) | _foggy_shares(series)
 
-    slices = Slices.plan(readings, ["station_id"], READING_ORDER, reach=max(FOG_HISTORY_ROWS))
-    rows = features.add_calendar_context(slices.look_back(rows, windows))
-    changes = changes_over_hours(readings).where(fog.in_evening(pacific_clock()))
-    return (
-        training.from_features(rows, extra=["reading_id", *_ROW_TRENDS])
-        .join(changes.select("reading_id", *_HOUR_TRENDS), "reading_id")
-        .select(*TRAINING_COLUMNS, *TREND_FEATURES)
-    )
+    rows = as_of.look_up(rows, _bases(DELTA_HOURS), windows, reach=max(FOG_HISTORY_ROWS))
+    rows = features.add_calendar_context(rows.select("*", *_changes_since_bases(DELTA_HOURS)))
+    return training.from_features(rows, extra=TREND_FEATURES)
+
+
+def _bases(hours: Sequence[int]) -> as_of.Lookup:
+    return as_of.first_at_or_after(_timed_measures(), {f"base_{h}": h * HOUR for h in hours})
+
+
+def _changes_since_bases(hours: Sequence[int]) -> list[Column]:
+    columns = []
+    for span in hours:
+        base = F.col(f"base_{span}")
+        for measure, short in CORE_MEASURES.items():
+            columns.append((F.col(measure) - base[measure]).alias(f"{short}_delta_{span}h"))
+        minutes = elapsed(base["timestamp"], "timestamp", MINUTE)
+        columns.append(minutes.alias(f"span_{span}h_minutes"))
+    return columns
 
 
 def _pressure_deltas(series: WindowSpec) -> dict[str, Column]:

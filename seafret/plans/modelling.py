@@ -1,10 +1,12 @@
 """Training the fog classifiers.
 
-Trainers save into the store ``models`` of their ``out_dir``, which the scoring jobs take as their
-``model_dir``.
+Trainers learn from ``evening_archive``, or from the table ``training`` that a build has stored in
+``warehouse_dir``. They save into the store ``models`` of their ``out_dir``, which the scoring jobs
+take as their ``model_dir``.
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from seafret.operators import requests, scoring
 from seafret.operators.requests import FOREST, LOGISTIC
 from seafret.plans import warehouse
 from seafret.schemas import EVENING_KEY, LABEL
+from seafret.session import concurrently
 from seafret.sources.inputs import read_table
 from seafret.sources.tables import Workspace
 
@@ -44,25 +47,31 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_test_flag(_archive(spark, data_dir)).select(*EVENING_KEY, "label", "is_test")
 
 
-def train_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_logistic(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Fit and save the logistic model on four fifths of the evenings and report on the rest.
 
     Returns the prediction of the saved and reloaded model for every complete evening.
     """
-    rows, scaler, n_rows = _split_archive(spark, data_dir)
+    rows, scaler, n_rows = _split_evenings(spark, data_dir, warehouse_dir)
     (model,) = fit_logistic(rows.where(~F.col("is_test")), scaler=scaler)
     ranking = reports.rank_features(spark, model and model.coefficients, "coefficient", n_rows)
     return _save_and_evaluate(Workspace(spark, out_dir), LOGISTIC, model, rows, ranking)
 
 
 def train_forest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, depth: int = DEFAULT_DEPTH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    depth: int = DEFAULT_DEPTH,
 ) -> DataFrame:
     """Grow and save the 100-tree forest on four fifths of the evenings and report on the rest.
 
     Returns the prediction of the saved and reloaded forest for every complete evening.
     """
-    rows, scaler, n_rows = _split_archive(spark, data_dir)
+    rows, scaler, n_rows = _split_evenings(spark, data_dir, warehouse_dir)
     forest = grow_forest(rows.where(~F.col("is_test")), scaler, depth)
     ranking = reports.rank_features(spark, forest and forest.importances, "importance", n_rows)
     model = forest and forest.as_table(spark)
@@ -83,9 +92,9 @@ def top_forest_importances(
     spark: SparkSession, data_dir: str, depth: int = DEFAULT_DEPTH
 ) -> DataFrame:
     """Rank the features by their Gini importance in a forest on all complete evenings."""
-    rows = _archive(spark, data_dir)
-    forest = grow_forest(rows, depth=depth)
-    return reports.rank_features(spark, forest and forest.importances, "importance", rows.count())
+    forest = grow_forest(_archive(spark, data_dir), depth=depth)
+    importances, n_rows = (forest.importances, forest.n_rows) if forest else (None, 0)
+    return reports.rank_features(spark, importances, "importance", n_rows)
 
 
 def per_station_logistic(
@@ -124,13 +133,25 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_rows(read_table(spark, data_dir, "evening_archive"))
 
 
-def _split_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scaler, int]:
+def _split_evenings(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None
+) -> tuple[DataFrame, Scaler, int]:
     """The complete evenings with ``is_test``, a scaler fitted on all of them, and their number."""
-    days = read_table(spark, data_dir, "evening_archive")
-    counts = days.agg(F.count("*"), F.count(LABEL), F.count_if(all_present(days.columns))).first()
-    log.info("%d evenings, %d of them labelled, %d complete", *counts)
+    if warehouse_dir:
+        days = Workspace(spark, warehouse_dir).table("training").read()
+    else:
+        days = read_table(spark, data_dir, "evening_archive")
     rows = complete_rows(days)
-    return with_test_flag(rows), Scaler.fit(rows), counts[-1]
+    audit = days.agg(F.count("*"), F.count(LABEL), F.count_if(all_present(days.columns)))
+    flagged, scaler, counts = concurrently(
+        spark, [partial(with_test_flag, rows), partial(Scaler.fit, rows), audit.first]
+    )
+    log.info("%d evenings, %d of them labelled, %d complete", *counts)
+    return flagged, scaler, counts[-1]
+
+
+def _store(workspace: Workspace) -> ModelStore:
+    return ModelStore(workspace.spark, workspace.path("models"))
 
 
 def _save_and_reload(
@@ -139,7 +160,7 @@ def _save_and_reload(
     if model is None:
         log.warning("no %s model was fitted: the training rows lack a class", name)
         return None
-    store = ModelStore(workspace.spark, workspace.path("models"))
+    store = _store(workspace)
     return store.load(name, store.save(name, model, **notes))
 
 
@@ -153,5 +174,6 @@ def _save_and_evaluate(
         scored.withColumn("prediction", predicts_fog(F.col("probability")).cast("int"))
     )
     if model is not None:
-        reports.report_test_quality(workspace, name, predictions.where("is_test"), ranking)
+        saved = _store(workspace).details()[name]
+        reports.report_test_quality(workspace, name, saved, predictions.where("is_test"), ranking)
     return predictions

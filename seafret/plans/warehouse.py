@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seafret.operators import features, quality, staging, training
+from seafret.operators import features, quality, staging, station_files, training
 from seafret.plans import ingest
 from seafret.schemas import EVENING_KEY, LABEL, READING_ORDER
 from seafret.sources.inputs import read_table
+from seafret.sources.landing import read_landed
 from seafret.sources.tables import Workspace
 from seafret.upkeep import TrainingUpkeep
 
@@ -81,6 +82,23 @@ def build_from_raw_reports(
     return _build(workspace, readings, (*READING_ORDER, "delivery"))["training"]
 
 
+def build_from_downloads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
+    """Carry downloaded station files to the training table, taking overlapping reports once.
+
+    The files are those that ``land_downloads`` accepts, or with ``landing_dir`` those in that
+    folder. Refused files and rejected lines go to ``file_quarantine``.
+    """
+    workspace = Workspace(spark, out_dir)
+    if landing_dir is None:
+        ingest.land_downloads(spark, data_dir, workspace.root)
+    files = read_landed(spark, landing_dir or workspace.path("landing"))
+    workspace.table("file_quarantine").replace(station_files.problems(files), folder_by=["kind"])
+    readings = workspace.table("downloaded_readings").replace(station_files.as_readings(files))
+    return _build(workspace, readings, READING_ORDER)["training"]
+
+
 def refresh_training_table(
     spark: SparkSession,
     data_dir: str,

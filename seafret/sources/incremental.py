@@ -16,7 +16,7 @@ from seafret.sources.tables import Table, Workspace
 Resolver = Callable[[DataFrame], DataFrame]
 
 # A partition that has been appended to this often is rewritten in one piece.
-MAX_APPENDS = 16
+MAX_APPENDS = 32
 
 _PARTITION = "part"
 # These keep the list of partitions to at most 64 entries per calendar day.
@@ -37,9 +37,9 @@ class IncrementalTable(Table):
     replay after a stop harmless.
     """
 
-    def __init__(self, workspace: Workspace, name: str, date: Column | None, bucket_by: str):
+    def __init__(self, workspace: Workspace, name: str, date: Column, bucket_by: str):
         super().__init__(workspace.spark, workspace.path(name))
-        self._day = day_number(F.lit(None).cast("date") if date is None else date)
+        self._day = day_number(date)
         self._bucket_by = bucket_by
 
     @property
@@ -149,6 +149,20 @@ class IncrementalTable(Table):
         )
 
 
+class Quarantine(IncrementalTable):
+    """Refused input, kept by the day on which it was set aside. It is only ever appended to."""
+
+    def __init__(self, workspace: Workspace, name: str):
+        super().__init__(workspace, name, WallClock("set_aside_at").date, "set_aside_at")
+
+    def append(self, rows: DataFrame, progress: int | None = None) -> None:
+        """Add ``rows`` with the present time."""
+        super().append(rows.withColumn("set_aside_at", F.current_timestamp()), progress)
+
+    def _layout(self, rows: DataFrame) -> dict[str, int]:
+        return {"days": 1, "buckets": 1}
+
+
 def observation_table(workspace: Workspace, name: str) -> IncrementalTable:
     """A table partitioned by the UTC date of ``timestamp`` and by station."""
     return IncrementalTable(workspace, name, WallClock("timestamp").date, "station_id")

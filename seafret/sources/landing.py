@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seafret.sources.inputs import file_stream
-from seafret.sources.versions import arrow_uri
+from seafret.sources.versions import arrow_uri, make_folder
 
 
 def land_files(files: DataFrame, folder: str) -> DataFrame:
@@ -21,11 +21,11 @@ def land_files(files: DataFrame, folder: str) -> DataFrame:
     empty file. Characters that would lead out of the folder or hide the file from Spark are
     percent-encoded in the name on disk.
     """
+    make_folder(files.sparkSession, folder)
     uri = arrow_uri(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)
-        storage.create_dir(root)
         for batch in batches:
             for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
                 safe = quote(name, safe=" ")

@@ -8,6 +8,7 @@ writes the next version, and a restart needs no clean-up. One job writes a locat
 import json
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,8 +18,7 @@ class Versions:
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
         self._newest = 0
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._location = _locate(spark, self.root)
 
     def new_folder(self) -> str:
         """An unused folder name, relative to ``root``."""
@@ -63,15 +63,26 @@ class Versions:
             raise OSError(f"could not publish version {number} of {self.root}")
         return number
 
-    def _record_path(self, number: int):
+    def _record_path(self, number: int) -> JavaObject:
         return self._path(f"versions/{number:012d}.json")
 
-    def _path(self, relative: str):
-        return self._hadoop_path(f"{self.root}/{relative}")
+    def _path(self, relative: str) -> JavaObject:
+        return self._location.suffix(f"/{relative}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` unless it exists."""
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
 
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """The absolute URI under which Arrow, inside a task, finds what Spark calls ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    files, location = _locate(spark, path)
     return files.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for ``path``, and the path as Hadoop takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

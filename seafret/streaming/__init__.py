@@ -1,9 +1,9 @@
 """Structured Streaming jobs that keep stored tables current.
 
-No row is ever too late for these tables, so a watermark could not bound their state. The stored
-table is the state instead: each micro-batch is reduced on its own and merged into the partitions it
-touches. The batch id is published with the rows, so a batch that is replayed after a stop is
-recognised and nothing is lost or doubled.
+No row is ever too late for these tables, so no watermark can bound their state. Spark's state store
+is used only where the keys bound it, as with one row per station. Elsewhere the stored table is the
+state: each micro-batch is reduced on its own and merged into the partitions it touches. The batch
+id is published with the rows, so a batch that is replayed after a stop is not applied twice.
 
 A job works off the files that have arrived and returns its table. Run again on the same
 ``out_dir``, it resumes from its checkpoint there. With ``every``, such as ``"1 minute"``, it keeps

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seafret.operators import evenings, timelines
 from seafret.schemas import EVENING_KEY
-from seafret.sources.incremental import IncrementalTable, station_day_table
+from seafret.session import cached
+from seafret.sources.incremental import station_day_table
 from seafret.sources.inputs import stream_table
 from seafret.sources.tables import Workspace
 from seafret.streaming.runner import run_stream
@@ -27,8 +28,8 @@ def stream_evening_labels(
     labels = station_day_table(Workspace(spark, out_dir), "live_labels")
 
     def count(readings: DataFrame, batch_id: int) -> None:
-        counts = evenings.label_evenings(readings).drop("n_readings")
-        labels.merge(counts, EVENING_KEY, evenings.add_up_points, batch_id)
+        with cached(evenings.label_evenings(readings).drop("n_readings")) as counts:
+            labels.merge(counts, EVENING_KEY, evenings.add_up_points, batch_id)
 
     run_stream(stream_table(spark, data_dir, "readings"), labels, count, every)
     return labels.read()
@@ -37,12 +38,11 @@ def stream_evening_labels(
 def stream_station_nowcast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each station's newest conditions and its last fog in ``current_conditions``."""
-    cards = IncrementalTable(Workspace(spark, out_dir), "current_conditions", None, "station_id")
-
-    def update(readings: DataFrame, batch_id: int) -> None:
-        news = timelines.newest_cards(timelines.as_station_cards(readings))
-        cards.merge(news, ["station_id"], timelines.newest_cards, batch_id)
-
-    run_stream(stream_table(spark, data_dir, "readings"), cards, update, every)
-    return cards.read()
+    """Keep each station's newest conditions and its last fog in ``current_conditions``.
+
+    The table has one row per station and most change in every batch, so it is replaced whole.
+    """
+    table = Workspace(spark, out_dir).table("current_conditions")
+    cards = timelines.newest_cards(stream_table(spark, data_dir, "readings"))
+    run_stream(cards, table, lambda rows, batch_id: table.replace(rows), every, mode="complete")
+    return table.read()

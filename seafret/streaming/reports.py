@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seafret.operators import cleaning, corrections, station_files
 from seafret.schemas import CLEAN_COLUMNS, OBSERVATION_KEY
 from seafret.session import cached
-from seafret.sources.incremental import IncrementalTable, observation_table
+from seafret.sources.incremental import Quarantine, observation_table
 from seafret.sources.inputs import stream_table
 from seafret.sources.landing import stream_landed
 from seafret.sources.tables import Workspace
@@ -28,7 +28,7 @@ def stream_ingest_files(
     """
     workspace = Workspace(spark, out_dir)
     reports = observation_table(workspace, "ingested_reports")
-    quarantine = IncrementalTable(workspace, "ingest_quarantine", None, "file_name")
+    quarantine = Quarantine(workspace, "ingest_quarantine")
 
     def ingest(files: DataFrame, batch_id: int) -> None:
         quarantine.append(station_files.problems(files), batch_id)
@@ -53,7 +53,7 @@ def stream_warehouse_upsert(
     """
     workspace = Workspace(spark, out_dir)
     current = observation_table(workspace, "current_reports")
-    quarantine = IncrementalTable(workspace, "report_quarantine", None, "report_id")
+    quarantine = Quarantine(workspace, "report_quarantine")
 
     def upsert(reports: DataFrame, batch_id: int) -> None:
         quarantine.append(cleaning.unmergeable(reports), batch_id)

@@ -11,7 +11,9 @@ BatchHandler = Callable[[DataFrame, int], None]
 _BEFORE_FIRST_BATCH = -1
 
 
-def run_stream(stream: DataFrame, target: Table, handle: BatchHandler, every: str | None) -> None:
+def run_stream(
+    stream: DataFrame, target: Table, handle: BatchHandler, every: str | None, mode: str = "append"
+) -> None:
     """Pass each micro-batch and its id to ``handle``, which keeps ``target`` up to date.
 
     The stream's checkpoint lies in the target's own folder, so the two stay together. Without
@@ -21,6 +23,7 @@ def run_stream(stream: DataFrame, target: Table, handle: BatchHandler, every: st
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.option("checkpointLocation", f"{target.root}/checkpoint")
+        .outputMode(mode)
         .trigger(**trigger)
         .foreachBatch(handle)
         .start()

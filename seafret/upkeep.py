@@ -10,7 +10,7 @@ from seafret.operators import features, repair, training
 from seafret.operators.slices import Slices
 from seafret.operators.staging import stage
 from seafret.schemas import EVENING_KEY, READING_ORDER
-from seafret.session import checkpointed
+from seafret.session import cached, checkpointed
 from seafret.sources.incremental import IncrementalTable, station_day_table
 from seafret.sources.tables import Workspace
 
@@ -80,8 +80,9 @@ class TrainingUpkeep:
     def _changed_rows(self, readings: DataFrame, arrivals: DataFrame) -> DataFrame:
         """The evenings that ``arrivals`` can alter, and the days after them."""
         days = checkpointed(repair.days_around(self._counts.read(), arrivals, training.REACH))
-        rebuilt = training.from_readings(repair.readings_on_days(readings, days))
-        fresh = checkpointed(repair.on_days(rebuilt, days.where("is_stale")))
+        with cached(repair.readings_on_days(readings, days)) as affected:
+            rebuilt = training.from_readings(affected)
+            fresh = checkpointed(repair.on_days(rebuilt, days.where("is_stale")))
 
         either_side = F.explode(F.array(F.date_sub("local_date", 1), F.date_add("local_date", 1)))
         adjacent = fresh.select("station_id", either_side.alias("local_date"))

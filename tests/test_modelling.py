@@ -16,7 +16,7 @@ from seafret.sources.tables import Workspace
 from tests.brute_force import ExactLogistic, as_pandas, complete_evenings, pair_auc
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import STATIONS, evenings, odd_tables
-from tests.rows import deliver
+from tests.rows import deliver, frame
 
 
 @pytest.fixture(scope="module")
@@ -111,6 +111,16 @@ def test_trainer_logs_the_rows_before_and_after_dropping(spark, odd_dir, caplog)
     )
 
 
+def test_training_again_on_a_built_table_adds_a_version_with_its_own_auc(spark, odd_dir, out_dir):
+    modelling.train_logistic(spark, odd_dir, out_dir)
+    workspace = Workspace(spark, out_dir)
+    built = evenings(random.Random(3), STATIONS, 20)
+    workspace.table("training").replace(frame(spark, "evening_archive", built))
+    assert modelling.train_logistic(spark, odd_dir, out_dir, out_dir).count() == len(built)
+    first, second = workspace.table("logistic_metrics").read().orderBy("trained_at").collect()
+    assert (first.version, second.version, second.n_rows) == (1, 2, len(built) / 5)
+
+
 @pytest.mark.parametrize("trainer", [modelling.train_logistic, modelling.train_forest])
 def test_one_class_gives_null_predictions(spark, never_foggy_dir, trainer):
     result = as_pandas(trainer(spark, never_foggy_dir))

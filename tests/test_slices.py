@@ -94,14 +94,14 @@ def test_only_a_series_denser_than_the_span_counts_as_crowded(rows):
 
 
 @pytest.mark.parametrize(
-    ("look_up", "qualifies", "pick"),
+    ("lookup", "qualifies", "pick"),
     [
         (as_of.last_at_or_before, lambda time, limit: time <= limit, max),
         (as_of.first_at_or_after, lambda time, limit: time >= limit, min),
     ],
 )
 def test_lookups_by_time_match_a_search_of_the_whole_series(
-    rows, readings, look_up, qualifies, pick
+    rows, readings, lookup, qualifies, pick
 ):
     series = {}
     for row in readings:
@@ -117,5 +117,5 @@ def test_lookups_by_time_match_a_search_of_the_whole_series(
         for time, reading_id in entries
     }
     ages = {"one": HOUR, "three": 3 * HOUR}
-    found = look_up(rows.dropna(subset="timestamp"), F.col("reading_id"), ages)
+    found = as_of.look_up(rows.dropna(subset="timestamp"), lookup(F.col("reading_id"), ages))
     assert sorted(found.select("reading_id", *ages).collect()) == sorted(expected)
