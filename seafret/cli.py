@@ -10,6 +10,15 @@ from collections.abc import Callable, Sequence
 from seafret.jobs import Job, all_jobs
 from seafret.session import build_session
 
+_OPTION_HELP = {
+    "out_dir": "where tables are stored; otherwise a new folder under spark.checkpoint.dir",
+    "model_dir": "a model folder or a trainer's store; otherwise the input folder",
+    "version": "use the store's models as they were after this save",
+    "warehouse_dir": "train on the table built in this folder instead of on evening_archive",
+    "landing_dir": "read station files from this folder instead of from downloads",
+    "every": "keep polling at this interval, such as '1 minute', instead of ending when caught up",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show its result or write it to a new folder."""
@@ -43,7 +52,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
                 "--" + parameter.name.replace("_", "-"),
                 type=_converter(parameter.annotation),
                 default=parameter.default,
-                help="default: %(default)s",
+                help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
             )
     command.add_argument("--result-dir", help="write the result here as Parquet; must not exist")
     command.add_argument("--show", type=int, default=20, help="otherwise show this many rows")

@@ -68,5 +68,5 @@ def report_test_quality(
     concurrently(
         workspace.spark,
         [partial(report, workspace, f"{model_name}_{name}", rows) for name, rows in tables.items()]
-        + [partial(roc_table.replace, metrics.roc_points(sweep, keys))],
+        + [partial(roc_table.store, metrics.roc_points(sweep, keys))],
     )

@@ -10,7 +10,6 @@ from seafret.functions.logic import all_present
 from seafret.ml.store import Model
 from seafret.operators.requests import FOREST, LOGISTIC
 from seafret.schemas import EVENING_KEY, FEATURES, FORM_INPUTS, LABEL
-from seafret.session import shuffle_partitions
 
 ANSWER_DECIMALS = 4
 ERROR_COLUMNS = ("error_kind", "failed_field", "error")
@@ -81,9 +80,9 @@ def humidity_response(
         .where(all_present(FORM_INPUTS))
         .groupBy(*others)
         .agg(F.count_distinct("form_id").alias("n"))
-        # Few bytes but much work from here on, which adaptive execution would give to few tasks.
-        .repartition(shuffle_partitions(forms.sparkSession))
         .withColumn("humidity_percent", F.explode(F.lit(list(humidities))))
+        # Sizes the scoring tasks by the swept rows instead of the few bytes that they came from.
+        .hint("rebalance")
     )
     n, probability = F.col("n"), F.col("probability")
     return (

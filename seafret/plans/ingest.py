@@ -48,8 +48,8 @@ def ingest_station_files(
     kept, _ = concurrently(
         spark,
         [
-            partial(workspace.table("clean_file_rows").replace, rows, "csv"),
-            partial(workspace.table("file_quarantine").replace, problems, folder_by=["kind"]),
+            partial(workspace.table("clean_file_rows").replace, rows, file_format="csv"),
+            partial(workspace.table("file_quarantine").store, problems, folder_by=["kind"]),
         ],
     )
     return kept
@@ -63,11 +63,12 @@ def clean_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     workspace = Workspace(spark, out_dir)
     reports = read_table(spark, data_dir, "raw_reports")
+    rows = cleaning.clean(reports)
     kept, _ = concurrently(
         spark,
         [
-            partial(workspace.table("clean_reports").replace, cleaning.clean(reports), "csv"),
-            partial(workspace.table("rejected_reports").replace, cleaning.rejected(reports)),
+            partial(workspace.table("clean_reports").replace, rows, file_format="csv"),
+            partial(workspace.table("rejected_reports").store, cleaning.rejected(reports)),
         ],
     )
     return kept
@@ -99,7 +100,7 @@ def merge_reports_into_warehouse(
         seed = corrections.as_warehouse_rows(readings, "reading_id", corrections.KEPT)
         target.merge(seed, OBSERVATION_KEY, corrections.prefer_reports)
     reports = read_table(spark, data_dir, "raw_reports")
-    workspace.table("unmerged_reports").replace(cleaning.unmergeable(reports))
+    workspace.table("unmerged_reports").store(cleaning.unmergeable(reports))
     news = corrections.as_warehouse_rows(cleaning.clean(reports), "report_id", corrections.INSERTED)
     target.merge(news, OBSERVATION_KEY, corrections.prefer_reports)
     return target.read()
@@ -127,7 +128,7 @@ def station_range_extract(
     # The folder column is a copy, because Spark leaves it out of the files. Rebalancing gives a
     # small station one file and spreads a large one over several tasks.
     export = reports.withColumn("station_id", F.col("station")).hint("rebalance", "station_id")
-    Workspace(spark, out_dir).table("station_extract").replace(export, "csv", ["station_id"])
+    Workspace(spark, out_dir).table("station_extract").store(export, "csv", ["station_id"])
     return coverage.report_spans(reports)
 
 

@@ -73,8 +73,9 @@ def build_from_raw_reports(
     """
     workspace = Workspace(spark, out_dir)
     source = ingest.clean_reports(spark, data_dir, workspace.root)
-    log.info("raw_reports: %d rows", read_table(spark, data_dir, "raw_reports").count())
-    log.info("rejected_reports: %d rows", workspace.table("rejected_reports").read().count())
+    _log_size("raw_reports", read_table(spark, data_dir, "raw_reports"))
+    _log_size("rejected_reports", workspace.table("rejected_reports").read())
+    _log_size("clean_reports", source)
     # Deliveries of one report share its id. Numbering them lets any amount of copies be divided
     # among tasks and makes the first of them the one that can stand for an evening.
     readings = source.withColumnRenamed("report_id", "reading_id")
@@ -94,7 +95,7 @@ def build_from_downloads(
     if landing_dir is None:
         ingest.land_downloads(spark, data_dir, workspace.root)
     files = read_landed(spark, landing_dir or workspace.path("landing"))
-    workspace.table("file_quarantine").replace(station_files.problems(files), folder_by=["kind"])
+    workspace.table("file_quarantine").store(station_files.problems(files), folder_by=["kind"])
     readings = workspace.table("downloaded_readings").replace(station_files.as_readings(files))
     return _build(workspace, readings, READING_ORDER)["training"]
 
@@ -116,7 +117,7 @@ def refresh_training_table(
     if not first_labels.exists():
         until = (first_build_until - _EPOCH) // dt.timedelta(microseconds=1)
         upkeep.apply_loads(readings, _loaded_before, until)
-        first_labels.replace(upkeep.table.read().select(*EVENING_KEY, LABEL))
+        first_labels.store(upkeep.table.read().select(*EVENING_KEY, LABEL))
 
     unapplied = readings.where(~_loaded_before(upkeep.table.progress))
     (last_load,) = unapplied.agg(F.unix_micros(F.max("loaded_at"))).first()
@@ -140,10 +141,15 @@ def _build(workspace: Workspace, readings: DataFrame, order: Sequence[str]) -> d
     evenings = training.from_features(tables["features"], order)
     tables["training"] = _store_training(workspace, evenings)
     for name, rows in tables.items():
-        log.info("%s: %d rows", name, rows.count())
+        _log_size(name, rows)
     return tables
 
 
+def _log_size(name: str, rows: DataFrame) -> None:
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s: %d rows", name, rows.count())
+
+
 def _store_staging(workspace: Workspace, readings: DataFrame, order: Sequence[str]) -> DataFrame:
     # Sorting comes first so that the thirteen derived columns stay out of the shuffle.
     ids = [name for name in order if name != "timestamp"]

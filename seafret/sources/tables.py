@@ -61,23 +61,28 @@ class Table:
         record = self._current()
         return self._load(record, record["partitions"])
 
-    def replace(
+    def replace(self, rows: DataFrame, file_format: str = "parquet", **how: object) -> DataFrame:
+        """``store`` the rows and return them as stored."""
+        self.store(rows, file_format, **how)
+        return self.read()
+
+    def store(
         self,
         rows: DataFrame,
         file_format: str = "parquet",
         folder_by: Sequence[str] = (),
         description: str | None = None,
-    ) -> DataFrame:
-        """Make ``rows`` the table's whole contents and return them as stored."""
+    ) -> None:
+        """Make ``rows`` the table's whole contents."""
         folder = self._write(rows, file_format, folder_by)
-        record = {
-            "format": file_format,
-            "schema": rows.schema.jsonValue(),
-            "description": description,
-            "partitions": {"all": [folder]},
-        }
-        self._versions.publish(record)
-        return self._load(record, record["partitions"])
+        self._versions.publish(
+            {
+                "format": file_format,
+                "schema": rows.schema.jsonValue(),
+                "description": description,
+                "partitions": {"all": [folder]},
+            }
+        )
 
     def _current(self) -> dict:
         record = self._versions.record()

@@ -7,5 +7,5 @@ id is published with the rows, so a batch that is replayed after a stop is not a
 
 A job works off the files that have arrived and returns its table. Run again on the same
 ``out_dir``, it resumes from its checkpoint there. With ``every``, such as ``"1 minute"``, it keeps
-polling for new files until it is stopped.
+polling for new files until its query is stopped.
 """

@@ -8,7 +8,7 @@ from seafret.session import cached
 from seafret.sources.incremental import station_day_table
 from seafret.sources.inputs import stream_table
 from seafret.sources.tables import Workspace
-from seafret.streaming.runner import run_stream
+from seafret.streaming.runner import Feed, run_feeds
 from seafret.upkeep import FeatureUpkeep
 
 
@@ -17,7 +17,8 @@ def stream_features(
 ) -> DataFrame:
     """Keep lags, deltas and means in ``live_features``, repairing the rows after a late reading."""
     upkeep = FeatureUpkeep(Workspace(spark, out_dir))
-    run_stream(stream_table(spark, data_dir, "readings"), upkeep.table, upkeep.add, every)
+    readings = stream_table(spark, data_dir, "readings")
+    run_feeds(Feed(readings, upkeep.table, upkeep.add), every=every)
     return upkeep.read()
 
 
@@ -31,7 +32,7 @@ def stream_evening_labels(
         with cached(evenings.label_evenings(readings).drop("n_readings")) as counts:
             labels.merge(counts, EVENING_KEY, evenings.add_up_points, batch_id)
 
-    run_stream(stream_table(spark, data_dir, "readings"), labels, count, every)
+    run_feeds(Feed(stream_table(spark, data_dir, "readings"), labels, count), every=every)
     return labels.read()
 
 
@@ -44,5 +45,5 @@ def stream_station_nowcast(
     """
     table = Workspace(spark, out_dir).table("current_conditions")
     cards = timelines.newest_cards(stream_table(spark, data_dir, "readings"))
-    run_stream(cards, table, lambda rows, batch_id: table.replace(rows), every, mode="complete")
+    run_feeds(Feed(cards, table, lambda rows, _: table.store(rows), "complete"), every=every)
     return table.read()

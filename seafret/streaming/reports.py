@@ -11,7 +11,7 @@ from seafret.sources.incremental import Quarantine, observation_table
 from seafret.sources.inputs import stream_table
 from seafret.sources.landing import stream_landed
 from seafret.sources.tables import Workspace
-from seafret.streaming.runner import run_stream
+from seafret.streaming.runner import Feed, run_feeds
 
 
 def stream_ingest_files(
@@ -39,7 +39,7 @@ def stream_ingest_files(
         files = stream_landed(spark, landing_dir)
     else:
         files = station_files.attempts_as_files(stream_table(spark, data_dir, "downloads"))
-    run_stream(files, reports, ingest, every)
+    run_feeds(Feed(files, reports, ingest), every=every)
     return reports.read()
 
 
@@ -60,5 +60,5 @@ def stream_warehouse_upsert(
         newest = partial(corrections.newest_versions, id_column="report_id")
         current.merge(cleaning.clean(reports), OBSERVATION_KEY, newest, batch_id)
 
-    run_stream(stream_table(spark, data_dir, "raw_reports"), current, upsert, every)
+    run_feeds(Feed(stream_table(spark, data_dir, "raw_reports"), current, upsert), every=every)
     return current.read()

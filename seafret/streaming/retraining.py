@@ -104,7 +104,7 @@ class Retrainer:
         if serving:
             stays = F.col("is_serving") & F.lit(winner == _INCUMBENT)
             listed = listed.unionByName(self.versions.read().withColumn("is_serving", stays))
-        self.versions.replace(listed.coalesce(1))
+        self.versions.store(listed.coalesce(1))
 
 
 def _aucs(holdout: DataFrame, models: dict[str, Model]) -> dict[str, float]:

@@ -1,36 +1,57 @@
-"""Running a stream through a per-batch handler."""
+"""Running streams through per-batch handlers."""
 
+import itertools
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from seafret.sources.tables import Table
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, int], object]
 
 _BEFORE_FIRST_BATCH = -1
+_WATCH_SECONDS = 1
 
 
-def run_stream(
-    stream: DataFrame, target: Table, handle: BatchHandler, every: str | None, mode: str = "append"
-) -> None:
-    """Pass each micro-batch and its id to ``handle``, which keeps ``target`` up to date.
+@dataclass(frozen=True)
+class Feed:
+    """A stream whose micro-batches and their ids go to ``handle``, which updates ``target``."""
 
-    The stream's checkpoint lies in the target's own folder, so the two stay together. Without
-    ``every`` the call returns once all input is worked off, and the target then exists even if
-    there was none.
+    stream: DataFrame
+    target: Table
+    handle: BatchHandler
+    output_mode: str = "append"
+
+    def start(self, **trigger: object) -> StreamingQuery:
+        """Start with the checkpoint in the target's own folder, so that the two stay together."""
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.handle)
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.target.root}/checkpoint")
+
+
+def run_feeds(*feeds: Feed, every: str | None = None) -> None:
+    """Work off the input of one feed after the other; its target then exists even without any.
+
+    With ``every`` they go on to poll side by side, until one of them fails or is stopped.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
-        stream.writeStream.option("checkpointLocation", f"{target.root}/checkpoint")
-        .outputMode(mode)
-        .trigger(**trigger)
-        .foreachBatch(handle)
-        .start()
-    )
+    for feed in feeds:
+        _until_one_ends([feed], availableNow=True)
+        if not feed.target.exists():
+            nothing = feed.stream.sparkSession.createDataFrame([], feed.stream.schema)
+            feed.handle(nothing, _BEFORE_FIRST_BATCH)
+    if every:
+        _until_one_ends(list(feeds), processingTime=every)
+
+
+def _until_one_ends(feeds: list[Feed], **trigger: object) -> None:
+    queries = []
     try:
-        query.awaitTermination()
+        for feed in feeds:
+            queries.append(feed.start(**trigger))
+        for query in itertools.cycle(queries):
+            if query.awaitTermination(_WATCH_SECONDS):
+                return
     finally:
-        query.stop()
-    if not target.exists():
-        handle(stream.sparkSession.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
+        for query in queries:
+            query.stop()

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from seafret.functions.clock import WallClock
 from seafret.ml.store import load_models
 from seafret.operators import requests, scoring
-from seafret.session import cached, concurrently
+from seafret.session import cached
 from seafret.sources.incremental import IncrementalTable, request_table
 from seafret.sources.inputs import stream_table
 from seafret.sources.tables import Workspace
 from seafret.streaming.retraining import Retrainer
-from seafret.streaming.runner import BatchHandler, run_stream
+from seafret.streaming.runner import BatchHandler, Feed, run_feeds
 
 
 def stream_score_requests(
@@ -29,7 +29,7 @@ def stream_score_requests(
     answers = request_table(Workspace(spark, out_dir), "live_answers")
     answer = partial(scoring.answer_requests, models=models, carry=["received_at"])
     incoming = stream_table(spark, data_dir, "score_requests")
-    run_stream(incoming, answers, _answer_once(answers, answer), every)
+    run_feeds(Feed(incoming, answers, _answer_once(answers, answer)), every=every)
     return answers.read().drop("received_at")
 
 
@@ -53,7 +53,7 @@ def stream_request_monitor(
             hourly.merge(requests.hourly_traffic(fresh), ["hour_start"], add_up, batch_id)
             counted.append(fresh.select("request_id", "received_at"), batch_id)
 
-    run_stream(stream_table(spark, data_dir, "score_requests"), hourly, count, every)
+    run_feeds(Feed(stream_table(spark, data_dir, "score_requests"), hourly, count), every=every)
     return hourly.read()
 
 
@@ -68,17 +68,12 @@ def stream_model_retraining(
     workspace = Workspace(spark, out_dir)
     trainer = Retrainer(workspace)
     answers = request_table(workspace, "best_model_answers")
-
-    def train(interval: str | None) -> None:
-        readings = stream_table(spark, data_dir, "readings")
-        run_stream(readings, trainer.history, trainer.add_readings, interval)
-
-    def serve() -> None:
-        incoming = stream_table(spark, data_dir, "score_requests")
-        run_stream(incoming, answers, _answer_once(answers, trainer.answer), every)
-
-    train(None)
-    concurrently(spark, [serve, lambda: train(every)] if every else [serve])
+    readings, incoming = (stream_table(spark, data_dir, n) for n in ("readings", "score_requests"))
+    run_feeds(
+        Feed(readings, trainer.history, trainer.add_readings),
+        Feed(incoming, answers, _answer_once(answers, trainer.answer)),
+        every=every,
+    )
     return answers.read().drop("received_at")
 
 

@@ -111,5 +111,6 @@ def deliver(data_dir: str | Path, name: str, rows: Iterable[dict]) -> Path:
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     path = folder / f"part-{len(list(folder.iterdir()))}.parquet"
-    pq.write_table(as_arrow(name, rows), path)
-    return path
+    draft = folder / "_draft"
+    pq.write_table(as_arrow(name, rows), draft)
+    return draft.rename(path)

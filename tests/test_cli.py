@@ -1,6 +1,7 @@
 """The command line."""
 
 import datetime as dt
+import logging
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,9 @@ def test_help_lists_every_job(capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
-def test_a_job_takes_its_options_and_writes_its_result(spark, odd_dir, out_dir, monkeypatch):
+def test_a_job_takes_options_and_writes_its_result(spark, odd_dir, out_dir, monkeypatch, caplog):
+    # The command turns logging up, which the fixture undoes after the test.
+    caplog.set_level(logging.INFO, "seafret")
     monkeypatch.setattr(cli, "build_session", lambda master, conf: spark)
     options = ["--start", "2020-01-01", "--end", "2020-01-11", "--result-dir", out_dir]
     cli.main(["download_backfill_plan", odd_dir, *options])

@@ -1,4 +1,7 @@
-"""Every job with an exactly stated result gives what its plain SQL statement gives."""
+"""Every job with an exactly stated result gives what its plain SQL statement gives.
+
+Each is run on the sample data, on empty tables, and on odd rows divided as a huge table would be.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,29 +11,26 @@ from seafret.jobs import all_jobs, sql_statements
 from tests.comparison import assert_matches_sql
 
 
-@pytest.fixture(scope="module", params=sql_statements())
+@pytest.fixture(scope="module")
 def comparisons(request, spark, cramped_spark, sample_dir, odd_dir, empty_dir):
-    """One job's comparisons on three data sets, started together as they mostly wait on Spark."""
-
-    def compare(session, data_dir):
-        result = all_jobs()[request.param](session, data_dir)
-        assert_matches_sql(result, data_dir, request.param)
-
-    with ThreadPoolExecutor() as pool:
-        yield {
-            "sample": pool.submit(compare, spark, sample_dir),
-            "odd": pool.submit(compare, cramped_spark, odd_dir),
-            "empty": pool.submit(compare, spark.newSession(), empty_dir),
-        }
-
-
-def test_on_sample_data(comparisons):
-    comparisons["sample"].result()
-
-
-def test_on_odd_rows_divided_as_a_huge_table_would_be(comparisons):
-    comparisons["odd"].result()
-
-
-def test_on_empty_tables(comparisons):
-    comparisons["empty"].result()
+    """The selected tests' comparisons, run side by side as each leaves most cores idle."""
+    inputs = {
+        "sample": (spark, sample_dir),
+        "odd": (cramped_spark, odd_dir),
+        "empty": (spark.newSession(), empty_dir),
+    }
+
+    def compare(name: str, data: str) -> None:
+        session, data_dir = inputs[data]
+        assert_matches_sql(all_jobs()[name](session, data_dir), data_dir, name)
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", sql_statements())
+def test_job_matches_its_statement(comparisons, request, name, data):
+    comparisons[request.node.name].result()

@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the arrival order, batch sizes and stops."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -113,6 +115,24 @@ def test_files_of_a_landing_folder_are_taken_once(spark, tmp_path, data_dir, out
     ]
 
 
+def test_a_polling_stream_takes_files_that_arrive_while_it_runs(spark, data_dir, out_dir):
+    table = Workspace(spark, out_dir).table("current_conditions")
+    deadline = time.monotonic() + 300
+    deliver(data_dir, "readings", [])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(readings.stream_station_nowcast, spark, data_dir, out_dir, "1 second")
+        try:
+            for n_stations, station in enumerate("AB", start=1):
+                deliver(data_dir, "readings", [reading(pacific("2024-01-01"), station_id=station)])
+                while not (table.exists() and table.read().count() == n_stations):
+                    assert not job.done() and time.monotonic() < deadline
+                    time.sleep(0.5)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert job.result().count() == 2
+
+
 def test_retraining_saves_versions_and_answers_with_the_serving_one(
     spark, sample_dir, data_dir, out_dir
 ):

@@ -91,7 +91,8 @@ def test_a_restarted_build_from_reports_doubles_nothing_and_logs_its_counts(
         warehouse.build_from_raw_reports(spark, data_dir, out_dir)
     with caplog.at_level(logging.INFO, "seafret"):
         assert warehouse.build_from_raw_reports(spark, data_dir, out_dir).count() == 1
-    counts = {"raw_reports": 3, "rejected_reports": 1, "staging": 2, "features": 2, "training": 1}
+    counts = {"raw_reports": 3, "rejected_reports": 1, "clean_reports": 2}
+    counts |= {"staging": 2, "features": 2, "training": 1}
     assert caplog.messages == [f"{name}: {n} rows" for name, n in counts.items()]
 
 
