@@ -8,7 +8,7 @@ from seafret.functions.clock import pacific_clock
 from seafret.functions.fog import fog_rule, is_foggy
 from seafret.operators.corrections import timed
 from seafret.schemas import LABEL
-from seafret.session import small_frame
+from seafret.session import checkpointed, small_frame
 
 HOURS = range(24)
 
@@ -91,7 +91,7 @@ def fog_trend(evenings: DataFrame) -> DataFrame:
 
 def daily_calendar(evenings: DataFrame) -> DataFrame:
     """Every date from the first to the last labelled one, with its own and its week's fog share."""
-    days = (
+    days = checkpointed(
         evenings.where(F.isnotnull(LABEL))
         .groupBy("local_date")
         .agg(F.count("*").alias("n_labelled"), F.count_if(LABEL).alias("n_foggy"))

@@ -14,6 +14,8 @@ from seafret.functions.fog import predicts_fog
 from seafret.ml.store import Model
 from seafret.operators import metrics, scoring
 
+_RELIABLE_DECIMALS = 12
+
 
 def compare_models(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """For each pair of models on labelled ``rows``: who is right where, how far they differ."""
@@ -49,8 +51,9 @@ def quality_by_month(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     keys = ["month_start", "model_name"]
     monthly = rows.withColumn("month_start", F.trunc("local_date", "month"))
     scores = scoring.by_model(monthly, models, ["month_start", "label"])
-    sweep = metrics.threshold_sweep(scores.withColumnRenamed("probability", "score"), keys)
-    return metrics.scorecard(sweep, keys)
+    # Rounded, so that the order in which a forest adds up its trees cannot decide a tie.
+    scores = scores.withColumn("score", F.round("probability", _RELIABLE_DECIMALS))
+    return metrics.scorecard(metrics.threshold_sweep(scores, keys), keys)
 
 
 def shadow_changes(validated: DataFrame, models: Mapping[str, Model]) -> DataFrame:

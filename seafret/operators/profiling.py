@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seafret.functions.cells import MISSING, is_absent, is_blank
 from seafret.operators.slices import Slices
 from seafret.schemas import CLEAN_COLUMNS, READING_ORDER
-from seafret.session import checkpointed, small_frame
+from seafret.session import checkpointed, concurrently, small_frame
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 TYPICAL_RANGE = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -18,21 +18,26 @@ _SKETCH_ACCURACY = 1000
 
 
 def head_and_tail(readings: DataFrame, head: int, tail: int) -> DataFrame:
-    """The first and last readings by station and time. Each task keeps only its own top rows."""
-    order = ("station_id", *READING_ORDER)
-    entry = F.struct(*order, F.struct("reading_id", *CLEAN_COLUMNS).alias("reading"))
-
-    def section(name: str, rows: DataFrame) -> DataFrame:
-        position = (F.col("pos") + 1).alias("position")
-        return (
-            rows.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-            .select(F.posexplode("entries"))
-            .select(F.lit(name).alias("section"), position, "col.reading.*")
-        )
+    """The first and last readings by station and time.
 
-    first = readings.orderBy(*order).limit(head)
-    last = readings.orderBy(*map(F.desc, order)).limit(tail)
-    return section("head", first).unionByName(section("tail", last))
+    They are found by their three key columns. The other columns are then fetched by id, which lets
+    the scan skip nearly all of the table.
+    """
+    spark, order = readings.sparkSession, ("station_id", *READING_ORDER)
+    keys = readings.select(*order)
+    ends = [keys.orderBy(*order).limit(head), keys.orderBy(*map(F.desc, order)).limit(tail)]
+    first, last = concurrently(spark, [end.collect for end in ends])
+    shown = [
+        (section, position, row.reading_id)
+        for section, rows in (("head", first), ("tail", reversed(last)))
+        for position, row in enumerate(rows, start=1)
+    ]
+    places = small_frame(spark, shown, "section string, position int, reading_id bigint")
+    return (
+        readings.where(F.col("reading_id").isin([row.reading_id for row in first + last]))
+        .join(F.broadcast(places), "reading_id")
+        .select(*places.columns, *CLEAN_COLUMNS)
+    )
 
 
 def sample_per_station(readings: DataFrame, size: int, seed: int) -> DataFrame:
@@ -56,14 +61,6 @@ def sample_per_station(readings: DataFrame, size: int, seed: int) -> DataFrame:
 
 def text_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: blank, missing and present cells, distinct values and the commonest one."""
-    frequencies = (
-        rows.unpivot([], list(columns), "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("n"))
-    )
-    # A zero count per column keeps every column in the result of an empty table.
-    nothing = [(name, "", 0) for name in columns]
-    zeros = small_frame(rows.sparkSession, nothing, "column_name string, value string, n bigint")
     value, n = F.col("value"), F.col("n")
     present = ~is_absent(value)
 
@@ -71,7 +68,7 @@ def text_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return F.when(condition, n).otherwise(0)
 
     return (
-        frequencies.unionByName(zeros)
+        _frequencies(rows, columns)
         .groupBy("column_name")
         .agg(
             F.sum(cells(is_blank(value))).alias("n_blank"),
@@ -85,52 +82,37 @@ def text_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def numeric_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per numeric column: counts, mean, sample deviation, extremes and exact quartiles."""
-    moments = [
-        F.struct(
-            F.lit(position).alias("position"),
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n_values"),
-            (F.count("*") - F.count(name)).alias("n_null"),
-            F.avg(name).alias("mean"),
-            F.stddev_samp(name).alias("std"),
-        )
-        for position, name in enumerate(columns)
-    ]
-    quantiles = exact_quantiles(rows, columns, {"min_value": 0.0, **QUARTILES, "max_value": 1.0})
-    return (
-        rows.agg(F.array(*moments).alias("moments"))
-        .select(F.inline("moments"))
-        .join(quantiles, "position", "left")
-        .drop("position")
-    )
-
-
-def exact_quantiles(rows: DataFrame, columns: Sequence[str], shares: dict[str, float]) -> DataFrame:
-    """Linearly interpolated quantiles of each column, identified by its ``position``.
+    """Per numeric column: counts, mean, sample deviation, extremes and exact quartiles.
 
-    Spark's own exact percentile gathers all distinct values in one task. Here they are counted,
-    ranked in slices, and only the neighbours of each wanted rank are kept.
+    Spark's own exact percentile gathers all distinct values in one task. Here one scan counts them,
+    and every statistic follows from those counts, ranked in slices.
     """
-    frequencies = checkpointed(
-        rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))
-        .where(F.isnotnull("value"))
-        .groupBy("position", "value")
-        .agg(F.count("*").alias("n"))
-    )
-    ranked = Slices.plan(frequencies, ["position"], ["value"]).running_sums(
-        frequencies, so_far={"reached": F.col("n")}, totals={"total": F.col("n")}
+    value, total = F.col("value"), F.col("total")
+    n_values = F.when(value.isNotNull(), F.col("n")).otherwise(0)
+    frequencies = checkpointed(_frequencies(rows, columns))
+    ranked = Slices.plan(frequencies, ["column_name"], ["value"]).running_sums(
+        frequencies, {"reached": n_values}, totals={"total": n_values, "sum": value * n_values}
     )
+    mean = F.try_divide("sum", total)
 
     def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("reached") > rank, F.col("value")))
+        return F.min(F.when(F.col("reached") > rank, value))
 
     def quantile(share: float) -> Column:
-        rank = share * (F.col("total") - 1)
+        rank = share * (total - 1)
         below, above = value_at(F.floor(rank)), value_at(F.ceil(rank))
         return below + (above - below) * F.max(rank - F.floor(rank))
 
-    return ranked.groupBy("position").agg(*(quantile(q).alias(name) for name, q in shares.items()))
+    variance = F.try_divide(F.sum(n_values * (value - mean) ** 2), F.sum(n_values) - 1)
+    return ranked.groupBy("column_name").agg(
+        F.sum(n_values).alias("n_values"),
+        F.sum(F.col("n") - n_values).alias("n_null"),
+        F.max(mean).alias("mean"),
+        F.sqrt(variance).alias("std"),
+        F.min(value).alias("min_value"),
+        *(quantile(share).alias(name) for name, share in QUARTILES.items()),
+        F.max(value).alias("max_value"),
+    )
 
 
 def typical_ranges(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -158,3 +140,14 @@ def filled_counts_by(readings: DataFrame, key: str) -> DataFrame:
     """Per non-null value of ``key``, how many readings have each other clean column filled."""
     counts = [F.count(name).alias(f"n_{name}") for name in CLEAN_COLUMNS if name != key]
     return readings.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("n_rows"), *counts)
+
+
+def _frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The count ``n`` of each column and ``value``. Null is always listed, if only with 0."""
+    cells = rows.unpivot([], list(columns), "column_name", "value").withColumn("n", F.lit(1))
+    nulls = [(name, None, 0) for name in columns]
+    return (
+        cells.unionByName(small_frame(rows.sparkSession, nulls, cells.schema.toDDL()))
+        .groupBy("column_name", "value")
+        .agg(F.sum("n").alias("n"))
+    )

@@ -1,7 +1,9 @@
 -- Every saved model on the complete evenings of the readings, month by month.
 -- Uses: complete_training AS evening_archive, score_archive
 WITH monthly AS (
-    SELECT *, date_trunc('month', local_date)::DATE AS month_start FROM score_archive
+    SELECT * REPLACE (round(probability, 12) AS probability),
+           date_trunc('month', local_date)::DATE AS month_start
+    FROM score_archive
 ), ranked AS (
     SELECT *, rank() OVER (PARTITION BY month_start, model_name ORDER BY probability)
               + (count(*) OVER (PARTITION BY month_start, model_name, probability) - 1) / 2 AS place
