@@ -16,6 +16,8 @@ MINUTE = 60_000_000
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+MINUTES_PER_DAY = DAY // MINUTE
+
 # The months of each season; every other month, and an unknown one, counts as fall.
 _SEASON_MONTHS = {"winter": (12, 1, 2), "spring": (3, 4, 5), "summer": (6, 7, 8)}
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from seafret.functions import fog
-from seafret.functions.clock import HOUR, MINUTE, elapsed, pacific_clock
+from seafret.functions.clock import HOUR, MINUTE, MINUTES_PER_DAY, elapsed, pacific_clock
 from seafret.operators import as_of, features, training
 from seafret.operators.corrections import timed
 from seafret.operators.slices import Slices
@@ -27,7 +27,6 @@ TREND_FEATURES = (
 )
 
 _IDENTITY = ("reading_id", "station_id", "timestamp")
-_MINUTES_PER_DAY = 24 * 60
 
 
 def pressure_changes(readings: DataFrame) -> DataFrame:
@@ -124,8 +123,8 @@ def lag_spans(readings: DataFrame) -> DataFrame:
 def time_of_day(readings: DataFrame) -> DataFrame:
     """Each reading's Pacific time of day as a minute, a quarter of the day and an angle."""
     minute = F.col("minute_of_day")
-    angle = 2 * math.pi * minute / _MINUTES_PER_DAY
-    bin_number = F.floor(minute * len(DAY_BINS) / _MINUTES_PER_DAY).cast("int")
+    angle = 2 * math.pi * minute / MINUTES_PER_DAY
+    bin_number = F.floor(minute * len(DAY_BINS) / MINUTES_PER_DAY).cast("int")
     return readings.select(*_IDENTITY, pacific_clock().minute_of_day.alias("minute_of_day")).select(
         "*",
         F.get(F.lit(list(DAY_BINS)), bin_number).alias("day_bin"),

@@ -10,7 +10,7 @@ from seafret.operators import cleaning, corrections, coverage, station_files
 from seafret.operators.coverage import STUDY_END, STUDY_START
 from seafret.schemas import CLEAN_COLUMNS, OBSERVATION_KEY
 from seafret.session import concurrently
-from seafret.sources.incremental import observation_table
+from seafret.sources.incremental import timed_table
 from seafret.sources.inputs import read_table
 from seafret.sources.landing import land_files, read_landed
 from seafret.sources.tables import Workspace
@@ -94,7 +94,7 @@ def merge_reports_into_warehouse(
     reports touch, and repeating it changes nothing. Rejected and untimed reports are quarantined.
     """
     workspace = Workspace(spark, out_dir)
-    target = observation_table(workspace, "observations")
+    target = timed_table(workspace, "observations")
     if not target.exists():
         readings = read_table(spark, data_dir, "readings")
         seed = corrections.as_warehouse_rows(readings, "reading_id", corrections.KEPT)

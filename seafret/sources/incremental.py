@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seafret import settings
-from seafret.functions.clock import WallClock, day_number
+from seafret.functions.clock import MINUTES_PER_DAY, WallClock, day_number
 from seafret.functions.logic import all_of
 from seafret.functions.numbers import floor_div
 from seafret.session import cached
@@ -19,13 +19,13 @@ Resolver = Callable[[DataFrame], DataFrame]
 MAX_APPENDS = 32
 
 _PARTITION = "part"
-# These keep the list of partitions to at most 64 entries per calendar day.
+# A partition spans from a 64th of a day to 64 days, so the calendar bounds the list of them.
 _MAX_DAYS = 64
-_MAX_BUCKETS = 64
+_DAY_SLOTS = 64
 
 
 class IncrementalTable(Table):
-    """A table partitioned by ``date`` and by a hash of the column ``bucket_by``.
+    """A table partitioned by ``date`` and, where a day is too large, by a ``slot`` from 0 to 63.
 
     An update looks for its keys only in the partitions that its rows fall into, so rows that share
     a key must agree in both. It rewrites the partitions in which it replaces a row and appends to
@@ -37,10 +37,10 @@ class IncrementalTable(Table):
     replay after a stop harmless.
     """
 
-    def __init__(self, workspace: Workspace, name: str, date: Column, bucket_by: str):
+    def __init__(self, workspace: Workspace, name: str, date: Column, slot: Column):
         super().__init__(workspace.spark, workspace.path(name))
         self._day = day_number(date)
-        self._bucket_by = bucket_by
+        self._slot = F.coalesce(slot, F.lit(0))
 
     @property
     def progress(self) -> int | None:
@@ -112,16 +112,16 @@ class IncrementalTable(Table):
     def _layout(self, rows: DataFrame) -> dict[str, int]:
         if self._partitions():
             return self._current()["layout"]
-        (busiest,) = rows.groupBy(self._day).count().agg(F.max("count")).first()
-        days = settings.PARTITION_ROWS.of(self.spark) / (busiest or 1)
+        (per_slot,) = rows.groupBy(self._day, self._slot).count().agg(F.avg("count")).first()
+        days = settings.PARTITION_ROWS.of(self.spark) / (_DAY_SLOTS * (per_slot or 1))
         return {
             "days": min(math.ceil(days), _MAX_DAYS),
-            "buckets": min(math.ceil(1 / days), _MAX_BUCKETS),
+            "parts": min(math.ceil(1 / days), _DAY_SLOTS),
         }
 
     def _partition(self, layout: dict[str, int]) -> Column:
-        bucket = F.pmod(F.xxhash64(self._bucket_by), F.lit(layout["buckets"]))
-        return floor_div(self._day, layout["days"]) * layout["buckets"] + bucket
+        part_of_day = floor_div(self._slot * layout["parts"], _DAY_SLOTS)
+        return floor_div(self._day, layout["days"]) * layout["parts"] + part_of_day
 
     def _publish(
         self, rows: DataFrame, layout: dict, progress: int | None, rewritten: Collection[str] = ()
@@ -153,29 +153,32 @@ class Quarantine(IncrementalTable):
     """Refused input, kept by the day on which it was set aside. It is only ever appended to."""
 
     def __init__(self, workspace: Workspace, name: str):
-        super().__init__(workspace, name, WallClock("set_aside_at").date, "set_aside_at")
+        super().__init__(workspace, name, WallClock("set_aside_at").date, F.lit(0))
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
         """Add ``rows`` with the present time."""
         super().append(rows.withColumn("set_aside_at", F.current_timestamp()), progress)
 
     def _layout(self, rows: DataFrame) -> dict[str, int]:
-        return {"days": 1, "buckets": 1}
+        return {"days": 1, "parts": 1}
 
 
-def observation_table(workspace: Workspace, name: str) -> IncrementalTable:
-    """A table partitioned by the UTC date of ``timestamp`` and by station."""
-    return IncrementalTable(workspace, name, WallClock("timestamp").date, "station_id")
+def timed_table(workspace: Workspace, name: str, time: str = "timestamp") -> IncrementalTable:
+    """A table partitioned by stretches of ``time``, so that a fresh batch meets only a few."""
+    clock = WallClock(time)
+    slot = floor_div(clock.minute_of_day * _DAY_SLOTS, MINUTES_PER_DAY)
+    return IncrementalTable(workspace, name, clock.date, slot)
 
 
 def station_day_table(workspace: Workspace, name: str) -> IncrementalTable:
-    """A table partitioned by ``local_date`` and by station."""
-    return IncrementalTable(workspace, name, F.col("local_date"), "station_id")
+    """A table partitioned by ``local_date`` and by groups of stations."""
+    slot = F.pmod(F.xxhash64("station_id"), F.lit(_DAY_SLOTS))
+    return IncrementalTable(workspace, name, F.col("local_date"), slot)
 
 
 def request_table(workspace: Workspace, name: str) -> IncrementalTable:
-    """A table partitioned by the UTC date of ``received_at``, which all deliveries share."""
-    return IncrementalTable(workspace, name, WallClock("received_at").date, "request_id")
+    """A table partitioned by ``received_at``, which all deliveries of a request share."""
+    return timed_table(workspace, name, "received_at")
 
 
 def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seafret.operators import cleaning, corrections, station_files
 from seafret.schemas import CLEAN_COLUMNS, OBSERVATION_KEY
 from seafret.session import cached
-from seafret.sources.incremental import Quarantine, observation_table
+from seafret.sources.incremental import Quarantine, timed_table
 from seafret.sources.inputs import stream_table
 from seafret.sources.landing import stream_landed
 from seafret.sources.tables import Workspace
@@ -27,7 +27,7 @@ def stream_ingest_files(
     folder. Refused files and rejected lines are appended to ``ingest_quarantine``.
     """
     workspace = Workspace(spark, out_dir)
-    reports = observation_table(workspace, "ingested_reports")
+    reports = timed_table(workspace, "ingested_reports")
     quarantine = Quarantine(workspace, "ingest_quarantine")
 
     def ingest(files: DataFrame, batch_id: int) -> None:
@@ -52,7 +52,7 @@ def stream_warehouse_upsert(
     are appended to ``report_quarantine``.
     """
     workspace = Workspace(spark, out_dir)
-    current = observation_table(workspace, "current_reports")
+    current = timed_table(workspace, "current_reports")
     quarantine = Quarantine(workspace, "report_quarantine")
 
     def upsert(reports: DataFrame, batch_id: int) -> None:

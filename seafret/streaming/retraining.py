@@ -14,7 +14,7 @@ from seafret.ml.store import Model, ModelStore, probability_or_null
 from seafret.operators import metrics, scoring
 from seafret.operators.requests import FOREST, LOGISTIC
 from seafret.session import concurrently, small_frame
-from seafret.sources.incremental import observation_table
+from seafret.sources.incremental import timed_table
 from seafret.sources.tables import Workspace
 from seafret.upkeep import TrainingUpkeep
 
@@ -35,7 +35,7 @@ class Retrainer:
     """Keeps the training table, the saved versions and the choice among them up to date."""
 
     def __init__(self, workspace: Workspace, min_growth: float = MIN_GROWTH):
-        self.history = observation_table(workspace, "received_readings")
+        self.history = timed_table(workspace, "received_readings")
         self.versions = workspace.table("model_versions")
         self._spark = workspace.spark
         self._training = TrainingUpkeep(workspace, "retraining_evenings")

@@ -6,11 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seafret.functions.clock import WallClock
 from seafret.ml.store import load_models
 from seafret.operators import requests, scoring
 from seafret.session import cached
-from seafret.sources.incremental import IncrementalTable, request_table
+from seafret.sources.incremental import IncrementalTable, request_table, timed_table
 from seafret.sources.inputs import stream_table
 from seafret.sources.tables import Workspace
 from seafret.streaming.retraining import Retrainer
@@ -38,8 +37,7 @@ def stream_request_monitor(
 ) -> DataFrame:
     """Keep ``hourly_traffic`` current: requests, failures by kind and calls of the forest."""
     workspace = Workspace(spark, out_dir)
-    date = WallClock("hour_start").date
-    hourly = IncrementalTable(workspace, "hourly_traffic", date, bucket_by="hour_start")
+    hourly = timed_table(workspace, "hourly_traffic", "hour_start")
     counted = request_table(workspace, "counted_requests")
 
     def add_up(hours: DataFrame) -> DataFrame:

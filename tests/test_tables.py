@@ -75,6 +75,19 @@ def test_an_update_rewrites_only_the_partitions_in_which_it_replaces_a_row(works
     )
 
 
+def test_a_dense_feed_is_split_by_time_of_day_so_a_batch_reads_little_of_it(cramped_spark, out_dir):
+    midnight = int(utc("2024-01-01").timestamp())
+    day = cramped_spark.range(0, 86_400, 50).select(
+        F.timestamp_seconds(midnight + F.col("id")).alias("timestamp"), F.lit(1).alias("n")
+    )
+    table = incremental.timed_table(Workspace(cramped_spark, out_dir), "dense")
+    table.append(day)
+    last_minutes = day.where(F.col("timestamp") >= utc("2024-01-01 23:55"))
+    assert table.read_near(last_minutes).count() < day.count() / 10
+    table.upsert(last_minutes.withColumn("n", F.lit(2)), ["timestamp"])
+    assert dict(table.read().groupBy("n").count().collect()) == {1: day.count() - 6, 2: 6}
+
+
 def test_an_update_whose_number_has_been_reached_is_skipped(workspace, days):
     table = incremental.station_day_table(workspace, "counts")
     table.append(days(("A", JULY, 1)), progress=4)
