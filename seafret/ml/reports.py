@@ -51,11 +51,12 @@ def report_test_quality(
         F.lit(model_name).alias("model_name"), "label", F.col("probability").alias("score")
     )
     sweep = metrics.threshold_sweep(scores, keys)
-    measures = (
-        metrics.precision_and_recall(scores, keys)
-        .join(metrics.roc_auc(sweep, keys), keys)
-        .withColumn("version", F.lit(saved["version"]))
-        .withColumn("trained_at", F.lit(saved["trained_at"]).cast("timestamp"))
+    measures = metrics.precision_and_recall(scores, keys).withColumns(
+        {
+            "auc": F.lit(metrics.roc_auc(sweep, []).first().auc).cast("double"),
+            "version": F.lit(saved["version"]),
+            "trained_at": F.lit(saved["trained_at"]).cast("timestamp"),
+        }
     )
     if (earlier := workspace.table(f"{model_name}_metrics")).exists():
         measures = measures.unionByName(earlier.read()).coalesce(1)

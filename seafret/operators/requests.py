@@ -11,12 +11,9 @@ from seafret.functions import json_fields
 from seafret.functions.clock import HOUR, WallClock, period_start
 from seafret.functions.expressions import constant, evaluated_once
 from seafret.ml.scaler import Scaler
-from seafret.schemas import FEATURES
+from seafret.schemas import FEATURES, FOREST, LOGISTIC
 from seafret.session import small_frame
 
-# The models that a request can name; any other choice gets the logistic one.
-LOGISTIC, FOREST = "logistic", "random_forest"
-
 ERROR_KINDS = BAD_BODY, MISSING_FIELD, BAD_VALUE = "bad_body", "missing_field", "bad_value"
 OUTLIER_Z = 3
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from seafret.functions.fog import predicts_fog
 from seafret.functions.logic import all_present
 from seafret.ml.store import Model
-from seafret.operators.requests import FOREST, LOGISTIC
-from seafret.schemas import EVENING_KEY, FEATURES, FORM_INPUTS, LABEL
+from seafret.schemas import EVENING_KEY, FEATURES, FOREST, FORM_INPUTS, LABEL, LOGISTIC
 
 ANSWER_DECIMALS = 4
 ERROR_COLUMNS = ("error_kind", "failed_field", "error")
@@ -98,7 +97,8 @@ def humidity_response(
 
 def complete_forms(forms: DataFrame) -> DataFrame:
     """Add the 16 features that a form does not ask for."""
-    return forms.withColumns({name: F.expr(str(v)) for name, v in _FORM_ASSUMPTIONS.items()})
+    assumed = _FORM_ASSUMPTIONS.items()
+    return forms.withColumns({n: F.col(v) if isinstance(v, str) else F.lit(v) for n, v in assumed})
 
 
 def score_evenings(days: DataFrame, models: Mapping[str, Model]) -> DataFrame:
@@ -116,7 +116,8 @@ def score_evenings(days: DataFrame, models: Mapping[str, Model]) -> DataFrame:
 def by_model(rows: DataFrame, models: Mapping[str, Model], carry: Sequence[str]) -> DataFrame:
     """One row of ``carry``, ``model_name`` and ``probability`` per row and model."""
     scored = rows.select(*carry, all_probabilities(models).alias("scores"))
-    return scored.select(*carry, F.explode("scores").alias("model_name", "probability"))
+    # For a plain explode Spark adds a filter on the map's size, which would score every row twice.
+    return scored.select(*carry, F.explode_outer("scores").alias("model_name", "probability"))
 
 
 def all_probabilities(models: Mapping[str, Model], array: str | None = None) -> Column:

@@ -9,7 +9,8 @@ slice, and two devices keep the results exact:
   earlier, so it is certain to hold at least ``reach`` real rows.
 * Running sums and maxima start from a summary of the earlier slices, one row per slice.
 
-The rows are shuffled once, as for a plain window, and short series are not touched at all.
+Planning costs a count and a sample of the key columns. The rows themselves are shuffled once, as
+for a plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -121,11 +122,14 @@ class Slices:
         totals: Mapping[str, Column] | None = None,
     ) -> DataFrame:
         """Add sums of non-null values: ``so_far`` up to each row, ``totals`` over its series."""
-        return self._accumulate(rows, F.sum, _add, so_far, totals or {})
+        return self._accumulate(rows, F.sum, _add, so_far, totals or {}, Window.currentRow)
 
-    def running_maxima(self, rows: DataFrame, so_far: Mapping[str, Column]) -> DataFrame:
-        """Add the greatest non-null value of each of ``so_far`` up to and including each row."""
-        return self._accumulate(rows, F.max, F.greatest, so_far, {})
+    def running_maxima(
+        self, rows: DataFrame, so_far: Mapping[str, Column], own_row: bool = True
+    ) -> DataFrame:
+        """Add the greatest non-null value of each of ``so_far`` up to each row."""
+        up_to = Window.currentRow if own_row else -1
+        return self._accumulate(rows, F.max, F.greatest, so_far, {}, up_to)
 
     @staticmethod
     def finish(rows: DataFrame) -> DataFrame:
@@ -161,12 +165,13 @@ class Slices:
         combine: Callable[[Column, Column], Column],
         so_far: Mapping[str, Column],
         totals: Mapping[str, Column],
+        up_to: int,
     ) -> DataFrame:
         first, last = Window.unboundedPreceding, Window.unboundedFollowing
         values = {**so_far, **totals}
-        window = self._window
+        running, whole = (self._window.rowsBetween(first, end) for end in (up_to, last))
         within_slice = {
-            name: aggregate(value).over(window.rowsBetween(first, last if name in totals else 0))
+            name: aggregate(value).over(whole if name in totals else running)
             for name, value in values.items()
         }
         if not self.marks:

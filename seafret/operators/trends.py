@@ -54,10 +54,8 @@ def recent_fog(readings: DataFrame) -> DataFrame:
     rows = timed(readings).select(*_IDENTITY, fog.is_foggy().alias("is_foggy"))
     slices = Slices.plan(rows, ["station_id"], READING_ORDER, reach=max(FOG_HISTORY_ROWS))
     foggy_at = F.when(F.col("is_foggy"), F.col("timestamp"))
-    rows = slices.look_back(
-        rows, lambda series: _foggy_shares(series) | {"just_before": F.lag(foggy_at).over(series)}
-    )
-    return slices.running_maxima(rows, {"last_fog": F.col("just_before")}).select(
+    rows = slices.look_back(rows, _foggy_shares)
+    return slices.running_maxima(rows, {"last_fog": foggy_at}, own_row=False).select(
         *_IDENTITY,
         "is_foggy",
         *(f"foggy_share_{n}" for n in FOG_HISTORY_ROWS),

@@ -1,4 +1,4 @@
-"""Judging models by their predictions on held-out evenings."""
+"""Evaluating models by their predictions on held-out evenings."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -14,8 +14,7 @@ from seafret.ml.logistic import Fit, fit_logistic, probability_of_chosen
 from seafret.ml.reports import report
 from seafret.ml.store import probability_or_null
 from seafret.operators import metrics, trends
-from seafret.operators.requests import FOREST, LOGISTIC
-from seafret.schemas import EVENING_KEY, FEATURES, LABEL
+from seafret.schemas import EVENING_KEY, FEATURES, FOREST, LABEL, LOGISTIC
 from seafret.session import checkpointed, concurrently, small_frame
 from seafret.sources.inputs import read_table
 from seafret.sources.tables import Workspace
@@ -99,7 +98,7 @@ def walk_forward_backtest(
 def tune_models(
     spark: SparkSession, data_dir: str, validate_from: dt.date = ARCHIVE_TEST_FROM
 ) -> DataFrame:
-    """Try four logistic penalties and three forest depths, judged by Brier score on later dates."""
+    """Try four logistic penalties and three forest depths, ranked by Brier score on later dates."""
     rows = _archive(spark, data_dir)
     is_earlier = F.col("local_date") < validate_from
     n_train, n_validation = rows.agg(F.count_if(is_earlier), F.count_if(~is_earlier)).first()

@@ -20,9 +20,8 @@ from seafret.ml.logistic import fit_logistic, fit_per_station
 from seafret.ml.scaler import Scaler, statistics_table
 from seafret.ml.store import Model, ModelStore, probability_or_null
 from seafret.operators import requests, scoring
-from seafret.operators.requests import FOREST, LOGISTIC
 from seafret.plans import warehouse
-from seafret.schemas import EVENING_KEY, LABEL
+from seafret.schemas import EVENING_KEY, FOREST, LABEL, LOGISTIC
 from seafret.session import concurrently
 from seafret.sources.inputs import read_table
 from seafret.sources.tables import Workspace

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seafret.ml.store import load_models
 from seafret.operators import requests, scoring
-from seafret.operators.requests import LOGISTIC
+from seafret.schemas import LOGISTIC
 from seafret.sources.inputs import read_table
 from seafret.sources.tables import Workspace
 

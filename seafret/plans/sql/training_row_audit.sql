@@ -1,5 +1,5 @@
 -- Each archived evening counted under the first reason that keeps it from training.
-WITH judged AS (
+WITH classed AS (
     SELECT station_id, is_foggy_at_7pm,
            CASE WHEN is_foggy_at_7pm IS NULL THEN 'unlabelled'
                 WHEN is_foggy_at_7pm_yesterday IS NULL THEN 'no yesterday'
@@ -16,5 +16,5 @@ SELECT station_id, count(*) AS n_rows,
        count(*) FILTER (fate = 'complete') AS n_complete,
        count(*) FILTER (fate = 'complete' AND is_foggy_at_7pm) AS n_complete_foggy,
        n_complete / n_rows AS kept_share
-FROM judged
+FROM classed
 GROUP BY station_id

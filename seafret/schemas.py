@@ -74,6 +74,9 @@ READING_ORDER = ("timestamp", "reading_id")
 
 LABEL = "is_foggy_at_7pm"
 
+# The names of the two served models. A request that names neither gets the logistic one.
+LOGISTIC, FOREST = "logistic", "random_forest"
+
 # The model inputs, in the order in which saved models and scoring requests list them.
 FEATURES = (
     "temp_c",

@@ -33,7 +33,7 @@ PARTITION_ROWS = Setting("spark.seafret.partitionRows", 2_000_000)
 BROADCAST_BYTES = Setting("spark.seafret.broadcastBytes", 64 << 20)
 
 # The lines of a station file beyond this size are spread over the cluster before parsing.
-LARGE_FILE_BYTES = Setting("spark.seafret.largeFileBytes", 32 << 20)
+LARGE_FILE_BYTES = Setting("spark.seafret.largeFileBytes", 8 << 20)
 
 # Input that a stream takes into one micro-batch; the rest waits for the next one.
 BATCH_BYTES = Setting("spark.seafret.batchBytes", 256 << 30)

@@ -12,7 +12,7 @@ from seafret.ml.forest import grow_forest
 from seafret.ml.logistic import fit_logistic
 from seafret.ml.store import Model, ModelStore, probability_or_null
 from seafret.operators import metrics, scoring
-from seafret.operators.requests import FOREST, LOGISTIC
+from seafret.schemas import FOREST, LOGISTIC
 from seafret.session import concurrently, small_frame
 from seafret.sources.incremental import timed_table
 from seafret.sources.tables import Workspace

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from seafret.operators import cleaning, features, requests, staging, station_files, training
-from seafret.plans import ingest, inspection, labels, series, serving
+from seafret.plans import evaluation, ingest, inspection, labels, series, serving
 from seafret.sources.inputs import read_table
 
 
@@ -80,6 +80,11 @@ def test_filtering_validated_requests_does_not_parse_them_again(plan, table):
     assert plan(filtered).count("from_json") == plan(validated).count("from_json")
 
 
+@pytest.mark.parametrize("job", [serving.whatif_response_curves, evaluation.shadow_score_requests])
+def test_the_forest_is_walked_once_per_row(plan, spark, sample_dir, job):
+    assert plan(job(spark, sample_dir)).count("forest_probability(") == 1
+
+
 def test_station_zones_are_broadcast_only_below_the_size_limit(plan, spark, cramped_spark, odd_dir):
     assert "BroadcastHashJoin" in plan(labels.station_zone_labels(spark, odd_dir))
     assert "Broadcast" not in plan(labels.station_zone_labels(cramped_spark, odd_dir))
