@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seafret.functions.cells import MISSING, is_absent, is_blank
+from seafret.functions.expressions import constant
 from seafret.operators.slices import Slices
 from seafret.schemas import CLEAN_COLUMNS, READING_ORDER
 from seafret.session import checkpointed, concurrently, small_frame
@@ -143,11 +144,14 @@ def filled_counts_by(readings: DataFrame, key: str) -> DataFrame:
 
 
 def _frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The count ``n`` of each column and ``value``. Null is always listed, if only with 0."""
-    cells = rows.unpivot([], list(columns), "column_name", "value").withColumn("n", F.lit(1))
-    nulls = [(name, None, 0) for name in columns]
-    return (
-        cells.unionByName(small_frame(rows.sparkSession, nulls, cells.schema.toDDL()))
-        .groupBy("column_name", "value")
-        .agg(F.sum("n").alias("n"))
+    """The count ``n`` of each ``column_name`` and ``value``."""
+    name = F.get(constant(columns, "array<string>"), "position").alias("column_name")
+    counts = (
+        rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))
+        .groupBy("position", "value")
+        .agg(F.count("*").alias("n"))
+        .select(name, "value", "n")
     )
+    # A zero count per column keeps every column in the result of an empty table.
+    zeros = [(column, None, 0) for column in columns]
+    return counts.unionByName(small_frame(rows.sparkSession, zeros, counts.schema.toDDL()))
