@@ -1,16 +1,48 @@
 """The corpus jobs: each applies one operator, with its production settings, to a whole table."""
 
-import os
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seafret.llm import jaccard_join, packing, tokens
-from seafret.llm.tables import read_table
+from seafret.llm import (
+    embedding_dedup,
+    jaccard_join,
+    licenses,
+    line_quality,
+    recipe,
+    style_tree,
+    toxicity,
+    url_rules,
+)
+from seafret.llm.language_model import BloomModel, UnigramBaseline
+from seafret.llm.license_templates import common_templates
+from seafret.llm.tables import read_table, stored
+from seafret.llm.words import word_count
+from seafret.session import small_frame
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page with the style tree of its host."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    texts = style_tree.extract_main_text(pages, style_tree.style_trees(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label that have a cosine of 0.98 or more."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL; without one it is allowed."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    rules = small_frame(spark, recipe.URL_RULES, url_rules.RULE_SCHEMA)
+    return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
-SEQUENCE_TOKENS = 4096
-TOKENIZER_FILE = "word_bpe_49k.json"
-END_ID = 1
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the licences that every document states, and how demanding their terms are."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"), common_templates())
+    return scanned.select("doc_id", "license", "dice", "terms", "licenses")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +54,57 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens and list where each piece lies."""
-    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return recipe.packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Say how many words of each document a mix of the sources at their target weights takes."""
+    size = word_count(F.col("text")).alias("size")
+    docs = stored(read_table(spark, data_dir, "documents").select("doc_id", "source", size))
+    inventory, targets = recipe.source_targets(docs, F.col("size"))
+    plan = [(source, size, targets[source]) for source, size in inventory.source_sizes.items()]
+    plan = small_frame(spark, plan, "planned string, source_size long, target double")
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return (
+        inventory.draw(targets, seed=seed)
+        .select("row.*", F.size("drawn_for").alias("copies"))
+        .join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("planned")))
+        .select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with models of the six sevenths of all documents that are not held out."""
+    held_out = recipe.in_fold(7, 2).alias("held_out")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", held_out)
+    training = docs.where(~F.col("held_out"))
+    model, baseline = BloomModel.train(training), UnigramBaseline.train(training)
+    train_tokens = F.lit(baseline.table.n_tokens).cast("long").alias("train_tokens")
+    return baseline.score(model.score(docs)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for insults, learning from the labels that are not held out."""
+    score = recipe.toxicity_model(spark, data_dir).score(F.col("text"))
+    return (
+        read_table(spark, data_dir, "documents")
+        .select("doc_id", recipe.label_held_out().alias("held_out"), score.alias("score"))
+        .withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+    )
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every piece of ``docs``, with a checksum instead of its token ids."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokens.token_pieces(docs, tokenizer_file, end_id=END_ID, max_tokens=SEQUENCE_TOKENS)
-    digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return packing.pack_pieces(digests, SEQUENCE_TOKENS)
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the documents that pass the base rules and whose lines are mostly content."""
+    measures = line_quality.measures(F.col("text"), recipe.line_model(spark, data_dir))
+    measured = read_table(spark, data_dir, "documents").select("doc_id", measures.alias("m"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return measured.select(
+        "doc_id",
+        *(f"m.{name}" for name in counts),
+        line_quality.fails_base_rules(F.col("m")).alias("base_failed"),
+        line_quality.is_kept(F.col("m")).alias("kept"),
+        "m.content_share",
+        F.size("m.boilerplate_lines").cast("long").alias("n_boilerplate_lines"),
+    )
