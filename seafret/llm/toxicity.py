@@ -6,6 +6,7 @@ picks the words that account for the toxic ones, then separates them from all wo
 """
 
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,9 @@ LANDMARKS = 512
 
 _SLOPE = 4.0
 _COST = 10.0
-# A made-up disguise of an insult counts as this share of a labelled text.
+# A made-up disguise of an insult weighs this share of the insult itself.
 _DISGUISE_WEIGHT = 0.1
+_LONGEST_DISGUISED = 20
 _MINING_PASSES = 3
 _WORDS_PER_PASS = 1500
 
@@ -76,18 +78,19 @@ def fit(texts: pa.Array, toxic: np.ndarray, n_landmarks: int = LANDMARKS) -> Tox
         return ToxicityModel(WordClassifier(np.empty(0, np.int64), np.empty(0)))
     is_clean = (n_clean > 0) & (blame == 0)
     clean, n_clean = vocabulary.filter(is_clean), n_clean[is_clean]
-    insults, blame = vocabulary.filter(blame > 0), blame[blame > 0]
+    worst_first = np.argsort(-blame, kind="stable")[: np.count_nonzero(blame)]
+    insults, blame = vocabulary.take(worst_first), blame[worst_first]
 
-    near = insults.take(np.argsort(-blame, kind="stable")[: n_landmarks // 2])
+    near = insults[: n_landmarks // 2]
     features, rows = Subsequences(near).matrix()
     classifier = WordClassifier(features, rows.max(axis=0))
     lookalikes = np.argsort(-classifier.margins(clean), kind="stable")[: 4 * _WORDS_PER_PASS]
     others = clean.take(random.permutation(lookalikes)[: n_landmarks - len(near)])
     space = Nystroem(pa.concat_arrays([near, others]))
 
-    disguised = _with_insertions(insults.filter(blame >= 1), random)
+    disguised, origins = _with_insertions(near)
     rows = space.coordinates(pa.concat_arrays([insults, disguised]))
-    signs, n_texts = np.ones(len(rows)), np.append(blame, [_DISGUISE_WEIGHT] * len(disguised))
+    signs, n_texts = np.ones(len(rows)), np.append(blame, _DISGUISE_WEIGHT * blame[origins])
     unused = np.ones(len(clean), bool)
     for _ in range(_MINING_PASSES):
         ranked = np.argsort(-classifier.margins(clean), kind="stable")
@@ -117,7 +120,12 @@ def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return plain.dictionary, plain.indices.take(spelt.indices).to_numpy(), owners[begins[:-1]]
 
 
-def _with_insertions(words: pa.Array, random: np.random.Generator) -> pa.Array:
-    """Some of the ways to put a stray character into ``words``, to widen the margin around them."""
-    ways = [f"{word[:cut]}*{word[cut:]}" for word in words.to_pylist() for cut in range(1, len(word))[:20]]
-    return pa.array(ways, pa.string()).take(random.permutation(len(ways))[:_WORDS_PER_PASS])
+def _with_insertions(words: pa.Array) -> tuple[pa.Array, list[int]]:
+    """The first words with a stray character at each place, and which word each came from."""
+    ways = (
+        (f"{word[:cut]}*{word[cut:]}", number)
+        for number, word in enumerate(words.to_pylist())
+        for cut in range(1, min(len(word), _LONGEST_DISGUISED) + 1)
+    )
+    disguised, origins = zip(*islice(ways, _WORDS_PER_PASS))
+    return pa.array(disguised), list(origins)
