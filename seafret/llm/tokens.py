@@ -1,8 +1,8 @@
 """Documents as pieces of token ids."""
 
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -10,20 +10,30 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from seafret.llm.parcels import pack
 from seafret.llm.words import in_portions, offsets_of, owners_of, places_of
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
 
+_PORTION_BYTES = 8 << 20
 _REMEMBERED_BYTES = 64 << 20
-_WORDS_PER_CALL = 10_000
+_TEXTS_PER_CALL = 256
+
+# Latin-1 letters, perhaps followed by the marks that end a clause.
+_PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+_LETTERS = [letter for letter in map(chr, range(256)) if letter.isalpha()]
 _SPACING_PROBE = "  Fog's\tedge,\r\n\n 12  \x0bkm\x0coff . "
 
 
 class Encoder:
-    """A tokenizer that encodes each word once, provided that it ignores the space between words."""
+    """A tokenizer with two shortcuts, each taken only if probing shows that it changes no id.
+
+    If the space between words does not matter, each word is encoded once and remembered. If plain
+    words are merely lower-cased and parted from their punctuation, they go straight to the model,
+    past the normaliser and splitting pattern that take most of the time.
+    """
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
@@ -31,15 +41,23 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, apart = self._encode([_SPACING_PROBE]), self._encode(_SPACING_PROBE.split())
-        self._by_word = whole.flatten() == apart.flatten()
+        self._model_only = Tokenizer(self._tokenizer.model)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._model_only.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), as_bytes]
+        )
+        whole, apart = pa.array([_SPACING_PROBE]), pa.array(_SPACING_PROBE.split())
+        self._by_word = _ids(self._tokenizer, whole).flatten() == _ids(self._tokenizer, apart).flatten()
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array(added + [f"{c}og{c}{end}" for c in _LETTERS for end in ("", ".", ",")])
+        self._has_plain_words = self._ids_by_kind(probe) == _ids(self._tokenizer, probe)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one text after the other, and the offsets of the texts. Null is empty."""
         texts = texts.cast(pa.string()).fill_null("")
         if not self._by_word:
-            encoded = self._encode(texts.to_pylist())
+            encoded = _ids(self._tokenizer, texts)
             return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
@@ -55,16 +73,17 @@ class Encoder:
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
-        calls = range(0, len(new), _WORDS_PER_CALL)
-        new_ids = [self._encode(new.slice(at, _WORDS_PER_CALL).to_pylist()) for at in calls]
+        new_ids = self._ids_by_kind(new) if self._has_plain_words else _ids(self._tokenizer, new)
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *new_ids])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
         return self._ids.take(entries)
 
-    def _encode(self, texts: list[str]) -> pa.ListArray:
-        ids = [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        values = np.fromiter(chain.from_iterable(ids), np.uint32)
-        return pa.ListArray.from_arrays(offsets_of(list(map(len, ids))), values)
+    def _ids_by_kind(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = pc.utf8_lower(words.filter(is_plain))
+        plain = pc.replace_substring(pc.replace_substring(plain, ".", " ."), ",", " ,")
+        both = [_ids(self._tokenizer, words.filter(~is_plain)), _ids(self._model_only, plain)]
+        return pa.concat_arrays(both).take(np.argsort(np.argsort(is_plain, kind="stable")))
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
@@ -86,7 +105,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, max_token
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        for batch in in_portions(batches):
+        for batch in in_portions(batches, _PORTION_BYTES):
             ids, offsets = shared.value["encoder"].encode(batch["text"])
             sizes = np.diff(offsets) + 1
             by_document = offsets_of(-(-sizes // max_tokens))
@@ -102,3 +121,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, max_token
             yield pa.record_batch(columns)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE_SCHEMA)
+
+
+def _ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    ids, offsets = array("I"), [0]
+    for at in range(0, len(texts), _TEXTS_PER_CALL):
+        some = texts.slice(at, _TEXTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            ids.fromlist(encoding.ids)
+            offsets.append(len(ids))
+    return pa.ListArray.from_arrays(offsets, np.asarray(ids))
