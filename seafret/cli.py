@@ -13,17 +13,21 @@ from seafret.session import build_session
 _OPTION_HELP = {
     "out_dir": "where tables are stored; otherwise a new folder under spark.checkpoint.dir",
     "model_dir": "a model folder or a trainer's store; otherwise the input folder",
-    "version": "use the store's models as they were after this save",
+    "version": "serve the models as they were at this version",
+    "source": "read the readings from this catalog table or folder instead",
+    "database": "the catalog database to publish in; otherwise the current one",
+    "training_table": "train on this catalog table instead of on evening_archive",
     "warehouse_dir": "train on the table built in this folder instead of on evening_archive",
     "landing_dir": "read station files from this folder instead of from downloads",
     "every": "keep polling at this interval, such as '1 minute', instead of ending when caught up",
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show its result or write it to a new folder."""
-    options = vars(_parser().parse_args(arguments))
-    job = all_jobs()[options.pop("job")]
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """Run one of ``jobs``, by default a fog job, and show its result or write it to a new folder."""
+    jobs = jobs or all_jobs()
+    options = vars(_parser(jobs).parse_args(arguments))
+    job = jobs[options.pop("job")]
     master, conf, result_dir, n_shown = map(options.pop, ("master", "conf", "result_dir", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("seafret").setLevel(logging.INFO)
@@ -34,10 +38,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(n_shown, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("seafret", description="Run a fog analytics job on Spark.")
+def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("seafret", description="Run an analytics job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)

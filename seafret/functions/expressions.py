@@ -1,7 +1,7 @@
 """Small helpers for building expressions."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,17 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def count_at_most(ascending: Sequence, data_type: str, value: Column) -> Column:
+    """How many of the ``ascending`` constants are at most ``value``, by binary search."""
+    bounds = constant(list(ascending), f"array<{data_type}>")
+    steps = [1 << bit for bit in reversed(range(len(ascending).bit_length()))]
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -21,3 +21,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def all_present(names: Iterable[str]) -> Column:
     """True where none of the named columns is null."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+
+
+def first_null(names: Iterable[str]) -> Column:
+    """The name of the first of these columns that is null, or null."""
+    return F.coalesce(*(F.when(F.isnull(name), name) for name in names))

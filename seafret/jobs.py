@@ -13,6 +13,7 @@ from seafret.plans import (
     dashboard,
     evaluation,
     experiments,
+    forecasting,
     ingest,
     inspection,
     labels,
@@ -36,6 +37,7 @@ MODULES = (
     experiments,
     evaluation,
     serving,
+    forecasting,
     reports,
     readings,
     service,

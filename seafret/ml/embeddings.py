@@ -71,9 +71,13 @@ def learn_hour_embeddings(readings: DataFrame, dimensions: int = DIMENSIONS) ->
     return small_frame(readings.sparkSession, rows, _SCHEMA)
 
 
-def with_hour_embedding(readings: DataFrame, embeddings: DataFrame) -> DataFrame:
-    """Add each reading's ``hour_embedding``, null without a timestamp."""
-    vectors = [row.embedding for row in embeddings.orderBy("local_hour").take(len(HOURS))]
+def hour_vectors(embeddings: DataFrame) -> list[list[float]]:
+    """The vectors of ``learn_hour_embeddings`` from midnight on, ready to be saved with a model."""
+    return [row.embedding for row in embeddings.orderBy("local_hour").take(len(HOURS))]
+
+
+def with_hour_embedding(readings: DataFrame, vectors: list[list[float]]) -> DataFrame:
+    """Add each reading's ``hour_embedding`` out of the ``hour_vectors``, null without a timestamp."""
     lookup = constant(vectors, "array<array<double>>")
     return readings.withColumn("hour_embedding", F.get(lookup, pacific_clock().hour))
 

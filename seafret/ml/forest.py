@@ -1,9 +1,9 @@
 """Random forests: grown by Spark ML, saved and applied as a plain table of trees."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from seafret import settings
 from seafret.ml import kernels
-from seafret.ml.dataset import SEED, class_sizes, feature_array
+from seafret.ml.dataset import SEED, feature_array
 from seafret.ml.scaler import Scaler
 from seafret.schemas import EVENING_KEY, FEATURES
-from seafret.session import cached, scratch_folder
+from seafret.session import cached, concurrently, scratch_folder
 from seafret.sources.versions import arrow_uri
 
 N_TREES = 100
@@ -59,6 +59,23 @@ class ForestModel:
 
         return forest_probability(array or feature_array(self.scaler.features))
 
+    def explanation(self) -> Column:
+        """The ``unit``, ``base_value`` and exact Shapley ``contributions`` of the feature columns."""
+        read_trees, (means, scales) = self._read_trees, self.scaler.as_arrays()
+
+        @F.arrow_udf("unit string, base_value double, contributions array<double>")
+        def forest_explanation(values: pa.Array) -> pa.Array:
+            z = (kernels.as_matrix(values, len(means)) - means) / scales
+            at_means = kernels.mean_leaf_share(np.zeros((1, len(means))), read_trees())
+            columns = {
+                "unit": ["probability"] * len(z),
+                "base_value": np.repeat(at_means, len(z)),
+                "contributions": list(kernels.mean_shapley_values(z, read_trees())),
+            }
+            return pa.record_batch(columns).to_struct_array()
+
+        return forest_explanation(feature_array(self.scaler.features))
+
     @cached_property
     def _read_trees(self) -> Callable[[], Iterable[pa.RecordBatch]]:
         return _reader_for_tasks(self.trees)
@@ -115,16 +132,23 @@ def grow_forest(
     Trees are indifferent to scale, so a ``scaler`` is needed only to save one beside the forest.
     Rows are placed and ordered by their key, so neither file layout nor cluster size changes it.
     """
-    sizes = class_sizes(rows)
-    if min(sizes) == 0:
-        return None
+    (forest,) = grow_forests(rows, [F.lit(True)], scaler, depth)
+    return forest
+
+
+def grow_forests(
+    rows: DataFrame, subsets: Sequence[Column], scaler: Scaler | None = None, depth: int = DEFAULT_DEPTH
+) -> list[GrownForest | None]:
+    """``grow_forest`` for the rows of each subset, from one shuffled and cached copy of them all."""
     scaler = scaler or Scaler.from_statistics((), FEATURES)
-    n_rows = sum(sizes)
+    classes = (F.array(*(F.count_if(s & (F.col("label") == n)) for n in (0, 1))) for s in subsets)
+    n_rows, *class_sizes = rows.agg(F.count("*"), *classes).first()
     if_small = min(n_rows / _SLIM_PARTITION_ROWS, _MAX_SLIM_PARTITIONS)
+    vector = array_to_vector(scaler.standardise()).alias("_vector")
     examples = (
-        rows.repartition(math.ceil(max(n_rows / _PARTITION_ROWS, if_small)), *EVENING_KEY)
+        rows.repartition(math.ceil(max(n_rows / _PARTITION_ROWS, if_small, 1)), *EVENING_KEY)
         .sortWithinPartitions(*EVENING_KEY)
-        .select(array_to_vector(scaler.standardise()).alias("_vector"), "label")
+        .select(vector, "label", F.array(*subsets).alias("_member_of"))
     )
     classifier = RandomForestClassifier(
         featuresCol="_vector",
@@ -138,8 +162,15 @@ def grow_forest(
         cacheNodeIds=True,
         seed=SEED,
     )
+
+    def grow(number: int) -> GrownForest | None:
+        if min(class_sizes[number]) == 0:
+            return None
+        model = classifier.copy().fit(examples.where(F.col("_member_of")[number]))
+        return GrownForest(scaler, model, sum(class_sizes[number]))
+
     with cached(examples):
-        return GrownForest(scaler, classifier.fit(examples), n_rows)
+        return concurrently(rows.sparkSession, [partial(grow, n) for n in range(len(subsets))])
 
 
 def _reader_for_tasks(trees: DataFrame) -> Callable[[], Iterable[pa.RecordBatch]]:

@@ -3,6 +3,7 @@
 The module is pickled along with the tasks, so executors need not have this package installed.
 """
 
+import math
 import sys
 from collections.abc import Iterable
 
@@ -17,6 +18,7 @@ TREE_COLUMNS = ("split_feature", "threshold", "left_child", "right_child", "fog_
 
 # The search ends with a step that promises to lower the objective by less than this share.
 _TOLERANCE = 1e-8
+_EXPLAINED_AT_ONCE = 2000
 
 
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -93,6 +95,52 @@ def mean_leaf_share(
     return total / n_trees
 
 
+def mean_shapley_values(z: np.ndarray, trees: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """Each feature's exact share in how far ``mean_leaf_share`` at a row lies from that at zero.
+
+    A leaf is reached if some ``a`` features keep the row's values and some ``b`` others are zero. By
+    symmetry each of the first gains (a-1)! b! / (a+b)! of the leaf, and likewise the others lose.
+    """
+    sizes = range(z.shape[1] + 1)
+    weights = np.array([[a and 1 / (a * math.comb(a + b, a)) for b in sizes] for a in sizes])
+    total, n_trees = np.zeros(z.shape), 0
+    for batch in trees:
+        for tree in zip(*(batch[name] for name in TREE_COLUMNS)):
+            _add_shapley_values(total, z, weights, *(nodes.values.to_numpy() for nodes in tree))
+            n_trees += 1
+    return total / n_trees
+
+
+def _add_shapley_values(total: np.ndarray, z: np.ndarray, weights: np.ndarray, *tree: np.ndarray) -> None:
+    feature, threshold, left, right, share = tree
+
+    def follow(rows: np.ndarray, nodes: np.ndarray, kept: np.ndarray, zeroed: np.ndarray) -> np.ndarray:
+        """The gain and loss below each path, which forks where row and zero first part on a feature."""
+        a, b = np.bitwise_count(kept), np.bitwise_count(zeroed)
+        inner = feature[nodes] >= 0
+        sums = share[nodes] * np.array([weights[a, b], weights[b, a]])
+        if inner.any():
+            rows, nodes, kept, zeroed = rows[inner], nodes[inner], kept[inner], zeroed[inner]
+            column, cut = feature[nodes].astype(np.int64), threshold[nodes]
+            by_row = np.where(z[rows, column] > cut, right[nodes], left[nodes])
+            by_zero = np.where(cut < 0, right[nodes], left[nodes])
+            forks = (by_row != by_zero) & ((kept | zeroed) >> column & 1 == 0)
+            below = follow(
+                np.append(rows, rows[forks]),
+                np.append(np.where(zeroed >> column & 1, by_zero, by_row), by_zero[forks]),
+                np.append(kept | forks << column, kept[forks]),
+                np.append(zeroed, (zeroed | 1 << column)[forks]),
+            )
+            onward, aside = np.hsplit(below, [len(rows)])
+            np.add.at(total, (rows[forks], column[forks]), onward[0, forks] - aside[1])
+            onward[:, forks] += aside
+            sums[:, inner] = onward
+        return sums
+
+    for rows in np.array_split(np.arange(len(z)), len(z) // _EXPLAINED_AT_ONCE + 1):
+        follow(rows, *np.zeros((3, len(rows)), np.int64))
+
+
 def _descend(
     z: np.ndarray,
     feature: np.ndarray,

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from seafret.functions.expressions import constant
 from seafret.ml import kernels
 from seafret.ml.dataset import feature_array
-from seafret.ml.scaler import Scaler, feature_statistics
+from seafret.ml.scaler import Scaler, feature_statistics, pooled
 from seafret.schemas import FEATURES
+from seafret.session import cached
 
 MIN_STATION_ROWS = 30
 
@@ -44,6 +45,15 @@ class LogisticModel:
         margin = " + ".join(f"{w / scale}D * ({x} - {mean}D)" for w, x, mean, scale in terms)
         return _sigmoid(self.intercept + F.expr(margin))
 
+    def explanation(self) -> Column:
+        """The ``unit``, ``base_value`` and exact Shapley ``contributions`` of the feature columns."""
+        weights = constant(self.coefficients, "array<double>")
+        return F.struct(
+            F.lit("log_odds").alias("unit"),
+            F.lit(self.intercept).alias("base_value"),
+            F.zip_with(weights, self.scaler.standardise(), lambda w, z: w * z).alias("contributions"),
+        )
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -59,19 +69,20 @@ def fit_logistic(
 ) -> list[LogisticModel | None]:
     """A model for each of ``fits``, or None where its rows lack a class.
 
-    Each model is standardised on its own rows unless a ``scaler`` is given. ``rows`` is read once
-    per pass, so store it first if it is costly to compute.
+    Each model is standardised on its own rows unless a ``scaler`` is given. ``rows`` is read once,
+    and its features stay cached for the passes.
     """
     if not fits:
         return []
     names = list(dict.fromkeys(name for fit in fits for name in fit.features))
     member_of = (F.lit(True) if fit.where is None else fit.where.eqNullSafe(True) for fit in fits)
-    rows = rows.withColumn("_member_of", F.array(*member_of))
-    scalers = {
-        number: scaler or Scaler.from_statistics(statistics, fits[number].features)
-        for number, statistics in _statistics_of_fittable(rows, [] if scaler else names).items()
-    }
-    points = _Passes(rows, fits, names, scalers).minimise() if scalers else {}
+    columns = [f"`{name}`" for name in dict.fromkeys([*names, "label"])]
+    with cached(rows.select(*columns, F.array(*member_of).alias("_member_of"))) as narrow:
+        scalers = {
+            number: scaler or Scaler.from_statistics(statistics, fits[number].features)
+            for number, statistics in _statistics_of_fittable(narrow, [] if scaler else names).items()
+        }
+        points = _Passes(narrow, fits, names, scalers).minimise() if scalers else {}
     return [
         LogisticModel(scalers[n], tuple(points[n][:-1].tolist()), float(points[n][-1]))
         if n in points
@@ -137,18 +148,28 @@ def fit_per_station(rows: DataFrame, min_rows: int = MIN_STATION_ROWS) -> DataFr
     )
 
 
+def probability_of_own_model() -> Column:
+    """Each row's probability under the ``fit_per_station`` model that is joined to it."""
+    means, scales, weights = map(F.col, ("means", "scales", "coefficients"))
+    terms = F.transform(feature_array(), lambda x, n: weights[n] * ((x - means[n]) / scales[n]))
+    return _sigmoid(F.aggregate(terms, F.col("intercept"), lambda a, b: a + b))
+
+
 def _sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
 def _statistics_of_fittable(rows: DataFrame, names: Sequence[str]) -> dict[int, Iterable[Row]]:
-    """The ``feature_statistics`` of the fits whose rows have both classes, by their number."""
-    members = rows.select("*", F.posexplode("_member_of").alias("_fit", "_is_member"))
-    per_fit = feature_statistics(members.where("_is_member"), [*names, "label"], ["_fit"])
-    statistics = defaultdict(dict)
-    for row in per_fit.collect():
-        statistics[row["_fit"]][row.feature] = row
-    return {fit: found.values() for fit, found in statistics.items() if found["label"].std > 0}
+    """The ``feature_statistics`` of the fits whose rows have both classes, by their number.
+
+    Rows that belong to the same fits are aggregated once, and each fit pools those groups.
+    """
+    groups = defaultdict(lambda: defaultdict(list))
+    for row in sorted(feature_statistics(rows, [*names, "label"], ["_member_of"]).collect()):
+        for fit in np.flatnonzero(row["_member_of"]).tolist():
+            groups[fit][row.feature].append(row)
+    fittable = {fit: found for fit, found in groups.items() if pooled(found["label"]).std > 0}
+    return {fit: list(map(pooled, found.values())) for fit, found in fittable.items()}
 
 
 class _Passes:

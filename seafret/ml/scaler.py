@@ -75,6 +75,15 @@ def feature_statistics(
     )
 
 
+def pooled(groups: Sequence[Row]) -> Row:
+    """One feature's statistics over the union of the groups that ``feature_statistics`` gave."""
+    sizes, means, deviations = np.array([(row.n_rows, row.mean, row.std) for row in groups]).T
+    # Measured from one of the means, so that equal means pool to exactly that value.
+    mean = means[0] + np.average(means - means[0], weights=sizes)
+    std = np.sqrt(np.average(deviations**2 + (means - mean) ** 2, weights=sizes))
+    return Row(feature=groups[0].feature, mean=float(mean), std=float(std), scale=float(std or 1))
+
+
 def statistics_table(rows: DataFrame) -> DataFrame:
     """``feature_statistics`` with each feature's position, listing all 24 even without rows."""
     positions = [(name, position) for position, name in enumerate(FEATURES, start=1)]

@@ -5,6 +5,8 @@ Parquet, so trainers and scoring jobs share one format and any SQL client can in
 """
 
 import datetime as dt
+import re
+from collections.abc import Collection
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +21,7 @@ from seafret.sources.versions import Versions
 
 Model = LogisticModel | ForestModel
 
-# Scoring adds one expression per model, so a folder with more than this is taken for a mistake.
-MAX_MODELS = 64
+_VERSIONED_NAME = re.compile(r"(.+)_v([0-9]+)", re.DOTALL)
 
 
 class ModelStore:
@@ -42,6 +43,11 @@ class ModelStore:
         }
         return self._versions.publish({"models": self.details() | {name: details}})
 
+    @property
+    def newest_version(self) -> int:
+        """The number of the last save, 0 before the first."""
+        return self._versions.newest_number()
+
     def details(self, version: int | None = None) -> dict[str, dict]:
         """The version, training time and notes of each model, now or as of ``version``."""
         return (self._versions.record(version) or {}).get("models", {})
@@ -52,13 +58,47 @@ class ModelStore:
         return _read_folder(self._spark, f"{self._versions.root}/{folder}")[name]
 
 
-def load_models(spark: SparkSession, location: str, version: int | None = None) -> dict[str, Model]:
-    """All models by name, from a single model folder or from a ``ModelStore``."""
+def load_models(
+    spark: SparkSession,
+    location: str,
+    version: int | None = None,
+    names: Collection[str] | None = None,
+) -> dict[str, Model]:
+    """The models of a ``ModelStore`` or a single model folder by name; with ``names``, only those.
+
+    A ``version`` of a store is its state after that save. A folder's are its ``servable_versions``,
+    whose models go by the names of their families. A version that does not exist raises.
+    """
     store = ModelStore(spark, location)
-    names = sorted(store.details(version))
-    if not names:
-        return _read_folder(spark, location)
-    return {name: store.load(name, version) for name in names}
+    if store.newest_version:
+        if version is not None and not 1 <= version <= store.newest_version:
+            raise ValueError(f"no model in {location} has version {version}")
+        wanted = (name for name in sorted(store.details(version)) if names is None or name in names)
+        return {name: store.load(name, version) for name in wanted}
+    if version is None:
+        return _read_folder(spark, location, names)
+    lineup = servable_versions(spark, location).get(version)
+    if lineup is None:
+        raise ValueError(f"no model in {location} has version {version}")
+    lineup = {family: name for family, name in lineup.items() if names is None or family in names}
+    models = _read_folder(spark, location, lineup.values())
+    return {family: models[name] for family, name in lineup.items()}
+
+
+def servable_versions(spark: SparkSession, folder: str) -> dict[int, dict[str, str]]:
+    """For each version in a model folder, the saved model that then serves each family.
+
+    ``FAMILY_vN`` is version N of its family, and any other name version 1 of itself. A family is
+    served by its highest version that is not above the one asked for.
+    """
+    saved = []
+    for (name,) in read_table(spark, folder, "saved_models").select("model_name").collect():
+        parts = _VERSIONED_NAME.fullmatch(name)
+        saved.append((int(parts[2]), parts[1], name) if parts else (1, name, name))
+    lineups, lineup = {}, {}
+    for version, family, name in sorted(saved):
+        lineups[version] = lineup = lineup | {family: name}
+    return lineups
 
 
 def probability_or_null(model: Model | None, array: str | None = None) -> Column:
@@ -78,12 +118,14 @@ def _write_folder(spark: SparkSession, folder: str, name: str, model: Model) ->
     saved.write.parquet(f"{folder}/saved_models.parquet")
 
 
-def _read_folder(spark: SparkSession, folder: str) -> dict[str, Model]:
-    rows = read_table(spark, folder, "saved_models").take(MAX_MODELS + 1)
-    if len(rows) > MAX_MODELS:
-        raise ValueError(f"{folder} holds more than {MAX_MODELS} models")
+def _read_folder(
+    spark: SparkSession, folder: str, names: Collection[str] | None = None
+) -> dict[str, Model]:
+    saved = read_table(spark, folder, "saved_models")
+    if names is not None:
+        saved = saved.where(F.col("model_name").isin(list(names)))
     models = {}
-    for row in sorted(rows):
+    for row in sorted(saved.collect()):
         scaler = Scaler(tuple(row.features), tuple(row.means), tuple(row.scales))
         if row.coefficients:
             models[row.model_name] = LogisticModel(scaler, tuple(row.coefficients), row.intercept)

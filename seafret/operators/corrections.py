@@ -34,7 +34,8 @@ def newest_versions(rows: DataFrame, id_column: str) -> DataFrame:
 
 def deduplicate(readings: DataFrame) -> DataFrame:
     """The newest reading per station and time, its number of versions and whether they differ."""
-    values = F.struct(*_VALUES)
+    # A hash passes over nulls, so it takes in where they are.
+    values = F.xxhash64(*_VALUES, *map(F.isnull, _VALUES))
     return (
         timed(readings)
         .groupBy(*_TIME_FIRST)

@@ -19,23 +19,22 @@ STUDY_END = dt.date(2024, 9, 1)
 _SKETCH_BITS = 14
 
 
-def tracked_reports(
-    reports: DataFrame, stations: DataFrame, start: dt.date, end: dt.date
-) -> DataFrame:
-    """The 32 cells of the tracked stations' reports from UTC day ``start`` until before ``end``."""
-    return (
-        reports.where(within_days(to_instant(F.col("valid")), start, end))
-        .join(_tracked(stations).toDF("station"), "station", "left_semi")
-        .select(*RAW_CELLS)
-    )
+def reports_within(reports: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """The 32 cells of the reports from UTC day ``start`` until before ``end``."""
+    return reports.where(within_days(to_instant(F.col("valid")), start, end)).select(*RAW_CELLS)
+
+
+def of_tracked(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """The rows whose ``station`` is on the download list."""
+    return rows.join(_tracked(stations).toDF("station"), "station", "left_semi")
 
 
 def report_spans(reports: DataFrame) -> DataFrame:
     """Per station of the raw reports: rows, distinct times, and the first and last time."""
-    times = reports.select("station", to_instant(F.col("valid")).alias("time"))
+    times = reports.groupBy("station", to_instant(F.col("valid")).alias("time")).count()
     return times.groupBy("station").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("time").alias("n_times"),
+        F.sum("count").alias("n_rows"),
+        F.count("time").alias("n_times"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
     )

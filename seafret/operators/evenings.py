@@ -1,5 +1,6 @@
 """Evenings: their fog labels and which readings can stand for them."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,15 @@ from pyspark.sql import functions as F
 
 from seafret import settings
 from seafret.functions import fog
-from seafret.functions.clock import PACIFIC, WallClock, is_zone_name, pacific_clock, period_start
+from seafret.functions.clock import (
+    MINUTE,
+    PACIFIC,
+    WallClock,
+    is_zone_name,
+    pacific_clock,
+    period_start,
+    utc_midnight,
+)
 from seafret.functions.logic import all_present
 from seafret.operators.slices import Slices
 from seafret.schemas import EVENING_KEY, LABEL, READING_ORDER
@@ -16,6 +25,7 @@ POINT_COUNTS = ("total_valid_points", "foggy_points")
 CORE_SENSORS = {"temp": "temp_f", "humidity": "humidity_percent", "visibility": "visibility_miles"}
 
 _SECOND = 1_000_000
+_WHOLE_QUARTERS_FROM = dt.date(1980, 1, 1)
 _BROADCAST_BYTES_PER_ROW = 64
 
 
@@ -66,10 +76,12 @@ def label_by_station_zone(readings: DataFrame, stations: DataFrame) -> DataFrame
             }
         )
     else:
-        # Zone offsets are whole seconds, so counting per second first loses nothing and limits
-        # what any one station brings to the shuffled join.
-        second = period_start("timestamp", _SECOND).alias("timestamp")
-        points = readings.groupBy("station_id", second).agg(*count_points(foggy))
+        # Zone offsets are whole seconds, and since 1980 whole quarters of an hour like the bounds
+        # of the evening. Counting per such period loses nothing and leaves a station 96 rows a day.
+        is_modern = F.col("timestamp") >= utc_midnight(_WHOLE_QUARTERS_FROM)
+        quarter = F.when(is_modern, period_start("timestamp", 15 * MINUTE))
+        period = quarter.otherwise(period_start("timestamp", _SECOND)).alias("timestamp")
+        points = readings.groupBy("station_id", period).agg(*count_points(foggy))
 
     zoned = points.join(zones, "station_id", "left")
     zoned = zoned.withColumn("zone_used", F.coalesce(zone, F.lit(PACIFIC)))

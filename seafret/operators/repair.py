@@ -29,12 +29,12 @@ def add_up_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*STATION_DAY).agg(F.sum("n_readings").alias("n_readings"))
 
 
-def days_around(counts: DataFrame, arrivals: DataFrame, reach: int) -> DataFrame:
-    """The station-days within ``reach`` rows of a day with ``arrivals``, which ``counts`` include.
+def days_around(counts: DataFrame, touched: DataFrame, reach: int) -> DataFrame:
+    """The station-days within ``reach`` rows of those ``touched`` by arrivals, which are counted.
 
     ``is_stale`` marks the days at or after an arrival. The others only supply earlier rows.
     """
-    touched = count_by_day(arrivals).select(*STATION_DAY, F.lit(True).alias("touched"))
+    touched = touched.select(*STATION_DAY, F.lit(True).alias("touched"))
     days = (
         counts.join(touched.select("station_id").distinct(), "station_id", "left_semi")
         .unionByName(touched, allowMissingColumns=True)
@@ -55,6 +55,25 @@ def days_around(counts: DataFrame, arrivals: DataFrame, reach: int) -> DataFrame
     )
 
 
+def short_of_rows(
+    counts: DataFrame, touched: DataFrame, reach: int, margin: int, last_day: int | None
+) -> DataFrame:
+    """The ``touched`` station-days whose ``reach`` rows extend beyond ``margin`` days either way."""
+    day = day_number("local_date")
+    by_day = Window.partitionBy("station_id").orderBy(day)
+    before, after = (
+        F.coalesce(F.sum("n_readings").over(by_day.rangeBetween(*span)), F.lit(0)) < reach
+        for span in ((-margin, -1), (1, margin))
+    )
+    return (
+        counts.join(touched, "station_id", "left_semi")
+        .unionByName(touched.select(*STATION_DAY), allowMissingColumns=True)
+        .withColumn("is_short", before | after & (day + margin < F.lit(last_day)))
+        .where(F.isnull("n_readings") & F.col("is_short"))
+        .select(*STATION_DAY)
+    )
+
+
 def on_days(rows: DataFrame, days: DataFrame, date: Column | str = "local_date") -> DataFrame:
     """The rows whose station and ``date`` are among ``days``."""
     wanted = days.select("station_id", day_number("local_date").alias("_day"))

@@ -1,18 +1,25 @@
 """Applying saved models to requests, what-if forms and archived evenings."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seafret.functions.expressions import constant
 from seafret.functions.fog import predicts_fog
-from seafret.functions.logic import all_present
+from seafret.functions.logic import all_present, first_null
+from seafret.ml.dataset import feature_array
 from seafret.ml.store import Model
+from seafret.operators.requests import BAD_VALUE
 from seafret.schemas import EVENING_KEY, FEATURES, FOREST, FORM_INPUTS, LABEL, LOGISTIC
 
 ANSWER_DECIMALS = 4
 ERROR_COLUMNS = ("error_kind", "failed_field", "error")
 
+# More models than this would not fit into the generated code of one stage.
+_MODELS_PER_PASS = 16
+
 # The what-if form assumes steady weather on a November night after a foggy evening. These are the
 # inputs that the features it does not ask for copy, and the constants that the others take.
 _FORM_ASSUMPTIONS = {
@@ -58,17 +65,58 @@ def answer_requests(
 def answer_forms(forms: DataFrame, model: Model) -> DataFrame:
     """Each submitted form once: its probability as a number and as text, or its first blank."""
     answer = as_answer(F.when(all_present(FORM_INPUTS), model.probability()))
-    first_blank = F.coalesce(*(F.when(F.isnull(name), name) for name in FORM_INPUTS))
     probability = F.col("probability_of_fog")
     text = F.when(probability.isNotNull(), F.format_string("%.2f%%", probability * 100))
     return (
         complete_forms(_submitted(forms))
-        .select("form_id", answer, first_blank.alias("failed_field"))
+        .select("form_id", answer, first_null(FORM_INPUTS).alias("failed_field"))
         .distinct()
         .select("form_id", probability, text.alias("percent_text"), "failed_field")
     )
 
 
+def answer_under_versions(
+    validated: DataFrame,
+    forms: DataFrame,
+    models: Mapping[str, Model],
+    lineups: Mapping[int, Mapping[str, str]],
+) -> DataFrame:
+    """Each request and submitted form under each version, whose lineup names a model per family."""
+    blank = first_null(FORM_INPUTS)
+    inputs = validated.select(
+        F.lit("request").alias("source"),
+        F.col("request_id").alias("input_id"),
+        F.col("model_name").alias("family"),
+        *("features", "error_kind", "failed_field"),
+    ).union(
+        complete_forms(_submitted(forms)).select(
+            F.lit("form"),
+            "form_id",
+            F.lit(LOGISTIC),
+            F.when(blank.isNull(), feature_array()),
+            F.when(blank.isNotNull(), BAD_VALUE),
+            blank,
+        )
+    )
+    families = {lineup[f]: f for lineup in lineups.values() for f in (LOGISTIC, FOREST) if f in lineup}
+    masked = {f: F.when(F.col("family") == f, F.col("features")) for f in (LOGISTIC, FOREST)}
+    scores = F.array(*(models[name].probability(family) for name, family in families.items()))
+    versions = [{"version": version, "lineup": lineup} for version, lineup in lineups.items()]
+    served_by = F.when(F.isnull("error_kind"), F.col("lineup")[F.col("family")])
+    return (
+        inputs.withColumns(masked)
+        .select(*inputs.drop("features").columns, scores.alias("scores"))
+        .distinct()
+        .select("*", F.inline(constant(versions, "array<struct<version: int, lineup: map<string, string>>>")))
+        .select(
+            *("source", "input_id", "version"),
+            served_by.alias("served_by"),
+            as_answer(F.map_from_arrays(F.lit(list(families)), "scores")[served_by]),
+            *("error_kind", "failed_field"),
+        )
+    )
+
+
 def humidity_response(
     forms: DataFrame, models: Mapping[str, Model], humidities: Sequence[int]
 ) -> DataFrame:
@@ -113,11 +161,45 @@ def score_evenings(days: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     )
 
 
+def explain_evenings(days: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Every evening with all 24 features under every model, with the model's explanation."""
+    rows = days.where(all_present(FEATURES))
+    explained = (
+        rows.select(
+            *EVENING_KEY,
+            F.lit(name).alias("model_name"),
+            model.probability().alias("probability"),
+            model.explanation().alias("why"),
+        ).select(*EVENING_KEY, "model_name", "probability", "why.*")
+        for name, model in models.items()
+    )
+    sizes = F.transform("contributions", lambda contribution: F.abs(contribution))
+    top = F.array_position(sizes, F.array_max(sizes)).cast("int")
+    top_feature = F.element_at(constant(FEATURES, "array<string>"), top)
+    return reduce(DataFrame.unionByName, explained).withColumn("top_feature", top_feature)
+
+
+def forecast_evenings(days: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Every evening with its label and both served models' answers, or its first null feature."""
+    return days.withColumn("features", F.when(all_present(FEATURES), feature_array())).select(
+        *EVENING_KEY,
+        LABEL,
+        as_answer(models[LOGISTIC].probability("features")).alias("logistic_probability"),
+        as_answer(models[FOREST].probability("features")).alias("forest_probability"),
+        first_null(FEATURES).alias("failed_field"),
+    )
+
+
 def by_model(rows: DataFrame, models: Mapping[str, Model], carry: Sequence[str]) -> DataFrame:
     """One row of ``carry``, ``model_name`` and ``probability`` per row and model."""
-    scored = rows.select(*carry, all_probabilities(models).alias("scores"))
-    # For a plain explode Spark adds a filter on the map's size, which would score every row twice.
-    return scored.select(*carry, F.explode_outer("scores").alias("model_name", "probability"))
+
+    def in_group(first: int) -> DataFrame:
+        group = dict(list(models.items())[first : first + _MODELS_PER_PASS])
+        scored = rows.select(*carry, all_probabilities(group).alias("scores"))
+        # For a plain explode Spark adds a filter on the map's size, which would score rows twice.
+        return scored.select(*carry, F.explode_outer("scores").alias("model_name", "probability"))
+
+    return reduce(DataFrame.union, map(in_group, range(0, len(models) or 1, _MODELS_PER_PASS)))
 
 
 def all_probabilities(models: Mapping[str, Model], array: str | None = None) -> Column:

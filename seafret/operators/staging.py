@@ -12,8 +12,8 @@ from seafret.schemas import ALTITUDES, STAGED_COLUMNS
 DESCRIPTION = "One typed row per reading, with UTC and Pacific calendar fields and metric units."
 
 _COLUMN_COMMENTS = {
-    "timestamp": "Instant at which the station took the reading.",
-    "temp_f": "Air temperature in degrees Fahrenheit, as reported.",
+    "timestamp": "Timestamp of the reading",
+    "temp_f": "Temperature in Fahrenheit",
 }
 
 # The measures that trends are computed for, each with the short name that derived columns use.

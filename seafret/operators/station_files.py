@@ -1,6 +1,6 @@
 """Downloaded station files: which attempt to keep, and how a file becomes report rows."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seafret import settings
@@ -13,13 +13,14 @@ from seafret.schemas import CLEAN_COLUMNS, RAW_CELLS
 MAX_ATTEMPTS = 6
 ERROR_PREFIX = "ERROR"
 PREAMBLE_LINES = 5
+HEAD_LINES = PREAMBLE_LINES + 1
 FILE_TIME_FORMAT = "yyyyMMddHHmm"
 
 REQUEST_KEY = ("station", "range_start", "range_end")
 
+_PLACE = ("fetch_order", "file_name", "line_number")
 _HEADER = ",".join(RAW_CELLS)
 _STARTS_WITH_HEADER = rf"\A(?:[^\n]*+\n){{{PREAMBLE_LINES}}}{_HEADER}(?:\r?\n|\z)"
-_FIRST_REPORT_LINE = PREAMBLE_LINES + 2
 
 
 def accepted_downloads(attempts: DataFrame) -> DataFrame:
@@ -52,37 +53,36 @@ def accepted_downloads(attempts: DataFrame) -> DataFrame:
 
 
 def attempts_as_files(attempts: DataFrame) -> DataFrame:
-    """Every attempt as a file named after its id: ``file_name``, ``n_bytes`` and ``body``."""
+    """Every attempt as a file named after its id, in one piece."""
     return attempts.select(
         F.concat(F.col("attempt_id").cast("string"), F.lit(".csv")).alias("file_name"),
         F.coalesce(F.octet_length("body"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        F.col("attempt_id").alias("fetch_order"),
+        F.lit(0).alias("line_offset"),
+        F.lit(True).alias("is_whole"),
         "body",
     )
 
 
-def attempt_of_file() -> Column:
-    """The attempt id in a file name made by ``attempts_as_files``."""
-    return F.substring_index("file_name", ".", 1).cast("bigint")
-
-
 def clean_rows(files: DataFrame) -> DataFrame:
-    """The file, number and 21 clean columns of every good line of every accepted file."""
-    return cleaning.clean(_report_lines(files).where("is_complete"), ["file_name", "line_number"])
+    """The place and the 21 clean columns of every good line of every accepted file."""
+    return cleaning.clean(_report_lines(files).where("is_complete"), _PLACE)
 
 
 def as_readings(files: DataFrame) -> DataFrame:
-    """One reading per station and time: the last clean line, with files taken in order of name."""
-    lines = clean_rows(files).withColumn("place", F.struct("file_name", "line_number"))
-    newest = corrections.newest_versions(lines, "place")
-    return newest.select(F.xxhash64("place").alias("reading_id"), *CLEAN_COLUMNS)
+    """One reading per station and time: the last clean line of the file that was fetched last."""
+    newest = corrections.newest_versions(clean_rows(files).withColumn("place", F.struct(*_PLACE)), "place")
+    reading_id = F.xxhash64("place.file_name", "place.line_number")
+    return newest.select(reading_id.alias("reading_id"), *CLEAN_COLUMNS)
 
 
-def problems(files: DataFrame) -> DataFrame:
+def problems(files: DataFrame, needs_time: bool = False) -> DataFrame:
     """Refused files and rejected lines, each with a ``reason``. A file has no ``line_number``."""
     kind = F.when(F.isnull("refusal"), "rejected_line").otherwise("refused_file")
     reason = F.coalesce(
         "refusal",
         F.when(~F.col("is_complete"), "field_count").when(cleaning.is_rejected(), "bad_cell"),
+        F.when(F.lit(needs_time) & is_blank(F.col("valid")), "untimed"),
     )
     return (
         _report_lines(files)
@@ -92,8 +92,9 @@ def problems(files: DataFrame) -> DataFrame:
 
 
 def _report_lines(files: DataFrame) -> DataFrame:
-    """``_lines`` split into the 32 declared cells, after spreading those of very large files."""
-    is_large = F.col("n_bytes") > settings.LARGE_FILE_BYTES.of(files.sparkSession)
+    """``_lines`` split into the 32 declared cells, after spreading those of large whole files."""
+    limit = settings.LARGE_FILE_BYTES.of(files.sparkSession)
+    is_large = F.col("is_whole") & (F.col("n_bytes") > limit)
     lines = _lines(files.where(~is_large)).unionByName(
         _lines(files.where(is_large)).repartition("file_name", "line_number")
     )
@@ -113,10 +114,11 @@ def _lines(files: DataFrame) -> DataFrame:
         .when(~body.rlike(_STARTS_WITH_HEADER), "bad_header")
     )
     lines = F.when(F.isnull("refusal"), F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n"))
-    is_report = (F.col("line_number") >= _FIRST_REPORT_LINE) & (F.col("line") != "")
+    is_report = (F.col("line_number") >= HEAD_LINES) & (F.col("line") != "")
     return (
         files.withColumn("refusal", refusal)
-        .select("file_name", "refusal", F.posexplode_outer(lines).alias("line_number", "line"))
-        .withColumn("line_number", F.col("line_number") + 1)
-        .where(F.isnotnull("refusal") | is_report)
+        .select("*", F.posexplode_outer(lines).alias("line_number", "line"))
+        .where(F.isnotnull("refusal") & (F.col("line_offset") == 0) | is_report)
+        .withColumn("line_number", F.col("line_offset").cast("bigint") + F.col("line_number") + 1)
+        .select(*_PLACE, "refusal", "line")
     )

@@ -151,6 +151,21 @@ def extended_training_rows(readings: DataFrame) -> DataFrame:
     return training.from_features(rows, extra=TREND_FEATURES)
 
 
+def with_all_trends(readings: DataFrame) -> DataFrame:
+    """Each timed reading, staged, with its pressure trend, fog history and long-range deltas."""
+    longest = max(PRESSURE_STEPS)
+
+    def windows(series: WindowSpec) -> dict[str, Column]:
+        since = F.lag("timestamp", longest).over(series)
+        return _pressure_deltas(series) | _foggy_shares(series) | {"since": since}
+
+    rows = stage(timed(readings)).withColumn("is_foggy", fog.is_foggy())
+    rows = as_of.look_up(rows, _bases(DELTA_HOURS), windows, reach=max(FOG_HISTORY_ROWS))
+    rate = F.try_divide(f"pressure_delta_{longest}", elapsed("since", "timestamp", HOUR))
+    rows = rows.select("*", rate.alias("inhg_per_hour"), *_changes_since_bases(DELTA_HOURS))
+    return rows.join(recent_fog(readings).select("reading_id", "minutes_since_fog"), "reading_id")
+
+
 def _bases(hours: Sequence[int]) -> as_of.Lookup:
     return as_of.first_at_or_after(_timed_measures(), {f"base_{h}": h * HOUR for h in hours})
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seafret.functions.expressions import constant
 from seafret.ml.dataset import complete_rows, with_station_folds
-from seafret.ml.forest import grow_forest
+from seafret.ml.forest import GrownForest, grow_forest, grow_forests
 from seafret.ml.logistic import Fit, fit_logistic, probability_of_chosen
 from seafret.ml.reports import report
 from seafret.ml.store import probability_or_null
@@ -40,17 +40,17 @@ def cross_validate_models(
     rows = checkpointed(with_station_folds(_archive(spark, data_dir), N_FOLDS))
     fold = F.col("fold")
 
-    def predict_by_forest(number: int) -> DataFrame:
-        forest, held_out = grow_forest(rows.where(fold != number)), rows.where(fold == number)
+    def predict_by_forest(number: int, forest: GrownForest | None) -> DataFrame:
+        held_out = rows.where(fold == number)
         if forest is None:
             return held_out.withColumn("forest_probability", probability_or_null(None))
         return forest.score(held_out, "forest_probability")
 
-    models, *folds = concurrently(
-        spark,
-        [partial(fit_logistic, rows, [Fit(fold != number) for number in range(N_FOLDS)])]
-        + [partial(predict_by_forest, number) for number in range(N_FOLDS)],
+    others = [fold != number for number in range(N_FOLDS)]
+    models, forests = concurrently(
+        spark, [partial(fit_logistic, rows, [*map(Fit, others)]), partial(grow_forests, rows, others)]
     )
+    folds = itertools.starmap(predict_by_forest, enumerate(forests))
     predictions = reduce(DataFrame.unionByName, folds).select(
         *EVENING_KEY,
         fold,

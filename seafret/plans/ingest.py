@@ -12,7 +12,7 @@ from seafret.schemas import CLEAN_COLUMNS, OBSERVATION_KEY
 from seafret.session import concurrently
 from seafret.sources.incremental import timed_table
 from seafret.sources.inputs import read_table
-from seafret.sources.landing import land_files, read_landed
+from seafret.sources.landing import land_files, read_in_pieces
 from seafret.sources.tables import Workspace
 
 
@@ -24,7 +24,8 @@ def land_downloads(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     workspace = Workspace(spark, out_dir)
     files = station_files.accepted_downloads(read_table(spark, data_dir, "downloads"))
-    return workspace.table("landing_receipts").replace(land_files(files, workspace.path("landing")))
+    receipts = land_files(files, workspace.path("landing"))
+    return workspace.table("landing_receipts").replace(receipts).drop("file_uri")
 
 
 def ingest_station_files(
@@ -38,13 +39,10 @@ def ingest_station_files(
     landing = workspace.new_folder("landed_attempts")
     attempts = station_files.attempts_as_files(read_table(spark, data_dir, "downloads"))
     receipts = workspace.table("landed_attempt_receipts").replace(land_files(attempts, landing))
-    files = read_landed(spark, landing)
-    # Spark's file listing passes over empty files, so the receipts have to name those.
-    empty_files = receipts.where(F.col("n_bytes") == 0).withColumn("body", F.lit(""))
-    rows = station_files.clean_rows(files).select(
-        station_files.attempt_of_file().alias("attempt_id"), *CLEAN_COLUMNS
-    )
-    problems = station_files.problems(files.unionByName(empty_files))
+    files = read_in_pieces(receipts, station_files.HEAD_LINES)
+    attempt_id = F.col("fetch_order").alias("attempt_id")
+    rows = station_files.clean_rows(files).select(attempt_id, *CLEAN_COLUMNS)
+    problems = station_files.problems(files)
     kept, _ = concurrently(
         spark,
         [
@@ -124,12 +122,14 @@ def station_range_extract(
     Returns how many rows and times each station's export holds.
     """
     raw, stations = (read_table(spark, data_dir, name) for name in ("raw_reports", "stations"))
-    reports = coverage.tracked_reports(raw, stations, start, end)
+    in_range = coverage.reports_within(raw, start, end)
+    reports = coverage.of_tracked(in_range, stations)
     # The folder column is a copy, because Spark leaves it out of the files. Rebalancing gives a
     # small station one file and spreads a large one over several tasks.
     export = reports.withColumn("station_id", F.col("station")).hint("rebalance", "station_id")
     Workspace(spark, out_dir).table("station_extract").store(export, "csv", ["station_id"])
-    return coverage.report_spans(reports)
+    # Joined last, because an aggregate that reuses a join's partitioning keeps its skew unsplit.
+    return coverage.of_tracked(coverage.report_spans(in_range), stations)
 
 
 def download_backfill_plan(

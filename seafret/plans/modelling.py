@@ -1,8 +1,8 @@
 """Training the fog classifiers.
 
-Trainers learn from ``evening_archive``, or from the table ``training`` that a build has stored in
-``warehouse_dir``. They save into the store ``models`` of their ``out_dir``, which the scoring jobs
-take as their ``model_dir``.
+Trainers learn from ``evening_archive``, from the table ``training`` that a build has stored in
+``warehouse_dir``, or from the catalog's ``training_table``. They save into the store ``models`` of
+their ``out_dir``, which the scoring jobs take as their ``model_dir``.
 """
 
 import logging
@@ -47,13 +47,17 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_logistic(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    training_table: str | None = None,
 ) -> DataFrame:
     """Fit and save the logistic model on four fifths of the evenings and report on the rest.
 
     Returns the prediction of the saved and reloaded model for every complete evening.
     """
-    rows, scaler, n_rows = _split_evenings(spark, data_dir, warehouse_dir)
+    rows, scaler, n_rows = _split_evenings(spark, data_dir, warehouse_dir, training_table)
     (model,) = fit_logistic(rows.where(~F.col("is_test")), scaler=scaler)
     ranking = reports.rank_features(spark, model and model.coefficients, "coefficient", n_rows)
     return _save_and_evaluate(Workspace(spark, out_dir), LOGISTIC, model, rows, ranking)
@@ -65,12 +69,13 @@ def train_forest(
     out_dir: str | None = None,
     warehouse_dir: str | None = None,
     depth: int = DEFAULT_DEPTH,
+    training_table: str | None = None,
 ) -> DataFrame:
     """Grow and save the 100-tree forest on four fifths of the evenings and report on the rest.
 
     Returns the prediction of the saved and reloaded forest for every complete evening.
     """
-    rows, scaler, n_rows = _split_evenings(spark, data_dir, warehouse_dir)
+    rows, scaler, n_rows = _split_evenings(spark, data_dir, warehouse_dir, training_table)
     forest = grow_forest(rows.where(~F.col("is_test")), scaler, depth)
     ranking = reports.rank_features(spark, forest and forest.importances, "importance", n_rows)
     model = forest and forest.as_table(spark)
@@ -101,7 +106,9 @@ def per_station_logistic(
 ) -> DataFrame:
     """Fit and store a logistic model and scaler of its own for each station with enough history."""
     models = fit_per_station(_archive(spark, data_dir))
-    return Workspace(spark, out_dir).table("station_models").replace(models)
+    table = Workspace(spark, out_dir).table("station_models")
+    saved_as = {"version": F.lit(table.version + 1), "trained_at": F.current_timestamp()}
+    return table.replace(models.withColumns(saved_as)).drop(*saved_as)
 
 
 def readings_to_forecasts(
@@ -133,10 +140,12 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_evenings(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, training_table: str | None
 ) -> tuple[DataFrame, Scaler, int]:
     """The complete evenings with ``is_test``, a scaler fitted on all of them, and their number."""
-    if warehouse_dir:
+    if training_table:
+        days = spark.table(training_table)
+    elif warehouse_dir:
         days = Workspace(spark, warehouse_dir).table("training").read()
     else:
         days = read_table(spark, data_dir, "evening_archive")

@@ -1,14 +1,16 @@
 """Answering requests and forms with saved models, and watching what is asked.
 
 ``model_dir`` names a model folder or the ``models`` store of a training job. Without it the models
-are the tables ``saved_models`` and ``saved_trees`` beside the other inputs.
+are the tables ``saved_models`` and ``saved_trees`` beside the other inputs. ``version`` chooses
+among them as ``load_models`` describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seafret.ml.store import load_models
+from seafret.ml.store import load_models, servable_versions
 from seafret.operators import requests, scoring
-from seafret.schemas import LOGISTIC
+from seafret.schemas import FOREST, LOGISTIC
+from seafret.session import small_frame
 from seafret.sources.inputs import read_table
 from seafret.sources.tables import Workspace
 
@@ -22,50 +24,88 @@ def score_requests_batch(
     model_dir: str | None = None,
     version: int | None = None,
 ) -> DataFrame:
-    """Store one answer per request: the chosen model's fog probability, or what was wrong.
-
-    With ``version``, the models of a store are taken as they were after that save.
-    """
-    models = load_models(spark, model_dir or data_dir, version)
+    """Store one answer per request: the chosen model's fog probability, or what was wrong."""
+    models = load_models(spark, model_dir or data_dir, version, [LOGISTIC, FOREST])
     validated = requests.validate(read_table(spark, data_dir, "score_requests"))
     answers = scoring.answer_requests(validated, models).distinct()
     return Workspace(spark, out_dir).table("answers").replace(answers)
 
 
 def score_whatif_forms(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, version: int | None = None
 ) -> DataFrame:
     """Answer each submitted what-if form with the logistic model's probability as a percentage."""
-    model = load_models(spark, model_dir or data_dir)[LOGISTIC]
+    model = load_models(spark, model_dir or data_dir, version, [LOGISTIC])[LOGISTIC]
     return scoring.answer_forms(read_table(spark, data_dir, "whatif_forms"), model)
 
 
 def whatif_response_curves(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, version: int | None = None
 ) -> DataFrame:
     """Sweep the humidity of all submitted forms from 50% to 100% under every saved model."""
     forms = read_table(spark, data_dir, "whatif_forms")
-    models = load_models(spark, model_dir or data_dir)
+    models = load_models(spark, model_dir or data_dir, version)
     return scoring.humidity_response(forms, models, _SWEPT_HUMIDITIES)
 
 
 def score_archive(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    version: int | None = None,
 ) -> DataFrame:
     """Store every saved model's probability for every archived evening that has all features."""
-    models = load_models(spark, model_dir or data_dir)
+    models = load_models(spark, model_dir or data_dir, version)
     scores = scoring.score_evenings(read_table(spark, data_dir, "evening_archive"), models)
     return Workspace(spark, out_dir).table("archive_scores").replace(scores)
 
 
+def score_by_version(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Answer all requests and forms under every version of a model folder, side by side.
+
+    Stores the answers in ``versioned_answers`` and each version's models in ``servable_versions``.
+    """
+    workspace, folder = Workspace(spark, out_dir), model_dir or data_dir
+    lineups = servable_versions(spark, folder)
+    listed = [(version, *serving) for version, own in lineups.items() for serving in own.items()]
+    listed = small_frame(spark, listed, "version int, family string, model_name string")
+    workspace.table("servable_versions").store(listed.coalesce(1))
+    answers = scoring.answer_under_versions(
+        requests.validate(read_table(spark, data_dir, "score_requests")),
+        read_table(spark, data_dir, "whatif_forms"),
+        load_models(spark, folder),
+        lineups,
+    )
+    return workspace.table("versioned_answers").replace(answers)
+
+
+def explain_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    version: int | None = None,
+) -> DataFrame:
+    """Store each feature's exact Shapley value in every archived evening's prediction by each model.
+
+    A feature that is left out takes the model's saved mean.
+    """
+    models = load_models(spark, model_dir or data_dir, version)
+    explained = scoring.explain_evenings(read_table(spark, data_dir, "evening_archive"), models)
+    return Workspace(spark, out_dir).table("explanations").replace(explained)
+
+
 def request_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per feature how often callers leave it out, garble it or send it as another type."""
     return requests.field_report(read_table(spark, data_dir, "score_requests"))
 
 
 def request_feature_drift(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, version: int | None = None
 ) -> DataFrame:
     """Follow month by month how far requested values lie from what the logistic model was fed."""
-    scaler = load_models(spark, model_dir or data_dir)[LOGISTIC].scaler
+    scaler = load_models(spark, model_dir or data_dir, version, [LOGISTIC])[LOGISTIC].scaler
     return requests.feature_drift(read_table(spark, data_dir, "score_requests"), scaler)

@@ -1,5 +1,5 @@
--- The accepted downloads, numbered in the order of their file names.
+-- The accepted downloads, numbered in the order in which they were fetched.
 -- Uses: land_downloads
-SELECT row_number() OVER (ORDER BY file_name) AS attempt_id, body
+SELECT row_number() OVER (ORDER BY accepted_id) AS attempt_id, body
 FROM land_downloads
 JOIN downloads ON downloads.attempt_id = accepted_id

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from seafret.operators import features, quality, staging, station_files, training
 from seafret.plans import ingest
 from seafret.schemas import EVENING_KEY, LABEL, READING_ORDER
+from seafret.sources import catalog
 from seafret.sources.inputs import read_table
-from seafret.sources.landing import read_landed
+from seafret.sources.landing import list_landed, read_in_pieces
 from seafret.sources.tables import Workspace
 from seafret.upkeep import TrainingUpkeep
 
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 FIRST_BUILD_UNTIL = dt.datetime(2024, 9, 1, 3, tzinfo=dt.UTC)
 
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.UTC)
+_N_IDS, _LEAST_ID = 2**64, -(2**63)
 _FOG_FLAGS = {"staging": None, "features": "is_foggy", "training": LABEL}
 
 
@@ -64,6 +66,29 @@ def build_all_models(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return reduce(DataFrame.unionByName, summaries)
 
 
+def publish_catalog_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Build staging, features and training, and publish them under these names in the catalog.
+
+    ``source`` is a Parquet location if it has a slash and otherwise a catalog table. The names move
+    only once all three are built. Returns a data dictionary of what plain SQL then reads.
+    """
+    if source is None:
+        readings = read_table(spark, data_dir, "readings")
+    else:
+        readings = spark.read.parquet(source) if "/" in source else spark.table(source)
+    workspace = Workspace(spark, out_dir)
+    names = {n: catalog.qualified(spark, database, n) for n in _build(workspace, readings, READING_ORDER)}
+    for name, full_name in names.items():
+        catalog.publish(workspace.table(name), full_name)
+    return reduce(DataFrame.union, (catalog.dictionary(spark, name) for name in names.values()))
+
+
 def build_from_raw_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -89,13 +114,19 @@ def build_from_downloads(
     """Carry downloaded station files to the training table, taking overlapping reports once.
 
     The files are those that ``land_downloads`` accepts, or with ``landing_dir`` those in that
-    folder. Refused files and rejected lines go to ``file_quarantine``.
+    folder. Of overlapping reports the one fetched last wins, in a folder by modification time.
+    Refused files and rejected or untimed lines go to ``file_quarantine``.
     """
     workspace = Workspace(spark, out_dir)
     if landing_dir is None:
         ingest.land_downloads(spark, data_dir, workspace.root)
-    files = read_landed(spark, landing_dir or workspace.path("landing"))
-    workspace.table("file_quarantine").store(station_files.problems(files), folder_by=["kind"])
+        receipts = workspace.table("landing_receipts").read()
+        listed = receipts.withColumn("fetch_order", F.coalesce("accepted_id", F.lit(0)))
+    else:
+        listed = list_landed(spark, landing_dir)
+    files = read_in_pieces(listed, station_files.HEAD_LINES)
+    problems = station_files.problems(files, needs_time=True)
+    workspace.table("file_quarantine").store(problems, folder_by=["kind"])
     readings = workspace.table("downloaded_readings").replace(station_files.as_readings(files))
     return _build(workspace, readings, READING_ORDER)["training"]
 
@@ -108,21 +139,22 @@ def refresh_training_table(
 ) -> DataFrame:
     """Apply the loads that ``live_training`` has not seen, repairing only the days they change.
 
-    Without a stored table, one is first built from the loads before ``first_build_until``. Returns
-    the updated rows, each with whether that first build had it and how it was labelled there.
+    A reading is new if its load time or its id exceeds all that were applied, so a load may arrive
+    in parts. Without a stored table, one is first built from the loads before ``first_build_until``.
+    Returns the updated rows, each with whether that first build had it and its label there.
     """
     workspace = Workspace(spark, out_dir)
     readings = read_table(spark, data_dir, "readings")
     upkeep, first_labels = TrainingUpkeep(workspace), workspace.table("first_build_labels")
     if not first_labels.exists():
         until = (first_build_until - _EPOCH) // dt.timedelta(microseconds=1)
-        upkeep.apply_loads(readings, _loaded_before, until)
+        early = readings.where(F.col("loaded_at") < F.timestamp_micros(F.lit(until)))
+        upkeep.apply_loads(readings, _is_covered, _mark_over(early, _mark(until - 1, _LEAST_ID)))
         first_labels.store(upkeep.table.read().select(*EVENING_KEY, LABEL))
 
-    unapplied = readings.where(~_loaded_before(upkeep.table.progress))
-    (last_load,) = unapplied.agg(F.unix_micros(F.max("loaded_at"))).first()
-    if last_load is not None:
-        upkeep.apply_loads(readings, _loaded_before, last_load + 1)
+    applied = upkeep.table.progress
+    unapplied = readings.where(~_is_covered(applied))
+    upkeep.apply_loads(readings, _is_covered, _mark_over(unapplied, applied))
 
     first_build = first_labels.read().select(
         *EVENING_KEY, F.lit(True).alias("in_first_build"), F.col(LABEL).alias("first_label")
@@ -131,8 +163,26 @@ def refresh_training_table(
     return current.join(first_build, list(EVENING_KEY), "left").fillna(False, ["in_first_build"])
 
 
-def _loaded_before(micros: int) -> Column:
-    return F.col("loaded_at") < F.timestamp_micros(F.lit(micros))
+def _mark(load_micros: int, reading_id: int) -> int:
+    """The greatest applied load time and reading id as one number, which rises with either."""
+    return load_micros * _N_IDS + reading_id - _LEAST_ID
+
+
+def _marked(mark: int) -> tuple[Column, Column]:
+    load_micros, rank = divmod(mark, _N_IDS)
+    return F.timestamp_micros(F.lit(load_micros)), F.lit(rank + _LEAST_ID)
+
+
+def _is_covered(mark: int) -> Column:
+    last_load, last_id = _marked(mark)
+    return (F.col("loaded_at") <= last_load) & (F.col("reading_id") <= last_id)
+
+
+def _mark_over(readings: DataFrame, mark: int) -> int:
+    """``mark``, raised just enough to cover ``readings``."""
+    last_load, last_id = _marked(mark)
+    last_load = F.unix_micros(F.greatest(F.max("loaded_at"), last_load))
+    return _mark(*readings.agg(last_load, F.greatest(F.max("reading_id"), last_id)).first())
 
 
 def _build(workspace: Workspace, readings: DataFrame, order: Sequence[str]) -> dict[str, DataFrame]:

@@ -1,13 +1,15 @@
 """Stored tables that are updated a few partitions at a time."""
 
-import math
-from collections.abc import Callable, Collection, Sequence
+from bisect import bisect_right
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seafret import settings
 from seafret.functions.clock import MINUTES_PER_DAY, WallClock, day_number
+from seafret.functions.expressions import constant, count_at_most, let
 from seafret.functions.logic import all_of
 from seafret.functions.numbers import floor_div
 from seafret.session import cached
@@ -15,22 +17,23 @@ from seafret.sources.tables import Table, Workspace
 
 Resolver = Callable[[DataFrame], DataFrame]
 
-# A partition that has been appended to this often is rewritten in one piece.
+# A partition that has been appended to this often has its small folders gathered into one.
 MAX_APPENDS = 32
 
 _PARTITION = "part"
 # A partition spans from a 64th of a day to 64 days, so the calendar bounds the list of them.
-_MAX_DAYS = 64
 _DAY_SLOTS = 64
+_WIDEST = 64 * _DAY_SLOTS
+_BROADCAST_BYTES_PER_KEY = 48
 
 
 class IncrementalTable(Table):
-    """A table partitioned by ``date`` and, where a day is too large, by a ``slot`` from 0 to 63.
+    """A table partitioned by ranges of *positions*, each a ``date`` and a ``slot`` from 0 to 63.
 
     An update looks for its keys only in the partitions that its rows fall into, so rows that share
-    a key must agree in both. It rewrites the partitions in which it replaces a row and appends to
-    the others. The first rows decide the layout: a thin feed gets many days per partition, a dense
-    one many partitions per day.
+    a key must share their position. It rewrites the partitions in which it replaces a row and
+    appends to the others. A partition that outgrows twice ``partitionRows`` is split, so a thin feed
+    has many days per partition and a dense one many partitions per day, whatever came first.
 
     Updates may carry a rising ``progress`` number, such as a micro-batch id. It is published
     together with the rows, and an update whose number has been reached is skipped. That makes a
@@ -39,8 +42,7 @@ class IncrementalTable(Table):
 
     def __init__(self, workspace: Workspace, name: str, date: Column, slot: Column):
         super().__init__(workspace.spark, workspace.path(name))
-        self._day = day_number(date)
-        self._slot = F.coalesce(slot, F.lit(0))
+        self._position = day_number(date) * _DAY_SLOTS + F.coalesce(slot, F.lit(0))
 
     @property
     def progress(self) -> int | None:
@@ -52,9 +54,21 @@ class IncrementalTable(Table):
         reached = self.progress
         return progress is not None and reached is not None and reached >= progress
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into."""
-        return self._load(self._current(), self._partitions_of(rows))
+    @property
+    def last_day(self) -> int | None:
+        """The greatest day number that a row has had."""
+        return (self._versions.record() or {}).get("last_day")
+
+    def read_near(self, rows: DataFrame, days: int | None = 0) -> DataFrame:
+        """The partitions within ``days`` of ``rows`` in their slots; with None, at any distance."""
+        positions = self._census(rows)
+        if days is None:
+            blocks = {_first(name) // _WIDEST * _WIDEST for name in self._sizes()}
+            slots = {position % _DAY_SLOTS for position in positions}
+            positions = [block + slot for block in blocks for slot in slots]
+        shifts = range(0, _WIDEST // _DAY_SLOTS) if days is None else range(-days, days + 1)
+        reached = {position + shift * _DAY_SLOTS for position in positions for shift in shifts}
+        return self._load(self._current(), _by_partition(Counter(reached), self._cuts()))
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The distinct ``rows`` whose ``keys`` are not stored yet."""
@@ -65,12 +79,24 @@ class IncrementalTable(Table):
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
         """Add ``rows``."""
         if not self.has_reached(progress):
-            self._publish(rows, self._layout(rows), progress)
+            self._publish(rows, self._census(rows), progress)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        progress: int | None = None,
+        as_stored: Resolver = lambda rows: rows,
+    ) -> None:
+        """Replace the stored rows that have the ``keys`` of ``rows`` by ``as_stored(rows)``.
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], progress: int | None = None) -> None:
-        """Put ``rows`` in the place of the stored rows with the same ``keys``."""
-        if not self.has_reached(progress):
-            self._replace_matches(rows, keys, lambda matches: rows, progress)
+        A key that ``as_stored`` leaves out is thereby removed from the table.
+        """
+        if not self.exists():
+            with cached(as_stored(rows)) as first_rows:
+                self.append(first_rows, progress)
+        elif not self.has_reached(progress):
+            self._replace_matches(rows, keys, lambda matches: as_stored(rows), progress)
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], resolve: Resolver, progress: int | None = None
@@ -85,65 +111,86 @@ class IncrementalTable(Table):
         if self.exists():
             self._replace_matches(news, keys, lambda old: resolve(news.unionByName(old)), progress)
         else:
-            self._publish(news, self._layout(rows), progress)
+            self._publish(news, self._census(rows), progress)
 
     def _replace_matches(
         self, news: DataFrame, keys: Sequence[str], replacement: Resolver, progress: int | None
     ) -> None:
         with cached(news):
-            if not self.exists():
-                self.append(news, progress)
-                return
-            matches = _matching(self.read_near(news), news, keys, "left_semi")
-            rewritten = self._partitions_of(matches)
-            others = _matching(self._load(self._current(), rewritten), news, keys, "left_anti")
-            updated = replacement(matches).unionByName(others)
-            self._publish(updated, self._layout(news), progress, rewritten)
-
-    def _partitions(self) -> dict[str, list[str]]:
+            record, arriving, wanted = self._current(), self._census(news), news.select(*keys)
+            key_bytes = F.length(F.to_json(F.struct("*"))) + _BROADCAST_BYTES_PER_KEY
+            (n_bytes,) = wanted.agg(F.sum(key_bytes)).first()
+            are_few = (n_bytes or 0) <= settings.BROADCAST_BYTES.of(self.spark)
+            wanted = F.broadcast(wanted) if are_few else wanted
+            near = self._load(record, _by_partition(arriving, self._cuts()))
+            with cached(_matching(near, wanted, keys, "left_semi")) as matches:
+
+                def unmatched(stored: DataFrame) -> DataFrame:
+                    staying = _matching(stored, wanted, keys, "left_anti")
+                    return staying if are_few else staying.hint("rebalance", _PARTITION)
+
+                leaving = self._census(matches)
+                self._publish(replacement(matches), arriving, progress, leaving, unmatched)
+
+    def _sizes(self) -> dict[str, dict[str, int]]:
+        """For each partition, about how many rows each of its folders holds."""
         return (self._versions.record() or {}).get("partitions", {})
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        if not self._partitions():
-            return set()
-        numbers = rows.select(self._partition(self._current()["layout"])).distinct()
-        return {f"{_PARTITION}={number}" for (number,) in numbers.collect()}
-
-    def _layout(self, rows: DataFrame) -> dict[str, int]:
-        if self._partitions():
-            return self._current()["layout"]
-        (per_slot,) = rows.groupBy(self._day, self._slot).count().agg(F.avg("count")).first()
-        days = settings.PARTITION_ROWS.of(self.spark) / (_DAY_SLOTS * (per_slot or 1))
-        return {
-            "days": min(math.ceil(days), _MAX_DAYS),
-            "parts": min(math.ceil(1 / days), _DAY_SLOTS),
-        }
+    def _cuts(self) -> list[int]:
+        """The positions at which a split has begun a partition."""
+        return (self._versions.record() or {}).get("cuts", [])
 
-    def _partition(self, layout: dict[str, int]) -> Column:
-        part_of_day = floor_div(self._slot * layout["parts"], _DAY_SLOTS)
-        return floor_div(self._day, layout["days"]) * layout["parts"] + part_of_day
+    def _census(self, rows: DataFrame) -> Counter[int]:
+        return Counter(dict(rows.groupBy(self._position).count().collect()))
 
     def _publish(
-        self, rows: DataFrame, layout: dict, progress: int | None, rewritten: Collection[str] = ()
+        self,
+        rows: DataFrame,
+        arriving: Counter[int],
+        progress: int | None,
+        leaving: Counter[int] | None = None,
+        unmatched: Resolver = lambda stored: stored,
     ) -> None:
-        """Add ``rows`` to the table, from which the ``rewritten`` partitions are dropped."""
-        stored = self._partitions()
-        partitions = {name: stored[name] for name in stored if name not in rewritten}
-        scattered = [name for name in partitions if len(stored[name]) >= MAX_APPENDS]
-        if scattered:
-            rows = rows.unionByName(self._load(self._current(), scattered))
-            partitions |= {name: [] for name in scattered}
-        # Rebalancing lets adaptive execution split a crowded partition over several tasks.
-        placed = rows.withColumn(_PARTITION, self._partition(layout)).hint("rebalance", _PARTITION)
+        """Add ``rows``; where stored rows are ``leaving``, keep only the ``unmatched`` ones."""
+        sizes, cuts, leaving = self._sizes(), self._cuts(), leaving or Counter()
+        limit = settings.PARTITION_ROWS.of(self.spark)
+        outgrown = {
+            name
+            for name, n_rows in _by_partition(arriving - leaving, cuts).items()
+            if n_rows + sum(sizes.get(name, {}).values()) > 2 * limit
+            and _name(_first(name) + 1, cuts) == name
+        }
+        rewritten = outgrown | _by_partition(leaving, cuts).keys()
+        moving = {n: own if n in rewritten else _small_appends(own) for n, own in sizes.items()}
+        moved = None
+        if any(moving.values()):
+            moved = self._load(self._current() | {"partitions": moving}, moving)
+            arriving = arriving + self._census(moved) - leaving
+        crowded = {at: n for at, n in arriving.items() if _name(at, cuts) in outgrown}
+        cuts = sorted({*cuts, *_split(crowded, limit)})
+
+        # Rebalancing lets adaptive execution spread a crowded partition over several tasks. Moved
+        # rows are read partition by partition and need none.
+        partition = let(self._position, lambda position: _partition_of(position, cuts))
+        placed = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        if moved is not None:
+            placed = placed.unionByName(unmatched(moved.withColumn(_PARTITION, partition)))
         folder = self._write(placed, "parquet", [_PARTITION])
+        partitions = {
+            name: {kept: n_rows for kept, n_rows in own.items() if kept not in moving[name]}
+            for name, own in sizes.items()
+        }
+        written = _by_partition(arriving, cuts)
         for name in self._versions.subfolders(folder):
-            partitions.setdefault(name, []).append(f"{folder}/{name}")
+            partitions.setdefault(name, {})[f"{folder}/{name}"] = written[name]
+        days = [position // _DAY_SLOTS for position in arriving] + [self.last_day]
         self._versions.publish(
             {
                 "format": "parquet",
                 "schema": rows.schema.jsonValue(),
-                "layout": layout,
+                "cuts": cuts,
                 "partitions": partitions,
+                "last_day": max((day for day in days if day is not None), default=None),
                 "progress": self.progress if progress is None else progress,
             }
         )
@@ -159,8 +206,9 @@ class Quarantine(IncrementalTable):
         """Add ``rows`` with the present time."""
         super().append(rows.withColumn("set_aside_at", F.current_timestamp()), progress)
 
-    def _layout(self, rows: DataFrame) -> dict[str, int]:
-        return {"days": 1, "parts": 1}
+    def _census(self, rows: DataFrame) -> Counter[int]:
+        # A day is one position and cannot be split, so counting would only cost a pass.
+        return Counter()
 
 
 def timed_table(workspace: Workspace, name: str, time: str = "timestamp") -> IncrementalTable:
@@ -181,6 +229,49 @@ def request_table(workspace: Workspace, name: str) -> IncrementalTable:
     return timed_table(workspace, name, "received_at")
 
 
+def _name(position: int, cuts: Sequence[int]) -> str:
+    """The partition of a position, which is named after the first position that it covers."""
+    passed = bisect_right(cuts, position)
+    return f"{_PARTITION}={max([position // _WIDEST * _WIDEST, *cuts[passed - 1 : passed]])}"
+
+
+def _partition_of(position: Column, cuts: Sequence[int]) -> Column:
+    cut = F.get(constant(cuts, "array<bigint>"), count_at_most(cuts, "bigint", position) - 1)
+    return F.greatest(position - F.pmod(position, F.lit(_WIDEST)), cut)
+
+
+def _first(name: str) -> int:
+    return int(name.partition("=")[2])
+
+
+def _by_partition(census: Counter[int], cuts: Sequence[int]) -> Counter[str]:
+    totals = Counter()
+    for position, n_rows in census.items():
+        totals[_name(position, cuts)] += n_rows
+    return totals
+
+
+def _split(census: dict[int, int], limit: int) -> Iterable[int]:
+    """Where to cut so that each range holds at most ``limit`` rows or is a single position."""
+    n_held = 0
+    for position, n_rows in sorted(census.items()):
+        if n_held + n_rows > limit:
+            yield position
+            n_held = 0
+        n_held += n_rows
+        if n_rows > limit:
+            yield position + 1
+            n_held = 0
+
+
+def _small_appends(sizes: dict[str, int]) -> list[str]:
+    """Once a partition has too many folders: all but those that outweigh all smaller ones."""
+    folders = sorted(sizes, key=sizes.get) if len(sizes) >= MAX_APPENDS else []
+    while len(folders) > 2 and 2 * sizes[folders[-1]] > sum(map(sizes.get, folders)):
+        folders.pop()
+    return folders
+
+
 def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join in which null keys equal each other."""
     same_key = all_of(F.expr(f"own.{key} <=> other.{key}") for key in keys)

@@ -2,12 +2,19 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from seafret import settings
 from seafret.schemas import RAW_CELLS, TABLE_SCHEMAS
 
+# The weather service decides the cells of the raw reports. One that it stops sending would read as
+# null, and so pass for a cell that was left empty. With this as its default it stands out instead.
+_FEED = "raw_reports"
+_ABSENT = "'\uffff column absent'"
+
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
     """Raise ``ValueError`` unless ``rows`` has all the named columns."""
@@ -18,15 +25,25 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` in ``data_dir``."""
-    _check_feed(spark, data_dir, name)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The table ``name`` in ``data_dir``. Raises if any file of raw reports lacks a cell."""
+    path = f"{data_dir}/{name}.parquet"
+    if name == _FEED:
+        # No real cell sorts as high as the default, so a complete file is skipped by its footer.
+        incomplete = spark.read.schema(_feed_schema()).parquet(path).where(_lacks_a_cell())
+        if complaint := incomplete.agg(F.min(_complaint())).first()[0]:
+            raise ValueError(complaint)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` as a stream that picks up each of its files once."""
+    """The table as a stream that picks up each file once, and fails where ``read_table`` raises."""
     # A file stream takes a folder or a pattern; the pattern also matches a single-file table.
-    return file_stream(spark).schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    if name != _FEED:
+        return file_stream(spark).schema(TABLE_SCHEMAS[name]).parquet(pattern)
+    reports = file_stream(spark).schema(_feed_schema()).parquet(pattern)
+    is_complete = F.when(_lacks_a_cell(), F.raise_error(_complaint())).otherwise(True)
+    return reports.where(is_complete)
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -36,9 +53,17 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     )
 
 
-def _check_feed(spark: SparkSession, data_dir: str, name: str) -> None:
-    # The weather service decides the cells of the raw reports. One that it stops sending would
-    # read as null under the declared schema, and so pass for a cell that was left empty.
-    if name == "raw_reports":
-        path = f"{data_dir}/{name}.parquet"
-        require_columns(spark.read.parquet(path), RAW_CELLS, path)
+def _feed_schema() -> StructType:
+    schema = StructType.fromDDL(TABLE_SCHEMAS[_FEED])
+    for cell in RAW_CELLS:
+        schema[cell].metadata = {"EXISTS_DEFAULT": _ABSENT}
+    return schema
+
+
+def _lacks_a_cell() -> Column:
+    return F.expr(" OR ".join(f"{cell} = {_ABSENT}" for cell in RAW_CELLS))
+
+
+def _complaint() -> Column:
+    absent = ", ".join(f"if({cell} = {_ABSENT}, '{cell}', null)" for cell in RAW_CELLS)
+    return F.expr(f"_metadata.file_path || ' lacks the columns ' || concat_ws(', ', {absent})")

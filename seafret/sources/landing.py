@@ -1,5 +1,7 @@
 """The landing folder: one text file per download, written and read by the executors."""
 
+import io
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -9,17 +11,22 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seafret import settings
 from seafret.sources.inputs import file_stream
 from seafret.sources.versions import arrow_uri, make_folder
 
+# What would lead out of the folder, hide a file from Spark or be refused by Hadoop; and the escape.
+_UNSAFE = re.compile(r"^[._]|[/:%\x00-\x1f]")
+_PIECES = "file_name string, n_bytes bigint, fetch_order bigint, line_offset bigint, body binary"
+
 
 def land_files(files: DataFrame, folder: str) -> DataFrame:
     """Write each row's ``body`` to ``folder`` under its ``file_name``; give the other columns.
 
     The files are written when the result is computed. Each appears through a rename that replaces
     an earlier file of its name, so repeated tasks and reruns are harmless. A null body makes an
-    empty file. Characters that would lead out of the folder or hide the file from Spark are
-    percent-encoded in the name on disk.
+    empty file. Only ``/``, ``:``, ``%``, control characters and a leading ``.`` or ``_`` are
+    percent-encoded in the name on disk. ``file_uri`` says where each file is.
     """
     make_folder(files.sparkSession, folder)
     uri = arrow_uri(files.sparkSession, folder)
@@ -27,33 +34,75 @@ def land_files(files: DataFrame, folder: str) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)
         for batch in batches:
-            for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
-                safe = quote(name, safe=" ")
-                if safe.startswith((".", "_")):
-                    safe = f"%{ord(safe[0]):02X}{safe[1:]}"
+            names = batch["file_name"].to_pylist()
+            names = [_UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", name) for name in names]
+            for name, body in zip(names, batch["body"]):
                 draft = f"{root}/_draft-{uuid.uuid4().hex}"
                 with storage.open_output_stream(draft, compression=None) as out:
                     if body.is_valid:
                         out.write(body.as_buffer())
-                storage.move(draft, f"{root}/{safe}")
-            yield batch.drop_columns("body")
+                storage.move(draft, f"{root}/{name}")
+            uris = pa.array([f"{uri}/{quote(name)}" for name in names], pa.string())
+            yield batch.drop_columns("body").append_column("file_uri", uris)
 
-    return files.mapInArrow(write, files.drop("body").schema)
+    return files.mapInArrow(write, files.drop("body").withColumn("file_uri", F.lit("")).schema)
 
 
-def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files of ``folder`` as rows of ``file_name``, ``n_bytes`` and ``body``."""
-    return _as_files(spark.read.text(folder, wholetext=True))
+def list_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty files of ``folder``, whose modification times are their ``fetch_order``."""
+    return _listing(spark.read.format("binaryFile").load(folder))
 
 
 def stream_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``read_landed``, as a stream that picks up each file once."""
-    return _as_files(file_stream(spark).text(folder, wholetext=True))
+    """Like ``list_landed``, as a stream that picks up each file once."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return _listing(file_stream(spark).format("binaryFile").schema(schema).load(folder))
+
+
+def read_in_pieces(files: DataFrame, n_head_lines: int) -> DataFrame:
+    """The listed ``files`` in pieces of whole lines, so that no task holds more than a piece.
+
+    Each ``body`` starts with its file's first ``n_head_lines`` and so reads like a small file, whose
+    further lines lie ``line_offset`` lines later in the real one. An empty file is one empty piece.
+    """
+    piece_bytes = settings.LARGE_FILE_BYTES.of(files.sparkSession)
+
+    def pieces(file: dict) -> Iterator[dict]:
+        storage, path = FileSystem.from_uri(quote(file.pop("file_uri"), safe=":/%@"))
+        with io.BufferedReader(storage.open_input_stream(path)) as stream:
+            head = b"".join(stream.readline() for _ in range(n_head_lines))
+            n_lines = 0
+            while True:
+                lines = stream.read(piece_bytes) + stream.readline()
+                yield file | {"line_offset": n_lines, "body": head + lines}
+                n_lines += lines.count(b"\n")
+                if not stream.peek(1):
+                    return
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for piece in (one for batch in batches for file in batch.to_pylist() for one in pieces(file)):
+            held.append(piece)
+            n_held += len(piece["body"])
+            if n_held > piece_bytes:
+                yield pa.RecordBatch.from_pylist(held)
+                held, n_held = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held)
+
+    # A listing is tiny beside its files, so Spark would otherwise give many of them to few tasks.
+    n_tasks = files.sparkSession.sparkContext.defaultParallelism
+    files = files.select("file_name", "n_bytes", "fetch_order", "file_uri").repartition(n_tasks)
+    is_large = F.col("n_bytes") > piece_bytes
+    spread = files.where(is_large).mapInArrow(read, _PIECES).repartition("file_name", "line_offset")
+    both = files.where(~is_large).mapInArrow(read, _PIECES).union(spread)
+    return both.withColumns({"body": F.col("body").cast("string"), "is_whole": F.lit(False)})
 
 
-def _as_files(texts: DataFrame) -> DataFrame:
-    return texts.select(
-        "_metadata.file_name",
-        F.col("_metadata.file_size").alias("n_bytes"),
-        F.col("value").alias("body"),
+def _listing(files: DataFrame) -> DataFrame:
+    return files.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("length").alias("n_bytes"),
+        F.unix_micros("modificationTime").alias("fetch_order"),
+        F.regexp_replace("_metadata.file_path", "^s3a:", "s3:").alias("file_uri"),
     )

@@ -38,7 +38,12 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
-        return self._versions.newest_number() > 0
+        return self.version > 0
+
+    @property
+    def version(self) -> int:
+        """How many writes have been completed."""
+        return self._versions.newest_number()
 
     @property
     def description(self) -> str | None:
@@ -56,9 +61,11 @@ class Table:
         written = self._versions.subfolders("data")
         return [f"{self.root}/data/{name}" for name in written if name not in in_use]
 
-    def read(self) -> DataFrame:
-        """The current rows. The frame keeps showing them after later writes."""
-        record = self._current()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current rows, or those of ``version``. The frame keeps them after later writes."""
+        if version is not None and not 1 <= version <= self.version:
+            raise ValueError(f"{self.root} has no version {version}")
+        record = self._versions.record(version) if version else self._current()
         return self._load(record, record["partitions"])
 
     def replace(self, rows: DataFrame, file_format: str = "parquet", **how: object) -> DataFrame:

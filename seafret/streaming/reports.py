@@ -2,16 +2,19 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-
-from seafret.operators import cleaning, corrections, station_files
-from seafret.schemas import CLEAN_COLUMNS, OBSERVATION_KEY
-from seafret.session import cached
-from seafret.sources.incremental import Quarantine, timed_table
-from seafret.sources.inputs import stream_table
-from seafret.sources.landing import stream_landed
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from seafret.ml.store import load_models
+from seafret.operators import cleaning, corrections, scoring, station_files
+from seafret.schemas import CLEAN_COLUMNS, EVENING_KEY, FOREST, LOGISTIC, OBSERVATION_KEY
+from seafret.session import cached, checkpointed
+from seafret.sources.incremental import Quarantine, station_day_table, timed_table
+from seafret.sources.inputs import read_table, stream_table
+from seafret.sources.landing import read_in_pieces, stream_landed
 from seafret.sources.tables import Workspace
 from seafret.streaming.runner import Feed, run_feeds
+from seafret.upkeep import TrainingUpkeep, existing_evenings
 
 
 def stream_ingest_files(
@@ -31,6 +34,8 @@ def stream_ingest_files(
     quarantine = Quarantine(workspace, "ingest_quarantine")
 
     def ingest(files: DataFrame, batch_id: int) -> None:
+        if landing_dir:
+            files = read_in_pieces(files, station_files.HEAD_LINES)
         quarantine.append(station_files.problems(files), batch_id)
         with cached(station_files.clean_rows(files).select(*CLEAN_COLUMNS)) as rows:
             reports.append(reports.unseen(rows, CLEAN_COLUMNS), batch_id)
@@ -62,3 +67,44 @@ def stream_warehouse_upsert(
 
     run_feeds(Feed(stream_table(spark, data_dir, "raw_reports"), current, upsert), every=every)
     return current.read()
+
+
+def stream_reports_to_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    model_dir: str | None = None,
+    version: int | None = None,
+) -> DataFrame:
+    """Merge arriving reports into ``observations`` and keep every evening's forecast current.
+
+    The warehouse starts from the readings. A report can add, change or remove evenings, and only
+    those are rebuilt in ``observed_training`` and scored again in ``evening_forecasts``. Rejected
+    and untimed reports are appended to ``forecast_quarantine``.
+    """
+    workspace = Workspace(spark, out_dir)
+    models = load_models(spark, model_dir or data_dir, version, [LOGISTIC, FOREST])
+    warehouse, upkeep = timed_table(workspace, "observations"), TrainingUpkeep(workspace, "observed_training")
+    forecasts = station_day_table(workspace, "evening_forecasts")
+    quarantine = Quarantine(workspace, "forecast_quarantine")
+    if not warehouse.exists():
+        seed = corrections.as_warehouse_rows(read_table(spark, data_dir, "readings"), "reading_id", corrections.KEPT)
+        warehouse.merge(seed, OBSERVATION_KEY, corrections.prefer_reports)
+
+    def as_forecasts(changed: DataFrame) -> DataFrame:
+        return scoring.forecast_evenings(existing_evenings(changed), models)
+
+    def update(reports: DataFrame, batch_id: int) -> None:
+        quarantine.append(cleaning.unmergeable(reports), batch_id)
+        news = corrections.as_warehouse_rows(cleaning.clean(reports), "report_id", corrections.INSERTED)
+        warehouse.merge(news, OBSERVATION_KEY, corrections.prefer_reports, batch_id)
+        readings = warehouse.read().withColumnRenamed("source_id", "reading_id")
+        changed = checkpointed(upkeep.corrected_rows(readings, news, batch_id))
+        # The training table goes last, so that a replay derives the same changes from it.
+        forecasts.upsert(changed, EVENING_KEY, batch_id, as_forecasts)
+        upkeep.table.upsert(changed, EVENING_KEY, batch_id, existing_evenings)
+
+    run_feeds(Feed(stream_table(spark, data_dir, "raw_reports"), upkeep.table, update), every=every)
+    last_date = F.max("local_date").over(Window.partitionBy("station_id"))
+    return forecasts.read().withColumn("is_latest", F.col("local_date") == last_date)

@@ -12,7 +12,7 @@ from seafret.ml.forest import grow_forest
 from seafret.ml.logistic import fit_logistic
 from seafret.ml.store import Model, ModelStore, probability_or_null
 from seafret.operators import metrics, scoring
-from seafret.schemas import FOREST, LOGISTIC
+from seafret.schemas import FOREST, LOGISTIC, TRAINING_COLUMNS
 from seafret.session import concurrently, small_frame
 from seafret.sources.incremental import timed_table
 from seafret.sources.tables import Workspace
@@ -20,41 +20,45 @@ from seafret.upkeep import TrainingUpkeep
 
 log = logging.getLogger(__name__)
 
-# Models are refitted once the complete evenings have grown by this share. The sizes of successive
-# fits then form a geometric series, so all of them together cost a fixed multiple of the last.
-MIN_GROWTH = 0.1
+PENDING = "pending"
 
 _INCUMBENT = "incumbent"
 _VERSION_SCHEMA = (
     "version int, model_name string, trained_at timestamp, trained_through date, "
-    "n_evenings bigint, auc double, is_serving boolean"
+    "n_evenings bigint, auc double, is_serving boolean, evenings_digest string"
 )
 
 
 class Retrainer:
     """Keeps the training table, the saved versions and the choice among them up to date."""
 
-    def __init__(self, workspace: Workspace, min_growth: float = MIN_GROWTH):
+    def __init__(self, workspace: Workspace):
         self.history = timed_table(workspace, "received_readings")
         self.versions = workspace.table("model_versions")
         self._spark = workspace.spark
         self._training = TrainingUpkeep(workspace, "retraining_evenings")
         self._store = ModelStore(workspace.spark, workspace.path("retrained_models"))
-        self._min_growth = min_growth
+        self._settled_folders = None
 
     def add_readings(self, readings: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch and retrain if it brought enough new evenings."""
+        """Take in one micro-batch and retrain if it adds or changes any complete evening."""
         self.history.append(readings.withColumn("load", F.lit(batch_id).cast("bigint")), batch_id)
         self._training.apply_loads(self.history.read(), lambda n: F.col("load") < n, batch_id + 1)
-        rows = complete_rows(self._training.table.read())
-        n_evenings, last_date = rows.agg(F.count("*"), F.max("local_date")).first()
-        if n_evenings > self._evenings_at_last_fit() * (1 + self._min_growth):
-            self._retrain(rows, n_evenings, last_date)
+        folders = self._training.table.folders()
+        if folders != self._settled_folders:
+            rows = complete_rows(self._training.table.read())
+            digest = F.hex(F.bit_xor(F.xxhash64(*TRAINING_COLUMNS)))
+            n_evenings, last_date, digest = rows.agg(F.count("*"), F.max("local_date"), digest).first()
+            if digest != self._digest_at_last_fit():
+                self._retrain(rows, n_evenings, last_date, digest)
+        self._settled_folders = folders
 
     def answer(self, validated: DataFrame) -> DataFrame:
-        """Answer with the serving version, whatever a request names; with null before the first."""
+        """Answer with the serving version, whatever a request names; before the first, ``PENDING``."""
         serving = self._serving()
         model = serving and self._store.load(serving.model_name, serving.version)
+        if not serving:
+            validated = validated.fillna({"error_kind": PENDING, "error": "No model is trained yet"})
         return validated.select(
             "request_id",
             "received_at",
@@ -66,15 +70,15 @@ class Retrainer:
             *scoring.ERROR_COLUMNS,
         )
 
-    def _evenings_at_last_fit(self) -> int:
+    def _digest_at_last_fit(self) -> str | None:
         if not self.versions.exists():
-            return 0
-        return self.versions.read().agg(F.max("n_evenings")).first()[0]
+            return None
+        return self.versions.read().agg(F.max_by("evenings_digest", "version")).first()[0]
 
     def _serving(self) -> Row | None:
         return self.versions.read().where("is_serving").first() if self.versions.exists() else None
 
-    def _retrain(self, rows: DataFrame, n_evenings: int, last_date: dt.date) -> None:
+    def _retrain(self, rows: DataFrame, n_evenings: int, last_date: dt.date, digest: str) -> None:
         """Fit both classifiers and let them challenge the serving version.
 
         An evening is held out for good or never, so all three meet on rows that none has seen. The
@@ -98,8 +102,11 @@ class Retrainer:
 
         now, entries = dt.datetime.now(dt.UTC), []
         for name, model in challengers.items():
-            version = self._store.save(name, model, auc=aucs[name], n_evenings=n_evenings)
-            entries.append((version, name, now, last_date, n_evenings, aucs[name], name == winner))
+            # A batch that is replayed after a stop finds its own saves by their digest.
+            if self._store.details().get(name, {}).get("digest") != digest:
+                self._store.save(name, model, auc=aucs[name], n_evenings=n_evenings, digest=digest)
+            version = self._store.details()[name]["version"]
+            entries.append((version, name, now, last_date, n_evenings, aucs[name], name == winner, digest))
         listed = small_frame(self._spark, entries, _VERSION_SCHEMA)
         if serving:
             stays = F.col("is_serving") & F.lit(winner == _INCUMBENT)

@@ -1,5 +1,6 @@
 """Streams that stand in for the online scoring service and watch its traffic."""
 
+import threading
 from collections.abc import Callable
 from functools import partial
 
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 
 from seafret.ml.store import load_models
 from seafret.operators import requests, scoring
+from seafret.schemas import FOREST, LOGISTIC
 from seafret.session import cached
 from seafret.sources.incremental import IncrementalTable, request_table, timed_table
 from seafret.sources.inputs import stream_table
 from seafret.sources.tables import Workspace
-from seafret.streaming.retraining import Retrainer
+from seafret.streaming.retraining import PENDING, Retrainer
 from seafret.streaming.runner import BatchHandler, Feed, run_feeds
 
 
@@ -22,9 +24,10 @@ def stream_score_requests(
     out_dir: str | None = None,
     every: str | None = None,
     model_dir: str | None = None,
+    version: int | None = None,
 ) -> DataFrame:
     """Append one answer or error per request to ``live_answers``, however often it is delivered."""
-    models = load_models(spark, model_dir or data_dir)
+    models = load_models(spark, model_dir or data_dir, version, [LOGISTIC, FOREST])
     answers = request_table(Workspace(spark, out_dir), "live_answers")
     answer = partial(scoring.answer_requests, models=models, carry=["received_at"])
     incoming = stream_table(spark, data_dir, "score_requests")
@@ -61,15 +64,34 @@ def stream_model_retraining(
     """Retrain both classifiers as labelled evenings accrue, and answer requests with the best.
 
     Every version is saved and listed in ``model_versions`` with its AUC and date. Returns one
-    answer per request, with the name, version and AUC of the model that was serving at the time.
+    answer per request, with the name, version and AUC of the model that was serving at the time. A
+    valid request that comes before the first model waits in ``pending_requests`` until there is one.
     """
     workspace = Workspace(spark, out_dir)
     trainer = Retrainer(workspace)
-    answers = request_table(workspace, "best_model_answers")
+    answers, pending = (request_table(workspace, n) for n in ("best_model_answers", "pending_requests"))
+    answer_once, answering = _answer_once(answers, trainer.answer), threading.Lock()
+
+    def take_readings(batch: DataFrame, batch_id: int) -> None:
+        trainer.add_readings(batch, batch_id)
+        with answering:
+            if trainer.versions.exists() and pending.exists() and pending.folders():
+                waiting = pending.read()
+                if not answers.read_near(waiting).where(F.col("error_kind") == PENDING).isEmpty():
+                    answers.upsert(trainer.answer(waiting), ["request_id"])
+                pending.upsert(waiting, ["request_id"], as_stored=lambda rows: rows.limit(0))
+
+    def take_requests(batch: DataFrame, batch_id: int) -> None:
+        with answering:
+            if not trainer.versions.exists():
+                valid = requests.validate(batch).where(F.isnull("error_kind"))
+                pending.append(pending.unseen(valid, ["request_id"]), batch_id)
+            answer_once(batch, batch_id)
+
     readings, incoming = (stream_table(spark, data_dir, n) for n in ("readings", "score_requests"))
     run_feeds(
-        Feed(readings, trainer.history, trainer.add_readings),
-        Feed(incoming, answers, _answer_once(answers, trainer.answer)),
+        Feed(readings, trainer.history, take_readings),
+        Feed(incoming, answers, take_requests),
         every=every,
     )
     return answers.read().drop("received_at")

@@ -6,14 +6,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seafret.functions.fog import is_foggy
+from seafret.functions.logic import all_present
 from seafret.operators import features, repair, training
 from seafret.operators.slices import Slices
-from seafret.operators.staging import stage
+from seafret.operators.staging import CORE_MEASURES, stage
 from seafret.schemas import EVENING_KEY, READING_ORDER
 from seafret.session import cached, checkpointed
 from seafret.sources.incremental import IncrementalTable, station_day_table
 from seafret.sources.tables import Workspace
 
+# An update first looks for the rows within its reach in so many days around it.
+MARGIN_DAYS = 32
+
 
 class FeatureUpkeep:
     """One stored row of window features per reading, however late the reading arrives."""
@@ -35,7 +39,7 @@ class FeatureUpkeep:
         if not self.table.exists():
             self.table.append(features.add_row_windows(arrivals), progress)
             return
-        days = checkpointed(repair.days_around(self._counts.read(), readings, features.LONGEST_LAG))
+        days = checkpointed(_days_around(self._counts, readings, features.LONGEST_LAG))
         neighbours = repair.on_days(self.table.read_near(days).select(*self._INPUTS), days)
         together = arrivals.withColumn("is_new", F.lit(True)).unionByName(
             neighbours, allowMissingColumns=True
@@ -75,14 +79,27 @@ class TrainingUpkeep:
             changed = self._changed_rows(known, since(self.table.progress))
         else:
             changed = training.from_readings(known)
-        self.table.upsert(changed, EVENING_KEY, until)
+        self.table.upsert(changed, EVENING_KEY, until, existing_evenings)
+
+    def corrected_rows(self, readings: DataFrame, arrivals: DataFrame, progress: int) -> DataFrame:
+        """The rows to ``upsert`` now that ``arrivals`` have joined or replaced some ``readings``."""
+        if not self.table.exists():
+            self._counts.append(repair.count_by_day(readings), progress)
+            return training.from_readings(readings)
+        touched = repair.readings_on_days(readings, checkpointed(repair.count_by_day(arrivals)))
+        self._counts.upsert(repair.count_by_day(touched), repair.STATION_DAY, progress)
+        return self._changed_rows(readings, arrivals)
 
     def _changed_rows(self, readings: DataFrame, arrivals: DataFrame) -> DataFrame:
-        """The evenings that ``arrivals`` can alter, and the days after them."""
-        days = checkpointed(repair.days_around(self._counts.read(), arrivals, training.REACH))
+        """The evenings that ``arrivals`` can alter, and the days after them.
+
+        A day that has no evening, or no longer has one, is a row of nulls.
+        """
+        days = checkpointed(_days_around(self._counts, arrivals, training.REACH))
         with cached(repair.readings_on_days(readings, days)) as affected:
             rebuilt = training.from_readings(affected)
-            fresh = checkpointed(repair.on_days(rebuilt, days.where("is_stale")))
+            stale = days.where("is_stale").select(*EVENING_KEY).dropna()
+            fresh = checkpointed(stale.join(rebuilt, list(EVENING_KEY), "left"))
 
         either_side = F.explode(F.array(F.date_sub("local_date", 1), F.date_add("local_date", 1)))
         adjacent = fresh.select("station_id", either_side.alias("local_date"))
@@ -101,6 +118,11 @@ class TrainingUpkeep:
         )
 
 
+def existing_evenings(changed: DataFrame) -> DataFrame:
+    """Changed training rows without those that only stand for a day with no evening."""
+    return changed.where(all_present(CORE_MEASURES))
+
+
 def _features_within_reach_of_news(rows: DataFrame) -> DataFrame:
     def windows(series: WindowSpec) -> dict[str, Column]:
         sees_news = F.max("is_new").over(series.rowsBetween(-features.LONGEST_LAG, 0))
@@ -111,6 +133,17 @@ def _features_within_reach_of_news(rows: DataFrame) -> DataFrame:
     return slices.finish(changed).drop("is_new", "sees_news")
 
 
+def _days_around(day_counts: IncrementalTable, arrivals: DataFrame, reach: int) -> DataFrame:
+    """``repair.days_around``, reading far from the arrivals only for stations that seldom report."""
+    touched = checkpointed(repair.count_by_day(arrivals))
+    counts = day_counts.read_near(touched, MARGIN_DAYS)
+    sparse = checkpointed(repair.short_of_rows(counts, touched, reach, MARGIN_DAYS, day_counts.last_day))
+    if not sparse.isEmpty():
+        histories = day_counts.read_near(sparse, None).join(sparse, "station_id", "left_semi")
+        counts = counts.join(sparse, "station_id", "left_anti").unionByName(histories)
+    return repair.days_around(counts, touched, reach)
+
+
 def _count(readings: DataFrame, day_counts: IncrementalTable, progress: int) -> None:
     counts = repair.count_by_day(readings)
     day_counts.merge(counts, repair.STATION_DAY, repair.add_up_counts, progress)

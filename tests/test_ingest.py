@@ -3,14 +3,16 @@
 import csv
 import datetime as dt
 import hashlib
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from seafret.plans import ingest
+from seafret.plans import ingest, warehouse
 from seafret.schemas import RAW_CELLS
 from seafret.sources.tables import Workspace
+from seafret.streaming.reports import stream_warehouse_upsert
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.faults import stopped_before_publishing
 from tests.odd_tables import odd_tables
@@ -41,6 +43,36 @@ def test_a_station_name_cannot_lead_out_of_the_landing_folder(spark, data_dir, o
     assert sorted(name.split("_")[0] for name in landed(out_dir)) == ["%2E.%2FA", "%5FA"]
 
 
+def test_harmless_characters_stay_in_a_file_name(spark, data_dir, out_dir):
+    deliver(data_dir, "downloads", [download("text", station=s) for s in ("A+B", "MÜN", "A #1")])
+    receipts = ingest.land_downloads(spark, data_dir, out_dir).collect()
+    assert landed(out_dir).keys() == {receipt.file_name for receipt in receipts}
+
+
+@pytest.mark.parametrize("from_folder", [False, True])
+def test_the_download_fetched_last_wins(cramped_spark, tmp_path, data_dir, out_dir, from_folder):
+    evening = {"station": "MÜ N+", "valid": "2024-01-04 03:00", "relh": "90", "vsby": "1"}
+    corrected = report_line(**evening, tmpf="41", skyc1="OVC", skyl1="200")
+    # The later file sorts first by name, and is long enough to be read in several pieces.
+    bodies = {3: [report_line(**evening)], 1: [report_line()] * 50 + [corrected, report_line(valid="")]}
+    attempts = [
+        download(station_file(lines), station="MÜ N+", range_start=dt.date(2024, 1, start))
+        for start, lines in bodies.items()
+    ]
+    deliver(data_dir, "downloads", attempts)
+    landing = tmp_path / "landed files"
+    landing.mkdir()
+    for number, attempt in enumerate(attempts):
+        (path := landing / f"MÜ N+{attempt['range_start']}.csv").write_text(attempt["body"])
+        os.utime(path, (10**9 + number,) * 2)
+
+    landing_dir = str(landing) if from_folder else None
+    (row,) = warehouse.build_from_downloads(cramped_spark, data_dir, out_dir, landing_dir).collect()
+    assert (row.temp_c, row.is_foggy_at_7pm) == (5.0, True)
+    quarantine = Workspace(cramped_spark, out_dir).table("file_quarantine").read()
+    assert quarantine.select("reason", "line_number").collect() == [("untimed", 58)]
+
+
 def test_refused_files_and_rejected_lines_are_listed_with_reasons(spark, data_dir, out_dir):
     lines = [report_line(), "", "cut,off", report_line(p01i="T")]
     bodies = [None, "", "ERROR: busy", "<html>", station_file(lines, "\r\n")]
@@ -72,6 +104,15 @@ def test_a_feed_that_lacks_a_cell_fails_even_if_the_cell_is_dropped(spark, tmp_p
         ingest.clean_reports(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("job", [ingest.clean_reports, stream_warehouse_upsert])
+def test_a_later_file_that_lacks_cells_is_named(spark, data_dir, job):
+    deliver(data_dir, "raw_reports", [report()])
+    later = deliver(data_dir, "raw_reports", [report()])
+    pq.write_table(pq.read_table(later).drop_columns(["tmpf", "skyc1"]), later)
+    with pytest.raises(Exception, match=f"{later.name} lacks the columns tmpf, skyc1"):
+        job(spark, data_dir)
+
+
 def test_a_stopped_or_repeated_merge_loses_and_doubles_nothing(spark, odd_dir, out_dir):
     with stopped_before_publishing("unmerged_reports"):
         ingest.merge_reports_into_warehouse(spark, odd_dir, out_dir)

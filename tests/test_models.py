@@ -107,5 +107,5 @@ def test_hours_that_fog_up_together_get_like_embeddings(spark, data_dir):
     assert hours.explained_share[5] > 0.9
 
     probes = frame(spark, "readings", [reading(pacific("2024-07-01 05:59")), reading(None)])
-    looked_up = embeddings.with_hour_embedding(probes, table).collect()
+    looked_up = embeddings.with_hour_embedding(probes, embeddings.hour_vectors(table)).collect()
     assert [row.hour_embedding for row in looked_up] == [list(hours.embedding[5]), None]

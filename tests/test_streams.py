@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, batch sizes and stops."""
 
+import datetime as dt
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -16,7 +17,16 @@ from seafret.streaming import readings, reports, service
 from tests.comparison import assert_matches_sql, run_sql
 from tests.faults import run_with_a_stop_after_every_step, stopped_before_publishing
 from tests.odd_tables import odd_tables
-from tests.rows import deliver, foggy_reading, pacific, reading, report, report_line, station_file
+from tests.rows import (
+    deliver,
+    foggy_reading,
+    pacific,
+    reading,
+    report,
+    report_line,
+    request_body,
+    station_file,
+)
 
 SOURCES = {
     "stream_ingest_files": "downloads",
@@ -165,3 +175,48 @@ def test_retraining_saves_versions_and_answers_with_the_serving_one(
     assert_matches_sql(workspace.table("retraining_evenings").read(), data_dir, "training_table")
     saved = ModelStore(spark, workspace.path("retrained_models")).details(serving.version)
     assert saved[serving.model_name]["auc"] == serving.auc
+
+
+def test_an_early_request_waits_for_a_model_and_one_corrected_evening_retrains(spark, data_dir, out_dir):
+    sensors = ("dewpoint_f", "wind_speed_kt", "wind_direction_deg", "altimeter_inhg", "precip_1hr_in")
+    times = [pacific("2024-04-01 19:00") + dt.timedelta(days=n) for n in range(60)]
+    history = [
+        (foggy_reading if n % 3 else reading)(time, **dict.fromkeys(sensors, float(n % 3)))
+        for n, time in enumerate(times)
+    ]
+    job = partial(service.stream_model_retraining, spark, data_dir, out_dir)
+    versions = Workspace(spark, out_dir).table("model_versions")
+    deliver(data_dir, "readings", [])
+    deliver(data_dir, "score_requests", [{"received_at": times[0], "body": request_body()}])
+    assert job().select("probability_of_fog", "error_kind").collect() == [(None, "pending")]
+
+    deliver(data_dir, "readings", history)
+    (answer,) = run_with_a_stop_after_every_step(job).collect()
+    assert answer.error_kind is None and 0 <= answer.probability_of_fog <= 1
+    assert sorted(row.version for row in versions.read().collect()) == [1, 2]
+
+    deliver(data_dir, "readings", [reading(times[31] + dt.timedelta(minutes=5), reading_id=99)])
+    assert job().collect() == [answer]
+    assert sorted(row.version for row in versions.read().collect()) == [1, 2, 3, 4]
+
+
+def test_reports_add_change_and_remove_forecasts_despite_stops(spark, data_dir, out_dir):
+    for saved in ("saved_models", "saved_trees"):
+        deliver(data_dir, saved, odd_tables()[saved])
+    deliver(data_dir, "readings", [reading(pacific(f"2024-01-0{day} 19:00")) for day in (1, 2)])
+    cells = dict.fromkeys(("dwpf", "relh", "drct", "sknt", "p01i", "alti", "vsby"), "30")
+
+    def evening(report_id, day, **changes):
+        return report(report_id=report_id, valid=f"2024-01-0{day + 1} 03:00", **cells | changes)
+
+    job = partial(reports.stream_reports_to_forecasts, spark, data_dir, out_dir)
+    deliver(data_dir, "raw_reports", [evening(10 + day, day) for day in (2, 3, 4, 5, 7, 8)])
+    assert job().where("is_latest").first().local_date.day == 8
+    corrections = [evening(20, 3, relh="M"), evening(21, 8, relh="M"), evening(22, 6, tmpf="32")]
+    deliver(data_dir, "raw_reports", [*corrections, evening(1, 5, relh="M"), evening(23, 5, tmpf="T")])
+    forecasts = run_with_a_stop_after_every_step(job)
+    assert_matches_sql(forecasts, data_dir, "stream_reports_to_forecasts")
+    scored = {row.local_date.day: row.failed_field is None for row in forecasts.collect()}
+    assert scored == {1: False, 2: False, 4: False, 5: True, 6: True, 7: True}
+    quarantine = Workspace(spark, out_dir).table("forecast_quarantine").read()
+    assert quarantine.select("report_id").collect() == [(23,)]

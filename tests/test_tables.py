@@ -88,6 +88,30 @@ def test_a_dense_feed_is_split_by_time_of_day_so_a_batch_reads_little_of_it(cram
     assert dict(table.read().groupBy("n").count().collect()) == {1: day.count() - 6, 2: 6}
 
 
+def test_partitions_split_as_they_grow_whatever_the_first_batch_was(cramped_spark, out_dir):
+    minutes = cramped_spark.range(0, 20_000, 10).select(
+        F.timestamp_seconds(1_700_000_000 + 60 * F.col("id")).alias("timestamp"), F.col("id").alias("n")
+    )
+    table = incremental.timed_table(Workspace(cramped_spark, out_dir), "growing")
+    for batch in ("n = 0", "n BETWEEN 1 AND 2500", "n > 2500"):
+        table.append(minutes.where(batch))
+    before, late = set(table.folders()), minutes.where("n = 1230").withColumn("n", -F.col("n"))
+    assert table.read_near(late).count() <= 300
+    table.upsert(late, ["timestamp"])
+    assert cramped_spark.read.parquet(*set(table.folders()) - before).count() <= 300
+    assert_same_rows(table.read(), minutes.where("n != 1230").union(late))
+
+
+def test_gathering_small_appends_leaves_a_large_folder_alone(workspace, days, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_APPENDS", 3)
+    table = incremental.station_day_table(workspace, "counts")
+    table.append(days(*[("A", JULY, 0)] * 50))
+    (large,) = table.folders()
+    for n in range(3):
+        table.append(days(("A", JULY, n)))
+    assert table.folders()[0] == large and (len(table.folders()), table.read().count()) == (2, 53)
+
+
 def test_an_update_whose_number_has_been_reached_is_skipped(workspace, days):
     table = incremental.station_day_table(workspace, "counts")
     table.append(days(("A", JULY, 1)), progress=4)

@@ -6,11 +6,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from seafret import upkeep as upkeep_module
+from seafret.operators import repair
+from seafret.plans import warehouse
 from seafret.sources.inputs import read_table
 from seafret.sources.tables import Workspace
 from seafret.upkeep import FeatureUpkeep, TrainingUpkeep
 from tests.comparison import assert_matches_sql
-from tests.rows import deliver, pacific, reading
+from tests.rows import deliver, pacific, reading, utc
 
 LOAD_SHARES = (0.9, 0.07, 0.03)
 
@@ -42,7 +45,8 @@ def load_number():
     return F.col("reading_id") % len(LOAD_SHARES)
 
 
-def test_features(spark, sparse_dir, out_dir):
+def test_features(spark, sparse_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(upkeep_module, "MARGIN_DAYS", 9)
     readings = read_table(spark, sparse_dir, "readings")
     upkeep = FeatureUpkeep(Workspace(spark, out_dir))
     for load in range(len(LOAD_SHARES)):
@@ -50,9 +54,31 @@ def test_features(spark, sparse_dir, out_dir):
     assert_matches_sql(upkeep.read(), sparse_dir, "stream_features")
 
 
-def test_training_table(spark, sparse_dir, out_dir):
-    readings = read_table(spark, sparse_dir, "readings")
-    upkeep = TrainingUpkeep(Workspace(spark, out_dir))
+def test_training_table(cramped_spark, sparse_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(upkeep_module, "MARGIN_DAYS", 2)
+    readings = read_table(cramped_spark, sparse_dir, "readings")
+    upkeep = TrainingUpkeep(Workspace(cramped_spark, out_dir))
     for load in range(len(LOAD_SHARES)):
         upkeep.apply_loads(readings, lambda number: load_number() < number, load + 1)
     assert_matches_sql(upkeep.table.read(), sparse_dir, "training_table")
+
+
+def test_a_load_that_arrives_in_two_files_is_applied_whole_from_nearby_counts(
+    spark, data_dir, out_dir, monkeypatch
+):
+    times = [pacific("2020-01-01 19:00") + dt.timedelta(days=n) for n in range(0, 1500, 3)]
+    rows = [reading(time, reading_id=n, loaded_at=utc("2024-03-01")) for n, time in enumerate(times)]
+    deliver(data_dir, "readings", rows[:-1])
+    warehouse.refresh_training_table(spark, data_dir, out_dir)
+
+    counts_read, days_around = [], repair.days_around
+
+    def counting(counts, *others):
+        counts_read.append(counts.count())
+        return days_around(counts, *others)
+
+    monkeypatch.setattr(repair, "days_around", counting)
+    deliver(data_dir, "readings", rows[-1:])
+    refreshed = warehouse.refresh_training_table(spark, data_dir, out_dir)
+    assert_matches_sql(refreshed.drop("in_first_build", "first_label"), data_dir, "training_table")
+    assert 0 < sum(counts_read) < len(rows) / 10
