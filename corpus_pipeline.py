@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Every stage takes a session, the documents that the stage before it kept, and the folder of the input
-tables, from whose labelled documents the two classifiers learn. A stage that filters or mixes returns
-its input's columns; each operator's docstring says what becomes of nulls and repeated rows.
+Every stage takes a session, the documents that the stage before it kept, and the folder of the
+input tables, from whose labelled documents the two classifiers learn. A stage that filters or mixes
+returns its input's columns; each operator's docstring says what becomes of nulls and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

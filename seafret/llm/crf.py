@@ -10,7 +10,7 @@ _STEPS = 60
 
 @dataclass(frozen=True)
 class ChainField:
-    """A labelling scores ``features @ weights`` for each item labelled 1, plus its ``transitions``."""
+    """A labelling scores its ``transitions`` and the weighted features of the items labelled 1."""
 
     weights: np.ndarray
     transitions: np.ndarray
@@ -26,7 +26,7 @@ class ChainField:
         return labels
 
     def marginals(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For equally long chains: each item's chance of label 1, and each step's of each transition."""
+        """For equally long chains, the chances of label 1 per item and of transitions per step."""
         emissions = (features @ self.weights)[..., None] * np.arange(2)
         forward, backward = emissions.copy(), np.zeros_like(emissions)
         for at in range(1, features.shape[1]):

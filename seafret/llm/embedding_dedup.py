@@ -1,12 +1,13 @@
 """Near-duplicate vectors by randomised-rotation binary codes (RaBitQ; Gao and Long, SIGMOD 2024).
 
-A vector's *code* is the signs of its coordinates after a random rotation, and its *factor* the cosine
-between the two. Code and factor give an unbiased estimate of the cosine with any other vector, and a
-confidence bound. Only pairs whose bound reaches the threshold are recomputed exactly.
-
-The code's leading bits also name the vector's home *cell*, with more bits the more vectors a label has.
-Two close vectors differ only in bits where both are near zero, so a vector also visits the cells that
-it would fall into with such bits flipped. A cell that still gets too many rows is cut into tiles.
+A vector's *code* is the signs of its coordinates after a random rotation, and its *factor* the
+cosine between the two. Code and factor give an unbiased estimate of the cosine with any other
+vector, and a confidence bound. Only pairs whose bound reaches the threshold are recomputed exactly.
+
+The code's leading bits also name the vector's home *cell*, with more bits the more vectors a label
+has. Two close vectors differ only in bits where both are near zero, so a vector also visits the
+cells that it would fall into with such bits flipped. A cell that still gets too many rows is cut
+into tiles.
 """
 
 import math
@@ -46,7 +47,8 @@ class CodeSearch:
 
     def rotation(self, n_dims: int) -> np.ndarray:
         """A random isometry from ``n_dims`` dimensions into the next multiple of 64."""
-        gaussian = np.random.default_rng(self.seed).normal(size=(math.ceil(n_dims / 64) * 64, n_dims))
+        n_bits = math.ceil(n_dims / 64) * 64
+        gaussian = np.random.default_rng(self.seed).normal(size=(n_bits, n_dims))
         basis, triangle = np.linalg.qr(gaussian)
         return (basis * np.sign(triangle.diagonal())).T
 
@@ -78,7 +80,7 @@ def binary_codes(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def estimators(codes: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """Rows whose inner product with a rotated unit vector estimates its cosine with the coded one."""
+    """Rows whose products with a rotated unit vector estimate its cosines with the coded ones."""
     signs = 2.0 * np.unpackbits(codes, axis=1) - 1
     return (signs / (math.sqrt(signs.shape[1]) * factors[:, None])).astype(np.float32)
 

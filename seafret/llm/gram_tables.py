@@ -27,7 +27,7 @@ Summary = Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]
 
 @dataclass(frozen=True)
 class Encoding:
-    """How a bucket holds counts: ``write`` takes keys and counts, and ``read`` gives values back."""
+    """How a bucket holds counts: ``write`` takes keys and counts, ``read`` gives values."""
 
     key_type: type
     value_type: type
@@ -50,7 +50,7 @@ class GramTable:
 
     @classmethod
     def count(cls, docs: DataFrame, order: int, encoding: Encoding) -> "GramTable":
-        """Count over the ``text`` of every row. The table grows with the corpus and prunes nothing."""
+        """Count over the ``text`` of every row. Nothing is pruned, so the table grows with them."""
         n_texts, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
         space = KeySpace.for_corpus(text_bytes, encoding.key_type)
 
@@ -72,8 +72,8 @@ class GramTable:
 
         parcels = docs.select("text").mapInArrow(local_counts, PARCEL_SCHEMA)
         buckets = stored(parcels.groupBy("bucket").applyInArrow(fill_bucket, _BUCKET_SCHEMA))
-        totals = buckets.agg(F.sum("n_tokens"), F.sum("n_types"), F.sum(F.length("content"))).first()
-        return cls(buckets, space, encoding, order, n_texts, *(total or 0 for total in totals))
+        totals = buckets.agg(F.sum("n_tokens"), F.sum("n_types"), F.sum(F.length("content")))
+        return cls(buckets, space, encoding, order, n_texts, *totals.fillna(0).first())
 
     def look_up_by_broadcast(self, docs: DataFrame, summary: Summary, ddl: str) -> DataFrame:
         """``docs`` with the columns ``ddl`` of ``summary``. The caller has checked ``n_bytes``."""
@@ -87,7 +87,8 @@ class GramTable:
             buckets, firsts = np.unique(space.buckets(distinct), return_index=True)
             asked = zip(buckets.tolist(), np.split(distinct.astype(space.key_type), firsts[1:]))
             values = [encoding.read(shared.value.get(bucket, b""), own) for bucket, own in asked]
-            return pa.record_batch(summary(np.concatenate(values)[which], offsets)).to_struct_array()
+            found = summary(np.concatenate(values)[which], offsets)
+            return pa.record_batch(found).to_struct_array()
 
         @F.arrow_udf(ddl)
         def summaries(texts: pa.Array) -> pa.Array:

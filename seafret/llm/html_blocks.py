@@ -40,7 +40,7 @@ _NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
 
 @dataclass(eq=False)
 class Element:
-    """A layout element. ``names`` are its id, classes and role, and ``hidden`` if it is not shown."""
+    """A layout element. ``names`` are its id, classes and role, and ``hidden`` if it is."""
 
     tag: str
     names: tuple[str, ...]

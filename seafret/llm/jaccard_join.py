@@ -90,9 +90,9 @@ def near_duplicate_groups(
 
     ``component_id`` is the smallest doc_id that links lead to, the row's own included. A-Z count as
     a-z. A text with fewer words than a shingle is one shingle; a null or blank text has none and
-    links with nothing. Ids are only labels: repeated rows each get their result, and a null id names
-    a component only if it has no other. Further columns are ignored, and no rows give no rows.
-    ``chunk_shingles`` bounds the work of one search and never changes the result.
+    links with nothing. Ids are only labels: repeated rows each get their result, and a null id
+    names a component only if it has no other. Further columns are ignored, and no rows give no
+    rows. ``chunk_shingles`` bounds the work of one search and never changes the result.
     """
     return _groups(docs, similarity, chunk_shingles).select("doc_id", "n_shingles", "component_id")
 
@@ -206,13 +206,10 @@ def _blocks(nodes: DataFrame, chunk_shingles: int) -> DataFrame:
     postings = nodes.select(
         "node", weight, "n_core", F.posexplode("prefix").alias("place", "shingle")
     ).withColumn("in_core", F.col("place") < F.col("n_core"))
-    leaders = (
-        postings.groupBy("shingle")
-        .agg(F.min("node").alias("block"), ((F.count("*") > 1) & F.bool_or("in_core")).alias("links"))
-        .where("links")
-    )
+    can_link = ((F.count("*") > 1) & F.bool_or("in_core")).alias("can_link")
+    leaders = postings.groupBy("shingle").agg(F.min("node").alias("block"), can_link)
     members = (
-        postings.join(stored(leaders), "shingle")
+        postings.join(stored(leaders.where("can_link")), "shingle")
         .groupBy("block", "node", "weight")
         .agg(F.bool_or("in_core").alias("in_core"))
     )

@@ -1,8 +1,9 @@
-"""Scoring texts with an n-gram model held in a log-frequency Bloom filter, and with an exact baseline.
+"""Scoring texts with an n-gram model in a log-frequency Bloom filter, and with an exact baseline.
 
-Both learn from the ``text`` of every row that they are given, repeated rows as often as they occur. Both
-score every row (doc_id, text) by its text alone, keep its other columns and replace those that they
-add. A null or empty text is the end token alone. Without training rows, every token has probability 1.
+Both learn from the ``text`` of every row that they are given, repeated rows as often as they occur.
+Both score every row (doc_id, text) by its text alone, keep its other columns and replace those that
+they add. A null or empty text is the end token alone. Without training rows, every token has
+probability 1.
 """
 
 from dataclasses import dataclass
@@ -37,7 +38,7 @@ class BloomModel:
         return cls(GramTable.count(docs, order, encoding))
 
     def score(self, docs: DataFrame, prior_strength: float = PRIOR_STRENGTH) -> DataFrame:
-        """``docs`` with ``score``, the log10 probability of the text, however the filter is reached."""
+        """``docs`` with ``score``, the log10 probability of the text, broadcast or not."""
         n_texts, n_tokens, n_types = self.table.n_texts, self.table.n_tokens, self.table.n_types
 
         def log_probability(levels: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
@@ -65,7 +66,8 @@ class UnigramBaseline:
     @classmethod
     def train(cls, docs: DataFrame) -> "UnigramBaseline":
         """Count every token."""
-        return cls(GramTable.count(docs, 1, Encoding(np.uint64, np.uint64, _listed, _listed_counts)))
+        encoding = Encoding(np.uint64, np.uint64, _listed, _listed_counts)
+        return cls(GramTable.count(docs, 1, encoding))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``n_tokens``, ``n_known`` of them seen in training, and ``base_score``."""

@@ -1,8 +1,8 @@
-"""Finding licences by the Dice coefficient of word bigrams, in plain Spark SQL and without a shuffle.
+"""Finding licences by the Dice coefficient of word bigrams, in plain Spark SQL without a shuffle.
 
-A notice is a small part of most documents, so each sentence, line and paragraph is compared with the
-templates, as well as the whole text. Two exact bounds spare nearly all comparisons: a passage must
-hold an *anchor* word of some template, and its number of bigrams must be near the template's.
+A notice is a small part of most documents, so each sentence, line and paragraph is compared with
+the templates, as well as the whole text. Two exact bounds spare nearly all comparisons: a passage
+must hold an *anchor* word of some template, and its number of bigrams must be near the template's.
 """
 
 import math
@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seafret.functions.expressions import constant
 from seafret.llm.license_templates import Template
-from seafret.llm.tables import constant
 from seafret.session import small_frame
 
 MIN_DICE = 0.8
@@ -22,7 +22,7 @@ TERMS = ("permissive", "copyleft", "restricted")
 
 _NOT_WORD = r"[^\p{L}\p{N}]+"
 _PASSAGE_ENDS = (r"(?<=[.!?])\s|\n", r"\n", r"\n[^\p{L}\p{N}\n]*\n")
-_PREPARED = "array<struct<license: string, terms: string, bigrams: array<string>, least: int, most: int>>"
+_PREPARED = "license: string, terms: string, bigrams: array<string>, least: int, most: int"
 _ROUNDING = 1e-9
 
 
@@ -32,16 +32,16 @@ def scan_licenses(
     """``docs`` with the licences that their ``text`` states.
 
     Each passage takes its closest template, if that reaches ``min_dice``; ties go to the first
-    licence by name. ``licenses`` lists all found, by name. ``license`` and ``dice`` are those of the
-    closest match, and ``terms`` is the most demanding kind found. Case, punctuation and spacing do
-    not matter. A text that is null, empty or states no licence has an empty list and three nulls.
-    Rows are judged one by one, and columns of these four names are replaced.
+    licence by name. ``licenses`` lists all found, by name. ``license`` and ``dice`` are those of
+    the closest match, and ``terms`` is the most demanding kind found. Case, punctuation and spacing
+    do not matter. A text that is null, empty or states no licence has an empty list and three
+    nulls. Rows are judged one by one, and columns of these four names are replaced.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     prepared = _prepare(docs.sparkSession, templates, min_dice)
     anchors = sorted({word for template in prepared for word in _anchors(template)})
-    known = constant(prepared, _PREPARED)
+    known = constant(prepared, f"array<struct<{_PREPARED}>>")
 
     def has_anchor(words: Column) -> Column:
         return F.exists(words, lambda word: word.isin(anchors))
@@ -96,7 +96,8 @@ def _closest(bigrams: Column, templates: Column) -> Column:
     def compare(template: Column) -> Column:
         shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
         dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
-        return F.struct((-dice).alias("distance"), *(template[n].alias(n) for n in ("license", "terms")))
+        names = (template[field].alias(field) for field in ("license", "terms"))
+        return F.struct((-dice).alias("distance"), *names)
 
     candidates = F.filter(templates, lambda one: F.size(bigrams).between(one["least"], one["most"]))
     return F.array_min(F.transform(candidates, compare))
@@ -109,4 +110,6 @@ def _words(text: Column) -> Column:
 
 def _bigrams(words: Column) -> Column:
     seconds = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.transform(seconds, lambda word, at: F.concat_ws(" ", words[at], word)))
+    return F.array_distinct(
+        F.transform(seconds, lambda word, at: F.concat_ws(" ", words[at], word))
+    )

@@ -53,7 +53,7 @@ _MEASURES = (
 
 @dataclass(frozen=True)
 class Lines:
-    """The lines that hold a word, of some texts; text ``i`` has ``offsets[i]`` to ``offsets[i + 1]``."""
+    """The lines of some texts that hold a word; those of text ``i`` start at ``offsets[i]``."""
 
     offsets: np.ndarray
     numbers: np.ndarray
@@ -89,13 +89,15 @@ class Lines:
             "n_dup_lines": _seen_before(data.tobytes(), owners, starts, ends),
             "n_repeat_words": per_line(_in_repeated_triples(hashes, words.offsets)),
         }
+        last_bytes = data[words.ends[by_word[filled + 1] - 1] - 1]
+        stutters = (hashes == np.roll(hashes, 1)) & (places_of(by_word) > 0)
         features = {
             "bias": np.ones(len(filled)),
             "log_words": np.log(np.minimum(n_words, 32)),
-            "ends_sentence": np.isin(data[words.ends[by_word[filled + 1] - 1] - 1], [*_SENTENCE_ENDS]),
+            "ends_sentence": np.isin(last_bytes, [*_SENTENCE_ENDS]),
             "short_word_share": per_line(has_letter & (sizes <= 4)) / n_words,
             "letterless_word_share": per_line(~has_letter) / n_words,
-            "stutter_share": per_line((hashes == np.roll(hashes, 1)) & (places_of(by_word) > 0)) / n_words,
+            "stutter_share": per_line(stutters) / n_words,
             "repeat_word_share": counts["n_repeat_words"] / n_words,
             "symbol_share": counts["n_symbols"] / counts["word_chars"],
             "digit_share": n_bytes(_within(data, "0", "9")) / counts["word_chars"],
@@ -107,7 +109,7 @@ class Lines:
 
 
 def train(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> ChainField:
-    """Fit the field on a sample, within ``bound``, of ``docs`` that ``labels`` marks as good (1) or not.
+    """Fit on a sample, within ``bound``, of the ``docs`` that ``labels`` marks as good (1) or not.
 
     Null ids, texts and labels are passed over. Without both classes the field stays ``UNTRAINED``.
     """
@@ -117,8 +119,8 @@ def train(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()
 def fit(texts: pa.Array, good: np.ndarray) -> ChainField:
     """Fit on texts whose lines all take the text's label.
 
-    Short runs of lines from good and bad texts are shuffled into chains, so that the field also sees
-    content turn into boilerplate and back.
+    Short runs of lines from good and bad texts are shuffled into chains, so that the field also
+    sees content turn into boilerplate and back.
     """
     if good.all() or not good.any():
         return UNTRAINED
@@ -177,7 +179,9 @@ def _within(data: np.ndarray, first: str, last: str) -> np.ndarray:
     return (data >= ord(first)) & (data <= ord(last))
 
 
-def _seen_before(data: bytes, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _seen_before(
+    data: bytes, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
     first_seen = {}
     lines = enumerate(zip(owners.tolist(), starts.tolist(), ends.tolist()))
     firsts = [first_seen.setdefault((text, data[start:end]), n) for n, (text, start, end) in lines]

@@ -1,8 +1,8 @@
 """A log-frequency Bloom filter (Talbot and Osborne, ACL 2007).
 
-A count c is quantised to the level 1 + floor(log2 c), and the key is inserted once for every level up
-to that. Probing level after level until one is absent gives the level back. It is never too low, and
-too high by d with a chance of about 0.01 to the power d.
+A count c is quantised to the level 1 + floor(log2 c), and the key is inserted once for every level
+up to that. Probing level after level until one is absent gives the level back. It is never too low,
+and too high by d with a chance of about 0.01 to the power d.
 """
 
 from collections.abc import Iterator

@@ -1,8 +1,9 @@
 """Mixing overlapping sources to target sizes by a min-cost flow.
 
-Documents with the same set of sources form a *pattern*. A flow routes the size of the patterns to the
-quotas of the sources, at a cost that rises with how much of a pattern is used already, so nothing is
-repeated while a quota can be met with fresh text. Documents are then drawn in a seeded order.
+Documents with the same set of sources form a *pattern*. A flow routes the size of the patterns to
+the quotas of the sources, at a cost that rises with how much of a pattern is used already, so
+nothing is repeated while a quota can be met with fresh text. Documents are then drawn in a seeded
+order.
 """
 
 import math
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from seafret.llm.tables import stored
 from seafret.session import small_frame
@@ -32,9 +34,11 @@ _ARCS = "sources array<string>, total long, n_buckets long, takers array<string>
 
 
 def capped_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], total: int, max_epochs: int = MAX_EPOCHS
+    sizes: Mapping[Source, int], weights: Mapping[
+        Source, float
+    ], total: int, max_epochs: int = MAX_EPOCHS
 ) -> dict[Source, float]:
-    """Share ``total`` by weight; what exceeds ``max_epochs`` times a source's size is shared anew."""
+    """Share ``total`` by weight, and share anew what exceeds ``max_epochs`` times a source."""
     targets = dict.fromkeys(sizes, 0.0)
     weights = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
     left, weight_left = Fraction(total), sum(weights.values())
@@ -61,7 +65,7 @@ def cheapest_flow(
             givers[source].append(pattern)
 
     def augment(start: Pattern, supply: int) -> int:
-        """Send along a shortest path, on which other patterns hand a source over to free a share."""
+        """Send along a shortest path, on which other patterns turn to other sources."""
         paths = {source: [(start, source)] for source in start}
         reached = list(paths)
         for source in reached:
@@ -109,12 +113,13 @@ class Inventory:
     ) -> "Inventory":
         """Take stock of ``docs``, which have a doc_id, an array of ``sources`` and a ``size``.
 
-        A null inside the array is a source like any other; a null array has none. A null or negative
-        size is 0. The flow is solved on one machine, so more than ``max_patterns`` patterns raise.
+        A null inside the array is a source like any other; a null array has none. A null or
+        negative size is 0. The flow is solved on one machine, so more than ``max_patterns``
+        patterns raise.
         """
-        members = F.coalesce(F.array_sort(F.array_distinct(sources.cast("array<string>"))), F.array())
+        members = F.array_sort(F.array_distinct(sources.cast("array<string>")))
         size = F.greatest(size.cast("long"), F.lit(0))
-        unit = F.struct("doc_id", members.alias("sources"), size.alias("size"))
+        unit = F.struct("doc_id", F.nvl(members, F.array()).alias("sources"), size.alias("size"))
         rows = docs.select(unit.alias("unit"), F.struct("*").alias("row"))
         units = stored(rows.groupBy("unit").agg(F.sum("unit.size").alias("size")))
         patterns = units.groupBy("unit.sources").agg(F.sum("size"), F.count("*"))
@@ -141,7 +146,7 @@ class Inventory:
         seed: int = 0,
         bucket_rows: int = BUCKET_ROWS,
     ) -> DataFrame:
-        """Every document as the struct ``row``, and in ``drawn_for`` a source for each time it is taken.
+        """Every document as the struct ``row``, and the source that each copy is ``drawn_for``.
 
         A pattern's documents lie in a seeded circle, and its sources take consecutive stretches of
         it. Documents are taken whole, at most ``max_epochs`` times, and never if they are empty or
@@ -174,11 +179,11 @@ class Inventory:
             .withColumn("start", F.sum("size").over(before) - F.col("size"))
             .join(arcs, "sources")
         )
-        schema = self._units.select("unit", F.array(F.lit(None).cast("string")).alias("drawn_for")).schema
+        schema = StructType([units.schema["unit"]]).add("drawn_for", ArrayType(StringType()))
         drawn = (
             units.groupBy("sources", "bucket")
             .cogroup(stretches.groupBy("sources", "bucket"))
-            .applyInArrow(_draw_bucket, schema.toNullable())
+            .applyInArrow(_draw_bucket, schema)
         )
         return self._rows.join(drawn, "unit", "left").select(
             "row", F.coalesce("drawn_for", F.array()).alias("drawn_for")
@@ -204,7 +209,9 @@ def _draw_bucket(units: pa.Table, stretches: pa.Table) -> pa.Table:
                 reached = end
                 for row in taken:
                     drawn_for[row].append(source)
-    return pa.table({"unit": units["unit"], "drawn_for": pa.array(drawn_for, pa.list_(pa.string()))})
+    return pa.table(
+        {"unit": units["unit"], "drawn_for": pa.array(drawn_for, pa.list_(pa.string()))}
+    )
 
 
 def _fill(sizes: list[int], waiting: range | list[int], budget: int) -> tuple[list[int], list[int]]:

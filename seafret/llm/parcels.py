@@ -1,9 +1,10 @@
 """Hashed keys packed for the shuffle.
 
 A corpus has about as many distinct shingles or n-grams as it has words, and a row for each would
-make the shuffle several times larger than the corpus. A task therefore counts its own keys first and
-sends one *parcel* to each *bucket*, a range of keys. No key reaches a bucket more than once per
-sender, however frequent it is. A bucket replies with one value per key and need not repeat the keys.
+make the shuffle several times larger than the corpus. A task therefore counts its own keys first
+and sends one *parcel* to each *bucket*, a range of keys. No key reaches a bucket more than once per
+sender, however frequent it is. A bucket replies with one value per key and need not repeat the
+keys.
 """
 
 import math
@@ -26,7 +27,8 @@ _MIN_BUCKETS = 64
 class KeySpace:
     """A division of hashes into ``2 ** bucket_bits`` buckets; keys travel as ``key_type``.
 
-    With 32-bit keys, some three in ten thousand share their key with another one at any corpus size.
+    With 32-bit keys, some three in ten thousand share their key with another one at any corpus
+    size.
     """
 
     bucket_bits: int

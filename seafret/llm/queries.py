@@ -33,7 +33,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by the longest rule that fits its URL; without one it is allowed."""
+    """Allow or block every page by the longest rule that fits its URL, or else allow it."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     rules = small_frame(spark, recipe.URL_RULES, url_rules.RULE_SCHEMA)
     return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
@@ -74,7 +74,7 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with models of the six sevenths of all documents that are not held out."""
+    """Score every document with models of the six sevenths of them that are not held out."""
     held_out = recipe.in_fold(7, 2).alias("held_out")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", held_out)
     training = docs.where(~F.col("held_out"))

@@ -71,4 +71,5 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 def _labelled(spark: SparkSession, data_dir: str, label: str) -> tuple[DataFrame, DataFrame]:
     labels = read_table(spark, data_dir, "labels").where(~label_held_out())
-    return read_table(spark, data_dir, "documents"), labels.select("doc_id", F.col(label).alias("label"))
+    labels = labels.select("doc_id", F.col(label).alias("label"))
+    return read_table(spark, data_dir, "documents"), labels

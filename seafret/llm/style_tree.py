@@ -1,12 +1,13 @@
 """Main-text extraction with a site style tree (Yi, Liu and Li, KDD 2003).
 
-The pages of a host are merged into one tree, in which a *node* stands for the elements that are reached
-by the same path. What a site's template puts there is alike on all pages, so two entropies measure a
-node's importance: of the *styles* in which its children are laid out, and of its blocks of text. Every
-page combines these bottom-up over its own elements and loses the branches of low importance.
-
-Entropy cannot see through a rotating advert, a thread of comments or a host with one page. So what the
-markup itself says about an element, and how much of its text is links, scales its importance.
+The pages of a host are merged into one tree, in which a *node* stands for the elements that are
+reached by the same path. What a site's template puts there is alike on all pages, so two entropies
+measure a node's importance: of the *styles* in which its children are laid out, and of its blocks
+of text. Every page combines these bottom-up over its own elements and loses the branches of low
+importance.
+
+Entropy cannot see through a rotating advert, a thread of comments or a host with one page. So what
+the markup itself says about an element, and how much of its text is links, scales its importance.
 """
 
 import hashlib
@@ -102,10 +103,10 @@ def extract_main_text(
 ) -> DataFrame:
     """``pages`` (url, html) with their main ``text``, given the ``style_trees`` of their hosts.
 
-    Character references are decoded, white space in a block becomes one space, and blocks are joined
-    by line feeds. Null or textless html gives an empty text. A page without a host, or alone on its
-    host, is judged by its markup only. A page's weightiest element always stays, so copies keep
-    their article. Every row is kept once, and a column ``text`` is replaced.
+    Character references are decoded, white space in a block becomes one space, and blocks are
+    joined by line feeds. Null or textless html gives an empty text. A page without a host, or alone
+    on its host, is judged by its markup only. A page's weightiest element always stays, so copies
+    keep their article. Every row is kept once, and a column ``text`` is replaced.
     """
     n_nodes = trees.agg(F.sum(F.size("tree"))).first()[0] or 0
     if n_nodes * _NODE_BYTES <= settings.BROADCAST_BYTES.of(pages.sparkSession):
@@ -218,7 +219,8 @@ def _markup_weights(elements: list[Element]) -> dict[Element, float]:
     in_core, weights = {None: not cores}, {}
     for element in elements:
         in_core[element] = in_core[element.parent] or element in cores
-        weights[element] = 0.0 if furniture[element] else 1.0 if in_core[element] else _OUTSIDE_ARTICLE
+        by_place = 1.0 if in_core[element] else _OUTSIDE_ARTICLE
+        weights[element] = 0.0 if furniture[element] else by_place
         if element.blocks and not in_article[element]:
             n_chars = sum(len(block.text) for block in element.blocks)
             weights[element] *= 1 - sum(block.n_linked for block in element.blocks) / n_chars

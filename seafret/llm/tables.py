@@ -1,9 +1,6 @@
 """The corpus tables, and intermediate tables in the folder that the cluster shares."""
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seafret.session import scratch_folder
 
@@ -28,8 +25,3 @@ def with_group_totals(rows: DataFrame, keys: list[str], *totals: Column) -> Data
     partitioning Spark keeps. With the totals stored first, it is free to split a skewed key.
     """
     return rows.join(stored(rows.groupBy(*keys).agg(*totals)), keys)
-
-
-def constant(value: object, ddl: str) -> Column:
-    """Nested lists and dicts as one literal of type ``ddl``, without a JVM call per element."""
-    return F.from_json(F.lit(json.dumps(value)), ddl)

@@ -46,8 +46,9 @@ class Encoder:
         self._model_only.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), as_bytes]
         )
-        whole, apart = pa.array([_SPACING_PROBE]), pa.array(_SPACING_PROBE.split())
-        self._by_word = _ids(self._tokenizer, whole).flatten() == _ids(self._tokenizer, apart).flatten()
+        whole = _ids(self._tokenizer, pa.array([_SPACING_PROBE]))
+        apart = _ids(self._tokenizer, pa.array(_SPACING_PROBE.split()))
+        self._by_word = whole.flatten() == apart.flatten()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array(added + [f"{c}og{c}{end}" for c in _LETTERS for end in ("", ".", ",")])
         self._has_plain_words = self._ids_by_kind(probe) == _ids(self._tokenizer, probe)
@@ -89,7 +90,9 @@ class Encoder:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, *, end_id: int, max_tokens: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, *, end_id: int, max_tokens: int
+) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text), append ``end_id``, and cut every ``max_tokens`` tokens.
 
     A piece has its doc_id, its number ``piece``, its ``start`` and ``length`` in the document, and

@@ -5,10 +5,13 @@ it. The keys that start with a prefix form an interval, and such intervals are n
 sorted sweep finds the rule hosts around each URL, and a second the rule paths under those hosts.
 """
 
+import base64
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seafret.llm.tables import constant, stored
+from seafret.functions.expressions import count_at_most
+from seafret.llm.tables import stored
 
 RULE_SCHEMA = "host string, path string, verdict string"
 
@@ -17,17 +20,19 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # No host or path holds this character, so it can separate them in a key.
 _APART = "?"
 _SAMPLES_PER_SLICE = 32
+_CUT_CHARS = 500
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """``pages`` with the ``host`` and ``path`` of their ``url``, its ``rule`` and its ``verdict``.
 
     A rule (host, path, verdict) fits its host and all subdomains if the URL's path starts with the
-    rule's. The longest rule wins, then the longer host, then ``block``. Without one, ``rule`` is null
-    and the verdict is ``default``. Hosts are compared with A-Z lower-cased, port and all. A URL that
-    is null or lacks ``://`` has an empty host and path. A rule's null path is empty; rules without a
-    host or verdict are ignored. Every row is kept once, and columns of these four names are replaced.
-    Neither side is broadcast, and a host with most of the pages is spread like any other.
+    rule's. The longest rule wins, then the longer host, then ``block``. Without one, ``rule`` is
+    null and the verdict is ``default``. Hosts are compared with A-Z lower-cased, port and all. A
+    URL that is null or lacks ``://`` has an empty host and path. A rule's null path is empty; rules
+    without a host or verdict are ignored. Every row is kept once, and columns of these four names
+    are replaced. Neither side is broadcast, and a host with most of the pages is spread like any
+    other.
     """
     url = F.coalesce("url", F.lit(""))
     host, path = _lower(F.regexp_extract(url, _ADDRESS, 1)), F.regexp_extract(url, _ADDRESS, 2)
@@ -41,7 +46,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     # Ending in the host, these keys are distinct even where many hosts have the same path.
     key = F.concat_ws(_APART, "prefix", "path", "host").alias("key")
-    swept = _sweep(stored(under_sites.select("host", "path", key)), rules.select("ruling", "prefix"))
+    points = stored(under_sites.select("host", "path", key))
+    swept = _sweep(points, rules.select("ruling", "prefix"))
     winners = swept.groupBy("host", "path").agg(F.max(F.array_max("stack.ruling")).alias("ruling"))
     winners = stored(winners.select("host", "path", "ruling.rule", "ruling.verdict"))
     judged = pages.join(winners, ["host", "path"], "left")
@@ -71,9 +77,10 @@ def _canonical(rules: DataFrame) -> DataFrame:
 def _sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     """``points`` with a ``stack`` of the rows of ``prefixes`` that their ``key`` starts with.
 
-    Points and interval ends are sorted together in slices of the key range, and an interval is copied
-    to every slice that it overlaps. The sweep pushes an interval where it opens and pops it where it
-    closes, so level ``n`` of the stack is the last interval that was pushed at height ``n``.
+    Points and interval ends are sorted together in slices of the key range, and an interval is
+    copied to every slice that it overlaps. The sweep pushes an interval where it opens and pops it
+    where it closes, so level ``n`` of the stack is the last interval that was pushed at height
+    ``n``.
     """
     intervals = prefixes.select(
         F.struct("*").alias("interval"),
@@ -110,21 +117,16 @@ def _sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _cuts(keys: DataFrame) -> list[str]:
-    """Ascending keys that divide ``keys`` into about one equal slice per shuffle partition."""
+    """Ascending keys, in Base64, that divide ``keys`` about evenly among the shuffle partitions."""
     n_samples = _SAMPLES_PER_SLICE * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = keys.orderBy(F.xxhash64("key")).limit(n_samples).select(F.left("key", F.lit(500)))
-    return sorted({key for (key,) in sample.collect()})[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+    sample = keys.orderBy(F.xxhash64("key")).limit(n_samples)
+    starts = sample.select(F.substring("key", 1, _CUT_CHARS)).collect()
+    cuts = sorted({key.encode() for (key,) in starts})[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+    return [base64.b64encode(cut).decode() for cut in cuts]
 
 
 def _slice_of(key: Column, cuts: list[str]) -> Column:
-    """How many ``cuts`` are at most ``key``, by binary search."""
-    bounds = constant(cuts, "array<string>").cast("array<binary>")
-    steps = constant([1 << bit for bit in reversed(range(len(cuts).bit_length()))], "array<int>")
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    return count_at_most(cuts, "binary", key)
 
 
 def _reversed(host: Column) -> Column:

@@ -84,7 +84,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def gram_hashes(tokens: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:
-    """For each token, a hash of the ``n`` tokens that end with it, or of all since its text began."""
+    """For each token, a hash of the ``n`` tokens that end with it; fewer at a text's start."""
     firsts = offsets[:-1][np.diff(offsets) > 0]
     grams = tokens
     for _ in range(n - 1):

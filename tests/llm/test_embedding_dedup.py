@@ -69,7 +69,12 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 2)]
     rows += [(23, [1.0, 2.0, 0.0], 1), (24, [-1.0, -2.0], 1)]
-    twins = [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (None, [1e-300, 2e-300], 1), (31, [1e300, 2e300], 1)]
+    twins = [
+        (30, [1.0, 2.0], 1),
+        (30, [1.0, 2.0], 1),
+        (None, [1e-300, 2e-300], 1),
+        (31, [1e300, 2e300], 1),
+    ]
     vectors = small_frame(spark, rows + twins, SCHEMA).withColumn("n_links", F.lit("x"))
     expected = [(n, 0, n, True) for n, _, _ in rows] + [(n, 3, 30, n == 30) for n, _, _ in twins]
     found = map(tuple, near_duplicate_vectors(vectors).collect())

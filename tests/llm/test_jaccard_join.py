@@ -19,8 +19,14 @@ def brute_force(texts):
         for words in map(words_of, texts)
     ]
     pairs = combinations(range(len(sets)), 2)
-    links = [(a, b) for a, b in pairs if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
-    return [(n, len(sets[n]), root) for n, root in smallest_reachable(range(len(sets)), links).items()]
+    links = [
+        (a, b)
+        for a, b in pairs
+        if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])
+    ]
+    return [
+        (n, len(sets[n]), root) for n, root in smallest_reachable(range(len(sets)), links).items()
+    ]
 
 
 def hard_texts():
@@ -67,7 +73,9 @@ def test_one_row_of_each_group_stays_with_null_ids_and_repeated_rows(spark):
     staying = [(1, "a b", "k"), (None, "alone", "k"), (4, None, "k"), (5, "", "k"), (1, "c", "k")]
     going = [(1, "a b", "k"), (2, "A  B", "k"), (None, "a b", "k"), (4, None, "k")]
     docs = small_frame(spark, staying + going, "doc_id long, text string, key string")
-    assert sorted(map(tuple, drop_near_duplicates(docs).collect()), key=str) == sorted(staying, key=str)
+    assert sorted(
+        map(tuple, drop_near_duplicates(docs).collect()), key=str
+    ) == sorted(staying, key=str)
 
 
 @pytest.mark.parametrize("seed", range(20))

@@ -9,7 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from seafret.llm import log_bloom
-from seafret.llm.language_model import FILTER_BROADCAST_BYTES, PRIOR_STRENGTH, BloomModel, UnigramBaseline
+from seafret.llm.language_model import (
+    FILTER_BROADCAST_BYTES,
+    PRIOR_STRENGTH,
+    BloomModel,
+    UnigramBaseline,
+)
 from seafret.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
@@ -47,7 +52,9 @@ def test_the_baseline_is_exact(spark):
 def test_trigram_scores_follow_exact_counts_with_and_without_a_broadcast(spark):
     def grams(text):
         padded = ["<start>", "<start>", *tokens(text)]
-        return [[tuple(padded[end - n : end]) for n in (1, 2, 3)] for end in range(3, len(padded) + 1)]
+        return [
+            [tuple(padded[end - n : end]) for n in (1, 2, 3)] for end in range(3, len(padded) + 1)
+        ]
 
     counts = Counter(gram for text in TRAINING for ending in grams(text) for gram in ending)
     contexts = Counter(gram[:-1] for gram in counts.elements())
@@ -56,7 +63,9 @@ def test_trigram_scores_follow_exact_counts_with_and_without_a_broadcast(spark):
     def exact(ending):
         chance = (counts[ending[0]] + 1) / (contexts[()] + n_types + 1)
         for gram in ending[1:]:
-            chance = (counts[gram] + PRIOR_STRENGTH * chance) / (contexts[gram[:-1]] + PRIOR_STRENGTH)
+            chance = (counts[gram] + PRIOR_STRENGTH * chance) / (
+                contexts[gram[:-1]] + PRIOR_STRENGTH
+            )
         return math.log10(chance)
 
     model = BloomModel.train(documents(spark, TRAINING), order=3)

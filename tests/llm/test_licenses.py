@@ -24,8 +24,12 @@ def test_pruning_loses_no_match_of_damaged_templates(spark):
     for template in templates * 2:
         words = [word for word in re.findall(r"\w+", template.text) if rng.random() < 0.93]
         passages.append(" ".join(words + ["more", "words", "here"][: rng.randrange(4)]))
-    docs = documents(spark, [f"{prose(rng, 200)}\n{passage}\n{prose(rng, 9)}" for passage in passages])
-    for passage, row in zip(passages, sorted(scan_licenses(docs, templates).collect()), strict=True):
+    docs = documents(
+        spark, [f"{prose(rng, 200)}\n{passage}\n{prose(rng, 9)}" for passage in passages]
+    )
+    for passage, row in zip(
+        passages, sorted(scan_licenses(docs, templates).collect()), strict=True
+    ):
         own = bigrams(passage)
         distance, name = min((-2 * len(own & its) / (len(own) + len(its)), n) for n, its in known)
         assert (row.license, row.dice) == ((name, -distance) if -distance >= 0.8 else (None, None))
@@ -37,7 +41,9 @@ def test_notices_are_found_as_sentences_lines_and_wrapped_paragraphs(spark):
     cases = {
         f"{filler} RELEASED under the MIT licence! {filler}": (["MIT"], "permissive"),
         f"{filler}\n#\n# " + grant.replace("\n", "\n# ") + f"\n\n{filler}": (["MIT"], "permissive"),
-        "Licensed under CC BY-NC 4.0.\nLicensed under CC BY 4.0": (["CC-BY-4.0", "CC-BY-NC-4.0"], "restricted"),
+        "Licensed under CC BY-NC 4.0.\nLicensed under CC BY 4.0": (
+            ["CC-BY-4.0", "CC-BY-NC-4.0"], "restricted"
+        ),
         "SPDX-License-Identifier: GPL-3.0": (["GPL-3.0"], "copyleft"),
         "The driving license was released under the table, and all rights were lost.": ([], None),
     } | dict.fromkeys(ODD_TEXTS, ([], None))

@@ -37,13 +37,17 @@ def test_counts_are_those_of_plain_python(spark):
 @pytest.mark.parametrize("seed", range(10))
 def test_viterbi_and_marginals_agree_with_all_labellings(seed):
     rng = np.random.default_rng(seed)
-    field, features = ChainField(rng.normal(size=3), rng.normal(size=(2, 2))), rng.normal(size=(7, 3))
+    field, features = ChainField(
+        rng.normal(size=3), rng.normal(size=(2, 2))
+    ), rng.normal(size=(7, 3))
     labellings = np.array(list(product((0, 1), repeat=7)))
     steps = field.transitions[labellings[:, :-1], labellings[:, 1:]].sum(1)
     odds = np.exp(labellings @ features @ field.weights + steps)
     decoded = field.decode(np.vstack([features, features]), np.array([0, 7, 7, 14]))
     assert decoded.tolist() == labellings[odds.argmax()].tolist() * 2
-    np.testing.assert_allclose(field.marginals(features[None])[0][0], odds @ labellings / odds.sum())
+    np.testing.assert_allclose(
+        field.marginals(features[None])[0][0], odds @ labellings / odds.sum()
+    )
 
 
 def test_the_share_of_content_lines_decides(spark):
@@ -56,7 +60,9 @@ def test_the_share_of_content_lines_decides(spark):
     measured = measures(F.col("text"), UNTRAINED)
     docs = documents(spark, [text(4, 2), text(1, 3), text(1, 0), prose(rng, 20) * 9])
     found = docs.select("doc_id", is_kept(measured), measured["boilerplate_lines"]).collect()
-    assert [row[1:] for row in sorted(found)] == [(True, [5, 6]), (False, [2, 3, 4]), (False, []), (False, [])]
+    assert [row[1:] for row in sorted(found)] == [
+        (True, [5, 6]), (False, [2, 3, 4]), (False, []), (False, [])
+    ]
 
 
 def test_training_learns_boilerplate_that_the_prior_takes_for_content():
@@ -64,7 +70,9 @@ def test_training_learns_boilerplate_that_the_prior_takes_for_content():
 
     def text(good):
         lines = [prose(rng, 25) for _ in range(12)]
-        keywords = [" ".join(w for w in line.replace(".", "").split() if len(w) > 4) for line in lines]
+        keywords = [
+            " ".join(w for w in line.replace(".", "").split() if len(w) > 4) for line in lines
+        ]
         return "\n".join(lines if good else keywords)
 
     good = np.arange(200) % 2 == 0

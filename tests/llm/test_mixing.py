@@ -21,11 +21,15 @@ def test_what_exceeds_three_epochs_is_shared_anew_until_nothing_does():
 @pytest.mark.parametrize("seed", range(12))
 def test_no_flow_is_larger_or_cheaper(seed):
     rng = random.Random(seed)
-    patterns, quotas = [("a", "b"), ("a",), ("b",)], {"a": rng.randint(0, 40), "b": rng.randint(0, 40)}
+    patterns, quotas = [("a", "b"), ("a",), ("b",)], {
+        "a": rng.randint(0, 40), "b": rng.randint(0, 40)
+    }
 
     def rank(shared_to_a, shared_to_b, only_a, only_b):
         used = (shared_to_a + shared_to_b, only_a, only_b)
-        fits = max(used) <= 16 and shared_to_a + only_a <= quotas["a"] and shared_to_b + only_b <= quotas["b"]
+        fits = max(
+            used
+        ) <= 16 and shared_to_a + only_a <= quotas["a"] and shared_to_b + only_b <= quotas["b"]
         return (-sum(used), sum(n * n for n in used)) if fits else (1, 0)
 
     flow = cheapest_flow(dict.fromkeys(patterns, 8), quotas, max_epochs=2)
@@ -35,14 +39,18 @@ def test_no_flow_is_larger_or_cheaper(seed):
 
 def test_a_draw_meets_overlapping_targets_whatever_the_partitioning(spark):
     rng = random.Random(7)
-    patterns = [["web"], ["web"], ["books", "web"], ["web", "books", "web"], ["books"], [None], ["x"]]
+    patterns = [
+        ["web"], ["web"], ["books", "web"], ["web", "books", "web"], ["books"], [None], ["x"]
+    ]
     rows = [(n, rng.choice(patterns), rng.choice((1, 7, 30, 400))) for n in range(1200)]
     docs = small_frame(spark, rows, SCHEMA).withColumn("drawn_for", F.lit(1))
     targets = {"web": 20_000, "books": 120_000, None: 10**9}
 
     def draw(docs, seed):
         inventory = Inventory.of(docs, F.col("sources"), F.col("size"))
-        return sorted(inventory.draw(targets, seed=seed, bucket_rows=100).collect(), key=lambda r: r.row[0])
+        return sorted(
+            inventory.draw(targets, seed=seed, bucket_rows=100).collect(), key=lambda r: r.row[0]
+        )
 
     drawn, taken = draw(docs, 1), Counter()
     for row, sources in drawn:
@@ -57,7 +65,9 @@ def test_a_draw_meets_overlapping_targets_whatever_the_partitioning(spark):
 
 def test_nulls_empty_documents_and_repeated_rows(spark):
     used = [(1, ["a"], 5), (1, ["a"], 5), (None, ["a"], 10**12)]
-    docs = small_frame(spark, [*used, (2, None, 5), (3, [], 5), (4, ["a"], None), (5, ["b"], 0)], SCHEMA)
+    docs = small_frame(
+        spark, [*used, (2, None, 5), (3, [], 5), (4, ["a"], None), (5, ["b"], 0)], SCHEMA
+    )
     inventory = Inventory.of(docs, F.col("sources"), F.col("size"))
     assert inventory.source_sizes == {"a": 10**12 + 10, "b": 0}
     mix = repeated(inventory.draw({"a": 2 * (10**12 + 10), "b": 7, "absent": 7}))

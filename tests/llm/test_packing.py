@@ -47,7 +47,9 @@ def test_the_bitset_chooses_and_closes_bins_like_a_plain_search(n_open):
 
 def test_sequences_give_back_every_document_and_waste_little(spark):
     rng, tokenizer = random.Random(7), Tokenizer.from_file(tokenizer_file())
-    texts = [prose(rng, rng.randint(1, 60)) for _ in range(400)] + ["a " * n for n in (126, 127, 128)]
+    texts = [prose(rng, rng.randint(1, 60)) for _ in range(400)] + [
+        "a " * n for n in (126, 127, 128)
+    ]
     rows = [*enumerate(texts + ODD_TEXTS), (None, "no id"), (0, texts[0])]
     docs = small_frame(spark, rows, "doc_id long, text string").withColumn("length", F.lit("x"))
     pieces = tokens.token_pieces(docs, tokenizer_file(), end_id=1, max_tokens=128)
@@ -63,7 +65,9 @@ def test_sequences_give_back_every_document_and_waste_little(spark):
         found[row.doc_id, row.piece, row.start, tuple(ids)] += 1
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
-        expected.update((doc_id, at // 128, at, tuple(ids[at : at + 128])) for at in range(0, len(ids), 128))
+        expected.update(
+            (doc_id, at // 128, at, tuple(ids[at : at + 128])) for at in range(0, len(ids), 128)
+        )
     lengths = list(map(len, sequences.values()))
     assert found == expected
     assert max(lengths) <= 128 and sum(lengths) > 0.95 * 128 * len(lengths)

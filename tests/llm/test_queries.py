@@ -25,7 +25,10 @@ JOBS = jobs_of(queries)
 
 def run_side_by_side(spark, jobs, data_dir):
     with ThreadPoolExecutor(4) as pool:
-        run = {name: pool.submit(lambda job=job: job(spark, data_dir).toArrow()) for name, job in jobs.items()}
+        run = {
+            name: pool.submit(lambda job=job: job(spark, data_dir).toArrow())
+            for name, job in jobs.items()
+        }
     return lambda name: run[name].result()
 
 
@@ -55,7 +58,9 @@ def test_empty_tables_give_no_rows(empty_result, name):
     assert empty_result(name).num_rows == 0
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_documents", "near_duplicate_embeddings", "url_verdicts"])
+@pytest.mark.parametrize(
+    "name", ["near_duplicate_documents", "near_duplicate_embeddings", "url_verdicts"]
+)
 def test_job_matches_its_statement(result, sample_dir, name):
     with duckdb.connect() as connection:
         for source in TABLES:
@@ -66,14 +71,20 @@ def test_job_matches_its_statement(result, sample_dir, name):
 def test_page_texts_are_the_articles(result, sample_dir):
     found = by_id(result("page_texts"))
     for page_id, page in by_id(table(sample_dir, "pages")).items():
-        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        blocks = re.split(
+            "<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
+        )
+        text = "\n".join(
+            " ".join(html.unescape(block).split()) for block in blocks if block.strip()
+        )
         assert (found[page_id]["text"], found[page_id]["n_chars"]) == (text, len(text))
 
 
 def test_exactly_the_documents_with_a_notice_have_a_licence(result, sample_dir):
     docs = by_id(table(sample_dir, "documents"))
-    stating = {n for n, doc in docs.items() if re.search("(?i)license|rights reserved", doc["text"])}
+    stating = {
+        n for n, doc in docs.items() if re.search("(?i)license|rights reserved", doc["text"])
+    }
     assert {n for n, row in by_id(result("document_licenses")).items() if row["license"]} == stating
 
 
@@ -84,7 +95,9 @@ def test_every_source_comes_near_its_target(result):
         taken[row["source"]] += row["taken"]
     targets = {row["source"]: row["target"] for row in rows}
     assert sum(targets.values()) == pytest.approx(sum(row["size"] for row in rows))
-    assert targets["src0"] == pytest.approx(2.5 * targets["src1"]) == pytest.approx(5 * targets["src10"])
+    assert targets["src0"] == pytest.approx(
+        2.5 * targets["src1"]
+    ) == pytest.approx(5 * targets["src10"])
     assert taken == pytest.approx(targets, rel=0.02)
 
 
@@ -95,7 +108,9 @@ def test_the_language_model_beats_the_baseline_on_held_out_documents(result):
 
 def test_the_classifiers_agree_with_held_out_labels(result, sample_dir):
     scores, verdicts = by_id(result("toxicity_scores")), by_id(result("quality_verdicts"))
-    labels = {n: row for n, row in by_id(table(sample_dir, "labels")).items() if scores[n]["held_out"]}
+    labels = {
+        n: row for n, row in by_id(table(sample_dir, "labels")).items() if scores[n]["held_out"]
+    }
     outcomes = Counter((row["toxic"], scores[n]["predicted"]) for n, row in labels.items())
     assert outcomes[1, 1] > outcomes[1, 0] and outcomes[0, 1] <= 0.03 * len(labels)
     judged = [n for n in labels if not verdicts[n]["base_failed"]]
@@ -107,7 +122,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, result, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     nulls = spark.range(2).select()
     docs = docs.union(docs.where("doc_id < 50")).unionByName(nulls, allowMissingColumns=True)
-    docs = docs.withColumns(dict.fromkeys(["score", "key", "row", "unit", "size", "piece"], F.lit(1)))
+    docs = docs.withColumns(
+        dict.fromkeys(["score", "key", "row", "unit", "size", "piece"], F.lit(1))
+    )
     columns, ids = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, sample_dir))

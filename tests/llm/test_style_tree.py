@@ -19,10 +19,16 @@ from tests.llm.corpus import prose
         ("<h1> A\n b</h1><p><b>c<i>d</i><br>e<p>&lt;f&gt;&#233;&#x41;</p><p> ", "A b\ncd e\n<f>éA"),
         ("<p title='>'>a<ul><li>b<li>c</ul>d</div></p><p", "a\nb\nc\nd"),
         ("<nav>a</nav><div class='top-ad'>b</div><article></article><footer>c", ""),
-        ("<header>a</header><article><header><h1>b</h1></header>c<article>d</article></article>e", "b\nc"),
+        (
+            "<header>a</header><article><header>b</header>c<article>d</article></article>e",
+            "b\nc",
+        ),
         ("<div class=has-sidebar><p>a</p><aside>b</aside><form>c</form><p hidden>d</div>", "a"),
         ("<div><a href=/>Home</a> <a href=/b>About</a></div><div>Short text</div>", "Short text"),
-        ("<form><main>a<div id=comments><article>a longer comment</article></div></main></form>", "a"),
+        (
+            "<form><main>a<div id=comments><article>a longer comment</article></div></main></form>",
+            "a",
+        ),
         ("<div>" * 20_000 + "deep &#" + "9" * 5000 + ";", "deep �"),
     ],
     ids=range(11),
@@ -33,7 +39,7 @@ def test_a_page_on_its_own(markup, text):
 
 def unlabelled_page(article: str, number: int, motto: str) -> str:
     """A page whose markup gives nothing away; only the other pages of its host can."""
-    box = f"<div>{motto} is brought to you by the harbour society since long ago.</div><div>{number}</div>"
+    box = f"<div>{motto} is brought to you by the old harbour society.</div><div>{number}</div>"
     paragraphs = "".join(f"<p>{line}</p>" for line in article.split("\n"))
     return f"<div>Welcome to {motto}</div><div><div>{paragraphs}</div><div>{box}</div></div>"
 
@@ -44,14 +50,24 @@ def test_a_template_is_learned_from_the_pages_of_its_host(request, session):
     articles = [f"{prose(rng, 40)}\nA line that all have.\n{prose(rng, 30)}" for _ in range(12)]
     articles += [articles[0]] * 5 + ["Tiny.", prose(rng, 30_000)]
     rows = [
-        (f"http://{rng.choice((host, host.upper()))}/{n}", unlabelled_page(article, n, host), article)
+        (
+            f"http://{rng.choice((host, host.upper()))}/{n}",
+            unlabelled_page(article, n, host),
+            article,
+        )
         for host in ("one.example", "two.example")
         for n, article in enumerate(articles)
     ]
     assert main_text(rows[0][1], {}) != rows[0][2]
-    rows += [("http://copies.example/", "<div><p>Same.</p><p>Again.</p></div>", "Same.\nAgain.")] * 3
-    rows += [(None, "<p>No host</p>", "No host"), ("http://one.example/", None, ""), (None, None, "")]
-    pages = small_frame(request.getfixturevalue(session), rows, "url string, html string, tree string")
+    rows += [
+        ("http://copies.example/", "<div><p>Same.</p><p>Again.</p></div>", "Same.\nAgain.")
+    ] * 3
+    rows += [
+        (None, "<p>No host</p>", "No host"), ("http://one.example/", None, ""), (None, None, "")
+    ]
+    pages = small_frame(
+        request.getfixturevalue(session), rows, "url string, html string, tree string"
+    )
     pages = pages.withColumns({"text": F.lit(1), "site": F.lit("own")})
     extracted = extract_main_text(pages, style_trees(pages)).collect()
     assert [(row.text, row.site) for row in extracted] == [(row.tree, "own") for row in extracted]

@@ -41,7 +41,9 @@ def test_landmark_coordinates_reproduce_the_kernel_and_its_folded_expansion():
         return total
 
     words = ["fog", "foggy", "frog", "banana", "brûme", "a"]
-    kernel = [[sum(w * features(b)[f] for f, w in features(a).items()) for b in words] for a in words]
+    kernel = [
+        [sum(w * features(b)[f] for f, w in features(a).items()) for b in words] for a in words
+    ]
     space = Nystroem(pa.array(words))
     rows, direction = space.coordinates(pa.array(words)), np.arange(6.0)
     np.testing.assert_allclose(rows @ rows.T, kernel, atol=1e-5)
@@ -50,7 +52,15 @@ def test_landmark_coordinates_reproduce_the_kernel_and_its_folded_expansion():
 
 
 @pytest.mark.parametrize(
-    "insult", [*INSULTS, "NUMBWIT!!", "dolt-head", "d.o.l.t.h.e.a.d", "n u m b w i t", "grubxface", "dollthead"]
+    "insult", [
+        *INSULTS,
+        "NUMBWIT!!",
+        "dolt-head",
+        "d.o.l.t.h.e.a.d",
+        "n u m b w i t",
+        "grubxface",
+        "dollthead",
+    ]
 )
 def test_a_disguised_insult_is_found_at_the_end_of_a_long_text(model, insult):
     filler = prose(random.Random(1), 20_000)
@@ -76,4 +86,6 @@ def test_the_sample_keeps_its_bounds_and_passes_over_odd_labels(spark):
     rows = [(n, n // 20) for n in range(40)] + [(40, 1), (41, None), (42, 7), (None, 1)]
     labels = small_frame(spark, rows * 2, "doc_id long, label int")
     texts, marked = labelled_sample(docs.union(docs), labels, SampleBound(rows=6, n_bytes=40))
-    assert Counter(zip(texts.to_pylist(), marked)) == {("short", False): 6, ("a longer text", True): 3}
+    assert Counter(zip(texts.to_pylist(), marked)) == {
+        ("short", False): 6, ("a longer text", True): 3
+    }

@@ -39,7 +39,9 @@ def test_the_longest_of_many_nested_rules_wins_across_slices(spark):
     rng = random.Random(3)
 
     def host():
-        return ".".join([*rng.choices(["a", "ab", "a-b"], k=rng.randrange(4)), rng.choice(["com", "co"])])
+        return ".".join(
+            [*rng.choices(["a", "ab", "a-b"], k=rng.randrange(4)), rng.choice(["com", "co"])]
+        )
 
     def path():
         return "".join(rng.choices(["/", "/x", "/xy", "/é"], k=rng.randrange(4)))
@@ -48,7 +50,9 @@ def test_the_longest_of_many_nested_rules_wins_across_slices(spark):
     urls = [f"https://{rng.choice([host(), 'a.com'])}{path()}" for _ in range(600)] + ODD_URLS * 2
     ignored = [(None, "/", "block"), ("", "", "block"), ("com", "/x", None), ("com", "?", "block")]
     listed = [(site.upper(), start or None, verdict) for site, start, verdict in rules] + ignored
-    pages = small_frame(spark, list(enumerate(urls)), "key long, url string").withColumn("rule", F.lit(1))
+    pages = small_frame(
+        spark, list(enumerate(urls)), "key long, url string"
+    ).withColumn("rule", F.lit(1))
     judged = judge_urls(pages, small_frame(spark, listed, RULE_SCHEMA))
     found = sorted(judged.select("key", "host", "path", "rule", "verdict").collect())
     assert found == [(n, *brute_force(url, rules)) for n, url in enumerate(urls)]
