@@ -24,7 +24,7 @@ _OPTION_HELP = {
 
 
 def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
-    """Run one of ``jobs``, by default a fog job, and show its result or write it to a new folder."""
+    """Run one of ``jobs``, by default a fog job, and show its result or write it to a folder."""
     jobs = jobs or all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     job = jobs[options.pop("job")]

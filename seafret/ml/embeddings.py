@@ -77,7 +77,7 @@ def hour_vectors(embeddings: DataFrame) -> list[list[float]]:
 
 
 def with_hour_embedding(readings: DataFrame, vectors: list[list[float]]) -> DataFrame:
-    """Add each reading's ``hour_embedding`` out of the ``hour_vectors``, null without a timestamp."""
+    """Add each reading's ``hour_embedding`` from the ``hour_vectors``, null without a time."""
     lookup = constant(vectors, "array<array<double>>")
     return readings.withColumn("hour_embedding", F.get(lookup, pacific_clock().hour))
 

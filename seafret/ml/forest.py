@@ -60,7 +60,7 @@ class ForestModel:
         return forest_probability(array or feature_array(self.scaler.features))
 
     def explanation(self) -> Column:
-        """The ``unit``, ``base_value`` and exact Shapley ``contributions`` of the feature columns."""
+        """The ``unit``, ``base_value`` and exact Shapley ``contributions`` of the features."""
         read_trees, (means, scales) = self._read_trees, self.scaler.as_arrays()
 
         @F.arrow_udf("unit string, base_value double, contributions array<double>")
@@ -137,9 +137,11 @@ def grow_forest(
 
 
 def grow_forests(
-    rows: DataFrame, subsets: Sequence[Column], scaler: Scaler | None = None, depth: int = DEFAULT_DEPTH
+    rows: DataFrame, subsets: Sequence[
+        Column
+    ], scaler: Scaler | None = None, depth: int = DEFAULT_DEPTH
 ) -> list[GrownForest | None]:
-    """``grow_forest`` for the rows of each subset, from one shuffled and cached copy of them all."""
+    """``grow_forest`` for the rows of each subset, from one shuffled and cached copy of all."""
     scaler = scaler or Scaler.from_statistics((), FEATURES)
     classes = (F.array(*(F.count_if(s & (F.col("label") == n)) for n in (0, 1))) for s in subsets)
     n_rows, *class_sizes = rows.agg(F.count("*"), *classes).first()

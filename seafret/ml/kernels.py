@@ -98,8 +98,9 @@ def mean_leaf_share(
 def mean_shapley_values(z: np.ndarray, trees: Iterable[pa.RecordBatch]) -> np.ndarray:
     """Each feature's exact share in how far ``mean_leaf_share`` at a row lies from that at zero.
 
-    A leaf is reached if some ``a`` features keep the row's values and some ``b`` others are zero. By
-    symmetry each of the first gains (a-1)! b! / (a+b)! of the leaf, and likewise the others lose.
+    A leaf is reached if some ``a`` features keep the row's values and some ``b`` others are zero.
+    By symmetry each of the first gains (a-1)! b! / (a+b)! of the leaf, and likewise the others
+    lose.
     """
     sizes = range(z.shape[1] + 1)
     weights = np.array([[a and 1 / (a * math.comb(a + b, a)) for b in sizes] for a in sizes])
@@ -111,11 +112,15 @@ def mean_shapley_values(z: np.ndarray, trees: Iterable[pa.RecordBatch]) -> np.nd
     return total / n_trees
 
 
-def _add_shapley_values(total: np.ndarray, z: np.ndarray, weights: np.ndarray, *tree: np.ndarray) -> None:
+def _add_shapley_values(
+    total: np.ndarray, z: np.ndarray, weights: np.ndarray, *tree: np.ndarray
+) -> None:
     feature, threshold, left, right, share = tree
 
-    def follow(rows: np.ndarray, nodes: np.ndarray, kept: np.ndarray, zeroed: np.ndarray) -> np.ndarray:
-        """The gain and loss below each path, which forks where row and zero first part on a feature."""
+    def follow(
+        rows: np.ndarray, nodes: np.ndarray, kept: np.ndarray, zeroed: np.ndarray
+    ) -> np.ndarray:
+        """The gain and loss below each path, which forks once per feature that tells it apart."""
         a, b = np.bitwise_count(kept), np.bitwise_count(zeroed)
         inner = feature[nodes] >= 0
         sums = share[nodes] * np.array([weights[a, b], weights[b, a]])

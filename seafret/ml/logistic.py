@@ -46,12 +46,13 @@ class LogisticModel:
         return _sigmoid(self.intercept + F.expr(margin))
 
     def explanation(self) -> Column:
-        """The ``unit``, ``base_value`` and exact Shapley ``contributions`` of the feature columns."""
+        """The ``unit``, ``base_value`` and exact Shapley ``contributions`` of the features."""
         weights = constant(self.coefficients, "array<double>")
+        terms = F.zip_with(weights, self.scaler.standardise(), lambda weight, z: weight * z)
         return F.struct(
             F.lit("log_odds").alias("unit"),
             F.lit(self.intercept).alias("base_value"),
-            F.zip_with(weights, self.scaler.standardise(), lambda w, z: w * z).alias("contributions"),
+            terms.alias("contributions"),
         )
 
 
@@ -78,9 +79,10 @@ def fit_logistic(
     member_of = (F.lit(True) if fit.where is None else fit.where.eqNullSafe(True) for fit in fits)
     columns = [f"`{name}`" for name in dict.fromkeys([*names, "label"])]
     with cached(rows.select(*columns, F.array(*member_of).alias("_member_of"))) as narrow:
+        fittable = _statistics_of_fittable(narrow, [] if scaler else names)
         scalers = {
             number: scaler or Scaler.from_statistics(statistics, fits[number].features)
-            for number, statistics in _statistics_of_fittable(narrow, [] if scaler else names).items()
+            for number, statistics in fittable.items()
         }
         points = _Passes(narrow, fits, names, scalers).minimise() if scalers else {}
     return [

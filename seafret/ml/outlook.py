@@ -36,17 +36,23 @@ _TIMELY = ("humidity_percent", "visibility_km", "is_foggy", "foggy_share_3")
 
 
 def daytime_rows(readings: DataFrame) -> DataFrame:
-    """The readings from midnight until the evening, with their trends and that evening's ``label``."""
-    labels = evenings.label_evenings(readings).select(*EVENING_KEY, F.col(LABEL).cast("int").alias("label"))
-    daytime = trends.with_all_trends(readings).where(pacific_clock().minute_of_day < EVENING_MINUTES[0])
-    daytime = daytime.select("reading_id", "timestamp", *EVENING_KEY, *_USUAL)
+    """The readings from midnight until the evening, with their trends and its ``label``."""
+    label = F.col(LABEL).cast("int").alias("label")
+    labels = evenings.label_evenings(readings).select(*EVENING_KEY, label)
+    daytime = (
+        trends.with_all_trends(readings)
+        .where(pacific_clock().minute_of_day < EVENING_MINUTES[0])
+        .select("reading_id", "timestamp", *EVENING_KEY, *_USUAL)
+    )
     return daytime.join(labels, list(EVENING_KEY), "left")
 
 
 def inputs() -> dict[str, Column]:
     """The model's inputs, never null, from ``daytime_rows`` that have their ``hour_embedding``."""
     plain = {
-        f"{name}_input": F.coalesce(F.tanh((F.col(name).cast("double") - usual) / spread), F.lit(0.0))
+        f"{name}_input": F.coalesce(
+            F.tanh((F.col(name).cast("double") - usual) / spread), F.lit(0.0)
+        )
         for name, (usual, spread) in _USUAL.items()
     }
     lateness = (pacific_clock().minute_of_day / EVENING_MINUTES[0]) ** 2

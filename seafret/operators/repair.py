@@ -58,7 +58,7 @@ def days_around(counts: DataFrame, touched: DataFrame, reach: int) -> DataFrame:
 def short_of_rows(
     counts: DataFrame, touched: DataFrame, reach: int, margin: int, last_day: int | None
 ) -> DataFrame:
-    """The ``touched`` station-days whose ``reach`` rows extend beyond ``margin`` days either way."""
+    """The ``touched`` station-days whose ``reach`` rows extend beyond ``margin`` days."""
     day = day_number("local_date")
     by_day = Window.partitionBy("station_id").orderBy(day)
     before, after = (

@@ -19,6 +19,7 @@ ERROR_COLUMNS = ("error_kind", "failed_field", "error")
 
 # More models than this would not fit into the generated code of one stage.
 _MODELS_PER_PASS = 16
+_LINEUPS = "array<struct<version: int, lineup: map<string, string>>>"
 
 # The what-if form assumes steady weather on a November night after a foggy evening. These are the
 # inputs that the features it does not ask for copy, and the constants that the others take.
@@ -98,7 +99,9 @@ def answer_under_versions(
             blank,
         )
     )
-    families = {lineup[f]: f for lineup in lineups.values() for f in (LOGISTIC, FOREST) if f in lineup}
+    families = {
+        lineup[f]: f for lineup in lineups.values() for f in (LOGISTIC, FOREST) if f in lineup
+    }
     masked = {f: F.when(F.col("family") == f, F.col("features")) for f in (LOGISTIC, FOREST)}
     scores = F.array(*(models[name].probability(family) for name, family in families.items()))
     versions = [{"version": version, "lineup": lineup} for version, lineup in lineups.items()]
@@ -107,7 +110,7 @@ def answer_under_versions(
         inputs.withColumns(masked)
         .select(*inputs.drop("features").columns, scores.alias("scores"))
         .distinct()
-        .select("*", F.inline(constant(versions, "array<struct<version: int, lineup: map<string, string>>>")))
+        .select("*", F.inline(constant(versions, _LINEUPS)))
         .select(
             *("source", "input_id", "version"),
             served_by.alias("served_by"),

@@ -58,17 +58,19 @@ class Slices:
         order: Sequence[str],
         reach: int = 1,
         span: int = 0,
+        expected_rows: int | None = None,
     ) -> "Slices":
         """Choose cuts for windows that look at most ``reach`` rows back.
 
         ``order`` must tell the rows of a series apart. If it starts with a timestamp, windows may
         also look ``span`` microseconds back, except ``in_crowded_series``. The plan serves any
         frame that holds these rows, so it can be made on a cheap source and applied later.
+        ``expected_rows`` spares counting them and only affects how long the slices are.
         """
         spark = rows.sparkSession
         keys, order = tuple(keys), tuple(order)
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n_rows = rows.count()
+        n_rows = rows.count() if expected_rows is None else expected_rows
         slice_rows = max(
             settings.MIN_SLICE_ROWS.of(spark),
             n_rows // min(partitions * _SLICES_PER_PARTITION, MAX_SLICES) + 1,

@@ -71,7 +71,8 @@ def clean_rows(files: DataFrame) -> DataFrame:
 
 def as_readings(files: DataFrame) -> DataFrame:
     """One reading per station and time: the last clean line of the file that was fetched last."""
-    newest = corrections.newest_versions(clean_rows(files).withColumn("place", F.struct(*_PLACE)), "place")
+    lines = clean_rows(files).withColumn("place", F.struct(*_PLACE))
+    newest = corrections.newest_versions(lines, "place")
     reading_id = F.xxhash64("place.file_name", "place.line_number")
     return newest.select(reading_id.alias("reading_id"), *CLEAN_COLUMNS)
 

@@ -26,6 +26,7 @@ DESCRIPTION = "Per station and evening: the 7 pm conditions, the fog label and t
 # How many rows before the chosen reading its lag and means depend on.
 REACH = features.MEAN_ROWS - 1
 
+_READINGS_PER_EVENING_READING = 8
 _YESTERDAY_SOURCES = ("temp_c", "dewpoint_c", "humidity_percent", "visibility_km", LABEL)
 
 
@@ -38,7 +39,9 @@ def from_readings(readings: DataFrame) -> DataFrame:
     in_evening = readings.where(fog.in_evening(pacific_clock()))
     needed = in_evening.unionByName(_lead_in(readings), allowMissingColumns=True)
     flagged = stage(needed).withColumn("is_foggy", fog.is_foggy())
-    slices = Slices.plan(in_evening, ["station_id"], READING_ORDER, REACH)
+    # Counting all readings takes only the files' footers, counting those of the evening a scan.
+    expected_rows = readings.count() // _READINGS_PER_EVENING_READING
+    slices = Slices.plan(in_evening, ["station_id"], READING_ORDER, REACH, 0, expected_rows)
     lagged = slices.look_back(flagged, partial(features.row_windows, lag_steps=[1]))
     return from_features(features.add_calendar_context(lagged))
 

@@ -48,7 +48,9 @@ def cross_validate_models(
 
     others = [fold != number for number in range(N_FOLDS)]
     models, forests = concurrently(
-        spark, [partial(fit_logistic, rows, [*map(Fit, others)]), partial(grow_forests, rows, others)]
+        spark, [
+            partial(fit_logistic, rows, [*map(Fit, others)]), partial(grow_forests, rows, others)
+        ]
     )
     folds = itertools.starmap(predict_by_forest, enumerate(forests))
     predictions = reduce(DataFrame.unionByName, folds).select(

@@ -37,7 +37,8 @@ def serve_extended_model(
 ) -> DataFrame:
     """Score the evenings of the raw reports with the 32-feature model fitted on the readings.
 
-    Stores ``extended_answers``, ``rejected_reports`` and each version's AUC in ``extended_quality``.
+    Stores ``extended_answers``, ``rejected_reports`` and each version's AUC in
+    ``extended_quality``.
     """
     workspace = Workspace(spark, out_dir)
     if model_dir:
@@ -62,10 +63,14 @@ def serve_extended_model(
         )
     )
     if model is not None:
-        quality = metrics.compare_columns(answers.dropna(subset="label"), {_EXTENDED: "probability_of_fog"})
+        quality = metrics.compare_columns(
+            answers.dropna(subset="label"), {_EXTENDED: "probability_of_fog"}
+        )
         quality = quality.withColumn("version", F.lit(notes["version"]))
         if (earlier := workspace.table("extended_quality")).exists():
-            quality = quality.unionByName(earlier.read().where(F.col("version") != notes["version"]))
+            quality = quality.unionByName(
+                earlier.read().where(F.col("version") != notes["version"])
+            )
         report(workspace, "extended_quality", quality)
     return answers
 
@@ -79,8 +84,8 @@ def serve_station_models(
 ) -> DataFrame:
     """Score the readings' evenings with their station's own model, or else with the shared one.
 
-    The models are joined to the evenings, so there may be any number. Stores ``station_scores`` and,
-    in ``station_report``, how both kinds do on the labelled evenings that have both.
+    The models are joined to the evenings, so there may be any number. Stores ``station_scores``
+    and, in ``station_report``, how both kinds do on the labelled evenings that have both.
     """
     workspace = Workspace(spark, out_dir)
     if not model_dir:
@@ -113,7 +118,7 @@ def daytime_fog_outlook(
     version: int | None = None,
     serve_from: dt.date = READINGS_TEST_FROM,
 ) -> DataFrame:
-    """Give tonight's chance of fog at every reading before the evening, learning from earlier dates.
+    """Give tonight's chance of fog at every daytime reading, learning from earlier dates.
 
     ``baseline`` is how often fog followed a reading with the same fog flag. Stores
     ``daytime_outlooks`` and, in ``outlook_report``, the AUC and Brier score of both per local hour.
@@ -124,7 +129,9 @@ def daytime_fog_outlook(
     if model_dir:
         model, notes = _load(Workspace(spark, model_dir), _OUTLOOK, version)
     else:
-        vectors = hour_vectors(learn_hour_embeddings(readings.where(pacific_clock().date < serve_from)))
+        vectors = hour_vectors(
+            learn_hour_embeddings(readings.where(pacific_clock().date < serve_from))
+        )
         earlier = rows.where((F.col("local_date") < serve_from) & F.isnotnull("label"))
         model, notes = _train_outlook(workspace, earlier, vectors)
 

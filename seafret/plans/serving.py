@@ -89,7 +89,7 @@ def explain_forecasts(
     model_dir: str | None = None,
     version: int | None = None,
 ) -> DataFrame:
-    """Store each feature's exact Shapley value in every archived evening's prediction by each model.
+    """Store each feature's exact Shapley value in every model's prediction of each evening.
 
     A feature that is left out takes the model's saved mean.
     """

@@ -83,7 +83,8 @@ def publish_catalog_tables(
     else:
         readings = spark.read.parquet(source) if "/" in source else spark.table(source)
     workspace = Workspace(spark, out_dir)
-    names = {n: catalog.qualified(spark, database, n) for n in _build(workspace, readings, READING_ORDER)}
+    tables = _build(workspace, readings, READING_ORDER)
+    names = {name: catalog.qualified(spark, database, name) for name in tables}
     for name, full_name in names.items():
         catalog.publish(workspace.table(name), full_name)
     return reduce(DataFrame.union, (catalog.dictionary(spark, name) for name in names.values()))
@@ -140,8 +141,9 @@ def refresh_training_table(
     """Apply the loads that ``live_training`` has not seen, repairing only the days they change.
 
     A reading is new if its load time or its id exceeds all that were applied, so a load may arrive
-    in parts. Without a stored table, one is first built from the loads before ``first_build_until``.
-    Returns the updated rows, each with whether that first build had it and its label there.
+    in parts. Without a stored table, one is first built from the loads before
+    ``first_build_until``. Returns the updated rows, each with whether that first build had it and
+    its label there.
     """
     workspace = Workspace(spark, out_dir)
     readings = read_table(spark, data_dir, "readings")

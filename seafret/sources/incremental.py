@@ -32,8 +32,8 @@ class IncrementalTable(Table):
 
     An update looks for its keys only in the partitions that its rows fall into, so rows that share
     a key must share their position. It rewrites the partitions in which it replaces a row and
-    appends to the others. A partition that outgrows twice ``partitionRows`` is split, so a thin feed
-    has many days per partition and a dense one many partitions per day, whatever came first.
+    appends to the others. A partition that outgrows twice ``partitionRows`` is split, so a thin
+    feed has many days per partition and a dense one many partitions per day, whatever came first.
 
     Updates may carry a rising ``progress`` number, such as a micro-batch id. It is published
     together with the rows, and an update whose number has been reached is skipped. That makes a

@@ -62,8 +62,9 @@ def stream_landed(spark: SparkSession, folder: str) -> DataFrame:
 def read_in_pieces(files: DataFrame, n_head_lines: int) -> DataFrame:
     """The listed ``files`` in pieces of whole lines, so that no task holds more than a piece.
 
-    Each ``body`` starts with its file's first ``n_head_lines`` and so reads like a small file, whose
-    further lines lie ``line_offset`` lines later in the real one. An empty file is one empty piece.
+    Each ``body`` starts with its file's first ``n_head_lines`` and so reads like a small file,
+    whose further lines lie ``line_offset`` lines later in the real one. An empty file is one empty
+    piece.
     """
     piece_bytes = settings.LARGE_FILE_BYTES.of(files.sparkSession)
 
@@ -81,7 +82,9 @@ def read_in_pieces(files: DataFrame, n_head_lines: int) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [], 0
-        for piece in (one for batch in batches for file in batch.to_pylist() for one in pieces(file)):
+        for piece in (
+            one for batch in batches for file in batch.to_pylist() for one in pieces(file)
+        ):
             held.append(piece)
             n_held += len(piece["body"])
             if n_held > piece_bytes:

@@ -85,11 +85,14 @@ def stream_reports_to_forecasts(
     """
     workspace = Workspace(spark, out_dir)
     models = load_models(spark, model_dir or data_dir, version, [LOGISTIC, FOREST])
-    warehouse, upkeep = timed_table(workspace, "observations"), TrainingUpkeep(workspace, "observed_training")
+    warehouse = timed_table(workspace, "observations")
+    upkeep = TrainingUpkeep(workspace, "observed_training")
     forecasts = station_day_table(workspace, "evening_forecasts")
     quarantine = Quarantine(workspace, "forecast_quarantine")
     if not warehouse.exists():
-        seed = corrections.as_warehouse_rows(read_table(spark, data_dir, "readings"), "reading_id", corrections.KEPT)
+        seed = corrections.as_warehouse_rows(
+            read_table(spark, data_dir, "readings"), "reading_id", corrections.KEPT
+        )
         warehouse.merge(seed, OBSERVATION_KEY, corrections.prefer_reports)
 
     def as_forecasts(changed: DataFrame) -> DataFrame:
@@ -97,7 +100,9 @@ def stream_reports_to_forecasts(
 
     def update(reports: DataFrame, batch_id: int) -> None:
         quarantine.append(cleaning.unmergeable(reports), batch_id)
-        news = corrections.as_warehouse_rows(cleaning.clean(reports), "report_id", corrections.INSERTED)
+        news = corrections.as_warehouse_rows(
+            cleaning.clean(reports), "report_id", corrections.INSERTED
+        )
         warehouse.merge(news, OBSERVATION_KEY, corrections.prefer_reports, batch_id)
         readings = warehouse.read().withColumnRenamed("source_id", "reading_id")
         changed = checkpointed(upkeep.corrected_rows(readings, news, batch_id))

@@ -48,17 +48,21 @@ class Retrainer:
         if folders != self._settled_folders:
             rows = complete_rows(self._training.table.read())
             digest = F.hex(F.bit_xor(F.xxhash64(*TRAINING_COLUMNS)))
-            n_evenings, last_date, digest = rows.agg(F.count("*"), F.max("local_date"), digest).first()
+            n_evenings, last_date, digest = rows.agg(
+                F.count("*"), F.max("local_date"), digest
+            ).first()
             if digest != self._digest_at_last_fit():
                 self._retrain(rows, n_evenings, last_date, digest)
         self._settled_folders = folders
 
     def answer(self, validated: DataFrame) -> DataFrame:
-        """Answer with the serving version, whatever a request names; before the first, ``PENDING``."""
+        """Answer with the serving version, whatever a request names, or else as ``PENDING``."""
         serving = self._serving()
         model = serving and self._store.load(serving.model_name, serving.version)
         if not serving:
-            validated = validated.fillna({"error_kind": PENDING, "error": "No model is trained yet"})
+            validated = validated.fillna(
+                {"error_kind": PENDING, "error": "No model is trained yet"}
+            )
         return validated.select(
             "request_id",
             "received_at",
@@ -106,7 +110,9 @@ class Retrainer:
             if self._store.details().get(name, {}).get("digest") != digest:
                 self._store.save(name, model, auc=aucs[name], n_evenings=n_evenings, digest=digest)
             version = self._store.details()[name]["version"]
-            entries.append((version, name, now, last_date, n_evenings, aucs[name], name == winner, digest))
+            entries.append(
+                (version, name, now, last_date, n_evenings, aucs[name], name == winner, digest)
+            )
         listed = small_frame(self._spark, entries, _VERSION_SCHEMA)
         if serving:
             stays = F.col("is_serving") & F.lit(winner == _INCUMBENT)

@@ -65,11 +65,14 @@ def stream_model_retraining(
 
     Every version is saved and listed in ``model_versions`` with its AUC and date. Returns one
     answer per request, with the name, version and AUC of the model that was serving at the time. A
-    valid request that comes before the first model waits in ``pending_requests`` until there is one.
+    valid request that comes before the first model waits in ``pending_requests`` until there is
+    one.
     """
     workspace = Workspace(spark, out_dir)
     trainer = Retrainer(workspace)
-    answers, pending = (request_table(workspace, n) for n in ("best_model_answers", "pending_requests"))
+    answers, pending = (
+        request_table(workspace, n) for n in ("best_model_answers", "pending_requests")
+    )
     answer_once, answering = _answer_once(answers, trainer.answer), threading.Lock()
 
     def take_readings(batch: DataFrame, batch_id: int) -> None:

@@ -82,7 +82,7 @@ class TrainingUpkeep:
         self.table.upsert(changed, EVENING_KEY, until, existing_evenings)
 
     def corrected_rows(self, readings: DataFrame, arrivals: DataFrame, progress: int) -> DataFrame:
-        """The rows to ``upsert`` now that ``arrivals`` have joined or replaced some ``readings``."""
+        """The rows to ``upsert`` now that ``arrivals`` have joined or replaced ``readings``."""
         if not self.table.exists():
             self._counts.append(repair.count_by_day(readings), progress)
             return training.from_readings(readings)
@@ -134,10 +134,12 @@ def _features_within_reach_of_news(rows: DataFrame) -> DataFrame:
 
 
 def _days_around(day_counts: IncrementalTable, arrivals: DataFrame, reach: int) -> DataFrame:
-    """``repair.days_around``, reading far from the arrivals only for stations that seldom report."""
+    """``repair.days_around``, reading far from the arrivals only for sparse stations."""
     touched = checkpointed(repair.count_by_day(arrivals))
     counts = day_counts.read_near(touched, MARGIN_DAYS)
-    sparse = checkpointed(repair.short_of_rows(counts, touched, reach, MARGIN_DAYS, day_counts.last_day))
+    sparse = checkpointed(
+        repair.short_of_rows(counts, touched, reach, MARGIN_DAYS, day_counts.last_day)
+    )
     if not sparse.isEmpty():
         histories = day_counts.read_near(sparse, None).join(sparse, "station_id", "left_semi")
         counts = counts.join(sparse, "station_id", "left_anti").unionByName(histories)

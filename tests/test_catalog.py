@@ -8,7 +8,9 @@ from tests.rows import frame, pacific, reading
 
 def test_names_give_the_newest_complete_build(spark, sample_dir, out_dir, tmp_path):
     spark.sql(f"CREATE DATABASE fog LOCATION '{tmp_path}'")
-    few = frame(spark, "readings", [reading(pacific("2024-01-01 19:00")), reading(None, temp_f=None)])
+    few = frame(
+        spark, "readings", [reading(pacific("2024-01-01 19:00")), reading(None, temp_f=None)]
+    )
     few.write.saveAsTable("fog.few")
     described = warehouse.publish_catalog_tables(spark, sample_dir, out_dir, "fog.few", "fog")
     temp = described.where("table_name = 'staging' AND column_name = 'temp_f'").first()
@@ -19,7 +21,9 @@ def test_names_give_the_newest_complete_build(spark, sample_dir, out_dir, tmp_pa
         warehouse.publish_catalog_tables(spark, sample_dir, out_dir, database="fog")
     assert spark.sql("SELECT * FROM fog.staging").count() == 2
 
-    warehouse.publish_catalog_tables(spark, "unused", out_dir, f"{sample_dir}/readings.parquet", "fog")
+    warehouse.publish_catalog_tables(
+        spark, "unused", out_dir, f"{sample_dir}/readings.parquet", "fog"
+    )
     assert_matches_sql(spark.sql("SELECT * FROM fog.training"), sample_dir, "training_table")
     predictions = modelling.train_logistic(spark, "unused", training_table="fog.training")
     assert predictions.count() == spark.table("fog.training").dropna().count()

@@ -54,7 +54,9 @@ def test_the_download_fetched_last_wins(cramped_spark, tmp_path, data_dir, out_d
     evening = {"station": "MÜ N+", "valid": "2024-01-04 03:00", "relh": "90", "vsby": "1"}
     corrected = report_line(**evening, tmpf="41", skyc1="OVC", skyl1="200")
     # The later file sorts first by name, and is long enough to be read in several pieces.
-    bodies = {3: [report_line(**evening)], 1: [report_line()] * 50 + [corrected, report_line(valid="")]}
+    bodies = {
+        3: [report_line(**evening)], 1: [report_line()] * 50 + [corrected, report_line(valid="")]
+    }
     attempts = [
         download(station_file(lines), station="MÜ N+", range_start=dt.date(2024, 1, start))
         for start, lines in bodies.items()

@@ -103,14 +103,20 @@ def test_station_zones_are_broadcast_only_below_the_size_limit(plan, spark, cram
 def test_the_extract_is_summed_per_station_and_time_before_any_join(plan, cramped_spark, odd_dir):
     text = plan(ingest.station_range_extract(cramped_spark, odd_dir))
     after_join = steps(text)[steps(text).index("SortMergeJoin") :]
-    assert "HashAggregate" not in after_join and re.search(r"hashpartitioning\(station#\d+, _g", text)
+    assert "HashAggregate" not in after_join and re.search(
+        r"hashpartitioning\(station#\d+, _g", text
+    )
 
 
 def test_a_station_brings_one_row_per_quarter_hour_to_the_zone_join(cramped_spark, monkeypatch):
     seconds = [reading(utc("2024-01-02 03:00") + dt.timedelta(seconds=n)) for n in range(3600)]
     readings, joined = frame(cramped_spark, "readings", seconds), []
-    stations = frame(cramped_spark, "stations", [{"station_id": "A", "time_zone": "America/Denver"}])
+    stations = frame(
+        cramped_spark, "stations", [{"station_id": "A", "time_zone": "America/Denver"}]
+    )
     join = type(readings).join
-    monkeypatch.setattr(type(readings), "join", lambda rows, *on: joined.append(rows) or join(rows, *on))
+    monkeypatch.setattr(
+        type(readings), "join", lambda rows, *on: joined.append(rows) or join(rows, *on)
+    )
     assert evenings.label_by_station_zone(readings, stations).first().total_valid_points == 3600
     assert [rows.count() for rows in joined] == [4]

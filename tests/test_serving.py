@@ -61,7 +61,9 @@ def test_shapley_values_are_those_of_all_coalitions():
     def shapley(feature):
         others = set(range(n)) - {feature}
         coalitions = (kept for size in range(n) for kept in combinations(others, size))
-        return sum((worth([*c, feature]) - worth(c)) / n / math.comb(n - 1, len(c)) for c in coalitions)
+        return sum(
+            (worth([*c, feature]) - worth(c)) / n / math.comb(n - 1, len(c)) for c in coalitions
+        )
 
     expected = np.column_stack([shapley(feature) for feature in range(n)])
     assert_allclose(kernels.mean_shapley_values(z, trees), expected, atol=1e-12)
@@ -72,7 +74,9 @@ def test_contributions_add_up_to_each_models_output(spark, odd_dir):
     scores = as_pandas(run_sql(odd_dir, statement("score_archive")), [*EVENING_KEY, "model_name"])
     contributions = np.stack(rows.contributions)
     output = rows.base_value + contributions.sum(axis=1)
-    assert_allclose(output.where(rows.unit == "probability", 1 / (1 + np.exp(-output))), scores.probability)
+    assert_allclose(
+        output.where(rows.unit == "probability", 1 / (1 + np.exp(-output))), scores.probability
+    )
     assert_allclose(rows.probability, scores.probability)
     assert rows.top_feature.tolist() == [FEATURES[n] for n in np.abs(contributions).argmax(axis=1)]
 
@@ -86,9 +90,15 @@ def test_stations_are_served_by_their_own_saved_models(spark, sample_dir, out_di
         if len(history) >= 30 and history.label.nunique() == 2:
             assert_allclose(own.probability, ExactLogistic(history).probability(own), atol=1e-4)
         else:
-            assert (own.model_used == "shared").all() and own.probability.equals(own.shared_probability)
+            assert (own.model_used == "shared").all() and own.probability.equals(
+                own.shared_probability
+            )
     contested = rows[(rows.model_used == "station") & rows.label.notna()]
-    aucs = dict(Workspace(spark, out_dir).table("station_report").read().select("model_name", "auc").collect())
+    aucs = dict(
+        Workspace(spark, out_dir).table("station_report").read().select(
+            "model_name", "auc"
+        ).collect()
+    )
     assert aucs["station"] == pytest.approx(pair_auc(contested.label, contested.probability))
     assert_same_rows(forecasting.serve_station_models(spark, sample_dir, None, out_dir, 1), served)
 
@@ -97,7 +107,8 @@ def test_the_extended_model_is_fitted_on_readings_and_serves_reports(spark, samp
     features = [*FEATURES, *TREND_FEATURES]
     served = forecasting.serve_extended_model(spark, sample_dir, out_dir)
     training = complete_evenings(sample_dir, statement("extended_training"))
-    reports = f"SELECT DISTINCT report_id AS reading_id, *, NULL AS loaded_at FROM ({statement('clean_reports')})"
+    clean = statement("clean_reports")
+    reports = f"SELECT DISTINCT report_id AS reading_id, *, NULL AS loaded_at FROM ({clean})"
     sql = f"WITH readings AS ({reports}) FROM ({statement('extended_training')})"
     rows, evenings = as_pandas(served), as_pandas(run_sql(sample_dir, sql))
     blanks = evenings[features].isna()
@@ -110,17 +121,22 @@ def test_the_extended_model_is_fitted_on_readings_and_serves_reports(spark, samp
     assert_same_rows(forecasting.serve_extended_model(spark, sample_dir, model_dir=out_dir), served)
 
 
-def test_the_outlook_beats_its_baseline_and_ignores_later_readings(spark, sample_dir, data_dir, out_dir):
+def test_the_outlook_beats_its_baseline_and_ignores_later_readings(
+    spark, sample_dir, data_dir, out_dir
+):
     rows = as_pandas(forecasting.daytime_fog_outlook(spark, sample_dir, out_dir), ["reading_id"])
     judged = rows.dropna()
     assert rows.probability.between(0, 1).all()
-    assert ((judged.probability - judged.label) ** 2).mean() < ((judged.baseline - judged.label) ** 2).mean()
+    briers = (judged[["probability", "baseline"]].sub(judged.label, axis=0) ** 2).mean()
+    assert briers.probability < briers.baseline
     report = Workspace(spark, out_dir).table("outlook_report").read()
     assert {row.local_hour for row in report.collect()} == set(range(19))
 
     so_far = run_sql(sample_dir, "FROM readings WHERE timestamp < '2024-07-15 20:00:00+00'")
     deliver(data_dir, "readings", so_far.to_pylist())
-    early = as_pandas(forecasting.daytime_fog_outlook(spark, data_dir, model_dir=out_dir), ["reading_id"])
+    early = as_pandas(
+        forecasting.daytime_fog_outlook(spark, data_dir, model_dir=out_dir), ["reading_id"]
+    )
     assert 0 < len(early) < len(rows)
     assert_allclose(early.probability, rows[rows.reading_id.isin(early.reading_id)].probability)
 

@@ -177,8 +177,12 @@ def test_retraining_saves_versions_and_answers_with_the_serving_one(
     assert saved[serving.model_name]["auc"] == serving.auc
 
 
-def test_an_early_request_waits_for_a_model_and_one_corrected_evening_retrains(spark, data_dir, out_dir):
-    sensors = ("dewpoint_f", "wind_speed_kt", "wind_direction_deg", "altimeter_inhg", "precip_1hr_in")
+def test_an_early_request_waits_for_a_model_and_one_corrected_evening_retrains(
+    spark, data_dir, out_dir
+):
+    sensors = (
+        "dewpoint_f", "wind_speed_kt", "wind_direction_deg", "altimeter_inhg", "precip_1hr_in"
+    )
     times = [pacific("2024-04-01 19:00") + dt.timedelta(days=n) for n in range(60)]
     history = [
         (foggy_reading if n % 3 else reading)(time, **dict.fromkeys(sensors, float(n % 3)))
@@ -213,7 +217,9 @@ def test_reports_add_change_and_remove_forecasts_despite_stops(spark, data_dir,
     deliver(data_dir, "raw_reports", [evening(10 + day, day) for day in (2, 3, 4, 5, 7, 8)])
     assert job().where("is_latest").first().local_date.day == 8
     corrections = [evening(20, 3, relh="M"), evening(21, 8, relh="M"), evening(22, 6, tmpf="32")]
-    deliver(data_dir, "raw_reports", [*corrections, evening(1, 5, relh="M"), evening(23, 5, tmpf="T")])
+    deliver(
+        data_dir, "raw_reports", [*corrections, evening(1, 5, relh="M"), evening(23, 5, tmpf="T")]
+    )
     forecasts = run_with_a_stop_after_every_step(job)
     assert_matches_sql(forecasts, data_dir, "stream_reports_to_forecasts")
     scored = {row.local_date.day: row.failed_field is None for row in forecasts.collect()}

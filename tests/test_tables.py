@@ -90,7 +90,9 @@ def test_a_dense_feed_is_split_by_time_of_day_so_a_batch_reads_little_of_it(cram
 
 def test_partitions_split_as_they_grow_whatever_the_first_batch_was(cramped_spark, out_dir):
     minutes = cramped_spark.range(0, 20_000, 10).select(
-        F.timestamp_seconds(1_700_000_000 + 60 * F.col("id")).alias("timestamp"), F.col("id").alias("n")
+        F.timestamp_seconds(
+            1_700_000_000 + 60 * F.col("id")
+        ).alias("timestamp"), F.col("id").alias("n")
     )
     table = incremental.timed_table(Workspace(cramped_spark, out_dir), "growing")
     for batch in ("n = 0", "n BETWEEN 1 AND 2500", "n > 2500"):

@@ -67,7 +67,9 @@ def test_a_load_that_arrives_in_two_files_is_applied_whole_from_nearby_counts(
     spark, data_dir, out_dir, monkeypatch
 ):
     times = [pacific("2020-01-01 19:00") + dt.timedelta(days=n) for n in range(0, 1500, 3)]
-    rows = [reading(time, reading_id=n, loaded_at=utc("2024-03-01")) for n, time in enumerate(times)]
+    rows = [
+        reading(time, reading_id=n, loaded_at=utc("2024-03-01")) for n, time in enumerate(times)
+    ]
     deliver(data_dir, "readings", rows[:-1])
     warehouse.refresh_training_table(spark, data_dir, out_dir)
 
