@@ -152,6 +152,8 @@ def _search_cells(coded: DataFrame, search: CodeSearch) -> DataFrame:
         visits.withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .select(*coded.columns, "cell", "block", *tile)
+        # Spark would otherwise keep the join's partitioning, and all tiles of a cell in one task.
+        .repartition(*cell, "low", "high")
         .groupBy(*cell, "low", "high")
         .applyInArrow(lambda rows: _search_tile(rows, search), "node long, root long, n_links long")
     )

@@ -105,8 +105,9 @@ def drop_near_duplicates(
     The row with the smallest doc_id stays; of several with that id, one does.
     """
     groups = _groups(docs, similarity, chunk_shingles)
+    # Stored, or the aggregate would keep Spark from splitting a large group in the join before it.
     staying = (
-        groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+        stored(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
         .groupBy("root", "doc_id")
         .agg(F.min("fingerprint").alias("fingerprint"))
         .select(F.struct("doc_id", "fingerprint").alias("key"))
