@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from seafret.llm.string_kernel import spell
-from seafret.llm.words import gram_hashes, offsets_of, owners_of, places_of, scramble
+from seafret.llm.words import gram_hashes, offsets_of, owners_of, places_of, portions, scramble
 
 _FRAGMENT_LENGTHS = (3, 5, 16)
 # A word or fragment can point to toxicity only if toxic texts hold it this many times as often.
@@ -16,6 +16,7 @@ _MIN_ODDS = 4
 # Texts that one stronger cue accounts for may be copies, so together they count as this many.
 _EXPLAINED_TEXTS = 2
 _NO_EVIDENCE = -50.0
+_LETTERS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -32,13 +33,13 @@ class _Cue:
 def blame_words(
     vocabulary: pa.Array, codes: np.ndarray, owners: np.ndarray, toxic: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, the number of toxic texts that it accounts for and of clean texts that hold it.
+    """For each word, how many toxic texts it accounts for and how many clean texts hold it.
 
     Occurrence ``i`` is word ``codes[i]`` in text ``owners[i]``. A word that recurs in toxic texts
     and holds a cue is to blame for all of them. Each other toxic text spreads its blame over its
     words by their evidence, and the most telling of them keeps as much as it stands out.
     """
-    words, owners = _distinct_pairs(codes, owners, len(toxic))
+    words, owners = _distinct_pairs(codes, owners)
     n_toxic = np.bincount(words[toxic[owners]], minlength=len(vocabulary))
     n_clean = np.bincount(words[~toxic[owners]], minlength=len(vocabulary))
     suspect = (n_toxic > _MIN_ODDS * n_clean) & (pc.utf8_length(vocabulary).to_numpy() > 0)
@@ -63,28 +64,42 @@ def blame_words(
 def _weigh_fragments(
     vocabulary: pa.Array, n_clean: np.ndarray, words: np.ndarray, owners: np.ndarray, prior: float
 ) -> tuple[np.ndarray, list[_Cue]]:
-    """The evidence of each word's most telling run of letters, and the runs with positive evidence."""
-    letters, offsets = spell(vocabulary)
-    sizes, word_of = np.diff(offsets)[words], owners_of(offsets)
-    charged = np.repeat(offsets[words], sizes) + places_of(offsets_of(sizes))
+    """The evidence of each word's most telling run of letters, and all runs that are cues."""
+    suspects, which = np.unique(words, return_inverse=True)
+    letters, offsets = spell(vocabulary.take(suspects))
+    sizes, word_of = np.diff(offsets)[which], suspects[owners_of(offsets)]
+    charged = np.repeat(offsets[which], sizes) + places_of(offsets_of(sizes))
     best, cues = np.full(len(vocabulary), _NO_EVIDENCE), []
     for length in _FRAGMENT_LENGTHS:
         hashes = gram_hashes(scramble(letters), offsets, length)
-        fragments = np.unique(hashes, return_inverse=True)[1]
-        in_suspects = fragments[charged]
-        held, holders = _distinct_pairs(in_suspects, np.repeat(owners, sizes), owners.max() + 1)
-        against = np.bincount(fragments, n_clean[word_of])
-        support = np.bincount(held, minlength=len(against))
-        n_rivals = np.count_nonzero(support)
-        evidence = _evidence(support, against, n_rivals, prior)
+        hashes, fragments = np.unique(hashes, return_inverse=True)
+        held, texts = _distinct_pairs(fragments[charged], np.repeat(owners, sizes))
+        spelt, bearers = _distinct_pairs(fragments, word_of)
+        against = _count_in_clean(hashes, length, vocabulary, n_clean)
+        evidence = _evidence(np.bincount(held), against, len(hashes), prior)
         np.maximum.at(best, word_of, evidence[fragments])
         for cue in np.flatnonzero(evidence > 0):
-            texts = set(holders[slice(*held.searchsorted([cue, cue + 1]))].tolist())
-            bearers = word_of[charged[in_suspects == cue]]
-            cues.append(_Cue(evidence[cue], n_rivals, against[cue], texts, bearers))
+            ends = np.int32([cue, cue + 1])
+            own_texts = set(texts[slice(*held.searchsorted(ends))].tolist())
+            own_words = bearers[slice(*spelt.searchsorted(ends))]
+            cues.append(_Cue(evidence[cue], len(hashes), against[cue], own_texts, own_words))
     return best, cues
 
 
+def _count_in_clean(
+    fragments: np.ndarray, length: int, vocabulary: pa.Array, n_clean: np.ndarray
+) -> np.ndarray:
+    """How often the clean texts' words hold each of the ascending ``fragments``."""
+    counts = np.zeros(len(fragments))
+    for part in portions(vocabulary, _LETTERS_AT_ONCE):
+        letters, offsets = spell(vocabulary[part])
+        hashes = gram_hashes(scramble(letters), offsets, length)
+        places = fragments[:-1].searchsorted(hashes)
+        weights = np.repeat(n_clean[part], np.diff(offsets)) * (fragments[places] == hashes)
+        counts += np.bincount(places, weights, len(fragments))
+    return counts
+
+
 def _evidence(n_toxic: np.ndarray, n_clean: np.ndarray, n_rivals: int, prior: float) -> np.ndarray:
     """A log-likelihood ratio, less what the best of ``n_rivals`` fragments would gain by chance."""
     share = (n_toxic + prior / 10) / (n_toxic + n_clean + 1 / 10)
@@ -103,8 +118,9 @@ def _independent(cues: list[_Cue], prior: float) -> list[_Cue]:
     return accepted
 
 
-def _distinct_pairs(
-    items: np.ndarray, owners: np.ndarray, n_owners: int
-) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(items.astype(np.int64) * n_owners + owners)
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], n_owners)
+def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = firsts.astype(np.int64) << 32
+    pairs += seconds
+    pairs.sort()
+    pairs = np.append(pairs[:1], pairs[1:][pairs[1:] != pairs[:-1]])
+    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)

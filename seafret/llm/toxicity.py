@@ -2,7 +2,8 @@
 
 A sentence is as toxic as its worst word, and a document as its worst sentence, so one insult counts
 the same in a text of any length. Labels mark whole sentences or documents. Training therefore first
-picks the words that account for the toxic ones, then separates them from all words of the clean ones.
+picks the words that account for the toxic ones, then separates them from all words of the clean
+ones.
 """
 
 from dataclasses import dataclass
@@ -24,9 +25,10 @@ LANDMARKS = 512
 
 _SLOPE = 4.0
 _COST = 10.0
-# A made-up disguise of an insult weighs this share of the insult itself.
-_DISGUISE_WEIGHT = 0.1
-_LONGEST_DISGUISED = 20
+# A word weighs as much as the texts that hold it, up to a limit; a made-up one less than a text.
+_MAX_WEIGHT = 30
+_MADE_UP_WEIGHT = 0.5
+_LONGEST_MADE_UP = 20
 _MINING_PASSES = 3
 _WORDS_PER_PASS = 1500
 
@@ -73,6 +75,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, n_landmarks: int = LANDMARKS) -> Tox
     """Fit on ``texts``, adding the clean words that the model finds worst pass by pass."""
     random = np.random.default_rng(0)
     vocabulary, codes, owners = _plain_words(texts)
+    pa.default_memory_pool().release_unused()
     blame, n_clean = blame_words(vocabulary, codes, owners, toxic)
     if not blame.any():
         return ToxicityModel(WordClassifier(np.empty(0, np.int64), np.empty(0)))
@@ -88,9 +91,11 @@ def fit(texts: pa.Array, toxic: np.ndarray, n_landmarks: int = LANDMARKS) -> Tox
     others = clean.take(random.permutation(lookalikes)[: n_landmarks - len(near)])
     space = Nystroem(pa.concat_arrays([near, others]))
 
-    disguised, origins = _with_insertions(near)
-    rows = space.coordinates(pa.concat_arrays([insults, disguised]))
-    signs, n_texts = np.ones(len(rows)), np.append(blame, _DISGUISE_WEIGHT * blame[origins])
+    certain = [word[:_LONGEST_MADE_UP] for word in insults.filter(blame >= 1).to_pylist()]
+    disguises, decoys = _disguises(certain), _decoys(certain, random)
+    rows = space.coordinates(pa.concat_arrays([insults, disguises, decoys]))
+    signs = np.repeat([1.0, -1.0], [len(rows) - len(decoys), len(decoys)])
+    n_texts = np.append(blame, np.full(len(rows) - len(blame), _MADE_UP_WEIGHT))
     unused = np.ones(len(clean), bool)
     for _ in range(_MINING_PASSES):
         ranked = np.argsort(-classifier.margins(clean), kind="stable")
@@ -99,7 +104,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, n_landmarks: int = LANDMARKS) -> Tox
         rows = np.vstack([rows, space.coordinates(clean.take(hardest))])
         signs = np.concatenate([signs, -np.ones(len(hardest))])
         n_texts = np.concatenate([n_texts, n_clean[hardest]])
-        classifier = space.classifier(fit_svm(rows, signs, _COST * np.minimum(n_texts, n_texts**0.5)))
+        costs = _COST * np.minimum(n_texts, _MAX_WEIGHT)
+        classifier = space.classifier(fit_svm(rows, signs, costs))
     return ToxicityModel(classifier)
 
 
@@ -120,12 +126,23 @@ def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return plain.dictionary, plain.indices.take(spelt.indices).to_numpy(), owners[begins[:-1]]
 
 
-def _with_insertions(words: pa.Array) -> tuple[pa.Array, list[int]]:
-    """The first words with a stray character at each place, and which word each came from."""
+def _disguises(words: list[str]) -> pa.Array:
+    """The first words with a stray character at each place, which leaves them insults."""
+    ways = (f"{word[:cut]}*{word[cut:]}" for word in words for cut in range(1, len(word)))
+    return pa.array(list(islice(ways, _WORDS_PER_PASS // 4)), pa.string())
+
+
+def _decoys(words: list[str], random: np.random.Generator) -> pa.Array:
+    """Random words that share just three letters with an insult, as unseen clean words may."""
+    letters = list("".join(words))
+
+    def noise(length: int) -> str:
+        return "".join(random.choice(letters, length))
+
     ways = (
-        (f"{word[:cut]}*{word[cut:]}", number)
-        for number, word in enumerate(words.to_pylist())
-        for cut in range(1, min(len(word), _LONGEST_DISGUISED) + 1)
+        noise(at) + word[at : at + 3] + noise(len(word) - at - 3)
+        for word in words
+        for at in range(len(word) - 2)
+        if len(word) > 4
     )
-    disguised, origins = zip(*islice(ways, _WORDS_PER_PASS))
-    return pa.array(disguised), list(origins)
+    return pa.array(list(islice(ways, _WORDS_PER_PASS // 4)), pa.string())
