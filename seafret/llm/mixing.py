@@ -26,7 +26,7 @@ Pattern = tuple[Source, ...]
 
 MAX_EPOCHS = 3
 MAX_PATTERNS = 1_000_000
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 4096
 
 # The cost per unit rises in so many equal steps during one pass over a pattern.
 _STEPS_PER_EPOCH = 8
