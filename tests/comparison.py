@@ -8,18 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from seafret.jobs import statement
-from seafret.schemas import TABLE_SCHEMAS
 
 
 def run_sql(data_dir, sql: str) -> pa.Table:
     """Run ``sql`` in DuckDB over the tables that ``data_dir`` holds."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'Asia/Kathmandu'")
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = f"{path}/*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
