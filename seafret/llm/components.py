@@ -14,12 +14,12 @@ def connected_roots(links: DataFrame) -> DataFrame:
     generation of these parents and moves the other links up to the parents, so even a chain takes
     few passes. Only aggregates and joins that Spark can split are used; no task holds a component.
     """
-    edges = _ordered(links.withColumn("moved", F.lit(True)))
+    edges = stored(_ordered(links.withColumn("moved", F.lit(True))))
     while not edges.where("moved").isEmpty():
-        parents = stored(edges.groupBy("node").agg(F.min("root").alias("parent")))
+        parents = stored(edges.groupBy("node").agg(F.min("root").alias("parent")), size_of=edges)
         grandparents = parents.toDF("root", "grandparent")
         is_hook = F.col("root") == F.col("parent")
-        edges = _ordered(
+        moved_up = _ordered(
             edges.join(parents, "node")
             .join(grandparents, "root", "left")
             .select(
@@ -28,6 +28,7 @@ def connected_roots(links: DataFrame) -> DataFrame:
                 (~is_hook | F.col("grandparent").isNotNull()).alias("moved"),
             )
         )
+        edges = stored(moved_up, size_of=edges)
     return edges.drop("moved")
 
 
@@ -56,4 +57,4 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
 def _ordered(edges: DataFrame) -> DataFrame:
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     proper = edges.where(F.col("node") != F.col("root"))
-    return stored(proper.groupBy(*ends).agg(F.bool_or("moved").alias("moved")))
+    return proper.groupBy(*ends).agg(F.bool_or("moved").alias("moved"))

@@ -122,12 +122,12 @@ def _groups(docs: DataFrame, similarity: Similarity, chunk_shingles: int) -> Dat
     members = stored(texts.select("doc_id", "fingerprint", F.octet_length("text").alias("n_bytes")))
     space = KeySpace.for_corpus(members.agg(F.sum("n_bytes")).first()[0], np.uint32)
     nodes = stored(_nodes(texts.drop("doc_id"), similarity, space))
-    blocks = stored(_blocks(nodes, chunk_shingles))
+    blocks = stored(_blocks(nodes, chunk_shingles), size_of=nodes)
 
     roots = connected_roots(_search(_within_chunks(blocks), nodes, similarity))
     split = blocks.where(F.col("n_chunks") > 1)
     if not split.isEmpty():
-        tiles = _across_chunks(stored(with_roots(split, roots)), chunk_shingles)
+        tiles = _across_chunks(stored(with_roots(split, roots), size_of=split), chunk_shingles)
         roots = connected_roots(roots.unionByName(_search(tiles, nodes, similarity)))
 
     members = members.join(nodes.select("fingerprint", "node", "n_shingles"), "fingerprint")
@@ -210,12 +210,13 @@ def _blocks(nodes: DataFrame, chunk_shingles: int) -> DataFrame:
     can_link = ((F.count("*") > 1) & F.bool_or("in_core")).alias("can_link")
     leaders = postings.groupBy("shingle").agg(F.min("node").alias("block"), can_link)
     members = (
-        postings.join(stored(leaders.where("can_link")), "shingle")
+        postings.join(stored(leaders.where("can_link"), size_of=nodes), "shingle")
         .groupBy("block", "node", "weight")
         .agg(F.bool_or("in_core").alias("in_core"))
     )
     n_chunks = F.ceil(F.sum("weight") / chunk_shingles).alias("n_chunks")
-    return with_group_totals(stored(members), ["block"], n_chunks, F.count("*").alias("n_members"))
+    n_members = F.count("*").alias("n_members")
+    return with_group_totals(stored(members, size_of=nodes), ["block"], n_chunks, n_members)
 
 
 def _within_chunks(blocks: DataFrame) -> DataFrame:
@@ -248,7 +249,8 @@ def _across_chunks(members: DataFrame, chunk_shingles: int) -> DataFrame:
         (F.sum("weight") - F.max("weight")).alias("stray_weight"),
         F.sum("core_weight").alias("core_weight"),
     )
-    members = members.join(stored(unsettled.where(F.col("stray_weight") > 0)), "block").withColumn(
+    unsettled = stored(unsettled.where(F.col("stray_weight") > 0), size_of=members)
+    members = members.join(unsettled, "block").withColumn(
         "n_parties", F.ceil(F.least("stray_weight", "core_weight") / chunk_shingles)
     )
     by_core = F.when(F.col("core_weight") < F.col("stray_weight"), F.col("in_core"))

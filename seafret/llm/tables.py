@@ -10,8 +10,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor."""
+def stored(rows: DataFrame, size_of: DataFrame | None = None) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    Rows about the ``size_of`` a stored table get as many files as that is read in tasks, instead of
+    a tiny file for each of the shuffle partitions that the whole corpus needs.
+    """
+    if size_of is not None:
+        rows = rows.coalesce(size_of.rdd.getNumPartitions() or 1)
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.parquet(folder, compression="zstd")
@@ -19,9 +25,9 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def with_group_totals(rows: DataFrame, keys: list[str], *totals: Column) -> DataFrame:
-    """``rows`` with aggregates of their group, however large a group is. Keys must not be null.
+    """Stored ``rows`` with aggregates of their group, however large. Keys must not be null.
 
     A window would put each group in one task. So would a join straight onto the aggregate, whose
     partitioning Spark keeps. With the totals stored first, it is free to split a skewed key.
     """
-    return rows.join(stored(rows.groupBy(*keys).agg(*totals)), keys)
+    return rows.join(stored(rows.groupBy(*keys).agg(*totals), size_of=rows), keys)
