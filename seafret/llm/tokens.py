@@ -122,6 +122,8 @@ def token_pieces(
                 "token_ids": pack(np.insert(ids.astype("<u4"), offsets[1:], end_id), lengths),
             }
             yield pa.record_batch(columns)
+        # Arrow would keep its freed memory from the tasks that this worker runs next.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE_SCHEMA)
 
