@@ -50,7 +50,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     swept = _sweep(points, rules.select("ruling", "prefix"))
     winners = swept.groupBy("host", "path").agg(F.max(F.array_max("stack.ruling")).alias("ruling"))
     winners = stored(winners.select("host", "path", "ruling.rule", "ruling.verdict"))
-    judged = pages.join(winners, ["host", "path"], "left")
+    # Addresses compress so well that their file size would lure Spark into a huge broadcast.
+    judged = pages.join(winners.hint("merge"), ["host", "path"], "left")
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
