@@ -58,14 +58,15 @@ def pack_pieces(
     only their ``length``. They arrive in waves of ``n_open``, the longest of a wave first. A lane
     wastes about one sequence. Rows are dealt by position, so repeated rows and null ids are placed
     like any others; the placement repeats if the input is partitioned as before. Other columns are
-    kept, and earlier placements replaced. A length that is null or not from 1 to ``capacity``
-    raises.
+    kept, and earlier placements replaced. A piece whose length is null or 0 takes no room and gets
+    a null placement. A negative length, or one above ``capacity``, raises.
     """
     if n_open < 1:
         raise ValueError("at least one bin must be open")
     piece, number = F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("n")
     numbered = stored(pieces.drop("sequence_id", "offset").select(piece, number))
     lengths = numbered.select("n", "piece.length", F.xxhash64("n").alias("turn"))
+    lengths = lengths.where(F.col("length") != 0)
     fits = F.col("length").between(1, capacity)
     n_pieces, n_fitting = lengths.agg(F.count("*"), F.count_if(fits)).first()
     if n_fitting < n_pieces:
@@ -86,7 +87,7 @@ def pack_pieces(
         .groupBy("lane")
         .applyInArrow(pack_lane, "n long, sequence_id long, offset long")
     )
-    return numbered.join(places, "n").select("piece.*", "sequence_id", "offset")
+    return numbered.join(places, "n", "left").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

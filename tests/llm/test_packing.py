@@ -47,9 +47,8 @@ def test_the_bitset_chooses_and_closes_bins_like_a_plain_search(n_open):
 
 def test_sequences_give_back_every_document_and_waste_little(spark):
     rng, tokenizer = random.Random(7), Tokenizer.from_file(tokenizer_file())
-    texts = [prose(rng, rng.randint(1, 60)) for _ in range(400)] + [
-        "a " * n for n in (126, 127, 128)
-    ]
+    texts = [prose(rng, rng.randint(1, 60)) for _ in range(400)]
+    texts += ["a " * n for n in (126, 127, 128)]
     rows = [*enumerate(texts + ODD_TEXTS), (None, "no id"), (0, texts[0])]
     docs = small_frame(spark, rows, "doc_id long, text string").withColumn("length", F.lit("x"))
     pieces = tokens.token_pieces(docs, tokenizer_file(), end_id=1, max_tokens=128)
@@ -75,4 +74,11 @@ def test_sequences_give_back_every_document_and_waste_little(spark):
 
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="2 pieces"):
-        pack_pieces(small_frame(spark, [(9,), (None,), (8,)], "length long"), 8)
+        pack_pieces(small_frame(spark, [(9,), (-1,), (None,), (8,)], "length long"), 8)
+
+
+def test_a_piece_without_a_length_is_kept_and_takes_no_room(spark):
+    packed = pack_pieces(small_frame(spark, [(5,), (None,), (0,), (3,)], "length long"), 8)
+    assert Counter(map(tuple, packed.collect())) == Counter(
+        [(5, 0, 0), (3, 0, 5), (None, None, None), (0, None, None)]
+    )
