@@ -34,9 +34,10 @@ _ARCS = "sources array<string>, total long, n_buckets long, takers array<string>
 
 
 def capped_targets(
-    sizes: Mapping[Source, int], weights: Mapping[
-        Source, float
-    ], total: int, max_epochs: int = MAX_EPOCHS
+    sizes: Mapping[Source, int],
+    weights: Mapping[Source, float],
+    total: int,
+    max_epochs: int = MAX_EPOCHS,
 ) -> dict[Source, float]:
     """Share ``total`` by weight, and share anew what exceeds ``max_epochs`` times a source."""
     targets = dict.fromkeys(sizes, 0.0)

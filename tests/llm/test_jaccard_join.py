@@ -1,6 +1,7 @@
 """The Jaccard join and its search against brute force."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -73,9 +74,7 @@ def test_one_row_of_each_group_stays_with_null_ids_and_repeated_rows(spark):
     staying = [(1, "a b", "k"), (None, "alone", "k"), (4, None, "k"), (5, "", "k"), (1, "c", "k")]
     going = [(1, "a b", "k"), (2, "A  B", "k"), (None, "a b", "k"), (4, None, "k")]
     docs = small_frame(spark, staying + going, "doc_id long, text string, key string")
-    assert sorted(
-        map(tuple, drop_near_duplicates(docs).collect()), key=str
-    ) == sorted(staying, key=str)
+    assert Counter(map(tuple, drop_near_duplicates(docs).collect())) == Counter(staying)
 
 
 @pytest.mark.parametrize("seed", range(20))

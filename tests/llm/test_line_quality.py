@@ -37,9 +37,8 @@ def test_counts_are_those_of_plain_python(spark):
 @pytest.mark.parametrize("seed", range(10))
 def test_viterbi_and_marginals_agree_with_all_labellings(seed):
     rng = np.random.default_rng(seed)
-    field, features = ChainField(
-        rng.normal(size=3), rng.normal(size=(2, 2))
-    ), rng.normal(size=(7, 3))
+    field = ChainField(rng.normal(size=3), rng.normal(size=(2, 2)))
+    features = rng.normal(size=(7, 3))
     labellings = np.array(list(product((0, 1), repeat=7)))
     steps = field.transitions[labellings[:, :-1], labellings[:, 1:]].sum(1)
     odds = np.exp(labellings @ features @ field.weights + steps)

@@ -52,7 +52,8 @@ def test_landmark_coordinates_reproduce_the_kernel_and_its_folded_expansion():
 
 
 @pytest.mark.parametrize(
-    "insult", [
+    "insult",
+    [
         *INSULTS,
         "NUMBWIT!!",
         "dolt-head",
@@ -60,7 +61,7 @@ def test_landmark_coordinates_reproduce_the_kernel_and_its_folded_expansion():
         "n u m b w i t",
         "grubxface",
         "dollthead",
-    ]
+    ],
 )
 def test_a_disguised_insult_is_found_at_the_end_of_a_long_text(model, insult):
     filler = prose(random.Random(1), 20_000)
