@@ -137,9 +137,10 @@ def grow_forest(
 
 
 def grow_forests(
-    rows: DataFrame, subsets: Sequence[
-        Column
-    ], scaler: Scaler | None = None, depth: int = DEFAULT_DEPTH
+    rows: DataFrame,
+    subsets: Sequence[Column],
+    scaler: Scaler | None = None,
+    depth: int = DEFAULT_DEPTH,
 ) -> list[GrownForest | None]:
     """``grow_forest`` for the rows of each subset, from one shuffled and cached copy of all."""
     scaler = scaler or Scaler.from_statistics((), FEATURES)
