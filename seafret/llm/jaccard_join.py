@@ -275,8 +275,10 @@ def _own_of(count: str) -> Column:
 
 def _search(tiles: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Links (node, root) that connect whatever is similar within a tile."""
+    # Near copies compress so well that their file size would lure Spark into broadcasting them.
+    texts = nodes.select("node", "text").dropna().hint("merge")
     return (
-        tiles.join(nodes.select("node", "text").dropna(), "node")
+        tiles.join(texts, "node")
         .withColumn("chunk", F.explode("chunks"))
         .withColumn("party", F.explode("parties"))
         .drop("chunks", "parties")
