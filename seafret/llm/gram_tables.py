@@ -5,11 +5,12 @@ A text's tokens are its words, with A-Z lower-cased, and then one end token.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -75,62 +76,101 @@ class GramTable:
         totals = buckets.agg(F.sum("n_tokens"), F.sum("n_types"), F.sum(F.length("content")))
         return cls(buckets, space, encoding, order, n_texts, *totals.fillna(0).first())
 
-    def look_up_by_broadcast(self, docs: DataFrame, summary: Summary, ddl: str) -> DataFrame:
-        """``docs`` with the columns ``ddl`` of ``summary``. The caller has checked ``n_bytes``."""
-        space, encoding, order = self.space, self.encoding, self.order
-        contents = {row.bucket: bytes(row.content) for row in self.buckets.toLocalIterator()}
-        shared = docs.sparkSession.sparkContext.broadcast(contents)
-
-        def summarise(texts: pa.Array) -> pa.StructArray:
-            keys, offsets = _gram_keys(texts, order, space)
-            distinct, which = np.unique(keys, return_inverse=True)
-            buckets, firsts = np.unique(space.buckets(distinct), return_index=True)
-            asked = zip(buckets.tolist(), np.split(distinct.astype(space.key_type), firsts[1:]))
-            values = [encoding.read(shared.value.get(bucket, b""), own) for bucket, own in asked]
-            found = summary(np.concatenate(values)[which], offsets)
-            return pa.record_batch(found).to_struct_array()
-
-        @F.arrow_udf(ddl)
-        def summaries(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([summarise(texts[part]) for part in portions(texts)])
-
-        rows = _wrapped(docs, ddl)
-        return rows.withColumn("found", summaries("row.text")).select("row.*", "found.*")
-
-    def look_up_by_shuffle(self, docs: DataFrame, summary: Summary, ddl: str) -> DataFrame:
-        """The same for a table of any size: shards of ``docs`` ask the buckets for their keys."""
-        space, encoding, order = self.space, self.encoding, self.order
-        rows, added = _wrapped(docs, ddl), StructType.fromDDL(ddl)
-        schema = StructType([*rows.schema, *added]).toNullable()
-
-        def ask(key: tuple, shard: pa.Table) -> pa.Table:
-            keys, _ = _gram_keys(pc.struct_field(shard["row"], "text"), order, space)
-            distinct, _ = np.unique(keys, return_counts=True)
-            return pa.table(space.parcels(key[0].as_py(), distinct))
-
-        def answer(parcels: pa.Table, bucket: pa.Table) -> pa.Table:
-            content = b"".join(bucket["content"].to_pylist())
-            values = encoding.read(content, unpack(parcels["keys"], space.key_type))
-            return space.replies(parcels, values)
-
-        def summarise(shard: pa.Table, replies: pa.Table) -> pa.Table:
-            keys, offsets = _gram_keys(pc.struct_field(shard["row"], "text"), order, space)
-            _, which = np.unique(keys, return_inverse=True)
-            found = summary(replied_values(replies, encoding.value_type)[which], offsets)
-            return pa.table({"row": shard["row"]} | found).cast(to_arrow_schema(schema))
-
-        text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0]
-        n_shards = KeySpace.for_corpus(text_bytes, space.key_type).n_buckets
-        shard = F.pmod(F.xxhash64("row.doc_id", "row.text"), F.lit(n_shards))
-        shards = rows.withColumn("shard", shard).groupBy("shard")
-        replies = (
-            shards.applyInArrow(ask, PARCEL_SCHEMA)
-            .groupBy("bucket")
-            .cogroup(self.buckets.groupBy("bucket"))
-            .applyInArrow(answer, REPLY_SCHEMA)
-        )
-        found = shards.cogroup(replies.groupBy("sender")).applyInArrow(summarise, schema)
-        return found.select("row.*", *added.names)
+
+@dataclass(frozen=True)
+class Lookup:
+    """The columns ``ddl`` that ``summary`` makes of what ``table`` holds for a text's n-grams."""
+
+    table: GramTable
+    summary: Summary
+    ddl: str
+
+
+def look_up_by_broadcast(docs: DataFrame, lookup: Lookup) -> DataFrame:
+    """``docs`` with the columns of ``lookup``. The caller has checked its table's ``n_bytes``."""
+    table, summary = lookup.table, lookup.summary
+    space, encoding, order = table.space, table.encoding, table.order
+    contents = {row.bucket: bytes(row.content) for row in table.buckets.toLocalIterator()}
+    shared = docs.sparkSession.sparkContext.broadcast(contents)
+
+    def summarise(texts: pa.Array) -> pa.StructArray:
+        keys, offsets = _gram_keys(texts, order, space)
+        distinct, which = np.unique(keys, return_inverse=True)
+        buckets, firsts = np.unique(space.buckets(distinct), return_index=True)
+        asked = zip(buckets.tolist(), np.split(distinct.astype(space.key_type), firsts[1:]))
+        values = [encoding.read(shared.value.get(bucket, b""), own) for bucket, own in asked]
+        found = summary(np.concatenate(values)[which], offsets)
+        return pa.record_batch(found).to_struct_array()
+
+    @F.arrow_udf(lookup.ddl)
+    def summaries(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([summarise(texts[part]) for part in portions(texts)])
+
+    rows = _wrapped(docs, lookup.ddl)
+    return rows.withColumn("found", summaries("row.text")).select("row.*", "found.*")
+
+
+def look_up_by_shuffle(docs: DataFrame, *lookups: Lookup) -> DataFrame:
+    """The same for tables of any size: shards of ``docs`` ask the buckets for their keys.
+
+    All ``lookups`` use the same shards, so the texts are shuffled once.
+    """
+    ddl = ", ".join(lookup.ddl for lookup in lookups)
+    rows, added = _wrapped(docs, ddl), StructType.fromDDL(ddl)
+    schema = StructType([*rows.schema, *added]).toNullable()
+    readers = [_reply_reader(lookup) for lookup in lookups]
+
+    def summarise(shard: pa.Table, replies: pa.Table) -> pa.Table:
+        columns, texts = {"row": shard["row"]}, pc.struct_field(shard["row"], "text")
+        for number, read in enumerate(readers):
+            columns |= read(texts, replies.filter(pc.equal(replies["lookup"], number)))
+        return pa.table(columns).cast(to_arrow_schema(schema))
+
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    n_shards = KeySpace.for_corpus(text_bytes, np.uint64).n_buckets
+    shard = F.pmod(F.xxhash64("row.doc_id", "row.text"), F.lit(n_shards))
+    shards = rows.withColumn("shard", shard).groupBy("shard")
+    replies = (
+        _replies(shards, lookup.table).withColumn("lookup", F.lit(number))
+        for number, lookup in enumerate(lookups)
+    )
+    by_sender = reduce(DataFrame.union, replies).groupBy("sender")
+    return shards.cogroup(by_sender).applyInArrow(summarise, schema).select("row.*", *added.names)
+
+
+def _replies(shards: GroupedData, table: GramTable) -> DataFrame:
+    """The values that the buckets of ``table`` hold for the distinct n-grams of each shard."""
+    space, encoding, order = table.space, table.encoding, table.order
+
+    def ask(key: tuple, shard: pa.Table) -> pa.Table:
+        keys, _ = _gram_keys(pc.struct_field(shard["row"], "text"), order, space)
+        distinct, _ = np.unique(keys, return_counts=True)
+        return pa.table(space.parcels(key[0].as_py(), distinct))
+
+    def answer(parcels: pa.Table, bucket: pa.Table) -> pa.Table:
+        content = b"".join(bucket["content"].to_pylist())
+        values = encoding.read(content, unpack(parcels["keys"], space.key_type))
+        return space.replies(parcels, values)
+
+    return (
+        shards.applyInArrow(ask, PARCEL_SCHEMA)
+        .groupBy("bucket")
+        .cogroup(table.buckets.groupBy("bucket"))
+        .applyInArrow(answer, REPLY_SCHEMA)
+    )
+
+
+def _reply_reader(lookup: Lookup) -> Callable[[pa.Array, pa.Table], dict[str, np.ndarray]]:
+    """A function for the workers, from a shard's texts and replies to the lookup's columns."""
+    space, order, summary = lookup.table.space, lookup.table.order, lookup.summary
+    value_type = lookup.table.encoding.value_type
+
+    def read(texts: pa.Array, replies: pa.Table) -> dict[str, np.ndarray]:
+        keys, offsets = _gram_keys(texts, order, space)
+        _, which = np.unique(keys, return_inverse=True)
+        return summary(replied_values(replies, value_type)[which], offsets)
+
+    return read
 
 
 def _wrapped(docs: DataFrame, ddl: str) -> DataFrame:

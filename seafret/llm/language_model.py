@@ -12,7 +12,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from seafret.llm import log_bloom
-from seafret.llm.gram_tables import Encoding, GramTable
+from seafret.llm.gram_tables import (
+    Encoding,
+    GramTable,
+    Lookup,
+    look_up_by_broadcast,
+    look_up_by_shuffle,
+)
 from seafret.llm.words import run_sums
 from seafret.settings import Setting
 
@@ -37,8 +43,16 @@ class BloomModel:
         encoding = Encoding(np.uint32, np.uint8, log_bloom.build, log_bloom.probe)
         return cls(GramTable.count(docs, order, encoding))
 
-    def score(self, docs: DataFrame, prior_strength: float = PRIOR_STRENGTH) -> DataFrame:
-        """``docs`` with ``score``, the log10 probability of the text, broadcast or not."""
+    def score(
+        self,
+        docs: DataFrame,
+        prior_strength: float = PRIOR_STRENGTH,
+        baseline: "UnigramBaseline | None" = None,
+    ) -> DataFrame:
+        """``docs`` with ``score``, the log10 probability of the text, broadcast or not.
+
+        A ``baseline`` adds its columns too, and the texts are still shuffled at most once.
+        """
         n_texts, n_tokens, n_types = self.table.n_texts, self.table.n_tokens, self.table.n_types
 
         def log_probability(levels: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
@@ -52,9 +66,12 @@ class BloomModel:
                 chances = (counts + prior_strength * chances) / (contexts + prior_strength)
             return {"score": run_sums(np.log10(chances), offsets)}
 
-        if self.table.n_bytes <= FILTER_BROADCAST_BYTES.of(docs.sparkSession):
-            return self.table.look_up_by_broadcast(docs, log_probability, "score double")
-        return self.table.look_up_by_shuffle(docs, log_probability, "score double")
+        own = Lookup(self.table, log_probability, "score double")
+        others = [baseline.lookup()] if baseline else []
+        if self.table.n_bytes > FILTER_BROADCAST_BYTES.of(docs.sparkSession):
+            return look_up_by_shuffle(docs, own, *others)
+        scored = look_up_by_broadcast(docs, own)
+        return look_up_by_shuffle(scored, *others) if others else scored
 
 
 @dataclass(frozen=True)
@@ -71,6 +88,10 @@ class UnigramBaseline:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``n_tokens``, ``n_known`` of them seen in training, and ``base_score``."""
+        return look_up_by_shuffle(docs, self.lookup())
+
+    def lookup(self) -> Lookup:
+        """How the columns of ``score`` follow from the counts."""
         denominator = self.table.n_tokens + self.table.n_types + 1
 
         def add_one(counts: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
@@ -80,8 +101,7 @@ class UnigramBaseline:
                 "base_score": run_sums(np.log10((counts[0] + 1) / denominator), offsets),
             }
 
-        ddl = "n_tokens long, n_known long, base_score double"
-        return self.table.look_up_by_shuffle(docs, add_one, ddl)
+        return Lookup(self.table, add_one, "n_tokens long, n_known long, base_score double")
 
 
 def _listed(keys: np.ndarray, counts: np.ndarray) -> bytes:

@@ -80,7 +80,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     training = docs.where(~F.col("held_out"))
     model, baseline = BloomModel.train(training), UnigramBaseline.train(training)
     train_tokens = F.lit(baseline.table.n_tokens).cast("long").alias("train_tokens")
-    return baseline.score(model.score(docs)).select(
+    return model.score(docs, baseline=baseline).select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

@@ -79,3 +79,19 @@ def test_trigram_scores_follow_exact_counts_with_and_without_a_broadcast(spark):
     for text, score in zip(SCORED, scores):
         assert score == pytest.approx(sum(map(exact, grams(text))), abs=0.25 * len(tokens(text)))
     assert scores[0] > scores[1] + 10
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1, FILTER_BROADCAST_BYTES.default])
+def test_model_and_baseline_share_one_shuffle_of_the_texts(spark, broadcast_bytes):
+    training, docs = documents(spark, TRAINING), documents(spark, SCORED)
+    model, baseline = BloomModel.train(training), UnigramBaseline.train(training)
+    one_by_one = sorted(baseline.score(model.score(docs)).collect())
+    spark.conf.set(FILTER_BROADCAST_BYTES.key, broadcast_bytes)
+    try:
+        together = model.score(docs, baseline=baseline)
+        assert model.score(docs.limit(0), baseline=baseline).collect() == []
+    finally:
+        spark.conf.unset(FILTER_BROADCAST_BYTES.key)
+    assert sorted(together.collect()) == one_by_one
+    plan = together._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("- Exchange hashpartitioning(shard") == 1
