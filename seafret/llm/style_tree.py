@@ -203,15 +203,12 @@ def _markup_weights(elements: list[Element]) -> dict[Element, float]:
     """From 0 to 1, how far the page's markup allows each element's own text to be main text."""
     mains = [one for one in elements if one.tag == "main"]
     articles = [one for one in elements if one.tag == "article"]
-    around_main = set()
-    for element in mains[:1]:
-        while element := element.parent:
-            around_main.add(element)
+    frame = _frame(elements)
 
     furniture, in_article = {None: False}, {None: False}
     for element in elements:
         nested = in_article[element.parent]
-        declared = _is_furniture(element, nested) and element not in around_main
+        declared = _is_furniture(element, nested) and element not in frame
         furniture[element] = furniture[element.parent] or declared
         in_article[element] = nested or element.tag == "article"
 
@@ -227,6 +224,24 @@ def _markup_weights(elements: list[Element]) -> dict[Element, float]:
     return weights
 
 
+def _frame(elements: list[Element]) -> set[Element]:
+    """The elements that wrap the page, and so are no furniture whatever their markup says.
+
+    They lie around its ``main``, or around both its ``nav`` and all of its text.
+    """
+
+    def around(tag: str) -> Iterator[Element]:
+        element = next((one for one in elements if one.tag == tag), elements[0])
+        while element := element.parent:
+            yield element
+
+    n_blocks = {element: len(element.blocks) for element in elements}
+    for element in reversed(elements[1:]):
+        n_blocks[element.parent] += n_blocks[element]
+    around_all = (one for one in around("nav") if n_blocks[one] == n_blocks[elements[0]])
+    return {*around("main"), *around_all}
+
+
 def _is_furniture(element: Element, in_article: bool) -> bool:
     """An article's own header holds its title, and an article inside another is a comment on it."""
     marks = {element.tag} & _FURNITURE_TAGS

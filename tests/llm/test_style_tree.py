@@ -30,8 +30,11 @@ from tests.llm.corpus import prose
             "a",
         ),
         ("<div>" * 20_000 + "deep &#" + "9" * 5000 + ";", "deep �"),
+        ("<form><nav>a</nav><div><p>b</div><div id=comments>c</div><footer>d</form>", "b"),
+        ("<div class=sidebar-left><nav>a</nav><article>b</article><p class=sidebar>c</div>", "b"),
+        ("<div>a</div><div id=comments><p>a much longer comment</p><nav>older</nav></div>", "a"),
     ],
-    ids=range(11),
+    ids=range(14),
 )
 def test_a_page_on_its_own(markup, text):
     assert main_text(markup, {}) == text
@@ -60,10 +63,10 @@ def test_a_template_is_learned_from_the_pages_of_its_host(request, session):
     ]
     assert main_text(rows[0][1], {}) != rows[0][2]
     rows += [
-        ("http://copies.example/", "<div><p>Same.</p><p>Again.</p></div>", "Same.\nAgain.")
-    ] * 3
-    rows += [
-        (None, "<p>No host</p>", "No host"), ("http://one.example/", None, ""), (None, None, "")
+        *[("http://copies.example/", "<div><p>Same.</p><p>Again.</p></div>", "Same.\nAgain.")] * 3,
+        (None, "<p>No host</p>", "No host"),
+        ("http://one.example/", None, ""),
+        (None, None, ""),
     ]
     pages = small_frame(
         request.getfixturevalue(session), rows, "url string, html string, tree string"
