@@ -3,6 +3,9 @@
 A notice is a small part of most documents, so each sentence, line and paragraph is compared with
 the templates, as well as the whole text. Two exact bounds spare nearly all comparisons: a passage
 must hold an *anchor* word of some template, and its number of bigrams must be near the template's.
+
+A notice may also lie within a sentence or run over several paragraphs. So wherever a text has the
+first two words of a template, the *stretch* of that template's length is compared with it too.
 """
 
 import math
@@ -11,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seafret.functions.expressions import constant
+from seafret.functions.expressions import constant, let
 from seafret.llm.license_templates import Template
 from seafret.session import small_frame
 
@@ -22,7 +25,10 @@ TERMS = ("permissive", "copyleft", "restricted")
 
 _NOT_WORD = r"[^\p{L}\p{N}]+"
 _PASSAGE_ENDS = (r"(?<=[.!?])\s|\n", r"\n", r"\n[^\p{L}\p{N}\n]*\n")
-_PREPARED = "license: string, terms: string, bigrams: array<string>, least: int, most: int"
+_PREPARED = (
+    "license: string, terms: string, bigrams: array<string>, least: int, most: int,"
+    " opening: string, n_words: int"
+)
 _ROUNDING = 1e-9
 
 
@@ -41,6 +47,7 @@ def scan_licenses(
         raise ValueError("min_dice must be above 0 and at most 1")
     prepared = _prepare(docs.sparkSession, templates, min_dice)
     anchors = sorted({word for template in prepared for word in _anchors(template)})
+    openings = sorted({template["opening"] for template in prepared})
     known = constant(prepared, f"array<struct<{_PREPARED}>>")
 
     def has_anchor(words: Column) -> Column:
@@ -50,11 +57,14 @@ def scan_licenses(
     passages = F.concat(*(F.split(text, end) for end in _PASSAGE_ENDS), F.array(text))
     promising = F.filter(F.transform(F.array_distinct(passages), _words), has_anchor)
     closest = F.transform(F.transform(promising, _bigrams), lambda own: _closest(own, known))
-    matches = F.filter(closest, lambda match: -match["distance"] >= min_dice)
-    matches = F.when(has_anchor(_words(text)), F.array_sort(matches)).otherwise(F.array())
+
+    def matches_in(words: Column) -> Column:
+        compared = F.concat(closest, _closest_stretches(words, openings, known))
+        matches = F.filter(compared, lambda match: -match["distance"] >= min_dice)
+        return F.when(has_anchor(words), F.array_sort(matches)).otherwise(F.array())
 
     found, kinds = F.col("licenses"), constant(TERMS, "array<string>")
-    return docs.withColumn("licenses", matches).withColumns(
+    return docs.withColumn("licenses", let(_words(text), matches_in)).withColumns(
         {
             "licenses": F.array_sort(F.array_distinct(found["license"])),
             "license": F.get(found, 0)["license"],
@@ -68,7 +78,10 @@ def _prepare(spark: SparkSession, templates: Sequence[Template], min_dice: float
     """Each template's bigrams, and the least and most bigrams of a passage that can match it."""
     rows = [(template.license, template.terms, template.text) for template in templates]
     table = small_frame(spark, rows, "license string, terms string, text string")
-    table = table.select("license", "terms", _bigrams(_words(F.col("text"))).alias("bigrams"))
+    words = _words(F.col("text"))
+    table = table.withColumns(
+        {"bigrams": _bigrams(words), "opening": _bigram_at(words, 0), "n_words": F.size(words)}
+    ).drop("text")
     ratio = min_dice / (2 - min_dice)
     return [
         row.asDict()
@@ -103,6 +116,26 @@ def _closest(bigrams: Column, templates: Column) -> Column:
     return F.array_min(F.transform(candidates, compare))
 
 
+def _closest_stretches(words: Column, openings: list[str], templates: Column) -> Column:
+    """For each place where some templates open, the closest of them to its own stretch."""
+
+    def closest_at(at: Column) -> Column:
+        def compare(template: Column) -> Column:
+            stretch = let(F.slice(words, at + 1, template["n_words"]), _bigrams)
+            return let(stretch, lambda bigrams: _closest(bigrams, F.array(template)))
+
+        opened = F.filter(templates, lambda one: one["opening"] == _bigram_at(words, at))
+        return F.array_min(F.transform(opened, compare))
+
+    places = F.sequence(F.lit(0), F.size(words) - 1)
+    starts = F.filter(places, lambda at: _bigram_at(words, at).isin(openings))
+    return F.transform(starts, closest_at)
+
+
+def _bigram_at(words: Column, at: Column | int) -> Column:
+    return F.concat(F.get(words, at), F.lit(" "), F.get(words, at + 1))
+
+
 def _words(text: Column) -> Column:
     spelt_alike = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
     return F.array_remove(F.split(spelt_alike, _NOT_WORD), "")

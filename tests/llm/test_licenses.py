@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,26 +13,34 @@ from seafret.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
-def bigrams(text):
-    words = re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
-    return set(zip(words, words[1:]))
+def plain_words(text):
+    return re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
+
+
+def dice(words, others):
+    own, its = set(pairwise(words)), set(pairwise(others))
+    return 2 * len(own & its) / (len(own) + len(its))
+
+
+def stretches(words, template):
+    starts = [at for at in range(len(words)) if words[at : at + 2] == template[:2]]
+    return [words[at : at + len(template)] for at in starts]
 
 
 def test_pruning_loses_no_match_of_damaged_templates(spark):
     rng, templates = random.Random(4), common_templates()
-    known = [(template.license, bigrams(template.text)) for template in templates]
+    known = [(template.license, plain_words(template.text)) for template in templates]
     passages = []
     for template in templates * 2:
         words = [word for word in re.findall(r"\w+", template.text) if rng.random() < 0.93]
         passages.append(" ".join(words + ["more", "words", "here"][: rng.randrange(4)]))
-    docs = documents(
-        spark, [f"{prose(rng, 200)}\n{passage}\n{prose(rng, 9)}" for passage in passages]
-    )
-    for passage, row in zip(
-        passages, sorted(scan_licenses(docs, templates).collect()), strict=True
-    ):
-        own = bigrams(passage)
-        distance, name = min((-2 * len(own & its) / (len(own) + len(its)), n) for n, its in known)
+    texts = [f"{prose(rng, 200)}\n{passage}\n{prose(rng, 9)}" for passage in passages]
+    scanned = sorted(scan_licenses(documents(spark, texts), templates).collect())
+    for passage, row in zip(map(plain_words, passages), scanned, strict=True):
+        words = plain_words(row.text)
+        distance, name = min(
+            (-dice(own, its), n) for n, its in known for own in [passage, *stretches(words, its)]
+        )
         assert (row.license, row.dice) == ((name, -distance) if -distance >= 0.8 else (None, None))
 
 
@@ -51,6 +60,25 @@ def test_notices_are_found_as_sentences_lines_and_wrapped_paragraphs(spark):
     assert {row.text: (row.licenses, row.terms) for row in scanned.collect()} == cases
 
 
+def test_notices_are_found_within_a_sentence_and_over_several_paragraphs(spark):
+    filler = prose(random.Random(2), 500)
+    clauses = next(one.text for one in common_templates() if "to endorse" in one.text)
+    cases = {
+        "This project is licensed under the MIT License - see the file for details.": ["MIT"],
+        "Copyright 2020 by the harbour society, all rights reserved worldwide": [
+            "all-rights-reserved"
+        ],
+        "Photos are released under CC BY-NC-SA 4.0 and code distributed under the GPLv3 today": [
+            "CC-BY-NC-SA-4.0",
+            "GPL-3.0",
+        ],
+        "\n\n".join([filler, *re.split(r"(?<=[a-z][.:])\s", clauses), filler]): ["BSD-3-Clause"],
+        "The ferry is licensed under the Harbour Act and was released under": [],
+    }
+    scanned = scan_licenses(documents(spark, cases), common_templates())
+    assert {row.text: row.licenses for row in scanned.collect()} == cases
+
+
 @pytest.mark.parametrize(("templates", "found"), [(common_templates(), 1.0), ([], None)])
 def test_repeated_rows_null_ids_and_clashing_columns(spark, templates, found):
     docs = small_frame(spark, [(None, "All rights reserved.")] * 2, "doc_id long, text string")
