@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join of word shingles, reduced to groups of near duplicates.
+"""An exact Jaccard self-join of word shingles, reduced to groups of near duplicates or link counts.
 
 1. Equal texts become one *node*, and every shingle's frequency is counted over all nodes.
 2. Two similar sets share a shingle among the rarest of each, their *prefixes*. The nodes that have
@@ -117,13 +117,53 @@ def drop_near_duplicates(
     return rows.join(staying, "key", "left_semi").select("row.*")
 
 
-def _groups(docs: DataFrame, similarity: Similarity, chunk_shingles: int) -> DataFrame:
+def link_counts(
+    docs: DataFrame, similarity: Similarity = Similarity(), chunk_shingles: int = CHUNK_SHINGLES
+) -> DataFrame:
+    """For every row of ``docs`` (doc_id, text): doc_id, and ``n_links`` to other rows.
+
+    Texts link as in ``near_duplicate_groups``; a repeated row links with its twin, and a null or
+    blank text with nothing. Exact copies are counted, not compared. Every link between different
+    texts has to be found, so the work grows with their number, but it is spread over bounded tiles
+    and no pair leaves its task.
+    """
+    members, nodes, blocks = _index(docs, similarity, chunk_shingles)
+    copies = members.groupBy("fingerprint").agg(F.count("*").alias("copies"))
+    nodes = nodes.join(copies, "fingerprint")
+    # A node is in no more blocks than its prefix has shingles.
+    own_blocks = blocks.groupBy("node").agg(F.collect_list("block").alias("blocks"))
+    texts = nodes.select("node", "copies", "text").dropna().hint("merge")
+    tile = F.least("chunk", "partner").alias("low"), F.greatest("chunk", "partner").alias("high")
+    degrees = (
+        blocks.join(own_blocks, "node")
+        .join(texts, "node")
+        .withColumn("chunk", _own_of("n_chunks")[0])
+        .withColumn("partner", F.explode(_all_of("n_chunks")))
+        .select("block", *tile, "chunk", "node", "copies", "blocks", "text")
+        .groupBy("block", "low", "high")
+        .applyInArrow(lambda rows: _degrees(rows, similarity), "node long, n_links long")
+        .groupBy("node")
+        .agg(F.sum("n_links").alias("n_links"))
+    )
+    twins = F.when(F.col("n_shingles") > 0, F.col("copies") - 1).otherwise(0)
+    n_links = (twins + F.coalesce("n_links", F.lit(0))).alias("n_links")
+    by_text = stored(nodes.join(degrees, "node", "left").select("fingerprint", n_links))
+    return members.join(by_text, "fingerprint").select("doc_id", "n_links")
+
+
+def _index(
+    docs: DataFrame, similarity: Similarity, chunk_shingles: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored: each row's fingerprint, each fingerprint's node, and the blocks of the nodes."""
     texts = docs.select("doc_id", fingerprint(F.col("text")).alias("fingerprint"), "text")
     members = stored(texts.select("doc_id", "fingerprint", F.octet_length("text").alias("n_bytes")))
     space = KeySpace.for_corpus(members.agg(F.sum("n_bytes")).first()[0], np.uint32)
     nodes = stored(_nodes(texts.drop("doc_id"), similarity, space))
-    blocks = stored(_blocks(nodes, chunk_shingles), size_of=nodes)
+    return members, nodes, stored(_blocks(nodes, chunk_shingles), size_of=nodes)
 
+
+def _groups(docs: DataFrame, similarity: Similarity, chunk_shingles: int) -> DataFrame:
+    members, nodes, blocks = _index(docs, similarity, chunk_shingles)
     roots = connected_roots(_search(_within_chunks(blocks), nodes, similarity))
     split = blocks.where(F.col("n_chunks") > 1)
     if not split.isEmpty():
@@ -313,3 +353,23 @@ def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
             possible[:match] = False
     moved = groups != roots
     return pa.table({"node": roots[moved], "root": groups[moved]})
+
+
+def _degrees(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Each node's links in this tile. A link counts in the first block that its ends share."""
+    block, low, high = (tile[name][0].as_py() for name in ("block", "low", "high"))
+    chunks, copies = tile["chunk"].to_numpy(), tile["copies"].to_numpy()
+    earlier = [{other for other in own if other < block} for own in tile["blocks"].to_pylist()]
+    shingles, offsets = similarity.shingle_sets(tile["text"])
+    sizes, tokens = np.diff(offsets), np.unique(shingles, return_inverse=True)[1]
+    lists = InvertedLists(tokens, owners_of(offsets), len(tile))
+
+    n_links = np.zeros(len(tile), np.int64)
+    for query, own in enumerate(np.split(tokens, offsets[1:-1])):
+        required = similarity.required_overlap(sizes[query], sizes)
+        in_tile = (chunks == chunks[query]) == (low == high)
+        wanted = np.flatnonzero((in_tile & (np.minimum(sizes, sizes[query]) >= required))[:query])
+        for match in lists.search(own, wanted, required) if len(wanted) else ():
+            if earlier[query].isdisjoint(earlier[match]):
+                n_links[[query, match]] += copies[[match, query]]
+    return pa.table({"node": tile["node"], "n_links": n_links}).filter(n_links > 0)

@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from seafret.llm.divide_skip import InvertedLists
-from seafret.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from seafret.llm.jaccard_join import drop_near_duplicates, link_counts, near_duplicate_groups
 from seafret.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, smallest_reachable, words_of
 
 
-def brute_force(texts):
+def sets_and_links(texts):
     sets = [
         {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
         for words in map(words_of, texts)
@@ -25,6 +25,11 @@ def brute_force(texts):
         for a, b in pairs
         if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])
     ]
+    return sets, links
+
+
+def brute_force(texts):
+    sets, links = sets_and_links(texts)
     return [
         (n, len(sets[n]), root) for n, root in smallest_reachable(range(len(sets)), links).items()
     ]
@@ -70,6 +75,22 @@ def test_groups_are_those_of_brute_force_however_blocks_are_cut(spark, chunk_shi
     assert sorted(groups.collect()) == brute_force(texts)
 
 
+@pytest.mark.parametrize("chunk_shingles", [750_000, 30_000])
+def test_every_link_counts_once_however_blocks_are_cut(spark, chunk_shingles):
+    texts = hard_texts()
+    texts += texts[:40]
+    degrees = Counter(end for link in sets_and_links(texts)[1] for end in link)
+    docs = documents(spark, texts).withColumns({"copies": F.lit(1), "n_links": F.lit("x")})
+    counted = link_counts(docs, chunk_shingles=chunk_shingles)
+    assert sorted(counted.collect()) == [(n, degrees[n]) for n in range(len(texts))]
+
+
+@pytest.mark.parametrize("rows", [[], [(None, "a b", 2), (1, "A b", 2), (1, "A b", 2), (2, "", 0)]])
+def test_links_of_no_rows_null_ids_and_repeated_rows(spark, rows):
+    docs = small_frame(spark, rows, "doc_id long, text string, n_links long")
+    assert Counter(link_counts(docs).collect()) == Counter(docs.drop("text").collect())
+
+
 def test_one_row_of_each_group_stays_with_null_ids_and_repeated_rows(spark):
     staying = [(1, "a b", "k"), (None, "alone", "k"), (4, None, "k"), (5, "", "k"), (1, "c", "k")]
     going = [(1, "a b", "k"), (2, "A  B", "k"), (None, "a b", "k"), (4, None, "k")]
