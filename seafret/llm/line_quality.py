@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seafret.functions.expressions import let
 from seafret.llm.crf import ChainField
 from seafret.llm.sampling import SampleBound, labelled_sample
 from seafret.llm.words import (
@@ -164,6 +165,18 @@ def is_kept(measured: Column, min_content_share: float = MIN_CONTENT_SHARE) -> C
     return ~fails_base_rules(measured) & (measured["content_share"] >= min_content_share)
 
 
+def content_text(text: Column, measured: Column) -> Column:
+    """``text`` without the lines that its ``measures`` mark as boilerplate; null stays null."""
+    lines = F.split(text, "\n").alias("lines")
+    numbers = F.sequence(F.lit(0).cast("long"), F.array_size(lines) - 1)
+    staying = F.array_except(numbers, measured["boilerplate_lines"]).alias("staying")
+
+    def content(own: Column) -> Column:
+        return F.transform(own["staying"], lambda number: own["lines"][number])
+
+    return F.array_join(let(F.struct(lines, staying), content), "\n")
+
+
 def _measure(texts: pa.Array, field: ChainField) -> pa.StructArray:
     lines = Lines.of(texts)
     content = field.decode(lines.features, lines.offsets)

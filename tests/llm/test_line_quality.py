@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seafret.llm import line_quality
 from seafret.llm.crf import ChainField
-from seafret.llm.line_quality import UNTRAINED, Lines, is_kept, measures
+from seafret.llm.line_quality import UNTRAINED, Lines, content_text, is_kept, measures
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
 
@@ -64,6 +64,15 @@ def test_the_share_of_content_lines_decides(spark):
     ]
 
 
+def test_the_content_text_loses_only_boilerplate_lines(spark):
+    first, second = (prose(random.Random(seed), 30) for seed in (4, 5))
+    menu = "HOME | NEWS | 2024 | >>"
+    cases = {f"{menu}\n{first}\n\n{second}\n{menu}": f"{first}\n\n{second}", menu: ""}
+    cases |= {text: text for text in (None, "", " \n", first)}
+    content = content_text(F.col("text"), measures(F.col("text"), UNTRAINED))
+    assert dict(documents(spark, cases).select("text", content).collect()) == cases
+
+
 def test_training_learns_boilerplate_that_the_prior_takes_for_content():
     rng = random.Random(3)
 
