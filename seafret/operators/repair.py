@@ -30,9 +30,10 @@ def add_up_counts(counts: DataFrame) -> DataFrame:
 
 
 def days_around(counts: DataFrame, touched: DataFrame, reach: int) -> DataFrame:
-    """The station-days within ``reach`` rows of those ``touched`` by arrivals, which are counted.
+    """The station-days within ``reach`` rows of those ``touched`` by arrivals.
 
     ``is_stale`` marks the days at or after an arrival. The others only supply earlier rows.
+    Arrivals that ``counts`` lack can only add days.
     """
     touched = touched.select(*STATION_DAY, F.lit(True).alias("touched"))
     days = (
@@ -41,6 +42,7 @@ def days_around(counts: DataFrame, touched: DataFrame, reach: int) -> DataFrame:
         .repartition("station_id")
         .groupBy(*STATION_DAY)
         .agg(F.sum("n_readings").alias("n"), F.bool_or("touched").alias("touched"))
+        .fillna({"n": 0})
     )
     station = Window.partitionBy("station_id")
     forwards, backwards = station.orderBy("local_date"), station.orderBy(F.desc("local_date"))

@@ -14,6 +14,7 @@ from seafret.schemas import EVENING_KEY, LABEL, READING_ORDER
 from seafret.sources import catalog
 from seafret.sources.inputs import read_table
 from seafret.sources.landing import list_landed, read_in_pieces
+from seafret.sources.loads import LoadMark, is_covered
 from seafret.sources.tables import Workspace
 from seafret.upkeep import TrainingUpkeep
 
@@ -22,7 +23,6 @@ log = logging.getLogger(__name__)
 FIRST_BUILD_UNTIL = dt.datetime(2024, 9, 1, 3, tzinfo=dt.UTC)
 
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.UTC)
-_N_IDS, _LEAST_ID = 2**64, -(2**63)
 _FOG_FLAGS = {"staging": None, "features": "is_foggy", "training": LABEL}
 
 
@@ -140,8 +140,9 @@ def refresh_training_table(
 ) -> DataFrame:
     """Apply the loads that ``live_training`` has not seen, repairing only the days they change.
 
-    A reading is new if its load time or its id exceeds all that were applied, so a load may arrive
-    in parts. Without a stored table, one is first built from the loads before
+    A reading is new if its load time or its id exceeds all that were applied. If the source has
+    grown by more than those, the others are found by their days' counts, so a load may arrive in
+    parts and in any order. Without a stored table, one is first built from the loads before
     ``first_build_until``. Returns the updated rows, each with whether that first build had it and
     its label there.
     """
@@ -151,12 +152,13 @@ def refresh_training_table(
     if not first_labels.exists():
         until = (first_build_until - _EPOCH) // dt.timedelta(microseconds=1)
         early = readings.where(F.col("loaded_at") < F.timestamp_micros(F.lit(until)))
-        upkeep.apply_loads(readings, _is_covered, _mark_over(early, _mark(until - 1, _LEAST_ID)))
+        upkeep.apply_loads(readings, is_covered, LoadMark(until - 1).including(early).number)
         first_labels.store(upkeep.table.read().select(*EVENING_KEY, LABEL))
 
-    applied = upkeep.table.progress
-    unapplied = readings.where(~_is_covered(applied))
-    upkeep.apply_loads(readings, _is_covered, _mark_over(unapplied, applied))
+    counted, n_readings = upkeep.counted_until, readings.count()
+    mark = LoadMark.of(counted).including(readings.where(~is_covered(counted)))
+    update = upkeep.reconcile if mark.n_readings < n_readings else upkeep.apply_loads
+    update(readings, is_covered, mark._replace(n_readings=n_readings).number)
 
     first_build = first_labels.read().select(
         *EVENING_KEY, F.lit(True).alias("in_first_build"), F.col(LABEL).alias("first_label")
@@ -165,28 +167,6 @@ def refresh_training_table(
     return current.join(first_build, list(EVENING_KEY), "left").fillna(False, ["in_first_build"])
 
 
-def _mark(load_micros: int, reading_id: int) -> int:
-    """The greatest applied load time and reading id as one number, which rises with either."""
-    return load_micros * _N_IDS + reading_id - _LEAST_ID
-
-
-def _marked(mark: int) -> tuple[Column, Column]:
-    load_micros, rank = divmod(mark, _N_IDS)
-    return F.timestamp_micros(F.lit(load_micros)), F.lit(rank + _LEAST_ID)
-
-
-def _is_covered(mark: int) -> Column:
-    last_load, last_id = _marked(mark)
-    return (F.col("loaded_at") <= last_load) & (F.col("reading_id") <= last_id)
-
-
-def _mark_over(readings: DataFrame, mark: int) -> int:
-    """``mark``, raised just enough to cover ``readings``."""
-    last_load, last_id = _marked(mark)
-    last_load = F.unix_micros(F.greatest(F.max("loaded_at"), last_load))
-    return _mark(*readings.agg(last_load, F.greatest(F.max("reading_id"), last_id)).first())
-
-
 def _build(workspace: Workspace, readings: DataFrame, order: Sequence[str]) -> dict[str, DataFrame]:
     tables = {"staging": _store_staging(workspace, readings, order)}
     tables["features"] = _store_features(workspace, tables["staging"], order)

@@ -81,6 +81,28 @@ class TrainingUpkeep:
             changed = training.from_readings(known)
         self.table.upsert(changed, EVENING_KEY, until, existing_evenings)
 
+    @property
+    def counted_until(self) -> int | None:
+        """The load number up to which readings have been counted by day."""
+        return self._counts.progress
+
+    def reconcile(
+        self, readings: DataFrame, loaded_before: Callable[[int], Column], until: int
+    ) -> None:
+        """``apply_loads`` for when loads that were applied before have gained readings.
+
+        Finding their days takes a pass over the station and time of all ``readings``.
+        """
+        known = readings.where(loaded_before(until))
+        counts = repair.count_by_day(known)
+        differing = checkpointed(counts.subtract(self._counts.read().select(*counts.columns)))
+        unapplied = known.where(~loaded_before(self.table.progress))
+        arrivals = repair.readings_on_days(known, differing).unionByName(unapplied)
+        changed = self._changed_rows(known, arrivals)
+        self.table.upsert(changed, EVENING_KEY, until, existing_evenings)
+        # The counts go last, so that the same days still differ after a stop.
+        self._counts.upsert(differing, repair.STATION_DAY, until)
+
     def corrected_rows(self, readings: DataFrame, arrivals: DataFrame, progress: int) -> DataFrame:
         """The rows to ``upsert`` now that ``arrivals`` have joined or replaced ``readings``."""
         if not self.table.exists():

@@ -13,6 +13,7 @@ from seafret.sources.inputs import read_table
 from seafret.sources.tables import Workspace
 from seafret.upkeep import FeatureUpkeep, TrainingUpkeep
 from tests.comparison import assert_matches_sql
+from tests.faults import stopped_before_publishing
 from tests.rows import deliver, pacific, reading, utc
 
 LOAD_SHARES = (0.9, 0.07, 0.03)
@@ -84,3 +85,23 @@ def test_a_load_that_arrives_in_two_files_is_applied_whole_from_nearby_counts(
     refreshed = warehouse.refresh_training_table(spark, data_dir, out_dir)
     assert_matches_sql(refreshed.drop("in_first_build", "first_label"), data_dir, "training_table")
     assert 0 < sum(counts_read) < len(rows) / 10
+
+
+@pytest.mark.parametrize("stopped_at", ["live_training", "live_training_day_counts"])
+def test_the_first_file_of_a_load_may_land_after_the_second_was_applied(
+    spark, data_dir, out_dir, stopped_at
+):
+    times = [pacific("2024-01-01 19:00") + dt.timedelta(days=n) for n in range(20)]
+    rows = [
+        reading(time, reading_id=n, temp_f=40 + n, loaded_at=utc("2024-03-01"))
+        for n, time in enumerate([None, *times])
+    ]
+    deliver(data_dir, "readings", rows[1:5] + rows[7:-1])
+    warehouse.refresh_training_table(spark, data_dir, out_dir)
+
+    deliver(data_dir, "readings", [rows[0], *rows[5:7]])
+    with stopped_before_publishing(stopped_at):
+        warehouse.refresh_training_table(spark, data_dir, out_dir)
+    deliver(data_dir, "readings", rows[-1:])
+    refreshed = warehouse.refresh_training_table(spark, data_dir, out_dir)
+    assert_matches_sql(refreshed.drop("in_first_build", "first_label"), data_dir, "training_table")
