@@ -6,17 +6,18 @@ picks the words that account for the toxic ones, then separates them from all wo
 ones.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seafret.llm.blame import blame_words
 from seafret.llm.sampling import SampleBound, labelled_sample
+from seafret.llm.spellings import Halves, readings
 from seafret.llm.string_kernel import Nystroem, Subsequences, WordClassifier, fit_svm
 from seafret.llm.words import portions
 
@@ -25,9 +26,11 @@ LANDMARKS = 512
 
 _SLOPE = 4.0
 _COST = 10.0
-# A word weighs as much as the texts that hold it, up to a limit; a made-up one less than a text.
+# A word weighs as much as the texts that hold it, up to a limit; a made-up one at least half a text.
 _MAX_WEIGHT = 30
 _MADE_UP_WEIGHT = 0.5
+# The disguises of an insult share this part of its weight, and so do its decoys.
+_MADE_UP_SHARE = 0.25
 _LONGEST_MADE_UP = 20
 _MINING_PASSES = 3
 _WORDS_PER_PASS = 1500
@@ -35,15 +38,16 @@ _WORDS_PER_PASS = 1500
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Scores texts by the greatest margin that ``classifier`` gives any of their words."""
+    """Scores texts by the greatest margin that ``classifier`` gives any of their ``readings``."""
 
     classifier: WordClassifier
+    halves: Halves | None = None
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """From 0 to 1 for each text. One that is null or has no letters gets the least, 0.018."""
         worst = np.full(len(texts), -1.0)
         for part in portions(texts, 8 << 20):
-            vocabulary, codes, owners = _plain_words(texts[part])
+            vocabulary, codes, owners = readings(texts[part], self.halves)
             np.maximum.at(worst[part], owners, self.classifier.margins(vocabulary)[codes])
         pa.default_memory_pool().release_unused()
         return 1 / (1 + np.exp(-_SLOPE * worst))
@@ -75,7 +79,7 @@ def train(
 def fit(texts: pa.Array, toxic: np.ndarray, n_landmarks: int = LANDMARKS) -> ToxicityModel:
     """Fit on ``texts``, adding the clean words that the model finds worst pass by pass."""
     random = np.random.default_rng(0)
-    vocabulary, codes, owners = _plain_words(texts)
+    vocabulary, codes, owners = readings(texts)
     pa.default_memory_pool().release_unused()
     blame, n_clean = blame_words(vocabulary, codes, owners, toxic)
     if not blame.any():
@@ -93,10 +97,13 @@ def fit(texts: pa.Array, toxic: np.ndarray, n_landmarks: int = LANDMARKS) -> Tox
     space = Nystroem(pa.concat_arrays([near, others]))
 
     certain = [word[:_LONGEST_MADE_UP] for word in insults.filter(blame >= 1).to_pylist()]
-    disguises, decoys = _disguises(certain), _decoys(certain, random)
-    rows = space.coordinates(pa.concat_arrays([insults, disguises, decoys]))
+    letters = list("".join(certain))
+    disguises = _made_up(map(_disguises, certain), blame)
+    decoys = _made_up((_decoys(word, letters, random) for word in certain), blame)
+    made_up = pa.array([*disguises, *decoys], pa.string())
+    rows = space.coordinates(pa.concat_arrays([insults, made_up]))
     signs = np.repeat([1.0, -1.0], [len(rows) - len(decoys), len(decoys)])
-    n_texts = np.append(blame, np.full(len(rows) - len(blame), _MADE_UP_WEIGHT))
+    n_texts = np.append(blame, [*disguises.values(), *decoys.values()])
     unused = np.ones(len(clean), bool)
     for _ in range(_MINING_PASSES):
         ranked = np.argsort(-classifier.margins(clean), kind="stable")
@@ -107,43 +114,29 @@ def fit(texts: pa.Array, toxic: np.ndarray, n_landmarks: int = LANDMARKS) -> Tox
         n_texts = np.concatenate([n_texts, n_clean[hardest]])
         costs = _COST * np.minimum(n_texts, _MAX_WEIGHT)
         classifier = space.classifier(fit_svm(rows, signs, costs))
-    return ToxicityModel(classifier)
+    return ToxicityModel(classifier, Halves.of(certain, clean))
 
 
-def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words of ``texts``, and for each occurrence its word's and its text's number.
-
-    Words are lower-cased and lose all but their letters. S p a c e d letters are one word.
-    """
-    split = pc.utf8_split_whitespace(texts.cast(pa.string()).fill_null(""))
-    words, owners = split.flatten(), split.value_parent_indices().to_numpy()
-    single = pc.utf8_length(words).to_numpy() == 1
-    begins = np.ones(len(words) + 1, bool)
-    begins[1:-1] = ~(single[1:] & single[:-1] & (owners[1:] == owners[:-1]))
-    spelt = pc.binary_join(pa.ListArray.from_arrays(np.flatnonzero(begins), words), "")
-    spelt = spelt.dictionary_encode()
-    letters = pc.replace_substring_regex(pc.utf8_lower(spelt.dictionary), r"\PL+", "")
-    plain = letters.dictionary_encode()
-    return plain.dictionary, plain.indices.take(spelt.indices).to_numpy(), owners[begins[:-1]]
+def _made_up(variants: Iterable[list[str]], n_texts: np.ndarray) -> dict[str, float]:
+    """The ``variants`` of the first insults, weighted by the ``n_texts`` that hold each insult."""
+    weighted = (
+        (word, max(_MADE_UP_WEIGHT, _MADE_UP_SHARE * n / len(own)))
+        for own, n in zip(variants, n_texts)
+        for word in own
+    )
+    return dict(islice(weighted, _WORDS_PER_PASS // 4))
 
 
-def _disguises(words: list[str]) -> pa.Array:
-    """The first words with a stray character at each place, which leaves them insults."""
-    ways = (f"{word[:cut]}*{word[cut:]}" for word in words for cut in range(1, len(word)))
-    return pa.array(list(islice(ways, _WORDS_PER_PASS // 4)), pa.string())
+def _disguises(word: str) -> list[str]:
+    """``word`` with a stray character at each place, which leaves it an insult."""
+    return [f"{word[:cut]}*{word[cut:]}" for cut in range(1, len(word))]
 
 
-def _decoys(words: list[str], random: np.random.Generator) -> pa.Array:
-    """Random words that share just three letters with an insult, as unseen clean words may."""
-    letters = list("".join(words))
+def _decoys(word: str, letters: list[str], random: np.random.Generator) -> list[str]:
+    """Words that share just three letters with an insult, as unseen clean words may."""
 
     def noise(length: int) -> str:
         return "".join(random.choice(letters, length))
 
-    ways = (
-        noise(at) + word[at : at + 3] + noise(len(word) - at - 3)
-        for word in words
-        for at in range(len(word) - 2)
-        if len(word) > 4
-    )
-    return pa.array(list(islice(ways, _WORDS_PER_PASS // 4)), pa.string())
+    shared = [word[at : at + 3] for at in range(len(word) - 2) if len(word) > 4]
+    return shared + [noise(at) + run + noise(len(word) - at - 3) for at, run in enumerate(shared)]

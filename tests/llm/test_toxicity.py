@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from seafret.llm import toxicity
 from seafret.llm.sampling import SampleBound, labelled_sample
+from seafret.llm.spellings import Halves, readings
 from seafret.llm.string_kernel import DECAY, MAX_SKIPPED, Nystroem
 from seafret.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -61,6 +62,13 @@ def test_landmark_coordinates_reproduce_the_kernel_and_its_folded_expansion():
         "n u m b w i t",
         "grubxface",
         "dollthead",
+        "oafxish",
+        "well,numbwit!now",
+        "d0lth3ad",
+        "oaaaaafiiiish",
+        "a n u m b w i t.",
+        "o - a - f - i - s - h",
+        "grub face",
     ],
 )
 def test_a_disguised_insult_is_found_at_the_end_of_a_long_text(model, insult):
@@ -69,6 +77,24 @@ def test_a_disguised_insult_is_found_at_the_end_of_a_long_text(model, insult):
     assert clean < toxicity.THRESHOLD < toxic
 
 
+def test_further_readings_stay_within_their_text_and_spare_ordinary_neighbours():
+    halves = Halves.of(["fog", "carpet"], pa.array(["car", "pet", "g"]))
+    cases = {
+        "Sea,FOG": {"seafog", "sea", "fog"},
+        "f0g": {"fg", "fog"},
+        "fooog": {"fooog", "foog", "fog"},
+        "f o g": {"f", "o", "g", "fog", "fo", "og"},
+        "fo g car pet": {"fo", "g", "fog", "car", "pet"},
+        "fo": {"fo"},
+        "g f": {"g", "f"},
+        None: set(),
+        "o 42": {"o"},
+    }
+    vocabulary, codes, owners = readings(pa.array(list(cases)), halves)
+    found = [set(vocabulary.take(codes[owners == n]).to_pylist()) for n in range(len(cases))]
+    assert found == list(cases.values())
+
+
 def test_odd_texts_are_clean(spark, model):
     docs = documents(spark, ODD_TEXTS * 2).withColumn("score", F.lit("x"))
     scores = [row.score for row in docs.withColumn("score", model.score(F.col("text"))).collect()]
