@@ -17,8 +17,14 @@ _FRAME = frozenset("html head body".split())
 # Elements whose content is not shown as text of the page.
 _UNSHOWN_END = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE)
-    for tag in "iframe noscript script select style svg template textarea title".split()
+    for tag in (
+        "audio canvas datalist iframe noembed noframes noscript object script select style svg"
+        " template textarea title video"
+    ).split()
 }
+# Inline elements that pages hide, or fill with an advert, in the middle of a block.
+_INSERTS = frozenset("a b em font i ins label small span strong".split())
+_UNWANTED_INSERTS = frozenset("ad ads adsbygoogle advert advertisement hidden sponsored".split())
 # Start tags that end an open element of these kinds.
 _ENDS_SIBLING = {
     "li": {"li"},
@@ -78,16 +84,17 @@ def parse(markup: str) -> tuple[list[Element], list[Block]]:
 
 
 class _Page:
-    """The state of reading one page. Inline tags other than links and buttons leave no trace."""
+    """The state of reading one page. Of inline tags, links, buttons and inserts matter."""
 
     def __init__(self):
         self.elements, self.blocks = [Element("body", (), None)], []
         self._open: list[tuple[str, Element]] = [("body", self.elements[0])]
         self._n_open = Counter()
         self._parts, self._n_linked, self._in_link = [], 0, False
+        self._skipped: list[str] = []
 
     def add_text(self, raw: str) -> None:
-        if raw:
+        if raw and not self._skipped:
             self._parts.append(text := _decode(raw))
             self._n_linked += self._in_link * len(text)
 
@@ -96,7 +103,7 @@ class _Page:
             element = self._open[-1][1]
             self.blocks.append(Block(element, text, min(self._n_linked, len(text))))
             element.blocks.append(self.blocks[-1])
-        self._parts, self._n_linked = [], 0
+        self._parts, self._n_linked, self._skipped = [], 0, []
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _AREAS or tag in _PARAGRAPHS or tag == "button":
@@ -110,6 +117,8 @@ class _Page:
                 self.elements.append(element)
             self._open.append((tag, element))
             self._n_open[tag] += 1
+        elif tag in self._skipped[:1] or not self._skipped and _is_unwanted(tag, attributes):
+            self._skipped.append(tag)
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag == "br":
@@ -118,7 +127,9 @@ class _Page:
             self.end_block()
 
     def close(self, tag: str) -> None:
-        if self._n_open[tag]:
+        if tag in self._skipped[:1]:
+            self._skipped.pop()
+        elif self._n_open[tag]:
             self.end_block()
             while self._pop() != tag:
                 pass
@@ -136,6 +147,11 @@ def _decode(raw: str) -> str:
     return html.unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", raw) if "&#" in raw else raw)
 
 
+def _is_unwanted(tag: str, attributes: str) -> bool:
+    is_insert = tag in _INSERTS and not attributes.endswith("/")
+    return is_insert and not _UNWANTED_INSERTS.isdisjoint(_names(attributes))
+
+
 def _names(attributes: str) -> tuple[str, ...]:
     names = []
     for key, value in _ATTRIBUTE.findall(attributes.lower()):

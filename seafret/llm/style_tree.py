@@ -141,6 +141,10 @@ def main_text(markup: str, site: Importances, min_importance: float = MIN_IMPORT
     own = {element: weights[element] * entropies[element][1] for element in elements}
     heart = max(elements, key=lambda one: sizes[one] * (own[one] + weights[one] / 100))
     if weights[heart]:
+        # An article that recurs on copies of its page does so with its title, lists and tables.
+        copied = 1 - entropies[heart][1]
+        for element in _article_around(heart, elements):
+            own[element] = weights[element] * min(1.0, entropies[element][1] + copied)
         own[heart] = 1.0
 
     held = {element: sizes[element] * own[element] for element in elements}
@@ -162,6 +166,18 @@ def main_text(markup: str, site: Importances, min_importance: float = MIN_IMPORT
     return "\n".join(block.text for block in blocks if is_main(block))
 
 
+def _article_around(heart: Element, elements: list[Element]) -> set[Element]:
+    """The elements of the ``article`` that holds ``heart``, or without one of ``heart`` itself."""
+    top = heart
+    while top and top.tag != "article":
+        top = top.parent
+    inside = {top or heart}
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+    return inside
+
+
 def _with_site(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1))
     return pages.withColumn("site", F.when(host != "", F.xxhash64(host)))
@@ -227,7 +243,7 @@ def _markup_weights(elements: list[Element]) -> dict[Element, float]:
 def _frame(elements: list[Element]) -> set[Element]:
     """The elements that wrap the page, and so are no furniture whatever their markup says.
 
-    They lie around its ``main``, or around both its ``nav`` and all of its text.
+    They lie around its ``main``, or around all of its text and either its ``nav`` or ``article``.
     """
 
     def around(tag: str) -> Iterator[Element]:
@@ -238,8 +254,8 @@ def _frame(elements: list[Element]) -> set[Element]:
     n_blocks = {element: len(element.blocks) for element in elements}
     for element in reversed(elements[1:]):
         n_blocks[element.parent] += n_blocks[element]
-    around_all = (one for one in around("nav") if n_blocks[one] == n_blocks[elements[0]])
-    return {*around("main"), *around_all}
+    wrappers = {*around("nav"), *around("article")}
+    return {*around("main"), *(one for one in wrappers if n_blocks[one] == n_blocks[elements[0]])}
 
 
 def _is_furniture(element: Element, in_article: bool) -> bool:

@@ -33,8 +33,11 @@ from tests.llm.corpus import prose
         ("<form><nav>a</nav><div><p>b</div><div id=comments>c</div><footer>d</form>", "b"),
         ("<div class=sidebar-left><nav>a</nav><article>b</article><p class=sidebar>c</div>", "b"),
         ("<div>a</div><div id=comments><p>a much longer comment</p><nav>older</nav></div>", "a"),
+        ("<form><div class=menu>a</div><article>b</article><footer>c</footer></form>", "b"),
+        ("<p>a <span hidden>b <span>c</span> d</span> e <ins class=ad>f<p>g", "a e\ng"),
+        ("<p>a <span class=comment>b</span> <i hidden />c<video>No player</video>", "a b c"),
     ],
-    ids=range(14),
+    ids=range(17),
 )
 def test_a_page_on_its_own(markup, text):
     assert main_text(markup, {}) == text
@@ -62,7 +65,9 @@ def test_a_template_is_learned_from_the_pages_of_its_host(request, session):
         for n, article in enumerate(articles)
     ]
     assert main_text(rows[0][1], {}) != rows[0][2]
+    whole = "<article><header>Title</header><p>The same text.<ul><li>Item</ul></article><p>Motto"
     rows += [
+        *[("http://mirror.example/", whole, "Title\nThe same text.\nItem")] * 2,
         *[("http://copies.example/", "<div><p>Same.</p><p>Again.</p></div>", "Same.\nAgain.")] * 3,
         (None, "<p>No host</p>", "No host"),
         ("http://one.example/", None, ""),
