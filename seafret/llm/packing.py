@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seafret.llm.tables import stored
@@ -56,17 +56,18 @@ def pack_pieces(
 
     Pieces are dealt at random to lanes of about ``lane_pieces``, each packed by one task that sees
     only their ``length``. They arrive in waves of ``n_open``, the longest of a wave first. A lane
-    wastes about one sequence. Rows are dealt by position, so repeated rows and null ids are placed
-    like any others; the placement repeats if the input is partitioned as before. Other columns are
-    kept, and earlier placements replaced. A piece whose length is null or 0 takes no room and gets
-    a null placement. A negative length, or one above ``capacity``, raises.
+    wastes about one sequence. Repeated rows and null ids are placed like any others, and the same
+    rows get the same placement however they are ordered and partitioned. Other columns are kept,
+    and earlier placements replaced. A piece whose length is null or 0 takes no room and gets a null
+    placement. A negative length, or one above ``capacity``, raises.
     """
     if n_open < 1:
         raise ValueError("at least one bin must be open")
     piece, number = F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("n")
-    numbered = stored(pieces.drop("sequence_id", "offset").select(piece, number))
-    lengths = numbered.select("n", "piece.length", F.xxhash64("n").alias("turn"))
-    lengths = lengths.where(F.col("length") != 0)
+    origin = {"digest": F.xxhash64(F.to_json("piece")), "task": F.spark_partition_id()}
+    unplaced = pieces.drop("sequence_id", "offset")
+    numbered = stored(unplaced.select(piece, number).withColumns(origin))
+    lengths = numbered.select("n", "piece.length", *origin).where(F.col("length") != 0)
     fits = F.col("length").between(1, capacity)
     n_pieces, n_fitting = lengths.agg(F.count("*"), F.count_if(fits)).first()
     if n_fitting < n_pieces:
@@ -83,7 +84,8 @@ def pack_pieces(
 
     n_lanes = max(1, math.ceil(n_pieces / lane_pieces))
     places = (
-        lengths.withColumn("lane", F.pmod("turn", F.lit(n_lanes)))
+        _with_turns(lengths)
+        .withColumn("lane", F.pmod("turn", F.lit(n_lanes)))
         .groupBy("lane")
         .applyInArrow(pack_lane, "n long, sequence_id long, offset long")
     )
@@ -95,7 +97,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("parts")
     joined = F.aggregate("parts.token_ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     return (
-        packed.groupBy("sequence_id")
+        packed.dropna(subset="sequence_id")
+        .groupBy("sequence_id")
         .agg(parts)
         .select(
             "sequence_id",
@@ -106,5 +109,19 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _with_turns(lengths: DataFrame) -> DataFrame:
+    """Each piece's random ``turn``, a hash of its ``digest`` and of which copy of it this is.
+
+    Copies are numbered task by task, so no window holds all copies of a piece.
+    """
+    origin = ["digest", "task"]
+    so_far = F.sum("count").over(Window.partitionBy("digest").orderBy("task"))
+    earlier = lengths.groupBy(*origin).count().withColumn("n_earlier", so_far - F.col("count"))
+    earlier = stored(earlier.where(F.col("n_earlier") > 0), size_of=lengths)
+    in_task = F.row_number().over(Window.partitionBy(*origin).orderBy("n"))
+    turn = F.xxhash64("digest", F.coalesce("n_earlier", F.lit(0)) + in_task).alias("turn")
+    return lengths.join(earlier, origin, "left").select("n", "length", turn)
+
+
 def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1

@@ -25,10 +25,9 @@ ODD_TEXTS = [
 def prose(rng: random.Random, n_words: int) -> str:
     """Sentences of invented words, a few of which are far more frequent than the rest."""
     syllables = "ka lo mi ne su ta ver ing an del por qui ble zu".split()
+    ends = [""] * 9 + ["."]
     words = [
-        "".join(
-            rng.choices(syllables, k=rng.choice((1, 1, 2, 3, 4)))
-        ) + rng.choice([""] * 9 + ["."])
+        "".join(rng.choices(syllables, k=rng.choice((1, 1, 2, 3, 4)))) + rng.choice(ends)
         for _ in range(n_words)
     ]
     return " ".join(words).rstrip(".").capitalize() + "."

@@ -72,6 +72,19 @@ def test_sequences_give_back_every_document_and_waste_little(spark):
     assert max(lengths) <= 128 and sum(lengths) > 0.95 * 128 * len(lengths)
 
 
+def test_placement_ignores_partitioning_and_spreads_copies_over_the_lanes(spark):
+    rng = random.Random(8)
+    rows = [(n, rng.randint(1, 40)) for n in range(600)] + [(None, 7)] * 300
+    pieces = small_frame(spark, rows, "doc_id long, length long")
+    one, other = (
+        Counter(pack_pieces(dealt, 40, n_open=16, lane_pieces=300).collect())
+        for dealt in (pieces.coalesce(1), pieces.repartition(5))
+    )
+    assert one == other and one.total() == len(rows)
+    copies_by_lane = Counter(row.sequence_id >> 32 for row in one if row.doc_id is None)
+    assert max(copies_by_lane.values()) < 130
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(small_frame(spark, [(9,), (-1,), (None,), (8,)], "length long"), 8)

@@ -95,9 +95,8 @@ def test_every_source_comes_near_its_target(result):
         taken[row["source"]] += row["taken"]
     targets = {row["source"]: row["target"] for row in rows}
     assert sum(targets.values()) == pytest.approx(sum(row["size"] for row in rows))
-    assert targets["src0"] == pytest.approx(
-        2.5 * targets["src1"]
-    ) == pytest.approx(5 * targets["src10"])
+    assert targets["src0"] == pytest.approx(2.5 * targets["src1"])
+    assert targets["src0"] == pytest.approx(5 * targets["src10"])
     assert taken == pytest.approx(targets, rel=0.02)
 
 
