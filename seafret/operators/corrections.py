@@ -13,7 +13,7 @@ KEPT, INSERTED, UPDATED = "kept", "inserted", "updated"
 
 _VALUES = tuple(name for name in CLEAN_COLUMNS if name not in OBSERVATION_KEY)
 # These aggregations sort by their key, and the time tells rows apart sooner than the station.
-_TIME_FIRST = ("timestamp", "station_id")
+TIME_FIRST = ("timestamp", "station_id")
 
 
 def timed(rows: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def newest_versions(rows: DataFrame, id_column: str) -> DataFrame:
     """Per station and time, the whole row with the highest ``id_column``."""
     return (
         timed(rows)
-        .groupBy(*_TIME_FIRST)
+        .groupBy(*TIME_FIRST)
         .agg(F.max(F.struct(id_column, *_VALUES)).alias("newest"))
         .select(*OBSERVATION_KEY, "newest.*")
         .select(id_column, *CLEAN_COLUMNS)
@@ -38,7 +38,7 @@ def deduplicate(readings: DataFrame) -> DataFrame:
     values = F.xxhash64(*_VALUES, *map(F.isnull, _VALUES))
     return (
         timed(readings)
-        .groupBy(*_TIME_FIRST)
+        .groupBy(*TIME_FIRST)
         .agg(
             F.max(F.struct("reading_id", *_VALUES)).alias("newest"),
             F.count("*").alias("n_versions"),
@@ -65,7 +65,7 @@ def prefer_reports(rows: DataFrame) -> DataFrame:
     version = F.struct((action != KEPT).alias("is_report"), "source_id", *_VALUES)
     outcome = F.when(~F.col("is_report"), KEPT).when(F.col("had_reading"), UPDATED)
     return (
-        rows.groupBy(*_TIME_FIRST)
+        rows.groupBy(*TIME_FIRST)
         .agg(F.max(version).alias("winner"), F.bool_or(action != INSERTED).alias("had_reading"))
         .select("*", "winner.*")
         .select(*CLEAN_COLUMNS, "source_id", outcome.otherwise(INSERTED).alias("action"))

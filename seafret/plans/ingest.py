@@ -96,7 +96,7 @@ def merge_reports_into_warehouse(
     if not target.exists():
         readings = read_table(spark, data_dir, "readings")
         seed = corrections.as_warehouse_rows(readings, "reading_id", corrections.KEPT)
-        target.merge(seed, OBSERVATION_KEY, corrections.prefer_reports)
+        target.seed(seed, corrections.TIME_FIRST, corrections.prefer_reports)
     reports = read_table(spark, data_dir, "raw_reports")
     workspace.table("unmerged_reports").store(cleaning.unmergeable(reports))
     news = corrections.as_warehouse_rows(cleaning.clean(reports), "report_id", corrections.INSERTED)

@@ -113,6 +113,20 @@ class IncrementalTable(Table):
         else:
             self._publish(news, self._census(rows), progress)
 
+    def seed(self, rows: DataFrame, keys: Sequence[str], resolve: Resolver) -> None:
+        """A first ``merge`` in one shuffle, for ``keys`` that sort as the positions do.
+
+        Ranges of them bring together both the versions of a row and the rows of a partition.
+        """
+        n_keys = F.approx_count_distinct(F.xxhash64(*keys), rsd=0.1)
+        counts = rows.groupBy(self._position).agg(F.count("*"), n_keys).collect()
+        limit = settings.PARTITION_ROWS.of(self.spark)
+        if any(n_rows > 2 * n_distinct + limit for _, n_rows, n_distinct in counts):
+            # One key may have more versions than a task should get, so they are reduced first.
+            rows = resolve(rows)
+        census = Counter({position: n_rows for position, n_rows, _ in counts})
+        self._publish(resolve(rows.repartitionByRange(*keys)), census, None, in_order=True)
+
     def _replace_matches(
         self, news: DataFrame, keys: Sequence[str], replacement: Resolver, progress: int | None
     ) -> None:
@@ -150,6 +164,7 @@ class IncrementalTable(Table):
         progress: int | None,
         leaving: Counter[int] | None = None,
         unmatched: Resolver = lambda stored: stored,
+        in_order: bool = False,
     ) -> None:
         """Add ``rows``; where stored rows are ``leaving``, keep only the ``unmatched`` ones."""
         sizes, cuts, leaving = self._sizes(), self._cuts(), leaving or Counter()
@@ -170,9 +185,10 @@ class IncrementalTable(Table):
         cuts = sorted({*cuts, *_split(crowded, limit)})
 
         # Rebalancing lets adaptive execution spread a crowded partition over several tasks. Moved
-        # rows are read partition by partition and need none.
+        # rows come partition by partition, as do rows in order, and need none.
         partition = let(self._position, lambda position: _partition_of(position, cuts))
-        placed = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        placed = rows.withColumn(_PARTITION, partition)
+        placed = placed if in_order else placed.hint("rebalance", _PARTITION)
         if moved is not None:
             placed = placed.unionByName(unmatched(moved.withColumn(_PARTITION, partition)))
         folder = self._write(placed, "parquet", [_PARTITION])

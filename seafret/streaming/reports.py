@@ -93,7 +93,7 @@ def stream_reports_to_forecasts(
         seed = corrections.as_warehouse_rows(
             read_table(spark, data_dir, "readings"), "reading_id", corrections.KEPT
         )
-        warehouse.merge(seed, OBSERVATION_KEY, corrections.prefer_reports)
+        warehouse.seed(seed, corrections.TIME_FIRST, corrections.prefer_reports)
 
     def as_forecasts(changed: DataFrame) -> DataFrame:
         return scoring.forecast_evenings(existing_evenings(changed), models)

@@ -3,6 +3,7 @@
 import datetime as dt
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,6 +143,25 @@ def test_a_table_that_starts_empty_can_be_updated(workspace, days):
     assert table.read().collect() == [("A", JULY, 9)]
 
 
+@pytest.mark.parametrize(("n_versions", "n_shuffles"), [(2, 1), (1000, 2)])
+def test_a_seed_is_shuffled_once_unless_a_key_has_very_many_versions(
+    cramped_spark, out_dir, n_versions, n_shuffles
+):
+    times = [utc("2024-01-01") + dt.timedelta(hours=n) for n in range(600)]
+    rows = [(time, 1) for time in times[1:] + times[:1] * n_versions]
+    table = incremental.timed_table(Workspace(cramped_spark, out_dir), "hours")
+    with mock.patch.object(table, "_write", wraps=table._write) as write:
+        table.seed(
+            small_frame(cramped_spark, rows, "timestamp timestamp, n bigint"),
+            ["timestamp"],
+            lambda versions: versions.groupBy("timestamp").agg(F.sum("n").alias("n")),
+        )
+    plan = write.call_args.args[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == n_shuffles
+    assert [row.n for row in sorted(table.read().collect())] == [n_versions] + [1] * 599
+    assert len(table.folders()) > 3
+
+
 def test_output_without_a_folder_goes_to_the_shared_one(spark):
     assert Path(Workspace(spark).root).parent == Path(shared_folder(spark))
 
