@@ -149,10 +149,11 @@ def refresh_training_table(
     workspace = Workspace(spark, out_dir)
     readings = read_table(spark, data_dir, "readings")
     upkeep, first_labels = TrainingUpkeep(workspace), workspace.table("first_build_labels")
-    if not first_labels.exists():
+    if not upkeep.table.exists():
         until = (first_build_until - _EPOCH) // dt.timedelta(microseconds=1)
         early = readings.where(F.col("loaded_at") < F.timestamp_micros(F.lit(until)))
         upkeep.apply_loads(readings, is_covered, LoadMark(until - 1).including(early).number)
+    if not first_labels.exists():
         first_labels.store(upkeep.table.read().select(*EVENING_KEY, LABEL))
 
     counted, n_readings = upkeep.counted_until, readings.count()
