@@ -26,7 +26,7 @@ LANDMARKS = 512
 
 _SLOPE = 4.0
 _COST = 10.0
-# A word weighs as much as the texts that hold it, up to a limit; a made-up one at least half a text.
+# A word weighs as much as the texts that hold it, up to a limit; a made-up one at least half.
 _MAX_WEIGHT = 30
 _MADE_UP_WEIGHT = 0.5
 # The disguises of an insult share this part of its weight, and so do its decoys.
