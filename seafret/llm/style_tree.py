@@ -17,19 +17,20 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seafret import settings
 from seafret.llm.html_blocks import Block, Element, parse
 from seafret.llm.tables import stored
 from seafret.llm.words import portions
+from seafret.settings import Setting
 
 MIN_IMPORTANCE = 0.3
 
-# A node on a smaller share of its host's pages is no part of the template and has full importance.
-# A host's tree thus has at most 1 / TEMPLATE_SHARE times as many nodes as its average page.
-TEMPLATE_SHARE = 0.1
+# A tree of up to this many nodes travels whole with each page of its host. The pages of a host with
+# a larger tree look their own nodes up by a join, which gives the same texts.
+TREE_ROW_NODES = Setting("spark.seafret.llm.treeRowNodes", 1000)
 
 # How much of a branch's importance comes from what it holds rather than from how it is laid out.
 _ATTENUATION = 0.9
@@ -64,7 +65,7 @@ Importances = dict[int, tuple[float, float]]
 
 
 def style_trees(pages: DataFrame) -> DataFrame:
-    """Per ``site``, a hash of the host, the ``tree`` of nodes that recur on its pages (url, html).
+    """A row per ``site``, a hash of the host, and ``node`` that recurs on its pages (url, html).
 
     Over the M pages of a host, a node's ``presentation`` is the entropy of its styles, and its
     ``content`` one less the entropy with which its average character is spread over the pages. Both
@@ -89,13 +90,8 @@ def style_trees(pages: DataFrame) -> DataFrame:
     sites = nodes.where(F.col("node") == _ROOT).select("site", F.col("n_pages").alias("site_pages"))
     presentation = (F.ln("n_pages") - F.col("style_spread")) / F.ln("site_pages")
     content = 1 - F.coalesce("text_spread", F.lit(0)) / F.ln("site_pages")
-    recurring = stored(
-        nodes.join(sites, "site")
-        .where(F.col("n_pages") >= TEMPLATE_SHARE * F.col("site_pages"))
-        .select("site", "node", presentation.alias("presentation"), content.alias("content"))
-    )
-    tree = F.collect_list(F.struct("node", "presentation", "content")).alias("tree")
-    return stored(recurring.groupBy("site").agg(tree))
+    importances = presentation.alias("presentation"), content.alias("content")
+    return stored(nodes.join(sites, "site").select("site", "node", *importances))
 
 
 def extract_main_text(
@@ -108,28 +104,25 @@ def extract_main_text(
     on its host, is judged by its markup only. A page's weightiest element always stays, so copies
     keep their article. Every row is kept once, and a column ``text`` is replaced.
     """
-    n_nodes = trees.agg(F.sum(F.size("tree"))).first()[0] or 0
-    if n_nodes * _NODE_BYTES <= settings.BROADCAST_BYTES.of(pages.sparkSession):
-        trees = F.broadcast(trees)
 
     @F.arrow_udf("string")
-    def main_texts(markups: pa.Array, sites: pa.Array, site_trees: pa.Array) -> pa.Array:
-        row_of = {site: row for row, site in enumerate(sites.to_pylist())}
+    def main_texts(markups: pa.Array, keys: pa.Array, page_trees: pa.Array) -> pa.Array:
+        row_of = {key: row for row, key in enumerate(keys.to_pylist())}
 
         @lru_cache(256)
-        def importances(site: int | None) -> Importances:
-            nodes = site_trees[row_of[site]].as_py() or []
+        def importances(key: str | None) -> Importances:
+            nodes = page_trees[row_of[key]].as_py() or []
             return {one["node"]: (one["presentation"], one["content"]) for one in nodes}
 
         texts = [
-            main_text(markup.as_py() or "", importances(site), min_importance)
-            for markup, site in zip(markups, sites.to_pylist())
+            main_text(markup.as_py() or "", importances(key), min_importance)
+            for markup, key in zip(markups, keys.to_pylist())
         ]
         return pa.array(texts, pa.string())
 
     rows = _with_site(pages.drop("text").select("url", F.struct("*").alias("page")))
-    text = main_texts("page.html", "site", "tree").alias("text")
-    return rows.join(trees, "site", "left").select("page.*", text)
+    text = main_texts("page.html", "tree_key", "tree").alias("text")
+    return _with_trees(rows, trees).select("page.*", text)
 
 
 def main_text(markup: str, site: Importances, min_importance: float = MIN_IMPORTANCE) -> str:
@@ -183,6 +176,53 @@ def _with_site(pages: DataFrame) -> DataFrame:
     return pages.withColumn("site", F.when(host != "", F.xxhash64(host)))
 
 
+def _with_trees(rows: DataFrame, trees: DataFrame) -> DataFrame:
+    """``rows`` (site, page) with a ``tree`` that holds all recurring nodes of the page.
+
+    Rows with the same ``tree_key`` have the same tree.
+    """
+    sizes = stored(trees.groupBy("site").agg(F.count("*").alias("n_nodes")), size_of=trees)
+    fits = F.col("n_nodes") <= TREE_ROW_NODES.of(rows.sparkSession)
+    n_fitting, n_large = sizes.agg(F.sum(F.when(fits, F.col("n_nodes"))), F.count_if(~fits)).first()
+    large = _broadcast_if_small(sizes.where(~fits).select("site"), n_large)
+    whole = stored(trees.join(large, "site", "left_anti").groupBy("site").agg(_gathered()))
+    with_whole = (
+        rows.join(large, "site", "left_anti")
+        .join(_broadcast_if_small(whole, n_fitting or 0), "site", "left")
+        .withColumn("tree_key", F.col("site").cast("string"))
+    )
+    if not n_large:
+        return with_whole
+    return with_whole.unionByName(_with_own_nodes(rows.join(large, "site", "left_semi"), trees))
+
+
+def _with_own_nodes(rows: DataFrame, trees: DataFrame) -> DataFrame:
+    """``rows`` with only the page's nodes as ``tree``, however large the tree of its host is."""
+
+    @F.arrow_udf("array<long>")
+    def nodes_of(markups: pa.Array) -> pa.Array:
+        nodes = [list(_nodes(parse(markup.as_py() or "")[0]).values()) for markup in markups]
+        return pa.array(nodes, pa.list_(pa.int64()))
+
+    # URLs may repeat and row numbers change when a task is retried, so the content names a page.
+    content = F.concat_ws(" ", F.col("site").cast("string"), "page.html")
+    rows = rows.withColumn("tree_key", F.sha2(content, 256))
+    wanted = rows.select("tree_key", "site", F.explode(nodes_of("page.html")).alias("node"))
+    # Storing the result leaves Spark free to split the many copies of one page in the last join.
+    own = stored(wanted.join(trees, ["site", "node"]).groupBy("tree_key").agg(_gathered()))
+    # Alike trees compress so well that their size on disk would invite too large a broadcast.
+    return rows.join(own.hint("merge"), "tree_key", "left")
+
+
+def _gathered() -> Column:
+    return F.collect_set(F.struct("node", "presentation", "content")).alias("tree")
+
+
+def _broadcast_if_small(table: DataFrame, n_entries: int) -> DataFrame:
+    is_small = n_entries * _NODE_BYTES <= settings.BROADCAST_BYTES.of(table.sparkSession)
+    return F.broadcast(table) if is_small else table
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """On how many pages each node has each style and each text."""
     for batch in batches:

@@ -1,10 +1,12 @@
 """Main-text extraction from made-up sites."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from seafret import settings
 from seafret.llm.style_tree import extract_main_text, main_text, style_trees
 from seafret.session import small_frame
 from tests.llm.corpus import prose
@@ -80,3 +82,33 @@ def test_a_template_is_learned_from_the_pages_of_its_host(request, session):
     extracted = extract_main_text(pages, style_trees(pages)).collect()
     assert [(row.text, row.site) for row in extracted] == [(row.tree, "own") for row in extracted]
     assert len(extracted) == len(rows)
+
+
+@pytest.mark.parametrize(
+    ("row_nodes", "broadcast_bytes"),
+    [(1000, 1 << 20), (7, 1 << 20), (1, 1)],
+    ids=["whole trees", "one tree joined", "all trees joined and nothing broadcast"],
+)
+def test_a_small_section_of_a_large_host_loses_its_template(spark, row_nodes, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.seafret.llm.treeRowNodes", row_nodes)
+    session.conf.set(settings.BROADCAST_BYTES.key, broadcast_bytes)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rng = random.Random(2)
+    articles = [prose(rng, 20) for _ in range(4000)]
+    # On 9% of the pages, the section's banner has an importance of 1 - ln 360 / ln 4000 = 0.29.
+    markups = [unlabelled_page(article, n, "the quay") for n, article in enumerate(articles[:360])]
+    markups += [f"<section>{article}</section>" for article in articles[360:]]
+    rows = [(f"http://large.example/{n}", *page) for n, page in enumerate(zip(markups, articles))]
+    rows += [
+        rows[0],
+        (rows[0][0], "<table><tr><td>A layout of its own", "A layout of its own"),
+        (rows[0][0], None, ""),
+        *[("http://small.example/", markups[n], articles[n]) for n in range(3)],
+        ("http://alone.example/", markups[0], main_text(markups[0], {})),
+        (None, "<p>No host</p>", "No host"),
+    ]
+    pages = small_frame(session, rows, "url string, html string, digest string")
+    extracted = extract_main_text(pages, style_trees(pages))
+    assert extracted.columns == [*pages.columns, "text"]
+    assert Counter(map(tuple, extracted.collect())) == Counter((*row, row[2]) for row in rows)
