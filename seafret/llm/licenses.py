@@ -4,8 +4,10 @@ A notice is a small part of most documents, so each sentence, line and paragraph
 the templates, as well as the whole text. Two exact bounds spare nearly all comparisons: a passage
 must hold an *anchor* word of some template, and its number of bigrams must be near the template's.
 
-A notice may also lie within a sentence or run over several paragraphs. So wherever a text has the
-first two words of a template, the *stretch* of that template's length is compared with it too.
+A notice may also lie within a sentence or run over several paragraphs. So each template is also
+compared with the *stretches* of its own length, from every word on. The bound is exact here too: a
+stretch must hold enough of the template's bigrams. Many stretches overlap one notice, some of them
+for licences with a similar wording, and only the closest counts.
 """
 
 import math
@@ -26,8 +28,7 @@ TERMS = ("permissive", "copyleft", "restricted")
 _NOT_WORD = r"[^\p{L}\p{N}]+"
 _PASSAGE_ENDS = (r"(?<=[.!?])\s|\n", r"\n", r"\n[^\p{L}\p{N}\n]*\n")
 _PREPARED = (
-    "license: string, terms: string, bigrams: array<string>, least: int, most: int,"
-    " opening: string, n_words: int"
+    "license: string, terms: string, bigrams: array<string>, least: int, most: int, span: int"
 )
 _ROUNDING = 1e-9
 
@@ -47,7 +48,7 @@ def scan_licenses(
         raise ValueError("min_dice must be above 0 and at most 1")
     prepared = _prepare(docs.sparkSession, templates, min_dice)
     anchors = sorted({word for template in prepared for word in _anchors(template)})
-    openings = sorted({template["opening"] for template in prepared})
+    vocabulary = sorted({bigram for template in prepared for bigram in template["bigrams"]})
     known = constant(prepared, f"array<struct<{_PREPARED}>>")
 
     def has_anchor(words: Column) -> Column:
@@ -58,8 +59,15 @@ def scan_licenses(
     promising = F.filter(F.transform(F.array_distinct(passages), _words), has_anchor)
     closest = F.transform(F.transform(promising, _bigrams), lambda own: _closest(own, known))
 
+    def stretches_in(bigrams: Column) -> Column:
+        def of_all_templates(places: Column) -> Column:
+            return F.transform(known, lambda one: _stretches(bigrams, places, one, min_dice))
+
+        places = F.transform(bigrams, lambda bigram, at: F.when(bigram.isin(vocabulary), at))
+        return _unrivalled(F.flatten(let(F.array_compact(places), of_all_templates)))
+
     def matches_in(words: Column) -> Column:
-        compared = F.concat(closest, _closest_stretches(words, openings, known))
+        compared = F.concat(closest, let(_bigrams_in_order(words), stretches_in))
         matches = F.filter(compared, lambda match: -match["distance"] >= min_dice)
         return F.when(has_anchor(words), F.array_sort(matches)).otherwise(F.array())
 
@@ -75,12 +83,15 @@ def scan_licenses(
 
 
 def _prepare(spark: SparkSession, templates: Sequence[Template], min_dice: float) -> list[dict]:
-    """Each template's bigrams, and the least and most bigrams of a passage that can match it."""
+    """Each template's bigrams, and the least and most bigrams of a passage that can match it.
+
+    Its ``span`` is its length in bigrams, repeated ones included.
+    """
     rows = [(template.license, template.terms, template.text) for template in templates]
     table = small_frame(spark, rows, "license string, terms string, text string")
     words = _words(F.col("text"))
     table = table.withColumns(
-        {"bigrams": _bigrams(words), "opening": _bigram_at(words, 0), "n_words": F.size(words)}
+        {"bigrams": _bigrams(words), "span": F.size(_bigrams_in_order(words))}
     ).drop("text")
     ratio = min_dice / (2 - min_dice)
     return [
@@ -116,24 +127,78 @@ def _closest(bigrams: Column, templates: Column) -> Column:
     return F.array_min(F.transform(candidates, compare))
 
 
-def _closest_stretches(words: Column, openings: list[str], templates: Column) -> Column:
-    """For each place where some templates open, the closest of them to its own stretch."""
+def _stretches(bigrams: Column, places: Column, template: Column, min_dice: float) -> Column:
+    """The stretches that match ``template`` and would not be closer one word earlier or later.
+
+    ``places`` are those of the text's ``bigrams`` that any template has. Each stretch comes with
+    its ``match``, its ``start`` and the places that it has ``shared`` with the template.
+    """
+
+    def is_shared(at: Column) -> Column:
+        return F.array_contains(template["bigrams"], F.get(bigrams, at))
+
+    def compare(start: Column) -> Column:
+        own = F.array_distinct(F.slice(bigrams, start + 1, template["span"]))
+        match = let(own, lambda own: _closest(own, F.array(template)))
+        return F.struct(match.alias("match"), start.alias("start"))
+
+    def best_placed(matches: Column) -> Column:
+        def gain(at: Column, step: int) -> Column:
+            one, other = matches[at], F.get(matches, at + step)
+            closer_by = one["match"]["distance"] - other["match"]["distance"]
+            return F.when(other["start"] == one["start"] + step, closer_by).otherwise(-1)
+
+        def is_needed(one: Column, at: Column) -> Column:
+            earlier, later = gain(at, -1), gain(at, 1)
+            # Of a run of equally close stretches, its ends and one per span cover every place.
+            is_covered = (earlier == 0) & (later == 0) & (one["start"] % template["span"] != 0)
+            return (earlier <= 0) & (later <= 0) & ~is_covered
+
+        return F.filter(matches, is_needed)
+
+    def with_shared(stretch: Column) -> Column:
+        covered = F.sequence(stretch["start"], stretch["start"] + template["span"] - 1)
+        return stretch.withField("shared", F.filter(covered, is_shared))
 
-    def closest_at(at: Column) -> Column:
-        def compare(template: Column) -> Column:
-            stretch = let(F.slice(words, at + 1, template["n_words"]), _bigrams)
-            return let(stretch, lambda bigrams: _closest(bigrams, F.array(template)))
+    starts = let(F.filter(places, is_shared), lambda shared: _starts(shared, template))
+    compared = F.transform(starts, compare)
+    matches = F.filter(compared, lambda one: -one["match"]["distance"] >= min_dice)
+    return F.transform(let(matches, best_placed), with_shared)
 
-        opened = F.filter(templates, lambda one: one["opening"] == _bigram_at(words, at))
-        return F.array_min(F.transform(opened, compare))
 
-    places = F.sequence(F.lit(0), F.size(words) - 1)
-    starts = F.filter(places, lambda at: _bigram_at(words, at).isin(openings))
-    return F.transform(starts, closest_at)
+def _starts(shared: Column, template: Column) -> Column:
+    """In order, the starts of all stretches with enough of the ``shared`` places for a match."""
 
+    def with_first(place: Column, at: Column) -> Column:
+        earliest = F.get(shared, at + template["least"] - 1) - template["span"] + 1
+        after_previous = F.coalesce(F.get(shared, at - 1) + 1, F.lit(0))
+        return F.when(earliest <= place, F.sequence(F.greatest(earliest, after_previous), place))
 
-def _bigram_at(words: Column, at: Column | int) -> Column:
-    return F.concat(F.get(words, at), F.lit(" "), F.get(words, at + 1))
+    return F.flatten(F.array_compact(F.transform(shared, with_first)))
+
+
+def _unrivalled(stretches: Column) -> Column:
+    """The matches of the stretches that are the closest at over half of their shared places.
+
+    Sorting by place spares a text with many notices the comparison of all pairs of them.
+    """
+
+    def claims_of(stretch: Column) -> Column:
+        half = F.shiftright(F.size(stretch["shared"]), 1)
+        claimant = stretch.withField("half", half).dropFields("shared").alias("claimant")
+        return F.transform(stretch["shared"], lambda at: F.struct(at.alias("place"), claimant))
+
+    def first_per_place(claims: Column) -> Column:
+        def is_first(claim: Column, at: Column) -> Column:
+            return ~claim["place"].eqNullSafe(F.get(claims, at - 1)["place"])
+
+        return F.filter(claims, is_first)["claimant"]
+
+    def with_majority(winners: Column) -> Column:
+        return F.filter(winners, lambda one, at: F.get(winners, at + one["half"]) == one)["match"]
+
+    claims = F.sort_array(F.flatten(F.transform(stretches, claims_of)))
+    return let(F.sort_array(let(claims, first_per_place)), with_majority)
 
 
 def _words(text: Column) -> Column:
@@ -142,7 +207,9 @@ def _words(text: Column) -> Column:
 
 
 def _bigrams(words: Column) -> Column:
+    return F.array_distinct(_bigrams_in_order(words))
+
+
+def _bigrams_in_order(words: Column) -> Column:
     seconds = F.slice(words, 2, F.size(words))
-    return F.array_distinct(
-        F.transform(seconds, lambda word, at: F.concat_ws(" ", words[at], word))
-    )
+    return F.transform(seconds, lambda word, at: F.concat_ws(" ", words[at], word))

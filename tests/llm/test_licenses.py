@@ -23,8 +23,10 @@ def dice(words, others):
 
 
 def stretches(words, template):
-    starts = [at for at in range(len(words)) if words[at : at + 2] == template[:2]]
-    return [words[at : at + len(template)] for at in starts]
+    """The stretches from every word on, but for those with a Dice coefficient of 0."""
+    bigrams = set(pairwise(template))
+    everywhere = (words[at : at + len(template)] for at in range(len(words)))
+    return [own for own in everywhere if not bigrams.isdisjoint(pairwise(own))]
 
 
 def test_pruning_loses_no_match_of_damaged_templates(spark):
@@ -79,6 +81,57 @@ def test_notices_are_found_within_a_sentence_and_over_several_paragraphs(spark):
     assert {row.text: row.licenses for row in scanned.collect()} == cases
 
 
+def test_a_notice_within_a_sentence_may_open_with_other_words(spark):
+    # The notices are made up for the test.
+    apache = "The code is available under the Apache License, Version 2.0, see LICENSE for details."
+    gpl = "our tools come under the GNU General Public License, version 3 and so"
+    cases = {
+        apache: (["Apache-2.0"], 6 / 7),
+        gpl: (["GPL-3.0"], 7 / 8),
+        f"{gpl} {gpl.replace('3', '2')} all rights reserved too": (
+            ["GPL-2.0", "GPL-3.0", "all-rights-reserved"], 1.0
+        ),
+        f"{gpl} " * 2000 + apache: (["Apache-2.0", "GPL-3.0"], 7 / 8),
+    }
+    scanned = sorted(scan_licenses(documents(spark, cases), common_templates()).collect())
+    assert [(row.licenses, row.dice) for row in scanned] == list(cases.values())
+
+
+@pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
+def test_no_stretch_is_lost_wherever_a_template_is_damaged(spark, min_dice):
+    rng, templates = random.Random(5), common_templates()
+    known = [(template.license, plain_words(template.text)) for template in templates]
+    texts = []
+    for _, words in known * 2:
+        # The damage is made up for the test: a word is dropped, replaced or inserted.
+        at = rng.choice((0, 1, rng.randrange(len(words))))
+        damaged = words[:at] + ["other"] * rng.randrange(2) + words[at + rng.randrange(2) :]
+        before, after = (plain_words(prose(rng, rng.choice((0, 30, 30)))) for _ in range(2))
+        texts.append(before + damaged + after)
+    scanned = scan_licenses(documents(spark, map(" ".join, texts)), templates, min_dice)
+    for words, row in zip(texts, sorted(scanned.collect()), strict=True):
+        distance, name = min(
+            (-dice(own, its), n) for n, its in known for own in [words, *stretches(words, its)]
+        )
+        expected = (name, -distance) if -distance >= min_dice else (None, None)
+        assert (row.license, row.dice) == expected
+
+
+def test_a_notice_does_not_also_count_for_licences_with_a_similar_wording(spark):
+    templates = common_templates()
+    texts = [f"as we said it is {' '.join(plain_words(one.text))} and so on" for one in templates]
+    scanned = sorted(scan_licenses(documents(spark, texts), templates).collect())
+    assert [row.licenses for row in scanned] == [[one.license] for one in templates]
+
+
+def test_a_notice_repeated_without_a_break_counts_for_its_own_licence_only(spark):
+    clauses = next(one.text for one in common_templates() if "to endorse" in one.text)
+    # Made up for the test: the clauses a hundred times, with and without their first word.
+    texts = [" ".join(plain_words(clauses)[first:] * 100) for first in (0, 1)]
+    scanned = scan_licenses(documents(spark, texts), common_templates())
+    assert [row.licenses for row in scanned.collect()] == [["BSD-3-Clause"]] * 2
+
+
 @pytest.mark.parametrize(("templates", "found"), [(common_templates(), 1.0), ([], None)])
 def test_repeated_rows_null_ids_and_clashing_columns(spark, templates, found):
     docs = small_frame(spark, [(None, "All rights reserved.")] * 2, "doc_id long, text string")
