@@ -11,6 +11,8 @@ from seafret.llm.words import offsets_of
 
 # The cost of a binary probe relative to a heap step, which decides how many lists count as long.
 _PROBE_COST = 0.0085
+# A signature has one 64-bit word for so many tokens of the average record.
+_TOKENS_PER_WORD = 8
 
 
 class InvertedLists:
@@ -23,15 +25,23 @@ class InvertedLists:
         self._postings = np.sort(tokens * n_records + records)
         self._records = memoryview(self._postings % n_records)
 
+        # The commonest tokens have a bit each in one half of a signature; the rest share the other.
+        self._n_bits = 64 * (len(tokens) // (n_records * _TOKENS_PER_WORD) + 1)
+        ranks, half = np.argsort(np.argsort(-self._lengths)), self._n_bits // 2
+        self._bits = np.where(ranks < half, ranks, half + ranks % half)
+        self._signatures = self._signatures_of(tokens, records, n_records)
+        self._n_hidden = np.bincount(records, minlength=n_records) - _ones(self._signatures)
+
     def search(self, tokens: np.ndarray, wanted: np.ndarray, required: np.ndarray) -> Iterator[int]:
         """Those of the ascending ``wanted`` records that hold ``required[record]`` of ``tokens``.
 
         A record on T lists is on at least T - L of them once the L longest are set aside. The short
         lists are merged to find such records, and only these are looked up in the long ones.
         """
-        threshold = int(required[wanted].min())
-        if len(tokens) < threshold:
+        wanted = wanted[self._overlap_bounds(tokens, wanted) >= required[wanted]]
+        if not len(wanted):
             return
+        threshold = int(required[wanted].min())
         tokens = tokens[np.argsort(self._lengths[tokens])]
         balance = _PROBE_COST * math.log2(self._lengths[tokens[-1]]) + 1
         n_long = min(threshold - 1, int(threshold / balance))
@@ -42,6 +52,22 @@ class InvertedLists:
             if count + np.count_nonzero(found == probes) >= required[record]:
                 yield record
 
+    def _overlap_bounds(self, tokens: np.ndarray, records: np.ndarray) -> np.ndarray:
+        """How many of ``tokens`` each of ``records`` holds at most.
+
+        Edited copies of one text are on nearly the same lists, so the merge cannot skip them even
+        where they fall short. A shared token sets a bit in both signatures, or else is *hidden* in
+        both behind another token with the same bit.
+        """
+        (own,) = self._signatures_of(tokens, np.zeros_like(tokens), 1)
+        n_hidden = np.minimum(self._n_hidden[records], len(tokens) - _ones(own))
+        return _ones(self._signatures[records] & own) + n_hidden
+
+    def _signatures_of(self, tokens: np.ndarray, records: np.ndarray, n_records: int) -> np.ndarray:
+        bits = np.zeros((n_records, self._n_bits), bool)
+        bits[records, self._bits[tokens]] = True
+        return np.packbits(bits, axis=1).view(np.uint64)
+
     def _merge_skip(
         self, tokens: np.ndarray, threshold: int, wanted: memoryview
     ) -> Iterator[tuple[int, int]]:
@@ -69,3 +95,7 @@ class InvertedLists:
                 while len(behind) < threshold - 1:
                     behind.append(heappop(heap)[1:])
                 floor = heap[0][0]
+
+
+def _ones(signatures: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(signatures).sum(axis=-1, dtype=np.int64)

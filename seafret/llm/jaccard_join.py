@@ -33,6 +33,7 @@ from seafret.llm.words import (
     places_of,
     run_sums,
 )
+from seafret.sources.keys import KeySet
 
 CHUNK_SHINGLES = 750_000
 
@@ -106,15 +107,19 @@ def drop_near_duplicates(
     """
     groups = _groups(docs, similarity, chunk_shingles)
     # Stored, or the aggregate would keep Spark from splitting a large group in the join before it.
-    staying = (
+    staying = stored(
         stored(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
         .groupBy("root", "doc_id")
         .agg(F.min("fingerprint").alias("fingerprint"))
         .select(F.struct("doc_id", "fingerprint").alias("key"))
     )
+    # Only under an id that loses a row are the texts told apart, and shuffled for that.
+    lost = groups.select("doc_id").exceptAll(staying.select("key.doc_id"))
+    losing = KeySet(stored(lost.distinct()), ["doc_id"])
     key = F.struct("doc_id", fingerprint(F.col("text")).alias("fingerprint"))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(staying, "key", "left_semi").select("row.*")
+    rows = losing.matches(docs).select(key.alias("key"), F.struct("*").alias("row"))
+    spared = rows.dropDuplicates(["key"]).join(staying, "key", "left_semi").select("row.*")
+    return losing.others(docs).union(spared)
 
 
 def link_counts(

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from seafret.llm.divide_skip import InvertedLists
 from seafret.llm.jaccard_join import drop_near_duplicates, link_counts, near_duplicate_groups
 from seafret.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, smallest_reachable, words_of
+from tests.stages import recorded_stages
 
 
 def sets_and_links(texts):
@@ -98,6 +100,15 @@ def test_one_row_of_each_group_stays_with_null_ids_and_repeated_rows(spark):
     assert Counter(map(tuple, drop_near_duplicates(docs).collect())) == Counter(staying)
 
 
+def test_documents_that_stay_are_not_shuffled_to_drop_the_others(spark):
+    texts = [f"text number {n}" for n in range(200)]
+    kept = drop_near_duplicates(documents(spark, texts + texts[:3]))
+    with recorded_stages(spark) as stages:
+        rows = kept.collect()
+    assert sorted(row.doc_id for row in rows) == list(range(200))
+    assert stages and sum(stage.shuffleWriteRecords() for stage in stages) <= 3
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_search_finds_exactly_the_records_on_enough_lists(seed):
     rng = np.random.default_rng(seed)
@@ -108,3 +119,22 @@ def test_the_search_finds_exactly_the_records_on_enough_lists(seed):
     required = int(np.median(overlaps)) + rng.integers(0, 4, 200)
     found = InvertedLists(*np.nonzero(holds), 200).search(query, wanted, required)
     assert list(found) == [record for record in wanted if overlaps[record] >= required[record]]
+
+
+def test_edited_copies_that_fall_short_do_not_reach_the_merge():
+    holds = np.random.default_rng(0).random((400, 300)) < 0.85
+    query, overlaps = np.flatnonzero(holds[:, 0]), holds[holds[:, 0]].sum(0)
+    required = np.full(300, np.sort(overlaps)[-5])
+    lists = InvertedLists(*np.nonzero(holds), 300)
+    with mock.patch.object(lists, "_merge_skip", wraps=lists._merge_skip) as merge:
+        found = list(lists.search(query, np.arange(300), required))
+    assert found == list(merge.call_args.args[2]) == np.flatnonzero(overlaps >= required).tolist()
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_tokens_that_share_a_signature_bit_lose_no_record(seed):
+    rng = np.random.default_rng(seed)
+    holds = rng.random((3000, 200)) < np.append([0.5, 0.5, 0.5], np.full(197, 0.003))
+    query, overlaps = np.flatnonzero(holds[:, 0]), holds[holds[:, 0]].sum(0)
+    found = InvertedLists(*np.nonzero(holds), 200).search(query, np.arange(200), overlaps.clip(1))
+    assert list(found) == np.flatnonzero(overlaps).tolist()
