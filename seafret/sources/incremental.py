@@ -3,6 +3,7 @@
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from seafret import settings
 from seafret.functions.clock import MINUTES_PER_DAY, WallClock, day_number
 from seafret.functions.expressions import constant, count_at_most, let
-from seafret.functions.logic import all_of
 from seafret.functions.numbers import floor_div
 from seafret.session import cached
+from seafret.sources.keys import KeySet, matching
 from seafret.sources.tables import Table, Workspace
 
 Resolver = Callable[[DataFrame], DataFrame]
@@ -24,7 +25,6 @@ _PARTITION = "part"
 # A partition spans from a 64th of a day to 64 days, so the calendar bounds the list of them.
 _DAY_SLOTS = 64
 _WIDEST = 64 * _DAY_SLOTS
-_BROADCAST_BYTES_PER_KEY = 48
 
 
 class IncrementalTable(Table):
@@ -74,7 +74,7 @@ class IncrementalTable(Table):
         """The distinct ``rows`` whose ``keys`` are not stored yet."""
         if not self.exists():
             return rows.distinct()
-        return _matching(rows.distinct(), self.read_near(rows), keys, "left_anti")
+        return matching(rows.distinct(), self.read_near(rows), keys, "left_anti")
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
         """Add ``rows``."""
@@ -131,19 +131,12 @@ class IncrementalTable(Table):
         self, news: DataFrame, keys: Sequence[str], replacement: Resolver, progress: int | None
     ) -> None:
         with cached(news):
-            record, arriving, wanted = self._current(), self._census(news), news.select(*keys)
-            key_bytes = F.length(F.to_json(F.struct("*"))) + _BROADCAST_BYTES_PER_KEY
-            (n_bytes,) = wanted.agg(F.sum(key_bytes)).first()
-            are_few = (n_bytes or 0) <= settings.BROADCAST_BYTES.of(self.spark)
-            wanted = F.broadcast(wanted) if are_few else wanted
+            record, arriving, wanted = self._current(), self._census(news), KeySet(news, keys)
             near = self._load(record, _by_partition(arriving, self._cuts()))
-            with cached(_matching(near, wanted, keys, "left_semi")) as matches:
-
-                def unmatched(stored: DataFrame) -> DataFrame:
-                    staying = _matching(stored, wanted, keys, "left_anti")
-                    return staying if are_few else staying.hint("rebalance", _PARTITION)
-
+            with cached(wanted.matches(near)) as matches:
                 leaving = self._census(matches)
+                replaced = wanted if wanted.is_small else KeySet(matches, keys)
+                unmatched = partial(replaced.others, together_by=[_PARTITION])
                 self._publish(replacement(matches), arriving, progress, leaving, unmatched)
 
     def _sizes(self) -> dict[str, dict[str, int]]:
@@ -286,9 +279,3 @@ def _small_appends(sizes: dict[str, int]) -> list[str]:
     while len(folders) > 2 and 2 * sizes[folders[-1]] > sum(map(sizes.get, folders)):
         folders.pop()
     return folders
-
-
-def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join in which null keys equal each other."""
-    same_key = all_of(F.expr(f"own.{key} <=> other.{key}") for key in keys)
-    return rows.alias("own").join(others.alias("other"), same_key, how)

@@ -8,11 +8,13 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from seafret import settings
 from seafret.session import shared_folder, small_frame
 from seafret.sources import incremental
 from seafret.sources.tables import Workspace
 from tests.comparison import assert_same_rows
 from tests.rows import utc
+from tests.stages import recorded_stages
 
 KEYS = ["station_id", "local_date"]
 JANUARY, JULY = dt.date(2024, 1, 1), dt.date(2024, 7, 1)
@@ -33,6 +35,12 @@ def add_up(rows):
     return rows.groupBy(*KEYS).agg(F.sum("n").alias("n"))
 
 
+def every_minute(spark, n_rows):
+    return spark.range(n_rows).select(
+        F.timestamp_seconds(60 * F.col("id")).alias("timestamp"), F.col("id").alias("n")
+    )
+
+
 def test_a_write_that_fails_midway_leaves_the_old_rows(spark, workspace):
     table = workspace.table("numbers")
     table.replace(spark.range(3))
@@ -162,6 +170,21 @@ def test_a_seed_is_shuffled_once_unless_a_key_has_very_many_versions(
     assert len(table.folders()) > 3
 
 
+@pytest.mark.parametrize("step", [100, 1000])
+def test_an_update_too_large_to_broadcast_does_not_shuffle_the_table(spark, out_dir, step):
+    session = spark.newSession()
+    session.conf.set(settings.BROADCAST_BYTES.key, 20_000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = incremental.timed_table(Workspace(session, out_dir), "minutes")
+    table.append(every_minute(session, 50_000))
+    rows, is_news = every_minute(session, 50_500), F.expr(f"n % {step} = 1 OR n >= 50000")
+    news = rows.where(is_news).withColumn("n", -F.col("n"))
+    with recorded_stages(session) as stages:
+        table.upsert(news, ["timestamp"])
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 15_000
+    assert_same_rows(table.read(), rows.where(~is_news).union(news))
+
+
 def test_output_without_a_folder_goes_to_the_shared_one(spark):
     assert Path(Workspace(spark).root).parent == Path(shared_folder(spark))
 
