@@ -1,5 +1,6 @@
 """Session set-up and small helpers around Spark actions."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -12,6 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from seafret import settings
+
 T = TypeVar("T")
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -73,6 +76,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def at_least(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    """Raise the session's setting ``key`` to ``value`` inside the block, if it is lower."""
+    before = spark.conf.get(key)
+    if int(before) >= value:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Among how many tasks ``n_rows`` have to be shared for each to sort its part in memory."""
+    return math.ceil(n_rows / settings.TASK_ROWS.of(spark))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

@@ -29,6 +29,9 @@ MIN_SLICE_ROWS = Setting("spark.seafret.minSliceRows", 50_000)
 # Rows that one partition of an incrementally maintained table is laid out for.
 PARTITION_ROWS = Setting("spark.seafret.partitionRows", 2_000_000)
 
+# Rows that one task is given to sort. A larger table gets more tasks than the session asks for.
+TASK_ROWS = Setting("spark.seafret.taskRows", 500_000)
+
 # The largest lookup table or forest that is sent to every executor.
 BROADCAST_BYTES = Setting("spark.seafret.broadcastBytes", 64 << 20)
 

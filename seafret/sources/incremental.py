@@ -12,7 +12,7 @@ from seafret import settings
 from seafret.functions.clock import MINUTES_PER_DAY, WallClock, day_number
 from seafret.functions.expressions import constant, count_at_most, let
 from seafret.functions.numbers import floor_div
-from seafret.session import cached
+from seafret.session import at_least, cached, tasks_for
 from seafret.sources.keys import KeySet, matching
 from seafret.sources.tables import Table, Workspace
 
@@ -25,6 +25,8 @@ _PARTITION = "part"
 # A partition spans from a 64th of a day to 64 days, so the calendar bounds the list of them.
 _DAY_SLOTS = 64
 _WIDEST = 64 * _DAY_SLOTS
+# A task writes to so many partitions side by side. Only beyond that does Spark sort its rows.
+_OPEN_FILES = 32
 
 
 class IncrementalTable(Table):
@@ -125,7 +127,10 @@ class IncrementalTable(Table):
             # One key may have more versions than a task should get, so they are reduced first.
             rows = resolve(rows)
         census = Counter({position: n_rows for position, n_rows, _ in counts})
-        self._publish(resolve(rows.repartitionByRange(*keys)), census, None, in_order=True)
+        n_tasks = tasks_for(self.spark, census.total())
+        # Left to itself, Spark sizes ranges by compressed bytes, a small part of what a sort holds.
+        ranges = (n_tasks, *keys) if n_tasks > self.spark.sparkContext.defaultParallelism else keys
+        self._publish(resolve(rows.repartitionByRange(*ranges)), census, None, in_order=True)
 
     def _replace_matches(
         self, news: DataFrame, keys: Sequence[str], replacement: Resolver, progress: int | None
@@ -184,7 +189,8 @@ class IncrementalTable(Table):
         placed = placed if in_order else placed.hint("rebalance", _PARTITION)
         if moved is not None:
             placed = placed.unionByName(unmatched(moved.withColumn(_PARTITION, partition)))
-        folder = self._write(placed, "parquet", [_PARTITION])
+        with at_least(placed.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES):
+            folder = self._write(placed, "parquet", [_PARTITION])
         partitions = {
             name: {kept: n_rows for kept, n_rows in own.items() if kept not in moving[name]}
             for name, own in sizes.items()

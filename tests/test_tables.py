@@ -185,6 +185,26 @@ def test_an_update_too_large_to_broadcast_does_not_shuffle_the_table(spark, out_
     assert_same_rows(table.read(), rows.where(~is_news).union(news))
 
 
+def test_a_large_seed_is_sorted_in_as_many_tasks_as_its_rows_need(spark, out_dir):
+    session, n_tasks = spark.newSession(), spark.sparkContext.defaultParallelism + 10
+    session.conf.set(settings.TASK_ROWS.key, 100)
+    rows = every_minute(session, 100 * n_tasks)
+    table = incremental.timed_table(Workspace(session, out_dir), "minutes")
+    with recorded_stages(session) as stages:
+        table.seed(rows, ["timestamp"], lambda versions: versions.dropDuplicates(["timestamp"]))
+    assert [stage.numTasks() for stage in stages if stage.outputRecords()] == [n_tasks]
+    assert_same_rows(table.read(), rows)
+
+
+def test_rows_are_written_to_their_partitions_without_a_sort(spark, workspace):
+    table = incremental.timed_table(workspace, "minutes")
+    with recorded_stages(spark) as stages:
+        table.append(every_minute(spark, 100_000))
+    assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords()] == [0]
+    assert (len(table.folders()), table.read().count()) == (2, 100_000)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_output_without_a_folder_goes_to_the_shared_one(spark):
     assert Path(Workspace(spark).root).parent == Path(shared_folder(spark))
 
