@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from seafret import settings
+from seafret.session import tasks_for
 
 # Bounds the sample, the collected cuts and the broadcast summaries, whatever the table's size.
 MAX_SLICES = 32_768
@@ -41,7 +42,8 @@ class Slices:
     ``marks`` lists sort keys in ascending order, as JSON: the start of a borrowed stretch, its
     cut, the next start, and so on. Series are named by a hash of their keys; a collision only
     sends a short series the longer way. Results carry a helper column ``_slice`` so that further
-    windows reuse the shuffle; ``finish`` drops it.
+    windows reuse the shuffle; ``finish`` drops it. ``n_tasks`` is set where the rows need more
+    tasks than the session has shuffle partitions.
     """
 
     keys: tuple[str, ...]
@@ -49,6 +51,7 @@ class Slices:
     marks: tuple[str, ...] = ()
     cut_series: frozenset[int] = frozenset()
     crowded_series: frozenset[int] = frozenset()
+    n_tasks: int | None = None
 
     @classmethod
     def plan(
@@ -71,9 +74,10 @@ class Slices:
         keys, order = tuple(keys), tuple(order)
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         n_rows = rows.count() if expected_rows is None else expected_rows
+        n_tasks = max(partitions, tasks_for(spark, n_rows))
         slice_rows = max(
             settings.MIN_SLICE_ROWS.of(spark),
-            n_rows // min(partitions * _SLICES_PER_PARTITION, MAX_SLICES) + 1,
+            n_rows // min(n_tasks * _SLICES_PER_PARTITION, MAX_SLICES) + 1,
             reach + 1,
         )
         if n_rows <= slice_rows:
@@ -88,6 +92,7 @@ class Slices:
             marks=tuple(mark for cut in cuts for mark in (cut.start, cut.position)),
             cut_series=frozenset(cut.series for cut in cuts),
             crowded_series=frozenset(cut.series for cut in cuts if cut.is_crowded),
+            n_tasks=n_tasks if n_tasks > partitions else None,
         )
 
     @property
@@ -105,13 +110,14 @@ class Slices:
     ) -> DataFrame:
         """Add ``columns(window)``: lags and trailing frames within the planned reach."""
         if not self.marks:
-            return rows.withColumns(dict(columns(self._window)))
+            return self._dealt_out(rows).withColumns(dict(columns(self._window)))
         passed = F.col("_passed")
         own = F.shiftright(passed, 1)
         slices = F.when(passed % 2 == 1, F.array(own, own + 1)).otherwise(F.array(own))
         return (
             self._with_marks_passed(rows)
             .withColumn(_SLICE, F.explode(slices))
+            .transform(self._dealt_out)
             .withColumns(dict(columns(self._window)))
             .where(F.col(_SLICE) == own)
             .drop("_passed")
@@ -138,10 +144,16 @@ class Slices:
         """``rows`` without the helper column."""
         return rows.drop(_SLICE)
 
+    @property
+    def _groups(self) -> tuple[str, ...]:
+        return (*self.keys, _SLICE) if self.marks else self.keys
+
     @property
     def _window(self) -> WindowSpec:
-        groups = (*self.keys, _SLICE) if self.marks else self.keys
-        return Window.partitionBy(*groups).orderBy(*self.order)
+        return Window.partitionBy(*self._groups).orderBy(*self.order)
+
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.n_tasks, *self._groups) if self.n_tasks else rows
 
     def _with_marks_passed(self, rows: DataFrame) -> DataFrame:
         """Count the marks at or before each row by binary search, one projection per step.

@@ -21,6 +21,7 @@ from seafret.operators import cleaning, metrics, scoring, training, trends
 from seafret.plans import modelling
 from seafret.plans.experiments import READINGS_TEST_FROM
 from seafret.schemas import EVENING_KEY, FEATURES, LABEL, LOGISTIC
+from seafret.session import at_least, tasks_for
 from seafret.sources.inputs import read_table
 from seafret.sources.tables import Workspace
 
@@ -125,7 +126,9 @@ def daytime_fog_outlook(
     """
     workspace = Workspace(spark, out_dir)
     readings = read_table(spark, data_dir, "readings")
-    rows = workspace.table("daytime_rows").replace(outlook.daytime_rows(readings))
+    # Nearly every reading passes through two joins, with all its trends.
+    with at_least(spark, "spark.sql.shuffle.partitions", tasks_for(spark, readings.count())):
+        rows = workspace.table("daytime_rows").replace(outlook.daytime_rows(readings))
     if model_dir:
         model, notes = _load(Workspace(spark, model_dir), _OUTLOOK, version)
     else:

@@ -1,5 +1,6 @@
 """Versions, explanations, and serving the further models from their saved copies."""
 
+import datetime as dt
 import math
 from itertools import combinations
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
+from seafret import settings
 from seafret.jobs import statement
 from seafret.ml import kernels
 from seafret.ml.store import load_models
@@ -18,7 +20,8 @@ from seafret.sources.tables import Workspace
 from tests.brute_force import ExactLogistic, as_pandas, complete_evenings, pair_auc
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
-from tests.rows import deliver
+from tests.rows import deliver, pacific, reading
+from tests.stages import recorded_stages
 
 
 def test_a_version_serves_each_family_by_its_highest_model_so_far(spark, sample_dir):
@@ -121,6 +124,20 @@ def test_the_extended_model_is_fitted_on_readings_and_serves_reports(spark, samp
     assert_same_rows(forecasting.serve_extended_model(spark, sample_dir, model_dir=out_dir), served)
 
 
+def test_no_task_of_the_outlook_joins_a_fixed_share_of_all_readings(spark, data_dir, out_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(settings.TASK_ROWS.key, 50)
+    mornings = [pacific("2022-01-01 09:00") + dt.timedelta(days=n) for n in range(600)]
+    deliver(data_dir, "readings", [reading(time, reading_id=n) for n, time in enumerate(mornings)])
+    with recorded_stages(session) as stages:
+        forecasting.daytime_fog_outlook(session, data_dir, out_dir)
+    assert {stage.numTasks() for stage in stages if stage.shuffleReadRecords() >= 600} == {12}
+    assert session.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 def test_the_outlook_beats_its_baseline_and_ignores_later_readings(
     spark, sample_dir, data_dir, out_dir
 ):

@@ -119,3 +119,16 @@ def test_lookups_by_time_match_a_search_of_the_whole_series(
     ages = {"one": HOUR, "three": 3 * HOUR}
     found = as_of.look_up(rows.dropna(subset="timestamp"), lookup(F.col("reading_id"), ages))
     assert sorted(found.select("reading_id", *ages).collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("n_stations", [1, 1000])
+def test_a_large_table_gets_more_tasks_than_the_session_has_partitions(spark, n_stations):
+    session = spark.newSession()
+    session.conf.set(settings.MIN_SLICE_ROWS.key, 10)
+    session.conf.set(settings.TASK_ROWS.key, 500)
+    rows = session.range(20_000).withColumn("station_id", F.col("id") % n_stations)
+    slices = Slices.plan(rows, KEYS, ["id"])
+    lagged = slices.look_back(rows, lambda series: {"before": F.lag("id").over(series)})
+    found = lagged.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert found.task.value_counts().max() < 2000
+    assert (found.id - found.before).dropna().tolist() == [n_stations] * (20_000 - n_stations)
