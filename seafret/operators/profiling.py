@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seafret import settings
 from seafret.functions.cells import MISSING, is_absent, is_blank
 from seafret.functions.expressions import constant
 from seafret.operators.slices import Slices
@@ -16,6 +17,7 @@ TYPICAL_RANGE = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 # A sketch with this accuracy misplaces a quantile by at most a thousandth of the values.
 _SKETCH_ACCURACY = 1000
+_BROADCAST_BYTES_PER_STATION = 128
 
 
 def head_and_tail(readings: DataFrame, head: int, tail: int) -> DataFrame:
@@ -44,14 +46,15 @@ def head_and_tail(readings: DataFrame, head: int, tail: int) -> DataFrame:
 def sample_per_station(readings: DataFrame, size: int, seed: int) -> DataFrame:
     """``size`` readings of each station, drawn by a hash of their id and so free of row order.
 
-    Spark applies the rank limit before the shuffle, so a station sends at most ``size`` rows from
-    each task.
+    The lowest hashes win, and only the readings that still can are sorted. Spark applies the rank
+    limit before the shuffle, so a station sends at most ``size`` rows from each task.
     """
-    station = Window.partitionBy("station_id")
-    lottery = station.orderBy(F.xxhash64(F.lit(seed), "reading_id"), "reading_id")
+    station, ticket = Window.partitionBy("station_id"), F.xxhash64(F.lit(seed), "reading_id")
     return (
-        readings.withColumn("ticket", F.row_number().over(lottery))
-        .where(F.col("ticket") <= size)
+        readings.join(F.broadcast(_ticket_bounds(readings, ticket, size)), "station_id", "left")
+        .where(F.isnull("_bound") | (ticket <= F.col("_bound")))
+        .withColumn("place", F.row_number().over(station.orderBy(ticket, "reading_id")))
+        .where(F.col("place") <= size)
         .select(
             F.row_number().over(station.orderBy("reading_id")).alias("draw"),
             "reading_id",
@@ -155,3 +158,23 @@ def _frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     # A zero count per column keeps every column in the result of an empty table.
     zeros = [(column, None, 0) for column in columns]
     return counts.unionByName(small_frame(rows.sparkSession, zeros, counts.schema.toDDL()))
+
+
+def _ticket_bounds(readings: DataFrame, ticket: Column, size: int) -> DataFrame:
+    """Per station, a ``_bound`` that its ``size`` lowest tickets do not exceed.
+
+    The tickets fall into lots, and the lowest of any ``size`` lots are as many different readings.
+    A station without a bound has all its readings ranked, so where there are too many stations to
+    broadcast, the largest get one.
+    """
+    n_bounds = settings.BROADCAST_BYTES.of(readings.sparkSession) // _BROADCAST_BYTES_PER_STATION
+    station = Window.partitionBy("station_id")
+    return checkpointed(
+        readings.groupBy("station_id", F.pmod(ticket, F.lit(max(2 * size, 1))))
+        .agg(F.min(ticket).alias("_bound"), F.count("*").alias("n"))
+        .withColumn("place", F.row_number().over(station.orderBy("_bound")))
+        .where(F.col("place") == size)
+        .orderBy(F.desc("n"))
+        .limit(n_bounds)
+        .select("station_id", "_bound")
+    )

@@ -4,13 +4,16 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from seafret.operators import profiling
 from seafret.plans import evaluation, inspection
 from seafret.schemas import CLEAN_COLUMNS
 from tests.brute_force import as_pandas, pair_auc
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
-from tests.rows import deliver, reading, utc
+from tests.rows import deliver, frame, reading, utc
+from tests.stages import recorded_stages
 
 
 @pytest.fixture(params=[("spark", "sample_dir"), ("cramped_spark", "odd_dir")], ids=lambda p: p[1])
@@ -88,6 +91,19 @@ def test_sample_draws_five_unchanged_readings_per_station_evenly(inputs):
     assert abs(places[readings.drawn].mean() - 0.5) < 1.5 / len(sample) ** 0.5
 
 
+def test_sample_sorts_only_the_readings_that_can_be_drawn(spark, cramped_spark):
+    def draw(session):
+        values = frame(session, "readings", [reading(None)]).drop("reading_id")
+        readings = session.range(0, 20_000, 1, 40).toDF("reading_id").join(F.broadcast(values))
+        return profiling.sample_per_station(readings, 5, 42)
+
+    sample = draw(spark)
+    with recorded_stages(spark) as stages:
+        drawn = sample.collect()
+    assert 5 <= sum(stage.shuffleWriteRecords() for stage in stages) < 40
+    assert sorted(drawn) == sorted(draw(cramped_spark).collect())
+
+
 def test_sample_ignores_row_order(spark, odd_dir, data_dir):
     deliver(data_dir, "readings", odd_tables()["readings"][::-1])
     assert_same_rows(*(inspection.sample_readings(spark, tables) for tables in (odd_dir, data_dir)))
