@@ -142,7 +142,12 @@ def grow_forests(
     scaler: Scaler | None = None,
     depth: int = DEFAULT_DEPTH,
 ) -> list[GrownForest | None]:
-    """``grow_forest`` for the rows of each subset, from one shuffled and cached copy of all."""
+    """``grow_forest`` for the rows of each subset, from one shuffled and cached copy of all.
+
+    A growing forest caches each row's weight and node in every tree and reads them at each level.
+    Large forests therefore take turns, or they would push one another's caches out to disk.
+    """
+    spark = rows.sparkSession
     scaler = scaler or Scaler.from_statistics((), FEATURES)
     classes = (F.array(*(F.count_if(s & (F.col("label") == n)) for n in (0, 1))) for s in subsets)
     n_rows, *class_sizes = rows.agg(F.count("*"), *classes).first()
@@ -172,8 +177,11 @@ def grow_forests(
         model = classifier.copy().fit(examples.where(F.col("_member_of")[number]))
         return GrownForest(scaler, model, sum(class_sizes[number]))
 
+    room = settings.FOREST_ROWS.of(spark) * spark.sparkContext.defaultParallelism
+    largest = max([1, *map(sum, class_sizes)])
+    at_once = max(room // largest, 1)
     with cached(examples):
-        return concurrently(rows.sparkSession, [partial(grow, n) for n in range(len(subsets))])
+        return concurrently(spark, [partial(grow, n) for n in range(len(subsets))], at_once)
 
 
 def _reader_for_tasks(trees: DataFrame) -> Callable[[], Iterable[pa.RecordBatch]]:

@@ -95,9 +95,11 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return math.ceil(n_rows / settings.TASK_ROWS.of(spark))
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = _CONCURRENT_ACTIONS
+) -> list[T]:
+    """Run independent Spark actions, at most ``at_once``, and return their results in order."""
+    with ThreadPoolExecutor(min(at_once, _CONCURRENT_ACTIONS)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 

@@ -32,6 +32,9 @@ PARTITION_ROWS = Setting("spark.seafret.partitionRows", 2_000_000)
 # Rows that one task is given to sort. A larger table gets more tasks than the session asks for.
 TASK_ROWS = Setting("spark.seafret.taskRows", 500_000)
 
+# Training rows per core that forests growing side by side may have in all; each caches about 2 kB.
+FOREST_ROWS = Setting("spark.seafret.forestRows", 500_000)
+
 # The largest lookup table or forest that is sent to every executor.
 BROADCAST_BYTES = Setting("spark.seafret.broadcastBytes", 64 << 20)
 

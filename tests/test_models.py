@@ -5,13 +5,14 @@ import random
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from seafret import settings
 from seafret.ml import embeddings
 from seafret.ml.dataset import complete_rows
-from seafret.ml.forest import ForestModel, grow_forest
+from seafret.ml.forest import ForestModel, grow_forest, grow_forests
 from seafret.ml.logistic import LogisticModel, fit_logistic
 from seafret.ml.scaler import Scaler
 from seafret.ml.store import ModelStore, load_models
@@ -58,6 +59,27 @@ def test_the_forest_does_not_follow_the_layout_of_its_rows(rows, forest):
     assert again.importances == forest.importances
 
 
+def test_large_forests_take_turns_and_grow_the_same_trees(spark, odd_dir, rows, monkeypatch):
+    subsets = [F.dayofmonth("local_date") % 3 != number for number in range(3)]
+    side_by_side = grow_forests(rows, subsets, depth=3)
+    fit, growing, n_growing = RandomForestClassifier.fit, [], []
+
+    def counted_fit(classifier, examples):
+        growing.append(classifier)
+        n_growing.append(len(growing))
+        model = fit(classifier, examples)
+        growing.remove(classifier)
+        return model
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", counted_fit)
+    session = spark.newSession()
+    session.conf.set(settings.FOREST_ROWS.key, 1)
+    same_rows = complete_rows(read_table(session, odd_dir, "evening_archive"))
+    in_turn = grow_forests(same_rows, subsets, depth=3)
+    assert n_growing == [1, 1, 1]
+    assert [f.importances for f in in_turn] == [f.importances for f in side_by_side]
+
+
 def test_a_tree_goes_left_on_its_threshold_and_can_be_cut_off(spark):
     tree = {
         "split_feature": [0, -1, 0, -1, -1],
